@@ -9,46 +9,57 @@ from playlake.sources.lake import Table, scratch_lake
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten songs with the most plays, and how many listeners they have."""
     return charts.top_songs(*landing.plays_and_catalog(spark, data_dir))
 
 
 def weekly_song_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hundred songs a week, with each one's previous place and run on the chart."""
     return charts.weekly_chart(*landing.plays_and_catalog(spark, data_dir))
 
 
 def top_artists_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading artists of each month, their audience and their share."""
     return charts.top_artists_by_month(*landing.plays_and_catalog(spark, data_dir))
 
 
 def top_songs_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five favourite songs per listener area, and how typical of it they are."""
     return charts.top_songs_by_location(*landing.plays_and_catalog(spark, data_dir))
 
 
 def plays_by_release_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening per subscription level by the decade the music is from."""
     return catalog.plays_by_decade(*landing.plays_and_catalog(spark, data_dir))
 
 
 def artist_map_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists and their plays on a grid of five degrees."""
     return catalog.artist_map(*landing.plays_and_catalog(spark, data_dir))
 
 
 def catalog_long_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the listening each percentile of the catalog gets."""
     return catalog.long_tail(*landing.plays_and_catalog(spark, data_dir))
 
 
 def credited_artist_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays per performer, with joint credits taken apart."""
     return catalog.credited_plays(landing.plays(spark, data_dir))
 
 
 def listening_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's rhythm of listening, per subscription level."""
     return usage.by_weekday_and_hour(landing.plays(spark, data_dir))
 
 
 def plays_by_platform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listening per device platform and subscription level."""
     return usage.by_platform(landing.plays(spark, data_dir))
 
 
 def plays_calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact dashboard totals for every day, month and year, and for all time."""
     return usage.calendar_rollup(*landing.plays_and_catalog(spark, data_dir))
 
 
@@ -59,26 +70,32 @@ def month_report_from_lake(spark: SparkSession, data_dir: str, year: int = 2020,
 
 
 def peak_concurrent_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most songs playing at one moment of each day, for sizing the service."""
     return usage.peak_concurrency(landing.plays(spark, data_dir))
 
 
 def active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily, weekly and four-weekly active listeners, and the newcomers among them."""
     return listeners.active_listeners(landing.plays(spark, data_dir))
 
 
 def listener_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row of habits for each listener."""
     return listeners.profiles(landing.plays(spark, data_dir))
 
 
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each listener was on which subscription level."""
     return listeners.level_history(landing.plays(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's sign-ups still listen in the weeks after."""
     return listeners.cohort_retention(landing.events(spark, data_dir))
 
 
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From free play to upgrade page to paid play: how many make each step, and how fast."""
     return listeners.upgrade_funnel(landing.events(spark, data_dir))
 
 
@@ -89,22 +106,27 @@ def sample_listeners(spark: SparkSession, data_dir: str, rate: float = 0.1, seed
 
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span, size, and first and last page of each session."""
     return sessions.summaries(landing.events(spark, data_dir))
 
 
 def song_skip_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each song is left in its first half."""
     return sessions.skip_rates(landing.plays(spark, data_dir))
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three likeliest songs to follow each song."""
     return sessions.next_songs(*landing.plays_and_catalog(spark, data_dir))
 
 
 def song_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs toward which listening drifts, by PageRank over consecutive plays."""
     return sessions.flow_rank(*landing.plays_and_catalog(spark, data_dir))
 
 
 def songs_played_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of songs heard in the same sessions, for lists of related songs."""
     return sessions.played_together(*landing.plays_and_catalog(spark, data_dir))
 
 
@@ -115,12 +137,15 @@ def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The songs with at least half a percent of a month's plays, found by a sketch."""
     return estimates.heavy_songs(landing.plays(spark, data_dir))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and long session durations per week, found by a sketch."""
     return estimates.session_quantiles(landing.events(spark, data_dir))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of artists with much the same audience, found by hashing."""
     return estimates.audience_overlap(landing.plays(spark, data_dir))

@@ -8,10 +8,14 @@ from collections.abc import Callable
 from importlib import resources
 
 
+def common_terms() -> str:
+    """A `WITH` clause that names the plays, the star's tables and the parsed JSON."""
+    return (resources.files(__package__) / "common_terms.sql").read_text(encoding="utf-8")
+
+
 def definition(query: Callable) -> str | None:
     """The statement for a query function, or None if its result isn't fixed."""
     file = resources.files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
     if not file.is_file():
         return None
-    terms = (resources.files(__package__) / "common_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}\nSELECT * FROM (\n{file.read_text(encoding='utf-8')})"
+    return f"{common_terms()}\nSELECT * FROM (\n{file.read_text(encoding='utf-8')})"

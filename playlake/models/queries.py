@@ -16,10 +16,12 @@ HELD_OUT_ID_ENDINGS = ["0", "1"]
 
 
 def artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artists grouped into scenes by the sessions they share."""
     return scenes.artist_scenes(*landing.plays_and_catalog(spark, data_dir))
 
 
 def song_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A learned vector for each song, and the songs nearest to it."""
     return embeddings.similar_songs(embeddings.song_vectors(*landing.plays_and_catalog(spark, data_dir)))
 
 
@@ -30,14 +32,17 @@ def recommend_songs(spark: SparkSession, data_dir: str, cutoff: datetime.date =
 
 
 def listener_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four kinds of listener by the time of day at which they play."""
     return segments.listener_segments(landing.plays(spark, data_dir))
 
 
 def predict_churn(spark: SparkSession, data_dir: str, cutoff: datetime.date = PREDICTION_CUTOFF) -> DataFrame:
+    """Each active listener's chance of four weeks without a play, beside what happened."""
     return propensity.churn_scores(landing.events(spark, data_dir), cutoff)
 
 
 def predict_upgrade(spark: SparkSession, data_dir: str, cutoff: datetime.date = PREDICTION_CUTOFF) -> DataFrame:
+    """Each free listener's chance of paying within four weeks, beside what happened."""
     return propensity.upgrade_scores(landing.events(spark, data_dir), cutoff)
 
 

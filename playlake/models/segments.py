@@ -24,7 +24,8 @@ def listener_segments(plays: DataFrame, n_segments: int = 4, min_plays: int = 10
         .where(F.col("n_plays") >= min_plays)
     )
     habits = materialize(habits, "habits").withColumn("features", array_to_vector(F.array(*BANDS)))
-    if habits.isEmpty():
+    if habits.select(*BANDS).distinct().limit(2).count() < 2:
+        # There is nothing to tell apart, and k-means fails on a single point.
         assigned = habits.withColumn("segment", F.lit(0))
     else:
         assigned = KMeans(k=n_segments, seed=seed, maxIter=100, predictionCol="segment").fit(habits).transform(habits)

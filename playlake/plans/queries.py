@@ -137,10 +137,12 @@ def scan_catalog_shard(spark: SparkSession, data_dir: str, pattern: str = FIRST_
 
 
 def users_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store all user versions in id order, and tell at which position each id starts."""
     return exports.export_users(landing.plays(spark, data_dir), scratch_lake(spark))
 
 
 def songplays_sorted_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the matched plays in user and session order, and index the sessions."""
     return exports.export_songplays(*landing.plays_and_catalog(spark, data_dir), scratch_lake(spark))
 
 
@@ -158,6 +160,7 @@ def compact_songs_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the fact delivery by delivery, taking each event once, and return it."""
     table, catalog = incremental.fact_table(spark, new_path(spark, "songplays")), landing.catalog(spark, data_dir)
     for batch, events in incremental.by_delivery(landing.events(spark, data_dir), N_BATCHES):
         incremental.load_facts(table, batch, events, catalog)
@@ -165,6 +168,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the user dimension current delivery by delivery, and return it."""
     table = MergeTable(spark, new_path(spark, "users"))
     for batch, events in incremental.by_delivery(landing.events(spark, data_dir), N_BATCHES):
         incremental.merge_users(table, batch, events)
@@ -172,6 +176,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the later catalog deliveries to the song dimension, marking what is new or changed."""
     table = MergeTable(spark, new_path(spark, "songs"))
     incremental.start_songs(table, landing.catalog(spark, data_dir))
     for batch, updates in incremental.by_delivery(landing.catalog_updates(spark, data_dir), N_BATCHES):

@@ -17,46 +17,57 @@ def infer_json_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empty texts, zeros, distinct values and lengths of every field of both sources."""
     log = sources.field_profile(landing.events(spark, data_dir), EVENT.names)
     return stack({"log": log, "song": sources.field_profile(landing.catalog(spark, data_dir), SONG.names)}, "source")
 
 
 def catalog_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and fields on which catalog records contradict each other."""
     return sources.key_conflicts(landing.catalog(spark, data_dir))
 
 
 def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each day's delivery held: new, repeated, late and undated events."""
     return sources.delivery_report(landing.events(spark, data_dir))
 
 
 def session_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions with holes in their item numbers, which mean lost events."""
     return sources.sequence_gaps(landing.events(spark, data_dir))
 
 
 def lake_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How repeated keys in dimensions of distinct rows distort joins with the fact."""
     return audits.key_audit(*landing.plays_and_catalog(spark, data_dir))
 
 
 def catalog_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, what matching on artist and title, or on the title alone, loses and multiplies."""
     return audits.match_rates(*landing.plays_and_catalog(spark, data_dir))
 
 
 def missing_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What listeners play that the catalog doesn't list, and how much."""
     return unmatched.missing_songs(*landing.plays_and_catalog(spark, data_dir))
 
 
 def normalized_song_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmatched songs that match once case, spacing and Unicode form are evened out."""
     return unmatched.normalized_matches(*landing.plays_and_catalog(spark, data_dir))
 
 
 def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely catalog song behind each mistyped title."""
     return unmatched.fuzzy_matches(*landing.plays_and_catalog(spark, data_dir))
 
 
 def repair_misencoded_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Garbled artist names and titles, restored to what was meant."""
     return unmatched.misencoded_names(*landing.plays_and_catalog(spark, data_dir))
 
 
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Artist ids that shared names tie together, over all catalog deliveries."""
     updates = landing.catalog_updates(spark, data_dir).drop("file_day")
     return identities.artist_groups(landing.catalog(spark, data_dir).unionByName(updates))

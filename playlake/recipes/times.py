@@ -30,24 +30,30 @@ def play_times_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def play_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hour, from 0 to 23."""
     return _unit(spark, data_dir, "hour")
 
 
 def play_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the month."""
     return _unit(spark, data_dir, "day")
 
 
 def play_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ISO week, from 1 to 53."""
     return _unit(spark, data_dir, "week")
 
 
 def play_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month, from 1 to 12."""
     return _unit(spark, data_dir, "month")
 
 
 def play_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar year, which around New Year can differ from the ISO week's."""
     return _unit(spark, data_dir, "year")
 
 
 def play_weekdays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day of the week, from Sunday as 1 to Saturday as 7."""
     return _unit(spark, data_dir, "weekday")

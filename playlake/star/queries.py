@@ -20,18 +20,22 @@ GROUP BY users.gender, users.level, played.level
 
 
 def star_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The song dimension: one row per song id, the same on every run."""
     return dimensions.songs(landing.catalog(spark, data_dir))
 
 
 def star_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist dimension: one row per artist id, the same on every run."""
     return dimensions.artists(landing.catalog(spark, data_dir))
 
 
 def star_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: each listener as of their latest play."""
     return dimensions.users(landing.plays(spark, data_dir))
 
 
 def star_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time dimension: the calendar units of every second in which a play starts."""
     return dimensions.time(landing.plays(spark, data_dir))
 
 
@@ -46,54 +50,67 @@ def songplays_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songplays_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays with their song, artist, listener and time attributes, for analysts who want no joins."""
     return facts.wide_songplays(*landing.plays_and_catalog(spark, data_dir))
 
 
 def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of each song, so an id with conflicting records repeats."""
     return dimensions.distinct_songs(landing.catalog(spark, data_dir))
 
 
 def songs_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song id, null and empty ids included."""
     return dimensions.songs_by_key(landing.catalog(spark, data_dir))
 
 
 def artists_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of each artist that has an id."""
     return dimensions.distinct_artists(landing.catalog(spark, data_dir))
 
 
 def artists_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per artist id, null and empty ids included."""
     return dimensions.artists_by_key(landing.catalog(spark, data_dir))
 
 
 def users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct version of each user who played; a level change gives a second row."""
     return dimensions.distinct_users(landing.plays(spark, data_dir))
 
 
 def users_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per user id among the plays, null and empty ids included."""
     return dimensions.users_by_key(landing.plays(spark, data_dir))
 
 
 def time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC seconds with a play, keyed by text."""
     return dimensions.distinct_times(landing.plays(spark, data_dir))
 
 
 def time_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The UTC seconds with a play, keyed by text and without the weekday."""
     return dimensions.time_by_key(landing.plays(spark, data_dir))
 
 
 def time_table_in_zone(spark: SparkSession, data_dir: str, zone: str = LISTENING_ZONE) -> DataFrame:
+    """The text-keyed time table as the clocks of `zone` showed it."""
     return dimensions.distinct_times(landing.plays(spark, data_dir), zone)
 
 
 def songplays_artist_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A numbered fact with a row for every record that has a play's artist and title."""
     return facts.numbered(facts.songplays_on_artist_and_title(*landing.plays_and_catalog(spark, data_dir)))
 
 
 def songplays_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A numbered fact with a row for every record that has a play's title."""
     return facts.numbered(facts.songplays_on_title(*landing.plays_and_catalog(spark, data_dir)))
 
 
 def preview_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest keys of each dimension, for a glance before anything is written."""
     return previews.first_keys(*landing.plays_and_catalog(spark, data_dir))
 
 

@@ -17,29 +17,36 @@ def _backfill(job_type: type[StreamJob], spark: SparkSession, data_dir: str) ->
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact table, fed from raw log files as they arrive."""
     job = feeds.Songplays(spark, new_path(spark, "stream"), landing.catalog(spark, data_dir))
     return replay_log_files(job, landing.log_lines(spark, data_dir), new_path(spark, "inbox"), N_DELIVERIES)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live log with each resent event removed."""
     return _backfill(feeds.DistinctEvents, spark, data_dir)
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running play counts per hour and level, with overly late plays counted apart."""
     return _backfill(counts.HourlyPlays, spark, data_dir)
 
 
 def stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running top five of the last 24 hours, every six hours."""
     return _backfill(counts.TrendingSongs, spark, data_dir)
 
 
 def stream_listener_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's running play count, current level and last song."""
     return _backfill(listeners.ListenerState, spark, data_dir)
 
 
 def stream_listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listener's stretches of listening, kept right as late plays arrive."""
     return _backfill(listeners.ListeningStretches, spark, data_dir)
 
 
 def stream_upgrade_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views of the upgrade page, and whether a paid play followed within the hour."""
     return _backfill(listeners.UpgradeConversions, spark, data_dir)

@@ -5,7 +5,6 @@ from collections.abc import Callable
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from playlake.definitions import definition
 
@@ -38,9 +37,9 @@ def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
         assert row == expected_row or all(map(_same, row, expected_row)), f"{row} != {expected_row}"
 
 
-def assert_matches_definition(result: DataFrame, query: Callable, data_dir: str) -> None:
+def assert_matches_definition(found: pa.Table, query: Callable, data_dir: str) -> None:
     """Names, types and rows agree. Ids that the definition leaves open must be unique and never null."""
-    found, expected = result.toArrow(), run_in_duckdb(definition(query), data_dir)
+    expected = run_in_duckdb(definition(query), data_dir)
     if "songplay_id" in found.column_names and "songplay_id" not in expected.column_names:
         ids = found["songplay_id"]
         assert ids.type == pa.int64() and ids.null_count == 0 and len(ids.unique()) == len(ids)
