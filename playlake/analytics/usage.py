@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock, text
 from playlake.functions.events import SESSION, is_paid, listener, positive_sum
-from playlake.operators.numbering import with_running_total
 from playlake.star.matching import match_plays
 
 # A logged length beyond a day is a fault, not a song.
@@ -95,13 +94,24 @@ def peak_concurrency(plays: DataFrame) -> DataFrame:
         return F.struct(at.alias("at"), F.lit(starts).alias("starts"), F.lit(change).alias("change"))
 
     edges = F.array(edge(F.col("ts"), 1, 1), edge(F.col("ts") + F.col("seconds") * clock.SECOND_MS, 0, -1))
-    instants = distinct.select(F.inline(edges)).groupBy("at").agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"))
-    swept = with_running_total(instants, "change", "running", ["at"], chunk=clock.period_number("at", clock.HOUR_MS))
-    days = (
-        swept.where(F.col("starts") > 0)
-        .groupBy(clock.date("at").alias("play_date"))
-        .agg(F.sum("starts").alias("n_plays"), F.max(F.struct("running", (-F.col("at")).alias("earliness"))).alias("top"))
+    instants = (
+        distinct.select(F.inline(edges))
+        .groupBy("at")
+        .agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"))
+        .withColumn("hour", clock.period_number("at", clock.HOUR_MS))
+    )
+
+    # Each hour is swept by itself, counting from zero; the plays running when it begins are added afterwards.
+    swept = instants.withColumn("rise", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    at_start = F.when(F.col("starts") > 0, F.struct("rise", (-F.col("at")).alias("earliness")))
+    hours = swept.groupBy("hour").agg(
+        F.sum("starts").alias("starts"), F.sum("change").alias("change"), F.max(at_start).alias("top")
     )
-    return days.select(
-        "play_date", "n_plays", F.col("top.running").alias("peak"), clock.timestamp(-F.col("top.earliness")).alias("peak_time")
+    carried_in = F.sum("change").over(Window.orderBy("hour")) - F.col("change")
+    days = (
+        hours.withColumn("peak", carried_in + F.col("top.rise"))
+        .where(F.col("starts") > 0)
+        .groupBy(clock.date(F.col("hour") * clock.HOUR_MS).alias("play_date"))
+        .agg(F.sum("starts").alias("n_plays"), F.max(F.struct("peak", "top.earliness")).alias("top"))
     )
+    return days.select("play_date", "n_plays", "top.peak", clock.timestamp(-F.col("top.earliness")).alias("peak_time"))

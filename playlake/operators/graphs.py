@@ -71,19 +71,21 @@ def communities(links: DataFrame, resolution: float, n_rounds: int) -> DataFrame
     degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
     labels = materialize(degrees.withColumn("community", F.col("node")), "communities")
     total = labels.agg(F.sum("degree")).first()[0]
+    links = materialize(join_lookup(links, labels.drop("community"), ["node"]), "edges")
     for number in range(n_rounds if total else 0):
         # If all nodes moved at once, neighbours would keep swapping places.
         movers = links.where(F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT)
         offers = join_lookup(movers, labels.select(F.col("node").alias("other"), "community"), ["other"])
         options = (
-            labels.unionByName(offers.drop("other"), allowMissingColumns=True)
-            .groupBy("node", "community")
-            .agg(F.sum("weight").alias("weight"), F.count("degree").alias("is_own"))
+            labels.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})
+            .unionByName(offers.drop("other").withColumn("is_own", F.lit(0)))
+            .groupBy(*labels.columns)
+            .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
         )
         volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        weighed = join_lookup(join_lookup(options, volumes, ["community"], keys_from=labels), labels.drop("community"), ["node"], keys_from=links)
+        weighed = join_lookup(options, volumes, ["community"], keys_from=labels)
         by_chance = F.col("degree") / total * (F.col("volume") - F.col("is_own") * F.col("degree"))
-        gain = F.coalesce("weight", F.lit(0)) - resolution * by_chance
+        gain = F.col("weight") - resolution * by_chance
         best = first_per_key(weighed, ["node"], [gain.desc(), F.desc("is_own"), "community"])
         labels = materialize(best.select(*labels.columns), "communities")
     return labels.drop("degree")
@@ -110,39 +112,44 @@ def page_rank(
         "target",
         (damping * F.col("weight") / F.col("out_weight")).alias("chance"),
     )
-    # Partitioned once by the join key, the edges stay in place while only the scores travel.
-    moves = shared_out.repartition(shuffle_partitions(edges), "node", "share").persist()
-    start = nodes.join(out.withColumnRenamed("source", "node"), "node", "left")
-    scores = materialize(start.select("node", "n_shares", F.lit(1.0).alias("score"), F.lit(0.0).alias("before")), "ranks")
+    # Partitioned and sorted once by the join key, the edges stay in place while only the scores travel.
+    moves = shared_out.repartition(shuffle_partitions(edges), "node", "share").sortWithinPartitions("node", "share")
+    moves.persist()
+    start = nodes.join(out.withColumnRenamed("source", "node"), "node", "left").select("node", "n_shares")
     try:
-        jump = 0.0
+        # Scores count visits while one walker sets out from every node at every step, so steps need no global sum.
+        # A round passes the earlier scores on and adds the same `gain` each time: what it gives starting from none.
+        first = _walk(materialize(start, "ranks").withColumns({"score": F.lit(0.0), "gain": F.lit(0.0)}), moves)
+        scores = materialize(first.withColumn("gain", F.col("score")), "ranks")
         while True:
             n_nodes, total, onward, change = scores.agg(
                 F.count("*"),
                 F.sum("score"),
                 F.sum(F.when(F.col("n_shares") > 0, F.col("score")).otherwise(0.0)),
-                F.max(F.abs(F.col("score") - F.col("before"))),
+                F.max(F.abs(F.col("score") - F.col("before")) / F.col("gain")),
             ).first()
-            # The limit is `jump` passed along all paths, and the error is `change` passed along the same paths,
-            # so their ratio bounds every node's relative error. Dividing by the total can double it.
-            if not n_nodes or change <= jump * tolerance / 2:
+            # The limit is the gain passed through all later rounds, and the error is the last change passed through
+            # the same rounds, so their ratio bounds every node's relative error. Dividing by the total can double it.
+            if not n_nodes or change <= tolerance / (2 + tolerance):
                 return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-            jump = (total - damping * onward) / n_nodes
-            scores = materialize(_walk(scores, moves, jump), "ranks")
+            # In the limit as many walkers stop as set out. Scaling to that balance skips the slowest part of the climb.
+            balanced = scores.withColumn("score", F.col("score") * (n_nodes / (total - damping * onward)))
+            scores = materialize(_walk(balanced, moves), "ranks")
     finally:
         moves.unpersist()
 
 
-def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    landing = scores.select("node", "n_shares", F.lit(jump).alias("score"), F.col("score").alias("before"))
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """One round of steps, with the scores it started from as `before`."""
+    setting_out = scores.select("node", "n_shares", "gain", F.col("score").alias("before"), F.lit(1.0).alias("score"))
     for _ in range(_STEPS_PER_ROUND):
         share = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1)).alias("share")
-        passed = moves.join(scores.select("node", "score", share).hint("shuffle_hash"), ["node", "share"]).select(
+        passed = moves.join(scores.select("node", "score", share), ["node", "share"]).select(
             F.col("target").alias("node"), (F.col("score") * F.col("chance")).alias("score")
         )
         scores = (
-            landing.unionByName(passed, allowMissingColumns=True)
+            setting_out.unionByName(passed, allowMissingColumns=True)
             .groupBy("node")
-            .agg(F.max("n_shares").alias("n_shares"), F.sum("score").alias("score"), F.max("before").alias("before"))
+            .agg(*[F.max(kept).alias(kept) for kept in ("n_shares", "gain", "before")], F.sum("score").alias("score"))
         )
     return scores

@@ -1,5 +1,6 @@
 """Joins whose larger side may be dominated by a few keys, such as a hit song or a shared account."""
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -10,6 +11,8 @@ from playlake.operators.sizing import fits_broadcast, shuffle_partitions
 
 # The sample only decides how rows are spread over tasks; every row takes part in the join.
 _HOT_KEY_SAMPLE = 0.01
+# Pieces land in partitions by hash, so they are cut this much smaller than a partition to even out collisions.
+_PIECES_PER_PARTITION = 4
 
 
 def join_lookup(
@@ -45,12 +48,12 @@ def join_lookup(
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Hashes of the keys that would fill more than a shuffle partition, with the number each should get.
+    """Hashes of the keys that are too frequent to stay in one piece, with the number of pieces for each.
 
-    There can't be more such keys than partitions, which bounds what is collected and broadcast.
+    There can't be more such keys than pieces, so the partition count bounds what is collected and broadcast.
     """
-    partitions = shuffle_partitions(rows)
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).select(F.xxhash64(*keys).alias("hash"))
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
+    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(n_pieces + 1).collect())
     total = counts.pop(None, 0)
-    return {key: -(-n * partitions // total) for key, n in counts.items() if n * partitions > total}
+    return {key: math.ceil(n * n_pieces / total) for key, n in counts.items() if n * n_pieces > total}

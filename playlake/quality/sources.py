@@ -73,16 +73,18 @@ def inferred_fields(texts: DataFrame, declared: StructType) -> DataFrame:
     cells = objects.select(F.explode("col").alias("field", "value")).withColumn("type", F.schema_of_variant("value"))
     value, variant_type = F.col("value"), F.col("type")
     # A variant holds `1.0` as a decimal, and likewise a whole number too long for 64 bits.
-    long_integer = variant_type.rlike(r"^DECIMAL\(\d+,0\)") & value.try_cast("long").isNull()
+    is_decimal = variant_type.startswith("DECIMAL")
+    is_long_integer = is_decimal & variant_type.endswith(",0)") & value.try_cast("long").isNull()
     kind = (
         F.when(variant_type == "STRING", F.when(value.cast("string") != "", "string"))
-        .when((variant_type == "BIGINT") | long_integer, "bigint")
-        .when((variant_type == "DOUBLE") | variant_type.startswith("DECIMAL"), "double")
+        .when((variant_type == "BIGINT") | is_long_integer, "bigint")
+        .when((variant_type == "DOUBLE") | is_decimal, "double")
         .when(variant_type == "BOOLEAN", "boolean")
         .when(variant_type.startswith("ARRAY"), "array")
         .when(variant_type.startswith("OBJECT"), "struct")
     )
-    fields = cells.groupBy("field").agg(F.sort_array(F.collect_set(kind)).alias("kinds"))
+    seen = cells.select("field", kind.alias("kind")).distinct()
+    fields = seen.groupBy("field").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
     kinds = F.col("kinds")
     data_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
     return fields.select("field", data_type.alias("data_type"), F.col("field").isin(declared.names).alias("declared"))
