@@ -7,12 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.plans import cloud_lake, ingest, local_lake, maintenance, star_lake
+from playlake.plans.common import BY_YEAR_AND_ARTIST
+from playlake.quality import stored
 from playlake.registry import all_queries
 from playlake.sources.lake import Lake
 
 
 def _star(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return star_lake.key_counts(star_lake.lake_job(spark, args.input_root, args.lake, args.run_id))
+    return star_lake.key_counts(star_lake.lake_job(spark, args.input_root, args.lake, args.run_id, args.songs_by))
 
 
 def _local(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -35,6 +37,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return maintenance.compact(Lake(spark, args.lake), args.table, args.partition_by)
 
 
+def _check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return stored.key_integrity(Lake(spark, args.lake))
+
+
+def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return stored.file_report(Lake(spark, args.lake))
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return Lake(spark, args.lake).sql(args.statement)
 
@@ -58,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
 
     star = command("star", _star, "rebuild the star schema from song-data/ and log-data/", "input_root", "lake")
     star.add_argument("--run-id", help="repeat a stopped run's id to keep the tables it finished")
+    star.add_argument("--songs-by", nargs="*", default=BY_YEAR_AND_ARTIST, help="the columns by which songs are filed")
     command("local", _local, "rebuild the layout of sorted, distinct rows", "song_dir", "log_dir", "lake")
     cloud = command("cloud", _cloud, "rebuild the layout that matches on titles alone", "input_uri", "lake")
     cloud.add_argument("--song-pattern", help="read one shard only, such as song-data/A/A/A/*.json")
@@ -65,6 +76,8 @@ def _parser() -> argparse.ArgumentParser:
     command("validate-songs", _validate_songs, "load song files and show those set aside", "song_dir", "lake")
     compact = command("compact", _compact, "rewrite a table into fewer, larger files", "lake", "table")
     compact.add_argument("partition_by", nargs="*")
+    command("check", _check, "check that a star's fact joins its dimensions", "lake")
+    command("files", _files, "count each table's folders, files, rows and bytes", "lake")
     command("sql", _sql, "answer a statement over a lake's tables", "lake", "statement")
     query = command("query", _query, "run a ready-made query on delivered Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")

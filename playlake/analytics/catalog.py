@@ -38,8 +38,11 @@ def artist_map(plays: DataFrame, catalog: DataFrame, degrees: int = 5) -> DataFr
         F.when(on_earth, F.floor(F.col(axis) / degrees) * degrees).cast("int").alias(f"cell_{axis}")
         for axis in ("latitude", "longitude")
     ]
-    artists = dimensions.artists(catalog).join(_plays_by(count_matched(plays, catalog), "artist_id"), "artist_id", "left")
-    return artists.groupBy(*cell).agg(F.count("*").alias("n_artists"), F.coalesce(F.sum("n_plays"), F.lit(0)).alias("n_plays"))
+    per_artist = _plays_by(count_matched(plays, catalog), "artist_id")
+    artists = dimensions.artists(catalog).join(per_artist, "artist_id", "left")
+    return artists.groupBy(*cell).agg(
+        F.count("*").alias("n_artists"), F.coalesce(F.sum("n_plays"), F.lit(0)).alias("n_plays")
+    )
 
 
 def long_tail(plays: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,19 +55,19 @@ def long_tail(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     per_song = _plays_by(count_matched(plays, catalog).select(*listed.columns).union(listed), "song_id")
     histogram = per_song.groupBy(F.col("n_plays").alias("popularity")).agg(F.count("*").alias("n"))
 
-    def over_all(window):
-        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The songs of one popularity fill the positions from `start` up to `end`, which may cross several percentiles.
+    start, end, n_songs, percentile = F.col("end") - F.col("n"), F.col("end"), F.col("n_songs"), F.col("percentile")
 
-    def div(a: Column, b: Column | int) -> Column:
-        return F.call_function("div", a, F.lit(b))
+    def percentile_at(position: Column) -> Column:
+        return F.call_function("div", 100 * position, n_songs) + 1
 
-    by_popularity = Window.orderBy(F.desc("popularity"))
-    start, end, n_songs, percentile = F.col("end") - F.col("n"), F.col("end"), F.col("n_songs"), F.col("percentile")
-    spans = histogram.withColumns({"end": F.sum("n").over(by_popularity), "n_songs": F.sum("n").over(over_all(by_popularity))})
-    touched = F.sequence(div(100 * start, n_songs) + 1, div(100 * (end - 1), n_songs) + 1)
-    n_inside = F.least(end, div(percentile * n_songs + 99, 100)) - F.greatest(start, div((percentile - 1) * n_songs + 99, 100))
+    def first_position_after(percentile: Column) -> Column:
+        return F.call_function("div", percentile * n_songs + 99, F.lit(100))
+
+    spans = histogram.withColumns(_running_and_grand_total("n", F.desc("popularity"), names=("end", "n_songs")))
+    n_inside = F.least(end, first_position_after(percentile)) - F.greatest(start, first_position_after(percentile - 1))
     percentiles = (
-        spans.withColumn("percentile", F.explode(touched))
+        spans.withColumn("percentile", F.explode(F.sequence(percentile_at(start), percentile_at(end - 1))))
         .select(percentile.cast("int").alias("percentile"), "popularity", n_inside.alias("n"))
         .where(F.col("n") > 0)
         .groupBy("percentile")
@@ -74,9 +77,15 @@ def long_tail(plays: DataFrame, catalog: DataFrame) -> DataFrame:
             F.sum(F.col("n") * F.col("popularity")).alias("n_plays"),
         )
     )
-    in_order = Window.orderBy("percentile")
-    share = F.try_divide(F.sum("n_plays").over(in_order), F.sum("n_plays").over(over_all(in_order)))
-    return percentiles.withColumn("cumulative_share", share)
+    summed = percentiles.withColumns(_running_and_grand_total("n_plays", percentile, names=("so_far", "overall")))
+    return summed.select(*percentiles.columns, F.try_divide("so_far", "overall").alias("cumulative_share"))
+
+
+def _running_and_grand_total(value: str, order: Column, names: tuple[str, str]) -> dict[str, Column]:
+    """For small tables only, as the window takes all rows."""
+    so_far = Window.orderBy(order)
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return dict(zip(names, [F.sum(value).over(so_far), F.sum(value).over(overall)]))
 
 
 def credited_plays(plays: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from playlake.functions import clock
 from playlake.functions.events import LOGGED_SONG, listener, present
+from playlake.functions.ordering import lowest_first
 from playlake.operators.joins import join_lookup
 from playlake.operators.ranking import top_per_group
 from playlake.sources.scratch import materialize
 from playlake.star import dimensions
 from playlake.star.facts import BY_MONTH
-from playlake.star.matching import count_matched, match_plays, song_lookup
+from playlake.star.matching import count_matched, match_plays
 
 
 def _artist_names(catalog: DataFrame) -> DataFrame:
@@ -28,19 +29,22 @@ def top_songs(plays: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
     counted = materialize(counted.select(*LOGGED_SONG, *song, "n_plays"), "song-counts")
 
     totals = counted.groupBy(*song).agg(F.sum("n_plays").alias("n_plays"))
-    winners = totals.orderBy(F.desc("n_plays"), "song_id", F.asc_nulls_last("artist_name")).limit(n)
+    best_first = [F.desc("n_plays"), *lowest_first(*song)]
+    winners = totals.orderBy(*best_first).limit(n)
     # A struct compares nulls as equal, which a song without a known artist needs.
     chosen = F.broadcast(winners.select(F.struct(*song).alias("winner"), "n_plays"))
     spellings = counted.select(*LOGGED_SONG, F.struct(*song).alias("winner")).join(chosen, "winner")
 
     heard = join_lookup(plays, materialize(spellings, "top-songs"), LOGGED_SONG)
     chart = heard.groupBy("winner", "n_plays").agg(F.count_distinct(listener()).alias("n_listeners"))
-    titles = catalog.join(F.broadcast(chart.select("winner.*", "n_plays", "n_listeners").withColumnRenamed("artist_name", "name")), "song_id")
+    described = F.broadcast(chart.select("winner.*", "n_plays", "n_listeners"))
     return (
-        titles.groupBy("song_id", "name", "n_plays", "n_listeners")
+        catalog.select("song_id", "title")
+        .join(described, "song_id")
+        .groupBy(*described.columns)
         .agg(F.min("title").alias("title"))
-        .select("song_id", "title", F.col("name").alias("artist_name"), "n_plays", "n_listeners")
-        .orderBy(F.desc("n_plays"), "song_id", F.asc_nulls_last("artist_name"))
+        .select("song_id", "title", "artist_name", "n_plays", "n_listeners")
+        .orderBy(*best_first)
     )
 
 
@@ -95,7 +99,8 @@ def top_songs_by_location(plays: DataFrame, catalog: DataFrame, n: int = 5) -> D
     def total(name: str, *by: str) -> DataFrame:
         return counts.groupBy(*by).agg(F.sum("n_plays").alias(name))
 
-    winners = top_per_group(counts, ["location"], [F.desc("n_plays"), "song_id"], n).join(total("here", "location"), "location")
-    compared = join_lookup(winners, total("of_song", "song_id"), ["song_id"], keys_from=counts)
+    winners = top_per_group(counts, ["location"], [F.desc("n_plays"), "song_id"], n)
+    compared = winners.join(total("here", "location"), "location")
+    compared = join_lookup(compared, total("of_song", "song_id"), ["song_id"], keys_from=counts)
     lift = (F.col("n_plays") / F.col("here")) / (F.col("of_song") / total("everywhere").scalar())
     return compared.select("location", "place", "song_id", "n_plays", lift.alias("lift"))

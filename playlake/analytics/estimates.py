@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.analytics.sessions import timed_in_session
 from playlake.functions import clock
 from playlake.functions.events import LOGGED_SONG, SESSION, present
 from playlake.operators.joins import join_lookup
-from playlake.operators.pairs import pairs_in_groups
+from playlake.operators.pairs import TILE_SIZE, pairs_in_groups
 from playlake.operators.sizing import shuffle_partitions
 from playlake.sources.scratch import materialize
 from playlake.star.facts import BY_MONTH
@@ -45,7 +45,9 @@ def listeners_by_period(daily: DataFrame) -> DataFrame:
     return (
         daily.select(F.inline(F.array(*periods)), "n_plays", "listeners")
         .groupBy("grain", "period_start")
-        .agg(F.sum("n_plays").alias("n_plays"), F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("n_listeners"))
+        .agg(
+            F.sum("n_plays").alias("n_plays"), F.hll_sketch_estimate(F.hll_union_agg("listeners")).alias("n_listeners")
+        )
     )
 
 
@@ -70,7 +72,9 @@ def heavy_songs(plays: DataFrame, share: float = 0.005) -> DataFrame:
         F.sum("n").alias("month_plays"),
         F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {n_tracked}), {n_reported})").alias("top"),
     )
-    heavy = months.select(*BY_MONTH, "month_plays", F.inline("top")).where(F.col("count") >= 0.75 * share * F.col("month_plays"))
+    heavy = months.select(*BY_MONTH, "month_plays", F.inline("top")).where(
+        F.col("count") >= 0.75 * share * F.col("month_plays")
+    )
     prefix = F.substring_index("item", ":", 1)
     start, artist_length = F.length(prefix) + 2, prefix.cast("int")
     return heavy.select(
@@ -90,36 +94,64 @@ def session_quantiles(events: DataFrame) -> DataFrame:
         F.count("*").alias("n_sessions"),
         F.percentile_approx(F.col("last") - F.col("first"), list(quantiles.values()), QUANTILE_ACCURACY).alias("found"),
     )
-    return weeks.select("week_start", "n_sessions", *[F.col("found")[i].alias(name) for i, name in enumerate(quantiles)])
+    return weeks.select(
+        "week_start", "n_sessions", *[F.col("found")[i].alias(name) for i, name in enumerate(quantiles)]
+    )
 
 
-def audience_overlap(plays: DataFrame, overlap: float = 0.4, min_listeners: int = 10) -> DataFrame:
+def audience_overlap(
+    plays: DataFrame, overlap: float = 0.4, min_listeners: int = 10, n_shared_accounts: int = 1
+) -> DataFrame:
     """Pairs of logged artists whose audiences overlap (Jaccard) by `overlap` or more, and none under half of that.
 
-    Only artists whose MinHash values agree in a whole band are compared (Broder, 1997), and theta sketches
-    then estimate the overlap of those.
+    Only artists whose MinHash values agree in a whole band are compared (Broder, 1997), and theta sketches then
+    estimate the overlap of those. An account that plays everything would make any two small audiences collide, so
+    the `n_shared_accounts` widest listeners stay out of the hashing, though not out of the overlap.
     """
     heard = plays.where(present("userId") & F.col("artist").isNotNull()).select("artist", "userId").distinct()
     heard = materialize(heard, "audiences")
-    sizes = heard.groupBy("artist").agg(F.count("*").alias("n"), F.theta_sketch_agg("userId", AUDIENCE_SKETCH_BITS).alias("sketch"))
-    audiences = materialize(sizes.where(F.col("n") >= min_listeners), "audience-sketches")
+    sketch = F.theta_sketch_agg("userId", AUDIENCE_SKETCH_BITS).alias("sketch")
+    audiences = heard.groupBy("artist").agg(F.count("*").alias("n"), sketch).where(F.col("n") >= min_listeners)
+    audiences = materialize(audiences, "audience-sketches")
 
-    n_bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - overlap**HASHES_PER_BAND))
-    members = join_lookup(heard, audiences.select("artist"), ["artist"], "left_semi")
-    banded = members.select(F.col("artist").alias("item"), F.xxhash64("userId").alias("user"), F.explode(F.lit(list(range(n_bands)))).alias("band"))
-    minima = [F.min(F.xxhash64("band", F.lit(i), "user")) for i in range(HASHES_PER_BAND)]
-    buckets = materialize(banded.groupBy("item", "band").agg(F.xxhash64(*minima).alias("bucket")), "buckets")
-    pairs = materialize(pairs_in_groups(buckets, ["band", "bucket"]).distinct().toDF("artist_a", "artist_b"), "candidates")
+    widest = heard.groupBy("userId").count().orderBy(F.desc("count"), "userId").limit(n_shared_accounts)
+    hashed = join_lookup(heard, audiences.drop("sketch"), ["artist"]).join(F.broadcast(widest), "userId", "left_anti")
+    alike = _colliding_artists(hashed, _n_bands(overlap, min_listeners, n_shared_accounts))
+    # The overlap can't exceed the ratio of the sizes, which rules many pairs out before a sketch is moved.
+    least_reported = 0.75 * overlap
+    pairs = materialize(alike.where(F.least("n_a", "n_b") >= least_reported * F.greatest("n_a", "n_b")), "candidates")
 
     compared = pairs
     for side in "ab":
-        described = audiences.toDF(f"artist_{side}", f"n_{side}", f"sketch_{side}")
-        compared = join_lookup(compared, described, [f"artist_{side}"], keys_from=pairs)
+        sketches = audiences.drop("n").toDF(f"artist_{side}", f"sketch_{side}")
+        compared = join_lookup(compared, sketches, [f"artist_{side}"], keys_from=pairs)
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_BITS))
+    scored = compared.select(
+        "artist_a", "artist_b", "n_a", "n_b", F.least(shared / either, F.lit(1.0)).alias("overlap")
+    )
+    return scored.where(F.col("overlap") >= least_reported)
 
-    def size(sketch: Column) -> Column:
-        return F.theta_sketch_estimate(sketch)
 
-    shared = size(F.theta_intersection("sketch_a", "sketch_b"))
-    estimate = F.least(shared / size(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_BITS)), F.lit(1.0))
-    scored = compared.select("artist_a", "artist_b", "n_a", "n_b", estimate.alias("overlap"))
-    return scored.where(F.col("overlap") >= 0.75 * overlap)
+def _n_bands(overlap: float, min_listeners: int, n_left_out: int) -> int:
+    """Enough bands even for the smallest audiences, and even if every listener left out was one they share."""
+    smallest_union = 2 * min_listeners / (1 + overlap)
+    remaining = (overlap * smallest_union - n_left_out) / (smallest_union - n_left_out)
+    if not 0 < remaining < 1:
+        raise ValueError("overlap must lie between 0 and 1 and need more shared listeners than are left out")
+    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - remaining**HASHES_PER_BAND))
+
+
+def _colliding_artists(heard: DataFrame, n_bands: int) -> DataFrame:
+    """The distinct pairs of artists, with their audience sizes `n`, that agree in some band of MinHash values."""
+    # Rows are about to be multiplied by the bands. Gathering audiences, large ones in tiles, lets a task finish them.
+    tile = F.pmod(F.hash("userId"), F.ceil(F.col("n") / TILE_SIZE))
+    spread = heard.repartition(shuffle_partitions(heard), "artist", tile)
+    banded = spread.select(
+        "artist", "n", F.xxhash64("userId").alias("user"), F.explode(F.lit(list(range(n_bands)))).alias("band")
+    )
+    minima = [F.min(F.xxhash64("band", F.lit(i), "user")) for i in range(HASHES_PER_BAND)]
+    buckets = banded.groupBy("artist", "n", "band").agg(F.xxhash64("band", *minima).alias("bucket"))
+    members = materialize(buckets.select("bucket", F.struct("artist", "n").alias("item")), "buckets")
+    pairs = pairs_in_groups(members, ["bucket"]).select("a.artist", "b.artist", "a.n", "b.n")
+    return pairs.toDF("artist_a", "artist_b", "n_a", "n_b").distinct()

@@ -73,7 +73,7 @@ def profiles(plays: DataFrame) -> DataFrame:
 
     joined = volume.join(regularity, "user_id", "left").join(favourites, "user_id", "left")
     return joined.fillna(0, ["n_days", "longest_streak", "favourite_plays"]).select(
-        "user_id", "n_plays", "n_sessions", "n_days", "longest_streak", "paid_share", "favourite_artist", "favourite_plays"
+        "user_id", "n_plays", "n_sessions", "n_days", "longest_streak", "paid_share", *counts.columns[1:]
     )
 
 
@@ -100,7 +100,12 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     )
     # Every user also counts once under a null week, which thereby holds the size of the cohort.
     week = F.explode(F.array_append("weeks", F.lit(None).cast("date"))).alias("week")
-    counts = users.where(F.col("cohort_week").isNotNull()).select("cohort_week", week).groupBy("cohort_week", "week").count()
+    counts = (
+        users.where(F.col("cohort_week").isNotNull())
+        .select("cohort_week", week)
+        .groupBy("cohort_week", "week")
+        .count()
+    )
     sized = counts.withColumn("cohort_size", F.max("count").over(Window.partitionBy("cohort_week")))
     return sized.where(F.col("week") >= F.col("cohort_week")).select(
         "cohort_week",
@@ -143,4 +148,8 @@ def sample_listeners(events: DataFrame, rate: float, seed: int) -> DataFrame:
 
 
 def activity_counts(events: DataFrame) -> DataFrame:
-    return _of_listeners(events).groupBy("user_id").agg(F.count("*").alias("n_events"), F.count_if(is_play()).alias("n_plays"))
+    return (
+        _of_listeners(events)
+        .groupBy("user_id")
+        .agg(F.count("*").alias("n_events"), F.count_if(is_play()).alias("n_plays"))
+    )

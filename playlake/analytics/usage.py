@@ -12,7 +12,7 @@ LONGEST_SONG_SECONDS = 86400
 
 
 def by_weekday_and_hour(plays: DataFrame) -> DataFrame:
-    """Plays, listeners and hours of music per UTC weekday (Sunday is 1), hour and level, and their share of the level."""
+    """Plays, listeners and hours per UTC weekday (Sunday is 1), hour and level, and their share of the level."""
     slots = (
         plays.where(F.col("ts").isNotNull())
         .groupBy(F.dayofweek(clock.date("ts")).alias("weekday"), clock.hour("ts").alias("hour"), "level")

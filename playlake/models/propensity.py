@@ -64,7 +64,10 @@ def _snapshots(events: DataFrame, cutoff: datetime.date) -> DataFrame:
         .where(day.between(-PERIOD_DAYS, PERIOD_DAYS - 1))
         .groupBy("user_id", "lag")
         .agg(
-            *[total(name, before).alias(f"n_{name}") for name in ("plays", "free_plays", "paid_events", "upgrade_views")],
+            *[
+                total(name, before).alias(f"n_{name}")
+                for name in ("plays", "free_plays", "paid_events", "upgrade_views")
+            ],
             *[total(name, after).alias(f"n_later_{name}") for name in ("plays", "paid_plays")],
             F.count_if(before & played).alias("n_days"),
             F.count_if(before & played & (day >= -PERIOD_DAYS / 2)).alias("n_recent_days"),

@@ -18,7 +18,11 @@ def estimate_years(catalog: DataFrame, held_out: Column | None = None) -> DataFr
     known_year = F.when(F.col("year") > 0, F.col("year"))
     trains = known_year.isNotNull() & ~(F.lit(False) if held_out is None else held_out)
     songs = dimensions.songs(catalog).join(names, "song_id").select(
-        "song_id", empty_to_null("artist_id").alias("artist_id"), "name", known_year.alias("known_year"), trains.alias("trains")
+        "song_id",
+        empty_to_null("artist_id").alias("artist_id"),
+        "name",
+        known_year.alias("known_year"),
+        trains.alias("trains"),
     )
     songs = materialize(songs, "songs")
     training, unknown = songs.where("trains"), songs.where(~F.col("trains"))

@@ -32,4 +32,6 @@ def listener_segments(plays: DataFrame, n_segments: int = 4, min_plays: int = 10
 
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in BANDS])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in BANDS))
-    return assigned.join(F.broadcast(means), "segment").select("user_id", "n_plays", "segment", distance.alias("distance"))
+    return assigned.join(F.broadcast(means), "segment").select(
+        "user_id", "n_plays", "segment", distance.alias("distance")
+    )

@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al. (2014), which need a logarithmic number
     of rounds even for long chains and never gather a node's neighbours in one place.
     """
-    links = edges.where(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    )
     links = materialize(links.distinct(), "links")
     while not _forms_stars(links):
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
@@ -57,7 +59,10 @@ def _forms_stars(links: DataFrame) -> bool:
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Edges (`source`, `target`, `weight`) as (`node`, `other`, `weight`) in both directions, without loops."""
-    ends = [F.struct(F.col(a).alias("node"), F.col(b).alias("other")) for a, b in [("source", "target"), ("target", "source")]]
+    ends = [
+        F.struct(F.col(a).alias("node"), F.col(b).alias("other"))
+        for a, b in [("source", "target"), ("target", "source")]
+    ]
     both_ways = edges.where(F.col("source") != F.col("target")).select(F.inline(F.array(*ends)), "weight")
     return materialize(both_ways.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges")
 

@@ -35,7 +35,9 @@ def join_lookup(
     if not ways_by_hash:
         return rows.join(lookup, keys, how)
 
-    hot = rows.sparkSession.createDataFrame(pa.table({"_hash": list(ways_by_hash), "_ways": list(ways_by_hash.values())}))
+    hot = rows.sparkSession.createDataFrame(
+        pa.table({"_hash": list(ways_by_hash), "_ways": list(ways_by_hash.values())})
+    )
 
     def with_ways(side: DataFrame) -> DataFrame:
         marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")

@@ -35,10 +35,14 @@ def with_consecutive_ids(rows: DataFrame, name: str, order: Sequence[Column | st
     slices = stored.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_row").alias("first_row"))
     before = F.sum("n").over(Window.orderBy("_slice")) - F.col("n")
     shifts = slices.select("_slice", (before - F.col("first_row")).alias("_shift"))
-    return stored.join(F.broadcast(shifts), "_slice").select((F.col("_row") + F.col("_shift")).alias(name), *rows.columns)
+    return stored.join(F.broadcast(shifts), "_slice").select(
+        (F.col("_row") + F.col("_shift")).alias(name), *rows.columns
+    )
 
 
-def with_running_total(rows: DataFrame, value: str, name: str, order: Sequence[Column | str], chunk: Column) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, value: str, name: str, order: Sequence[Column | str], chunk: Column
+) -> DataFrame:
     """Add the sum of `value` over all rows up to and including each one.
 
     `chunk` must never be null nor decrease along `order`, like the hour of a time or the file of a sorted table.

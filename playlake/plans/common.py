@@ -14,6 +14,7 @@ from playlake.star.facts import PLAY_FIELDS
 
 SONG_FOLDER = "song-data"
 LOG_FOLDER = "log-data"
+BY_YEAR_AND_ARTIST = ("year", "artist_id")
 
 
 def load_catalog(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:
@@ -27,9 +28,9 @@ def load_plays(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     return materialize(json_files.plays_in(json_files.read_lines(spark, root, pattern), fields), "plays")
 
 
-def songs_table(songs: DataFrame) -> Table:
-    """Songs filed by release year and artist. `maintenance.compact` turns that into fewer, larger files."""
-    return Table("songs", songs, partition_by=["year", "artist_id"], many_folders=True)
+def songs_table(songs: DataFrame, partition_by: Sequence[str] = BY_YEAR_AND_ARTIST) -> Table:
+    """Songs filed by release year and artist, unless a large catalog calls for fewer folders."""
+    return Table("songs", songs, partition_by=partition_by, many_folders="artist_id" in partition_by)
 
 
 def row_counts(lake: Lake, periods: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -36,7 +36,9 @@ def validate_songs(spark: SparkSession, song_dir: str, output_root: str) -> Lake
     """Judge each file alone. Usable records go to `song_records`, the others with their body to `bad_song_files`."""
     ok = F.col("verdict") == "ok"
     files = json_files.parse(json_files.read_bodies(spark, song_dir), SONG).withColumn("verdict", _verdict())
-    judged = materialize(files.select("path", "verdict", *SONG.names, F.when(~ok, F.col("text")).alias("body")), "files")
+    judged = materialize(
+        files.select("path", "verdict", *SONG.names, F.when(~ok, F.col("text")).alias("body")), "files"
+    )
     return Lake(spark, output_root).write(
         Table("song_records", judged.where(ok).drop("verdict", "body")),
         Table("bad_song_files", judged.where(~ok)),

@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.stacking import stack
-from playlake.quality import audits, identities, sources, unmatched
+from playlake.plans import star_lake
+from playlake.quality import audits, identities, sources, stored, unmatched
 from playlake.schemas import EVENT, SONG
 from playlake.sources import landing
+from playlake.sources.lake import Lake
+from playlake.sources.scratch import new_path
 
 
 def infer_json_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields found in the raw JSON of both sources, to reveal drift from the declared schemas."""
     lines = landing.log_lines(spark, data_dir).select(F.col("line").alias("text"))
     bodies = landing.song_files(spark, data_dir).select(F.col("body").alias("text"))
-    return stack({"log": sources.inferred_fields(lines, EVENT), "song": sources.inferred_fields(bodies, SONG)}, "source")
+    return stack(
+        {"log": sources.inferred_fields(lines, EVENT), "song": sources.inferred_fields(bodies, SONG)}, "source"
+    )
 
 
 def source_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +76,22 @@ def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Artist ids that shared names tie together, over all catalog deliveries."""
     updates = landing.catalog_updates(spark, data_dir).drop("file_day")
     return identities.artist_groups(landing.catalog(spark, data_dir).unionByName(updates))
+
+
+def recovered_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows won back by repairing encodings, evening out spelling and forgiving typos."""
+    return unmatched.recovered_songplays(*landing.plays_and_catalog(spark, data_dir))
+
+
+def _stored_star(spark: SparkSession, data_dir: str) -> Lake:
+    return star_lake.build(*landing.plays_and_catalog(spark, data_dir), new_path(spark, "lake"), songs_by=["year"])
+
+
+def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, then check that every key of its fact joins exactly one row of its dimension."""
+    return stored.key_integrity(_stored_star(spark, data_dir))
+
+
+def lake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star, then count each table's folders, files, rows and bytes."""
+    return stored.file_report(_stored_star(spark, data_dir))

@@ -33,7 +33,7 @@ def _value_counts(rows: DataFrame, fields: Sequence[str], *by: Column) -> DataFr
 
 
 def field_profile(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """One row per field with its exact numbers of nulls, empty texts, zeros and distinct values, and its longest text."""
+    """For each field: its exact numbers of nulls, empty texts, zeros and distinct values, and its longest text."""
     listed = rows.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field"), F.lit(0).alias("n"))
     counts = _value_counts(rows, fields).unionByName(listed, allowMissingColumns=True)
     is_null = F.col("text").isNull() & F.col("integer").isNull() & F.col("real").isNull()
@@ -86,13 +86,18 @@ def inferred_fields(texts: DataFrame, declared: StructType) -> DataFrame:
     seen = cells.select("field", kind.alias("kind")).distinct()
     fields = seen.groupBy("field").agg(F.sort_array(F.collect_list("kind")).alias("kinds"))
     kinds = F.col("kinds")
-    data_type = F.when(F.size(kinds) == 1, kinds[0]).when(kinds == F.lit(["bigint", "double"]), "double").otherwise("string")
+    data_type = (
+        F.when(F.size(kinds) == 1, kinds[0])
+        .when(kinds == F.lit(["bigint", "double"]), "double")
+        .otherwise("string")
+    )
     return fields.select("field", data_type.alias("data_type"), F.col("field").isin(declared.names).alias("declared"))
 
 
 def delivery_report(events: DataFrame) -> DataFrame:
     """Per `file_day`: how many rows were new events or repeats, and how many new ones were late or had no time."""
-    arrivals = events.groupBy(fingerprint(), clock.date("ts").alias("event_day")).agg(F.min("file_day").alias("file_day"))
+    copies = events.groupBy(fingerprint(), clock.date("ts").alias("event_day"))
+    arrivals = copies.agg(F.min("file_day").alias("file_day"))
     days_late = F.datediff("file_day", "event_day")
     new = arrivals.groupBy("file_day").agg(
         F.count("*").alias("n_new"),
@@ -117,7 +122,9 @@ def sequence_gaps(events: DataFrame) -> DataFrame:
     # An empty word follows each word, so that a hole which covers a whole word is seen as well.
     words = F.array(
         F.struct(first_item.alias("first_item"), bit.alias("bits"), item.alias("item")),
-        F.struct(F.try_add(first_item, F.lit(_WORD_BITS)).alias("first_item"), F.lit(0).alias("bits"), item.alias("item")),
+        F.struct(
+            F.try_add(first_item, F.lit(_WORD_BITS)).alias("first_item"), F.lit(0).alias("bits"), item.alias("item")
+        ),
     )
     bitmaps = (
         events.where(F.col("sessionId").isNotNull() & (item >= 0))

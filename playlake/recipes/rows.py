@@ -48,7 +48,8 @@ def records_with_artist_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairs_on_artist_and_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inner join on two exact texts; nulls never match and repeated records multiply."""
     plays, catalog = landing.plays_and_catalog(spark, data_dir)
-    return matching.pair_on_artist_and_title(plays, catalog, "song_id", "artist_id").select(*_PLAY, "song_id", "artist_id")
+    pairs = matching.pair_on_artist_and_title(plays, catalog, "song_id", "artist_id")
+    return pairs.select(*_PLAY, "song_id", "artist_id")
 
 
 def pairs_on_title(spark: SparkSession, data_dir: str) -> DataFrame:

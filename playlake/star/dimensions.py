@@ -5,7 +5,7 @@
 - `distinct_*` keep every distinct row, so a key with conflicting records repeats.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
@@ -40,6 +40,23 @@ def songs(catalog: DataFrame) -> DataFrame:
     return songs_by_key(catalog.where(present("song_id")))
 
 
+def song_history(catalog: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each song with the days it was current, for reports as of a past date.
+
+    The first catalog's version has a null `valid_from`, the current one a null `valid_to`, which is exclusive.
+    A resend that changes nothing starts no version. Windows see one record per song and day.
+    """
+    key, *attributes = SONG_COLUMNS
+    records = catalog.unionByName(updates, allowMissingColumns=True).where(present(key))
+    dated = records.select(*SONG_COLUMNS, F.col("file_day").alias("valid_from"))
+    daily = first_per_key(dated, [key, "valid_from"], lowest_first(*attributes))
+    in_order = Window.partitionBy(key).orderBy("valid_from")
+    values = F.struct(*attributes)
+    changes = daily.withColumn("changed", ~values.eqNullSafe(F.lag(values).over(in_order))).where("changed")
+    version, valid_to = F.row_number().over(in_order).alias("version"), F.lead("valid_from").over(in_order)
+    return changes.select(key, version, *attributes, "valid_from", valid_to.alias("valid_to"))
+
+
 def distinct_artists(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("artist_id").isNotNull()).select(*ARTIST_COLUMNS).distinct()
 

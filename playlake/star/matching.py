@@ -26,7 +26,8 @@ def song_lookup(catalog: DataFrame, *prefer: str) -> DataFrame:
     """
     choice = [*prefer, "song_id", "artist_id"]
     records = known_songs(catalog).dropna(subset=LOGGED_SONG).select(*LOGGED_SONG, *choice)
-    return first_per_key(records, LOGGED_SONG, lowest_first(*choice)).withColumn("artist_id", empty_to_null("artist_id"))
+    chosen = first_per_key(records, LOGGED_SONG, lowest_first(*choice))
+    return chosen.withColumn("artist_id", empty_to_null("artist_id"))
 
 
 def match_plays(

@@ -21,6 +21,8 @@ def first_keys(plays: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
         "users": dimensions.distinct_users(plays),
         "times": dimensions.distinct_times(plays),
     }
-    heads = {name: first_rows(table.select(F.col(table.columns[0]).alias("key_value")), n) for name, table in tables.items()}
+    heads = {
+        name: first_rows(table.select(F.col(table.columns[0]).alias("key_value")), n) for name, table in tables.items()
+    }
     numbered = top_per_group(stack(heads, "table_name"), ["table_name"], ["key_value"], n)
     return numbered.select("table_name", F.col("place").alias("row_no"), "key_value")

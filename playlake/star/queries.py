@@ -54,6 +54,11 @@ def songplays_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.wide_songplays(*landing.plays_and_catalog(spark, data_dir))
 
 
+def song_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's versions over all catalog deliveries, with the days on which each was current."""
+    return dimensions.song_history(landing.catalog(spark, data_dir), landing.catalog_updates(spark, data_dir))
+
+
 def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct version of each song, so an id with conflicting records repeats."""
     return dimensions.distinct_songs(landing.catalog(spark, data_dir))

@@ -30,7 +30,9 @@ class ListenerState(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         state = _of_listeners(stream.where(is_play())).groupBy("user_id").agg(
-            F.count("*").alias("n_plays"), F.min("ts").alias("first_ts"), latest_event(["level", *LOGGED_SONG]).alias("last")
+            F.count("*").alias("n_plays"),
+            F.min("ts").alias("first_ts"),
+            latest_event(["level", *LOGGED_SONG]).alias("last"),
         )
         return state.select(
             "user_id",
@@ -114,7 +116,8 @@ class UpgradeConversions(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_view = (F.col("page") == UPGRADE_PAGE) & is_free()
-        return _of_listeners(stream.where(is_view | (is_play() & is_paid()))).select("user_id", "ts", is_view.alias("is_view"))
+        relevant = _of_listeners(stream.where(is_view | (is_play() & is_paid())))
+        return relevant.select("user_id", "ts", is_view.alias("is_view"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
         new_views = rows.where("is_view").select("user_id", "ts", F.lit(None).cast("long").alias("paid_ts"))
@@ -136,12 +139,12 @@ class UpgradeConversions(StreamJob):
     def _with_first_paid(views: DataFrame, paid: DataFrame) -> DataFrame:
         """An as-of join by sorting. Each play is also shown to the hour before it, so windows span one hour only."""
         hour = clock.period_number("ts", clock.HOUR_MS)
-        both = views.withColumns({"hour": hour, "is_view": F.lit(True)}).unionByName(
-            paid.withColumns({"hour": F.explode(F.array(hour - 1, hour)), "is_view": F.lit(False)}), allowMissingColumns=True
-        )
+        shown = paid.withColumns({"hour": F.explode(F.array(hour - 1, hour)), "is_view": F.lit(False)})
+        both = views.withColumns({"hour": hour, "is_view": F.lit(True)}).unionByName(shown, allowMissingColumns=True)
         distinct = both.groupBy("user_id", "hour", "ts", "is_view").agg(F.min("paid_ts").alias("paid_ts"))
         later = Window.partitionBy("user_id", "hour").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, -1)
-        found = distinct.withColumn("next_paid", F.min(F.when(~F.col("is_view"), F.col("ts"))).over(later)).where("is_view")
+        next_paid = F.min(F.when(~F.col("is_view"), F.col("ts"))).over(later)
+        found = distinct.withColumn("next_paid", next_paid).where("is_view")
         in_time = F.when(F.col("next_paid") - F.col("ts") <= clock.HOUR_MS, F.col("next_paid"))
         return found.select("user_id", "ts", F.least("paid_ts", in_time).alias("paid_ts"))
 

@@ -31,8 +31,12 @@ ANCHORS = [
     1_615_687_200_000,  # 02:00 on the day New York's clocks skip that hour
     253_402_200_000_000,  # the last days of the year 9999
 ]
-OFFSETS = [-HOUR - 1, -HOUR, -30 * MINUTE, -1, 0, 0, 1, 999, 1000, 30 * MINUTE, 30 * MINUTE + 1, HOUR, HOUR + 1, 6 * HOUR]
-BROKEN_JSON = ["", "  ", "{", '{"page": "NextSong", "ts": 5', "collector restarted", "[]", "7", "null", '{"a": 1}{"a": 2}']
+OFFSETS = [
+    -HOUR - 1, -HOUR, -30 * MINUTE, -1, 0, 0, 1, 999, 1000, 30 * MINUTE, 30 * MINUTE + 1, HOUR, HOUR + 1, 6 * HOUR
+]
+BROKEN_JSON = [
+    "", "  ", "{", '{"page": "NextSong", "ts": 5', "collector restarted", "[]", "7", "null", '{"a": 1}{"a": 2}'
+]
 
 
 def _with_nulls(rng: random.Random, row: dict) -> dict:
@@ -92,8 +96,12 @@ def _as_json(rng: random.Random, row: dict, numeric_field: str) -> str:
         return rng.choice(BROKEN_JSON)
     fields = [(field, value) for field, value in row.items() if value is not None or rng.random() < 0.5]
     rng.shuffle(fields)
-    strays = [{numeric_field: "n/a"}, {numeric_field: "NaN"}, {"tags": ["x"]}, {"Page": {"a": 1}}, {"rate": 1}, {"rate": 2.0}]
-    return json.dumps(dict(fields) | (rng.choice(strays) if rng.random() < 0.2 else {}), ensure_ascii=rng.random() < 0.5)
+    strays = [
+        {numeric_field: "n/a"}, {numeric_field: "NaN"}, {"tags": ["x"]}, {"Page": {"a": 1}}, {"rate": 1}, {"rate": 2.0}
+    ]
+    return json.dumps(
+        dict(fields) | (rng.choice(strays) if rng.random() < 0.2 else {}), ensure_ascii=rng.random() < 0.5
+    )
 
 
 def write_awkward_tables(folder: Path, n_events: int = 2500, n_songs: int = 90, seed: int = 0) -> None:
@@ -104,6 +112,7 @@ def write_awkward_tables(folder: Path, n_events: int = 2500, n_songs: int = 90,
         songs += [songs[0] | {"artist_name": "Ana", "title": "Rain", "song_id": "S1"}] * 3
         events += [events[0] | {"page": "NextSong", "artist": "Ana", "song": "Rain"}] * (n_events // 2) + events[:100]
     log_folders = ["log-data", "log-data/2020/11", "log-data/2020/11/resent", "log-data/2020/a b+c"]
+    log_endings = [".json", ".json", ".txt"]
     song_folders = ["song-data/A/A/A", "song-data/A/A/A/old", "song-data/A/A/B", "song-data/a/A/A"]
     tables = {
         "activity_log": (schemas.DELIVERED_EVENT, [event | {"file_day": _file_day(rng)} for event in events]),
@@ -116,7 +125,7 @@ def write_awkward_tables(folder: Path, n_events: int = 2500, n_songs: int = 90,
             schemas.LOG_LINE,
             [
                 {
-                    "path": f"{rng.choice(log_folders)}/{_file_day(rng)}-events{rng.choice(['.json', '.json', '.txt'])}",
+                    "path": f"{rng.choice(log_folders)}/{_file_day(rng)}-events{rng.choice(log_endings)}",
                     "line_no": number + 1,
                     "line": _as_json(rng, event, rng.choice(["ts", "length"])),
                 }

@@ -26,12 +26,22 @@ def utc(ms: int) -> datetime.datetime:
 
 
 def play(**fields) -> dict:
-    usual = {"page": "NextSong", "userId": "1", "sessionId": 1, "ts": MONDAY, "level": "free", "artist": "Ana", "song": "Rain"}
+    usual = {
+        "page": "NextSong",
+        "userId": "1",
+        "sessionId": 1,
+        "ts": MONDAY,
+        "level": "free",
+        "artist": "Ana",
+        "song": "Rain",
+    }
     return usual | {"file_day": day(MONDAY)} | fields
 
 
 def record(**fields) -> dict:
-    return {"song_id": "S1", "title": "Rain", "artist_id": "A1", "artist_name": "Ana", "year": 2001, "duration": 200.0} | fields
+    return {
+        "song_id": "S1", "title": "Rain", "artist_id": "A1", "artist_name": "Ana", "year": 2001, "duration": 200.0
+    } | fields
 
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:

@@ -25,9 +25,14 @@ def exact(statement: str, data_dir: str) -> list[tuple]:
 
 
 def test_listeners_by_period(spark, data_dir):
-    counted = "count(*) AS n, count(DISTINCT user_id) AS d FROM plays WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"
-    grains = [f"SELECT '{grain}', date_trunc('{grain}', play_date)::DATE, {counted}" for grain in ("day", "week", "month")]
-    truth = {row[:2]: row[2:] for row in exact(" UNION ALL ".join([*grains, f"SELECT 'all', NULL, {counted}"]), data_dir)}
+    counted = """count(*) AS n, count(DISTINCT user_id) AS d FROM plays
+                 WHERE user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL"""
+    grains = [
+        f"SELECT '{grain}', date_trunc('{grain}', play_date)::DATE, {counted}" for grain in ("day", "week", "month")
+    ]
+    truth = {
+        row[:2]: row[2:] for row in exact(" UNION ALL ".join([*grains, f"SELECT 'all', NULL, {counted}"]), data_dir)
+    }
     found = queries.approx_listeners_by_period(spark, data_dir).collect()
     assert len(found) == len(truth)
     for grain, start, n_plays, n_listeners in found:
@@ -36,10 +41,14 @@ def test_listeners_by_period(spark, data_dir):
 
 
 def test_a_daily_sketch_stays_small_for_a_million_listeners(spark):
-    plays = spark.range(10**6).select(F.col("id").cast("string").alias("userId"), (MONDAY + F.col("id") % 2 * DAY).alias("ts"))
+    plays = spark.range(10**6).select(
+        F.col("id").cast("string").alias("userId"), (MONDAY + F.col("id") % 2 * DAY).alias("ts")
+    )
     daily = estimates.daily_listener_sketches(plays)
     assert all(len(row.listeners) < 20_000 for row in daily.collect())
-    assert estimates.listeners_by_period(daily).where("grain = 'all'").first().n_listeners == pytest.approx(10**6, rel=0.03)
+    assert estimates.listeners_by_period(daily).where(
+        "grain = 'all'"
+    ).first().n_listeners == pytest.approx(10**6, rel=0.03)
 
 
 def assert_heavy_songs(found, counts: dict) -> None:
@@ -56,12 +65,20 @@ def assert_heavy_songs(found, counts: dict) -> None:
 def test_heavy_songs(spark, data_dir):
     statement = """SELECT year(instant), month(instant), artist, song, count(*) FROM plays
                    WHERE ts IS NOT NULL AND artist IS NOT NULL AND song IS NOT NULL GROUP BY ALL"""
-    assert_heavy_songs(queries.approx_heavy_songs(spark, data_dir), {row[:4]: row[4] for row in exact(statement, data_dir)})
+    assert_heavy_songs(
+        queries.approx_heavy_songs(spark, data_dir), {row[:4]: row[4] for row in exact(statement, data_dir)}
+    )
 
 
 def test_heavy_songs_survive_a_flood_of_songs_played_once(spark):
-    song = F.when(F.col("id") < 2000, "early").when(F.col("id") < 2990, "too rare").otherwise(F.col("id").cast("string"))
-    plays = spark.range(400_000, numPartitions=3).select(F.lit(MONDAY).alias("ts"), F.lit("1:2").alias("artist"), song.alias("song"))
+    song = (
+        F.when(F.col("id") < 2000, "early")
+        .when(F.col("id") < 2990, "too rare")
+        .otherwise(F.col("id").cast("string"))
+    )
+    plays = spark.range(400_000, numPartitions=3).select(
+        F.lit(MONDAY).alias("ts"), F.lit("1:2").alias("artist"), song.alias("song")
+    )
     [row] = estimates.heavy_songs(plays).collect()
     assert (row.artist, row.song) == ("1:2", "early") and row.est_plays == pytest.approx(2000, abs=1000)
 
@@ -83,7 +100,9 @@ def test_session_quantiles(spark, data_dir):
 
 
 def test_audience_overlap(spark, data_dir):
-    audiences = exact("SELECT artist, list(DISTINCT user_id) FROM plays WHERE user_id IS NOT NULL GROUP BY ALL", data_dir)
+    audiences = exact(
+        "SELECT artist, list(DISTINCT user_id) FROM plays WHERE user_id IS NOT NULL GROUP BY ALL", data_dir
+    )
     audiences = {artist: set(users) for artist, users in audiences if artist is not None and len(users) >= 10}
     truth = {}
     for a, b in itertools.combinations(sorted(audiences), 2):
@@ -101,13 +120,17 @@ def test_audience_overlap(spark, data_dir):
 
 def test_audiences_too_large_to_compare_exactly(spark):
     spans = {"a": (0, 30_000), "b": (10_000, 40_000), "c": (36_000, 66_000)}
-    audiences = [spark.range(*span).select(F.lit(name).alias("artist"), F.col("id").cast("string").alias("userId")) for name, span in spans.items()]
+    audiences = [
+        spark.range(*span).select(F.lit(name).alias("artist"), F.col("id").cast("string").alias("userId"))
+        for name, span in spans.items()
+    ]
     [row] = estimates.audience_overlap(audiences[0].union(audiences[1]).union(audiences[2])).collect()
     assert row[:4] == ("a", "b", 30_000, 30_000) and row.overlap == pytest.approx(0.5, abs=0.05)
 
 
 def test_a_sample_holds_whole_histories_of_about_a_tenth(spark, data_dir):
-    statement = "SELECT user_id, count(*), count(*) FILTER (page = 'NextSong') FROM logged WHERE user_id IS NOT NULL GROUP BY ALL"
+    statement = """SELECT user_id, count(*), count(*) FILTER (page = 'NextSong') FROM logged
+                   WHERE user_id IS NOT NULL GROUP BY ALL"""
     everyone, sample = Counter(exact(statement, data_dir)), bag(queries.sample_listeners(spark, data_dir))
     assert sample <= everyone
     assert abs(len(sample) - 0.1 * len(everyone)) <= 1 + 1.2 * math.sqrt(len(everyone))
@@ -136,7 +159,9 @@ def test_flow_rank_is_within_a_thousandth_of_the_solved_walk(spark, delivered, a
     for song, following in steps:
         if following not in (None, song):
             moves[index[song], index[following]] += 1
-    limit = np.linalg.solve(np.eye(len(index)) - 0.85 * (moves / np.maximum(moves.sum(1, keepdims=True), 1)).T, np.ones(len(index)))
+    limit = np.linalg.solve(
+        np.eye(len(index)) - 0.85 * (moves / np.maximum(moves.sum(1, keepdims=True), 1)).T, np.ones(len(index))
+    )
 
     found = sorted(queries.song_flow_rank(spark, data_dir).collect())
     assert [(row.song_id, row.n_in) for row in found] == list(zip(index, moves.sum(0)))

@@ -9,7 +9,9 @@ from tests.builders import events, frame, play
 
 
 def values(spark, inputs, data_type, expression):
-    return [row[0] for row in frame(spark, [(value,) for value in inputs], f"x {data_type}").select(expression).collect()]
+    return [
+        row[0] for row in frame(spark, [(value,) for value in inputs], f"x {data_type}").select(expression).collect()
+    ]
 
 
 @pytest.mark.parametrize(

@@ -30,14 +30,27 @@ MODELS = [
 def planted(spark):
     """Five scenes of six artists with three songs each, and a hit that everybody plays. Ids start with the scene."""
     rng = random.Random(0)
-    songs = [(f"{scene}-{artist}", f"{scene}-{artist}-{n}") for scene in range(5) for artist in range(6) for n in range(3)]
+    songs = [
+        (f"{scene}-{artist}", f"{scene}-{artist}-{n}") for scene in range(5) for artist in range(6) for n in range(3)
+    ]
     plays = [play(userId=None), play(ts=None), play(artist=None), play(sessionId=None)]
     for session in range(300):
         own = [song for song in songs if song[0].startswith(str(session % 5))]
         for position in range(8):
             artist, title = rng.choices([("hit", "hit"), rng.choice(songs), rng.choice(own)], [20, 5, 75])[0]
-            plays.append(play(userId=str(session % 150), sessionId=session, ts=MONDAY + position * 20 * MINUTE, artist=artist, song=title))
-    records = [record(song_id=title, title=title, artist_id=artist, artist_name=artist) for artist, title in [*songs, ("hit", "hit")]]
+            plays.append(
+                play(
+                    userId=str(session % 150),
+                    sessionId=session,
+                    ts=MONDAY + position * 20 * MINUTE,
+                    artist=artist,
+                    song=title,
+                )
+            )
+    records = [
+        record(song_id=title, title=title, artist_id=artist, artist_name=artist)
+        for artist, title in [*songs, ("hit", "hit")]
+    ]
     return events(spark, plays), catalog(spark, records)
 
 
@@ -50,7 +63,9 @@ def test_planted_scenes_are_recovered(planted):
 def test_a_songs_neighbours_come_from_its_scene(planted):
     found = embeddings.similar_songs(embeddings.song_vectors(*planted)).where("song_id != 'hit'").collect()
     assert len(found) == 90 and all(np.linalg.norm(row.vector) == pytest.approx(1, abs=1e-5) for row in found)
-    assert all(len(row.neighbour_ids) == 5 and row.similarities == sorted(row.similarities, reverse=True) for row in found)
+    assert all(
+        len(row.neighbour_ids) == 5 and row.similarities == sorted(row.similarities, reverse=True) for row in found
+    )
     assert np.mean([other[0] == row.song_id[0] for row in found for other in row.neighbour_ids]) > 0.95
 
 
@@ -74,20 +89,29 @@ def test_recommendations_equal_those_from_scoring_every_song(planted):
 def test_recommendations_beat_popularity_on_later_plays(spark, delivered):
     plays, records = landing.plays_and_catalog(spark, delivered("sf0.01"))
     before, after = defaultdict(set), defaultdict(set)
-    for row in match_plays(plays.where("userId != '' AND ts IS NOT NULL"), records).select("userId", "ts", "song_id").collect():
+    for row in match_plays(
+        plays.where("userId != '' AND ts IS NOT NULL"), records
+    ).select("userId", "ts", "song_id").collect():
         (before if row.ts < clock.midnight_ms(queries.RECOMMENDATION_CUTOFF) else after)[row.userId].add(row.song_id)
     popularity = Counter(song for songs in before.values() for song in songs)
     ranking = sorted(popularity, key=lambda song: (-popularity[song], song))
     baseline = sum(len(after[user].intersection([s for s in ranking if s not in before[user]][:10])) for user in before)
 
     found = queries.recommend_songs(spark, delivered("sf0.01")).collect()
-    assert Counter((row.user_id, row.place) for row in found) == Counter((user, n + 1) for user in before for n in range(10))
+    assert Counter((row.user_id, row.place) for row in found) == Counter(
+        (user, n + 1) for user in before for n in range(10)
+    )
     assert all(row.song_id in popularity and row.song_id not in before[row.user_id] for row in found)
     assert sum(row.song_id in after[row.user_id] for row in found) >= 1.1 * baseline
 
 
 def test_segments_are_tight_and_converged(spark, delivered):
-    plays = landing.plays(spark, delivered("sf0.01")).where("userId != '' AND ts IS NOT NULL").select("userId", "ts").toPandas()
+    plays = (
+        landing.plays(spark, delivered("sf0.01"))
+        .where("userId != '' AND ts IS NOT NULL")
+        .select("userId", "ts")
+        .toPandas()
+    )
     counts = pd.crosstab(plays.userId, plays.ts // HOUR % 24 // 4)
     vectors = counts.div(counts.sum(axis=1), axis=0)[counts.sum(axis=1) >= 10]
     found = queries.listener_segments(spark, delivered("sf0.01")).toPandas().set_index("user_id")
@@ -101,7 +125,9 @@ def test_segments_are_tight_and_converged(spark, delivered):
 
 
 def test_fewer_listeners_than_segments(spark):
-    assert bag(segments.listener_segments(events(spark, [play()] * 10 + [play(userId="2")] * 9))) == Counter([("1", 10, 0, 0.0)])
+    assert bag(
+        segments.listener_segments(events(spark, [play()] * 10 + [play(userId="2")] * 9))
+    ) == Counter([("1", 10, 0, 0.0)])
 
 
 @pytest.mark.parametrize("query, least_auc", [(queries.predict_churn, 0.67), (queries.predict_upgrade, 0.62)])

@@ -94,14 +94,18 @@ def timeline():
 
 def test_next_time_is_the_next_strictly_later_one(spark, timeline):
     found = sequences.with_next_time(frame(spark, timeline, "key string, ts long, value string"), ["key"])
-    expected = [(*row, min((t for k, t, _ in timeline if k == row[0] and t > row[1]), default=None)) for row in timeline]
+    expected = [
+        (*row, min((t for k, t, _ in timeline if k == row[0] and t > row[1]), default=None)) for row in timeline
+    ]
     assert bag(found) == Counter(expected)
 
 
 def test_next_value_crosses_hours_but_not_keys(spark, timeline):
     found = sequences.with_next_value(frame(spark, timeline, "key string, ts long, value string"), ["key"], "value")
     following = [*timeline[1:], (None, None, None)]
-    assert bag(found) == Counter((*row, after[2] if after[0] == row[0] else None) for row, after in zip(timeline, following))
+    assert bag(found) == Counter(
+        (*row, after[2] if after[0] == row[0] else None) for row, after in zip(timeline, following)
+    )
 
 
 def test_runs_are_joined_across_hours(spark, timeline):
@@ -111,13 +115,18 @@ def test_runs_are_joined_across_hours(spark, timeline):
         runs = [list(run) for _, run in itertools.groupby(own, lambda row: row[2])]
         starts = [run[0][1] for run in runs] + [None]
         expected += [(key, i + 1, run[0][2], starts[i], len(run), starts[i + 1]) for i, run in enumerate(runs)]
-    assert bag(sequences.runs(frame(spark, instants, "key string, ts long, value string"), "key", "value")) == Counter(expected)
+    assert bag(
+        sequences.runs(frame(spark, instants, "key string, ts long, value string"), "key", "value")
+    ) == Counter(expected)
 
 
 @pytest.fixture(scope="module")
 def groups():
     rng = random.Random(2)
-    return {group: sorted(rng.sample(range(40), size)) for group, size in enumerate([40, 38, 30, 22, 22, 15] + [5, 1, 7] * 12)}
+    return {
+        group: sorted(rng.sample(range(40), size))
+        for group, size in enumerate([40, 38, 30, 22, 22, 15] + [5, 1, 7] * 12)
+    }
 
 
 def members(spark, groups):
@@ -146,9 +155,13 @@ def test_a_huge_group_is_not_paired_up(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(3).sample(range(200), 200)
-    edges = [*zip(chain, chain[1:]), *[(1500, leaf) for leaf in range(1000, 1100)], (7000, 7001), (7001, 7002), (7002, 7000)]
+    edges = [
+        *zip(chain, chain[1:]), *[(1500, leaf) for leaf in range(1000, 1100)], (7000, 7001), (7001, 7002), (7002, 7000)
+    ]
     found = graphs.connected_components(frame(spark, [*edges, (9000, 9000)], "a long, b long"))
-    roots = {**dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(1001, 1100), 1500], 1000), 7001: 7000, 7002: 7000}
+    roots = {
+        **dict.fromkeys(range(1, 200), 0), **dict.fromkeys([*range(1001, 1100), 1500], 1000), 7001: 7000, 7002: 7000
+    }
     assert bag(found) == Counter(roots.items())
 
 
@@ -171,7 +184,9 @@ def test_page_rank_matches_the_solved_walk(spark):
 
 def test_communities_survive_a_hub_that_touches_everything(spark):
     cliques = [list(range(start, start + 8)) for start in range(0, 32, 8)]
-    edges = [(a, b, 5) for clique in cliques for a, b in itertools.combinations(clique, 2)] + [(99, n, 9) for n in range(32)]
+    edges = [
+        (a, b, 5) for clique in cliques for a, b in itertools.combinations(clique, 2)
+    ] + [(99, n, 9) for n in range(32)]
     links = graphs.undirected(frame(spark, edges, "source long, target long, weight long"))
     found = defaultdict(list)
     for node, community in sorted(graphs.communities(links, 1.5, 8).where("node < 99").collect()):

@@ -26,18 +26,39 @@ def test_no_part_of_a_cut_off_line_is_kept(spark):
 
 
 def test_only_one_whole_object_is_a_record(spark):
-    others = ['{"ts": 1}{"ts": 2}', '{"ts": 1},{"ts": 2}', '{"ts": 1}]', '{"ts": 1} x', '[{"ts": 1}]', "{'ts': 1}", "null", "5"]
+    others = [
+        '{"ts": 1}{"ts": 2}',
+        '{"ts": 1},{"ts": 2}',
+        '{"ts": 1}]',
+        '{"ts": 1} x',
+        '[{"ts": 1}]',
+        "{'ts': 1}",
+        "null",
+        "5",
+    ]
     assert [row.parsed for row in parse(spark, [*others, " {} "])] == [False] * len(others) + [True]
 
 
 def test_fields_are_typed_one_by_one_and_case_sensitive(spark):
-    [row] = parse(spark, [r'{"length": "NaN", "status": "200", "registration": 7, "Song": "x", "artist": "Zoë\/", "userId": ""}'])
-    assert (row.length, row.status, row.registration, row.song, row.artist, row.userId) == (None, None, 7.0, None, "Zoë/", "")
+    [row] = parse(
+        spark, [r'{"length": "NaN", "status": "200", "registration": 7, "Song": "x", "artist": "Zoë\/", "userId": ""}']
+    )
+    assert (
+        row.length, row.status, row.registration, row.song, row.artist, row.userId
+    ) == (None, None, 7.0, None, "Zoë/", "")
 
 
 @pytest.fixture
 def song_tree(tmp_path):
-    names = ["A/A/1.json", "A/A/2.json.bak", "A/A/old/3.json", "A/A/dir.json/4.json", "A/B/5.json", "A/6.json", "b c+%/A/7.json"]
+    names = [
+        "A/A/1.json",
+        "A/A/2.json.bak",
+        "A/A/old/3.json",
+        "A/A/dir.json/4.json",
+        "A/B/5.json",
+        "A/6.json",
+        "b c+%/A/7.json",
+    ]
     return write_files(tmp_path / "odd root+", {name: json_lines([record(song_id=name)]) for name in names}), names
 
 
@@ -110,7 +131,9 @@ def test_a_long_log_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path)
 
 def test_an_archived_path_cannot_leave_the_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out of the folder"):
-        archive.restore_song_files(frame(spark, [("../out.json", "{}")], "path string, body string"), str(tmp_path / "in"))
+        archive.restore_song_files(
+            frame(spark, [("../out.json", "{}")], "path string, body string"), str(tmp_path / "in")
+        )
     assert not (tmp_path / "out.json").exists()
 
 

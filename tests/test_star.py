@@ -16,14 +16,18 @@ def test_a_level_change_gives_two_versions_but_one_user(spark):
 
 
 @pytest.mark.parametrize(
-    "builder, kept", [(dimensions.distinct_users, {""}), (dimensions.users_by_key, {"", None}), (dimensions.users, set())]
+    "builder, kept", [
+        (dimensions.distinct_users, {""}), (dimensions.users_by_key, {"", None}), (dimensions.users, set())
+    ]
 )
 def test_each_layout_has_its_own_rule_for_missing_keys(spark, builder, kept):
     assert {row[0] for row in builder(events(spark, [play(userId=""), play(userId=None)])).collect()} == kept
 
 
 def test_a_dimension_row_comes_whole_from_one_record(spark):
-    records = catalog(spark, [record(title="B", year=1990), record(title="A", year=None), record(title=None, year=1980)])
+    records = catalog(
+        spark, [record(title="B", year=1990), record(title="A", year=None), record(title=None, year=1980)]
+    )
     assert bag(dimensions.songs(records), "title", "year") == Counter([("A", None)])
 
 
@@ -51,7 +55,9 @@ def test_plays_within_a_second_share_their_time_row(spark):
 def test_every_fact_key_has_exactly_one_dimension_row(spark, awkward_dir):
     plays, records = landing.plays_and_catalog(spark, awkward_dir)
     fact = facts.songplays(plays, records).collect()
-    for dimension in (dimensions.songs(records), dimensions.artists(records), dimensions.users(plays), dimensions.time(plays)):
+    for dimension in (
+        dimensions.songs(records), dimensions.artists(records), dimensions.users(plays), dimensions.time(plays)
+    ):
         key = dimension.columns[0]
         rows_per_key = Counter(row[key] for row in dimension.collect())
         assert set(rows_per_key.values()) == {1} and None not in rows_per_key
