@@ -14,6 +14,12 @@ def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
 
 
+def split_evenly(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ranges of keys with about equally many rows, one per shuffle partition however few bytes they hold."""
+    marked = rows.withColumn("_origin", F.spark_partition_id())
+    return marked.repartitionByRange(shuffle_partitions(rows), *keys, "_origin").drop("_origin")
+
+
 def with_unique_ids(rows: DataFrame, name: str, first_id: int = 0) -> DataFrame:
     """Lead with a column of unique, scattered numbers from `first_id` up, at no cost.
 

@@ -62,9 +62,11 @@ def _write_files(texts: DataFrame, root: str) -> None:
             if not target.startswith(base.rstrip("/") + "/"):
                 raise ValueError(f"archived path {name!r} leads out of the folder")
             # A hidden draft keeps the output of a lost or duplicate task attempt away from readers.
-            draft = posixpath.join(posixpath.dirname(target), f".draft-{uuid.uuid4().hex}")
-            store.create_dir(posixpath.dirname(target))
-            with store.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+            # It has the target's ending, by which the writer, like Spark's readers, decides on compression.
+            folder, ending = posixpath.dirname(target), posixpath.splitext(target)[1]
+            draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}{ending}")
+            store.create_dir(folder)
+            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
                 for _, text in run:
                     stream.write(text.encode())
             store.move(draft, target)

@@ -8,8 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playlake.operators.numbering import sort_evenly, with_unique_ids
-from playlake.operators.sizing import shuffle_partitions
+from playlake.operators.numbering import sort_evenly, split_evenly, with_unique_ids
 from playlake.sources.scratch import new_path
 from playlake.sources.storage import Storage, join
 
@@ -43,8 +42,7 @@ class Table:
         if self.sort_by:
             rows = sort_evenly(rows, self.sort_by)
         elif self.many_folders:
-            others = [column for column in rows.columns if column not in self.partition_by]
-            rows = rows.repartitionByRange(shuffle_partitions(rows), *self.partition_by, *others)
+            rows = split_evenly(rows, self.partition_by)
         elif self.partition_by:
             rows = cluster_by_folder(rows, self.partition_by)
         return with_unique_ids(rows, self.id_column) if self.id_column else rows

@@ -122,7 +122,7 @@ def test_each_song_file_gets_its_first_verdict(spark, tmp_path):
 
 
 def test_a_long_log_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path):
-    lines = [("logs/big.json", number, f"line {number}") for number in range(1, 8)] + [("small.json", 1, "é")]
+    lines = [("logs/big.json", number, f"line {number}") for number in range(1, 8)] + [("small.json.gz", 1, "é")]
     archive.restore_log_files(frame(spark, lines[::-1], "path string, line_no long, line string"), str(tmp_path), 3)
     assert (tmp_path / "logs/big.json").read_text() == "line 1\nline 2\nline 3\n"
     assert len(list((tmp_path / "logs").iterdir())) == 3
