@@ -9,6 +9,8 @@ from playlake.functions import clock
 from playlake.functions.events import present
 from playlake.sources.scratch import materialize
 
+# K-means can settle on a poor split, so the tightest of several runs is kept.
+N_STARTS = 3
 HOURS_PER_BAND = 4
 BANDS = [f"from_{hour}" for hour in range(0, 24, HOURS_PER_BAND)]
 
@@ -28,7 +30,9 @@ def listener_segments(plays: DataFrame, n_segments: int = 4, min_plays: int = 10
         # There is nothing to tell apart, and k-means fails on a single point.
         assigned = habits.withColumn("segment", F.lit(0))
     else:
-        assigned = KMeans(k=n_segments, seed=seed, maxIter=100, predictionCol="segment").fit(habits).transform(habits)
+        k_means = KMeans(k=n_segments, maxIter=100, predictionCol="segment")
+        models = [k_means.setSeed(seed + start).fit(habits) for start in range(N_STARTS)]
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(habits)
 
     means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in BANDS])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in BANDS))

@@ -33,7 +33,7 @@ def _verdict() -> Column:
 
 
 def validate_songs(spark: SparkSession, song_dir: str, output_root: str) -> Lake:
-    """Judge each file alone. Usable records go to `song_records`, the others with their body to `bad_song_files`."""
+    """Check each file alone. Usable records go to `song_records`, the others with their body to `bad_song_files`."""
     ok = F.col("verdict") == "ok"
     files = json_files.parse(json_files.read_bodies(spark, song_dir), SONG).withColumn("verdict", _verdict())
     judged = materialize(

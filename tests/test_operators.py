@@ -141,7 +141,7 @@ def test_tiles_give_each_pair_once_per_group(spark, groups):
     assert bag(pairs.pairs_in_groups(members(spark, groups), ["g"], tile_size=6)) == all_pairs(groups)
 
 
-@pytest.mark.parametrize("min_groups, tile_size", [(5, 1000), (5, 8), (2, 4), (1, 8)])
+@pytest.mark.parametrize("min_groups, tile_size", [(5, 1000), (5, 35), (5, 8), (2, 4), (1, 8)])
 def test_frequent_pairs_are_exact_when_large_groups_are_set_aside(spark, groups, min_groups, tile_size):
     expected = Counter((*pair, n) for pair, n in all_pairs(groups).items() if n >= min_groups)
     assert bag(pairs.frequent_pairs(members(spark, groups), ["g"], min_groups, tile_size)) == expected
