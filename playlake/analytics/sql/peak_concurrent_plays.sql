@@ -7,6 +7,7 @@ starts AS (
     FROM (SELECT ts, count(*) AS n FROM spans GROUP BY ts) s JOIN spans ON spans.ts <= s.ts AND s.ts < spans.ends
     GROUP BY ALL
 )
-SELECT play_date, sum(n)::BIGINT AS n_plays, max(running) AS peak, epoch_ms(first(ts ORDER BY running DESC, ts)) AS peak_time
+SELECT play_date, sum(n)::BIGINT AS n_plays, max(running) AS peak,
+       epoch_ms(first(ts ORDER BY running DESC, ts)) AS peak_time
 FROM starts
 GROUP BY play_date

@@ -1,8 +1,8 @@
 -- Terms that the definitions in the `sql` folders share. DuckDB sorts nulls last in both directions.
 WITH RECURSIVE
 logged AS (
-    SELECT *, epoch_ms(ts) AS instant, date_trunc('second', epoch_ms(ts)) AS start_time, epoch_ms(ts)::DATE AS play_date,
-           nullif(userId, '') AS user_id
+    SELECT *, epoch_ms(ts) AS instant, date_trunc('second', epoch_ms(ts)) AS start_time,
+           epoch_ms(ts)::DATE AS play_date, nullif(userId, '') AS user_id
     FROM activity_log
 ),
 plays AS (SELECT * FROM logged WHERE page = 'NextSong'),
@@ -18,8 +18,8 @@ fact AS (
     FROM matched
 ),
 numbered_fact AS (
-    SELECT row_number() OVER (ORDER BY start_time, user_id, level, song_id, artist_id, session_id, location, user_agent) - 1
-           AS songplay_id, *
+    SELECT row_number() OVER (ORDER BY start_time, user_id, level, song_id, artist_id, session_id, location,
+                              user_agent) - 1 AS songplay_id, *
     FROM fact
 ),
 raw_fact AS (
@@ -38,10 +38,12 @@ artist_dim AS (
 ),
 latest_plays AS (
     SELECT * FROM plays
-    QUALIFY row_number() OVER (PARTITION BY userId ORDER BY ts DESC, itemInSession DESC, firstName, lastName, gender, level) = 1
+    QUALIFY row_number() OVER (PARTITION BY userId
+                               ORDER BY ts DESC, itemInSession DESC, firstName, lastName, gender, level) = 1
 ),
 user_dim AS (
-    SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM latest_plays WHERE user_id IS NOT NULL
+    SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level FROM latest_plays
+    WHERE user_id IS NOT NULL
 ),
 seconds AS (
     SELECT DISTINCT start_time, hour(instant)::INT AS hour, day(instant)::INT AS day, week(instant)::INT AS week,
@@ -68,15 +70,18 @@ json_events AS (
            j ->> 'auth' AS auth,
            j ->> 'firstName' AS firstName,
            j ->> 'gender' AS gender,
-           CASE WHEN json_type(j, 'itemInSession') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'itemInSession')::BIGINT END AS itemInSession,
+           CASE WHEN json_type(j, 'itemInSession') IN ('BIGINT', 'UBIGINT')
+                THEN (j ->> 'itemInSession')::BIGINT END AS itemInSession,
            j ->> 'lastName' AS lastName,
            CASE WHEN json_type(j, 'length') <> 'VARCHAR' THEN TRY_CAST(j ->> 'length' AS DOUBLE) END AS length,
            j ->> 'level' AS level,
            j ->> 'location' AS location,
            j ->> 'method' AS method,
            j ->> 'page' AS page,
-           CASE WHEN json_type(j, 'registration') <> 'VARCHAR' THEN TRY_CAST(j ->> 'registration' AS DOUBLE) END AS registration,
-           CASE WHEN json_type(j, 'sessionId') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'sessionId')::BIGINT END AS sessionId,
+           CASE WHEN json_type(j, 'registration') <> 'VARCHAR'
+                THEN TRY_CAST(j ->> 'registration' AS DOUBLE) END AS registration,
+           CASE WHEN json_type(j, 'sessionId') IN ('BIGINT', 'UBIGINT')
+                THEN (j ->> 'sessionId')::BIGINT END AS sessionId,
            j ->> 'song' AS song,
            CASE WHEN json_type(j, 'status') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'status')::BIGINT END AS status,
            CASE WHEN json_type(j, 'ts') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'ts')::BIGINT END AS ts,
@@ -101,11 +106,14 @@ json_song_files AS (
            j ->> 'artist_id' AS artist_id,
            j ->> 'artist_name' AS artist_name,
            j ->> 'artist_location' AS artist_location,
-           CASE WHEN json_type(j, 'artist_latitude') <> 'VARCHAR' THEN TRY_CAST(j ->> 'artist_latitude' AS DOUBLE) END AS artist_latitude,
-           CASE WHEN json_type(j, 'artist_longitude') <> 'VARCHAR' THEN TRY_CAST(j ->> 'artist_longitude' AS DOUBLE) END AS artist_longitude,
+           CASE WHEN json_type(j, 'artist_latitude') <> 'VARCHAR'
+                THEN TRY_CAST(j ->> 'artist_latitude' AS DOUBLE) END AS artist_latitude,
+           CASE WHEN json_type(j, 'artist_longitude') <> 'VARCHAR'
+                THEN TRY_CAST(j ->> 'artist_longitude' AS DOUBLE) END AS artist_longitude,
            CASE WHEN json_type(j, 'duration') <> 'VARCHAR' THEN TRY_CAST(j ->> 'duration' AS DOUBLE) END AS duration,
            CASE WHEN json_type(j, 'year') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'year')::BIGINT END AS year,
-           CASE WHEN json_type(j, 'num_songs') IN ('BIGINT', 'UBIGINT') THEN (j ->> 'num_songs')::BIGINT END AS num_songs
+           CASE WHEN json_type(j, 'num_songs') IN ('BIGINT', 'UBIGINT')
+                THEN (j ->> 'num_songs')::BIGINT END AS num_songs
     FROM file_objects
 ),
 json_songs AS (SELECT * EXCLUDE (path, blank, parsed) FROM json_song_files WHERE NOT blank),

@@ -11,7 +11,8 @@ cells AS (
     UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(*)))
 )
 SELECT f.source, f.field, count(c.field) AS n_rows, count(c.field) - count(value) AS n_null,
-       count(*) FILTER (value = '') AS n_empty, count(*) FILTER (NOT is_text AND TRY_CAST(value AS DOUBLE) = 0) AS n_zero,
+       count(*) FILTER (value = '') AS n_empty,
+       count(*) FILTER (NOT is_text AND TRY_CAST(value AS DOUBLE) = 0) AS n_zero,
        count(DISTINCT value) AS n_distinct, (max(length(value)) FILTER (is_text))::INT AS max_length
 FROM fields f LEFT JOIN cells c ON c.source = f.source AND c.field = f.field
 GROUP BY f.source, f.field

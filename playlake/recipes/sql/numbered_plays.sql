@@ -1,2 +1,3 @@
-SELECT row_number() OVER (ORDER BY ts, userId, sessionId, artist, song) - 1 AS play_id, ts, userId, sessionId, artist, song
+SELECT row_number() OVER (ORDER BY ts, userId, sessionId, artist, song) - 1 AS play_id, ts, userId, sessionId, artist,
+       song
 FROM plays

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playlake.functions.events import is_play
+from playlake.functions.events import PLAY_PAGE, is_play
 from playlake.functions.text import is_blank
 from playlake.schemas import EVENT, SONG
 from playlake.sources.storage import Storage, join
@@ -95,7 +95,9 @@ def read_events(spark: SparkSession, root: str, pattern: str | None = None) -> D
 def plays_in(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The plays among log lines, decoding only the given fields."""
     wanted = StructType([field for field in EVENT if field.name in {"page", *fields}])
-    return parse(lines.select("text"), wanted).where(is_play()).select(*fields)
+    # A play spells its page out or escapes some of its letters, so any other line needn't be parsed.
+    possible = lines.select("text").where(F.col("text").contains(PLAY_PAGE) | F.col("text").contains("\\u"))
+    return parse(possible, wanted).where(is_play()).select(*fields)
 
 
 def read_inferred(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,12 @@ def test_fields_are_typed_one_by_one_and_case_sensitive(spark):
     ) == (None, None, 7.0, None, "Zoë/", "")
 
 
+def test_a_play_is_recognised_by_its_decoded_page_alone(spark):
+    lines = ['{"page": "NextSong", "ts": 1}', r'{"page": "Next\u0053ong", "ts": 2}', '{"song": "NextSong", "ts": 3}']
+    plays = json_files.plays_in(frame(spark, [(line,) for line in lines], "text string"), ["ts"])
+    assert bag(plays) == Counter([(1,), (2,)])
+
+
 @pytest.fixture
 def song_tree(tmp_path):
     names = [
