@@ -16,7 +16,7 @@ from playlake.sources import archive, landing
 from playlake.sources.batched import MergeTable
 from playlake.sources.lake import scratch_lake
 from playlake.sources.scratch import new_path
-from playlake.sources.storage import join
+from playlake.sources.storage import Storage, join
 from playlake.star import dimensions
 
 N_BATCHES = 3
@@ -51,8 +51,10 @@ def _star_input(spark: SparkSession, data_dir: str) -> str:
 
 
 def _cloud_input(spark: SparkSession, data_dir: str) -> str:
+    root = _song_input(spark, data_dir)
+    Storage(spark, root).make_folder(join(root, LOG_FOLDER))
     # The log's archived paths are kept relative to the root, as the job selects files by them.
-    return restored_logs(spark, data_dir, _song_input(spark, data_dir))
+    return restored_logs(spark, data_dir, root)
 
 
 def local_catalog_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,8 @@ class ListeningStretches(StreamJob):
     def __init__(self, spark: SparkSession, root: str, idle_minutes: int = 30):
         super().__init__(spark, root)
         self.idle_ms = idle_minutes * clock.MINUTE_MS
+        if not 0 < self.idle_ms <= clock.WEEK_MS:
+            raise ValueError("the idle time must be positive and at most a week")
         weeks = F.concat_ws("_", clock.week_number("start_ms"), clock.week_number("end_ms"))
         self.stretches = MergeTable(spark, self.path("stretches"), part=weeks)
 
