@@ -4,12 +4,16 @@ import functools
 import re
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.sources.storage import Storage, join
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_materialized_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,4 +45,24 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _materialized_at[stored] = path
+    return stored
+
+
+def materialize_large(rows: DataFrame, name: str) -> DataFrame:
+    """`materialize`, freeing the shuffle files behind the table at once instead of at the next garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_DROP_SHUFFLE_FILES)
+    settings.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        return materialize(rows, name)
+    finally:
+        settings.set(_DROP_SHUFFLE_FILES, before)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again. Other DataFrames are ignored."""
+    for table in tables:
+        if path := _materialized_at.pop(table, None):
+            Storage(table.sparkSession, path).remove(path)

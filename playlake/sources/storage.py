@@ -50,6 +50,9 @@ class Storage:
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    def remove(self, folder: str) -> None:
+        self._fs.delete(self._path(folder), True)
+
     def rename(self, source: str, target: str) -> None:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
