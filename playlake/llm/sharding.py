@@ -5,8 +5,8 @@ for many more ranges than there are shards. The ranges are then weighed exactly,
 subdivided by a sample of its own. Consecutive ranges make up a shard, and a task only ever numbers one range.
 """
 
-import bisect
 import itertools
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,7 @@ from playlake.llm.columns import unused_name
 from playlake.operators.sizing import shuffle_partitions
 from playlake.sources.scratch import materialize, release
 
-_SAMPLES_PER_RANGE = 8
+_SAMPLES_PER_RANGE = 16
 # A range is overfull beyond this many times its fair share.
 _OVERFULL = 2
 _LOWEST = -(2**63)
@@ -67,12 +67,10 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 def _balanced_ranges(weighed: DataFrame, n_ranges: int) -> tuple[list[Key], list[tuple[int, int]]]:
     """Each range's first key, and its bytes and rows. What is collected is bounded by the number of ranges."""
-    total = weighed.agg(F.sum("size")).first()[0] or 0
-    fair = total / n_ranges
-    splitters, crowded, crowded_bytes, whole_groups = [(_LOWEST, _LOWEST)], weighed, total, True
+    fair = math.ceil((weighed.agg(F.sum("size")).first()[0] or 1) / n_ranges)
+    splitters, crowded, whole_groups = [(_LOWEST, _LOWEST)], weighed, True
     for attempt in itertools.count():
-        n_parts = round(crowded_bytes / fair) if total else 1
-        drawn = _quantiles(crowded, n_parts, attempt)
+        drawn = _quantiles(crowded, fair, attempt)
         splitters = sorted({*splitters, *(((group, _LOWEST) for group, _ in drawn) if whole_groups else drawn)})
         ranged = weighed.withColumn("range", _range_of(splitters, "group", "member"))
         key = F.struct("group", "member")
@@ -94,23 +92,25 @@ def _balanced_ranges(weighed: DataFrame, n_ranges: int) -> tuple[list[Key], list
             ends = [(row.first.group + 1, _LOWEST), (row.last.group, _LOWEST)] if mixed else [tuple(row.last)]
             splitters += ends
         crowded = ranged.where(F.col("range").isin([row["range"] for row in overfull]))
-        crowded_bytes = sum(row.bytes for row in overfull)
-
-
-def _quantiles(weighed: DataFrame, n_parts: int, seed: int) -> list[Key]:
-    """Keys that part the rows into `n_parts` of about equal bytes, from a priority sample (Duffield et al., 2007)."""
-    n_samples = _SAMPLES_PER_RANGE * n_parts
-    uniform = (F.shiftrightunsigned(F.xxhash64("group", "member", F.lit(seed)), 11) + 1) / float(1 << 53)
-    ranked = weighed.select("group", "member", "size", (F.col("size") / uniform).alias("priority"))
-    sample = ranked.orderBy(F.desc("priority"), "group", "member").limit(n_samples + 1).collect()
-    # A sampled row stands for at least the priority of the first row left out.
-    least = sample.pop().priority if len(sample) > n_samples else 0
-    sample.sort()
-    reach = list(itertools.accumulate(max(row.size, least) for row in sample))
-    cuts = {bisect.bisect_right(reach, reach[-1] * part / n_parts) for part in range(1, n_parts)}
-    # A row that spans a whole part gets a range of its own.
-    cuts |= {cut + 1 for cut in cuts if sample[cut].size * n_parts > reach[-1]}
-    return [(sample[cut].group, sample[cut].member) for cut in cuts if cut < len(sample)]
+
+
+def _quantiles(weighed: DataFrame, fair: float, seed: int) -> list[Key]:
+    """Keys that part the rows into ranges of about `fair` bytes.
+
+    A row is drawn with a chance in proportion to its size, so each draw stands for the same bytes, and a row that is
+    larger than that is drawn for certain and stands for itself.
+    """
+    per_draw = fair / _SAMPLES_PER_RANGE
+    uniform = F.shiftrightunsigned(F.xxhash64("group", "member", F.lit(seed)), 11) / float(1 << 53)
+    drawn = weighed.where(uniform * per_draw < F.col("size")).groupBy("group", "member")
+    sample = sorted(drawn.agg(F.greatest(F.sum("size"), F.lit(per_draw))).collect())
+    cuts, filled = [], 0
+    for group, member, weight in sample:
+        if filled and filled + weight > fair:
+            cuts.append((group, member))
+            filled = 0
+        filled += weight
+    return cuts
 
 
 def _range_of(splitters: Sequence[Key], group: str, member: str) -> Column:
