@@ -3,9 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import decontamination, minhash, mixing, quality, sharding, suffix_dedup, tables
+from playlake.llm import (
+    decontamination,
+    embedding_dedup,
+    html_extraction,
+    minhash,
+    mixing,
+    quality,
+    sharding,
+    suffix_dedup,
+    tables,
+    url_filter,
+)
 
 N_SHARDS = 16
+# The crawl's rules, as verdict, host and path.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = tables.read(spark, data_dir, "pages")
+    text = html_extraction.main_text(html_extraction.fit(pages), F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the group that they connect it with."""
+    return embedding_dedup.near_duplicates(tables.read(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by `URL_RULES` or else by the links of its host."""
+    rules = spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))))
+    return url_filter.judge_pages(tables.read(spark, data_dir, "pages"), rules.toDF("verdict", "host", "path"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
