@@ -1,75 +1,84 @@
-"""Restore archived JSON deliveries, kept as rows of a table, to folders that the jobs can read again."""
+"""Restore archived JSON deliveries, kept as rows of a table, to folders that the jobs can read again.
 
-import re
+Every path can be restored, and the readers report it as it was archived; see `staged_names`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlake.operators.numbering import split_evenly
 from playlake.operators.sizing import shuffle_partitions
-from playlake.sources.json_files import CONTINUATION
+from playlake.sources.staged_names import staged_path
 from playlake.sources.storage import Storage
 
 LINES_PER_FILE = 200_000
 
 
 def restore_bundled(archive: DataFrame, text: str, root: str) -> None:
-    """Restore every folder, with its records bundled into one JSON Lines file per task and file ending.
+    """Restore every folder, with its records bundled into few JSON Lines files for each file ending.
 
-    This needs no shuffle and spares the reader a mass of tiny files. Depths and endings survive, so path
-    patterns select the same records as before; only the names of the files are lost.
+    This spares the reader a mass of tiny files: each task gets a range of paths, so only large folders are shared.
+    Depths and endings survive, so path patterns select the same records as before; only the files' names are lost.
     """
-    folder = F.regexp_extract("path", r"^(.*/)?", 1)
-    ending = F.regexp_extract("path", r"(\.[^./]*)?$", 1)
-    name = F.concat(folder, F.lit("bundle-"), F.spark_partition_id().cast("string"), ending)
-    lines = archive.select(name.alias("file"), F.concat(text, F.lit("\n")).alias("text"))
-    _write_files(lines.sortWithinPartitions("file"), root)
+    bundles = archive.select(
+        F.regexp_extract("path", r"(?s)^(.*/)?", 1).alias("folder"),
+        F.regexp_extract("path", r"(\.[^./]*)?\z", 1).alias("ending"),
+        F.xxhash64("path").alias("origin"),
+        F.concat(text, F.lit("\n")).alias("text"),
+    )
+    in_order = split_evenly(bundles, ["folder", "ending", "origin"]).sortWithinPartitions("folder", "ending")
+    name = F.concat("folder", F.lit("bundle-"), F.spark_partition_id().cast("string"), "ending")
+    _write_files(in_order.select(name.alias("path"), F.lit(0).alias("piece"), "text"), root)
 
 
 def restore_log_files(log_lines: DataFrame, root: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Restore each log file under its own name, continuing in further files where one task would be too slow."""
-    piece = F.floor((F.col("line_no") - 1) / lines_per_file)
-    name = F.when(piece > 0, F.concat("path", F.lit(CONTINUATION), piece.cast("string"))).otherwise(F.col("path"))
-    lines = log_lines.select(name.alias("file"), "line_no", F.concat("line", F.lit("\n")).alias("text"))
-    by_file = lines.repartition(shuffle_partitions(lines), "file").sortWithinPartitions("file", "line_no")
-    _write_files(by_file.select("file", "text"), root)
+    piece = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_file), F.lit(0)).alias("piece")
+    lines = log_lines.select("path", piece, "line_no", F.concat("line", F.lit("\n")).alias("text"))
+    by_file = lines.repartition(shuffle_partitions(lines), "path", "piece")
+    _write_files(by_file.sortWithinPartitions("path", "piece", "line_no"), root)
 
 
 def restore_song_files(song_files: DataFrame, root: str) -> None:
     """Restore each song file under its own name."""
-    files = song_files.select(F.col("path").alias("file"), F.col("body").alias("text"))
-    _write_files(files.repartition(shuffle_partitions(files), "file"), root)
+    files = song_files.select("path", F.lit(0).alias("piece"), F.col("body").alias("text"))
+    _write_files(files.repartition(shuffle_partitions(files), "path"), root)
 
 
 def _write_files(texts: DataFrame, root: str) -> None:
-    """Write each run of rows with the same `file` to that file. Spark's writers can't choose file names."""
+    """Write each run of rows with the same `path` and `piece` to one file. Spark's writers can't choose file names."""
     storage = Storage(texts.sparkSession, root)
     storage.make_folder(root)
-    # Arrow names the same stores as Hadoop, except for S3.
-    root_uri = re.sub(r"^s3[an]:", "s3:", storage.uri(root))
+    uri = storage.arrow_uri(root)
 
     def write(batches):
         import itertools
         import posixpath
         import uuid
-        from urllib.parse import quote
 
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
         from pyarrow.fs import FileSystem
 
-        store, base = FileSystem.from_uri(quote(root_uri, safe="/:@"))
-        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for name, run in itertools.groupby(rows, key=lambda row: row[0]):
-            target = posixpath.normpath(posixpath.join(base, name))
-            if not target.startswith(base.rstrip("/") + "/"):
-                raise ValueError(f"archived path {name!r} leads out of the folder")
+        def runs(batch):
+            """Each file's rows in a batch, as one slice of the column's buffer."""
+            files, text = pc.run_end_encode(batch["file"]), batch["text"].cast(pa.large_binary())
+            _, offsets, data = text.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[text.offset :][np.r_[0, files.run_ends]].tolist()
+            return zip(files.values.to_pylist(), (data[a:b] if b > a else b"" for a, b in itertools.pairwise(bounds)))
+
+        store, base = FileSystem.from_uri(uri)
+        for name, slices in itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), lambda run: run[0]):
             # A hidden draft keeps the output of a lost or duplicate task attempt away from readers.
-            # It has the target's ending, by which the writer, like Spark's readers, decides on compression.
-            folder, ending = posixpath.dirname(target), posixpath.splitext(target)[1]
-            draft = posixpath.join(folder, f".draft-{uuid.uuid4().hex}{ending}")
-            store.create_dir(folder)
-            with store.open_output_stream(draft, buffer_size=1 << 16) as stream:
-                for _, text in run:
-                    stream.write(text.encode())
+            target = f"{base}/{name}"
+            draft = f"{posixpath.dirname(target)}/.draft-{uuid.uuid4().hex}"
+            store.create_dir(posixpath.dirname(target))
+            with store.open_output_stream(draft) as stream:
+                for _, data in slices:
+                    stream.write(data)
             store.move(draft, target)
         yield from ()
 
-    texts.mapInArrow(write, "file string").write.format("noop").mode("append").save()
+    files = texts.select(staged_path(F.col("path"), F.col("piece")).alias("file"), "text")
+    files.mapInArrow(write, "file string").write.format("noop").mode("append").save()

@@ -8,7 +8,6 @@ records glued together, unpacks a top-level list, and reads the text "NaN" as a
 import re
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -16,11 +15,9 @@ from pyspark.sql.types import ArrayType, StructType
 from playlake.functions.events import PLAY_PAGE, is_play
 from playlake.functions.text import is_blank
 from playlake.schemas import EVENT, SONG
+from playlake.sources import small_files, staged_names
 from playlake.sources.storage import Storage, join
 
-# A very long file may be stored as `name`, `name.cont-1`, `name.cont-2`, ...; readers report all as `name`.
-CONTINUATION = ".cont-"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -48,7 +45,7 @@ def _relative_path(spark: SparkSession, root: str, file_uri: Column) -> Column:
     prefix = re.sub(scheme_and_host, "", Storage(spark, root).uri(root)).rstrip("/") + "/"
     # Spark reports files as escaped URIs, in which a plus sign stands for itself.
     absolute = F.url_decode(F.replace(F.regexp_replace(file_uri, scheme_and_host, ""), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(F.substr(absolute, F.lit(len(prefix) + 1)), re.escape(CONTINUATION) + r"\d+$", "")
+    return staged_names.real_path(F.substr(absolute, F.lit(len(prefix) + 1)))
 
 
 def _wildcards_to_regex(pattern: str) -> str:
@@ -61,7 +58,7 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> Da
     With a `pattern` such as `log-data/*/*/*.json`, where `*` stands for anything but `/`, only the folders
     it names are listed and only the files it matches are opened. If there is none, the result is empty.
     """
-    folders = join(root, pattern.rpartition("/")[0]) if pattern else root
+    folders = join(root, staged_names.folder_pattern(pattern.rpartition("/")[0])) if pattern else root
     if pattern and not Storage(spark, root).matches_anything(folders):
         return spark.range(0).select(F.lit("").alias("path"), F.lit("").alias("text"))
     lines = spark.read.text(folders, recursiveFileLookup=True).select(
@@ -71,15 +68,9 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> Da
 
 
 def read_bodies(spark: SparkSession, root: str) -> DataFrame:
-    """(`path`, `text`) for each file at any depth below `root`, read whole."""
-    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    bodies = files.select(
-        _relative_path(spark, root, F.col("_metadata.file_path")).alias("path"), F.col("value").alias("text")
-    )
-    # A scan skips files of zero bytes, so they are recovered from the listing that Spark made to plan it.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    paths = listed.select(_relative_path(spark, root, F.col("uri")).alias("path"))
-    return paths.join(bodies, "path", "left").fillna("", ["text"])
+    """(`path`, `text`) for each file at any depth below `root`, read whole, empty ones included."""
+    files = small_files.read(spark, root)
+    return files.select(staged_names.real_path(F.col("file")).alias("path"), F.col("bytes").cast("string").alias("text"))
 
 
 def read_songs(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ They go through Hadoop, so they accept the same paths and use the same credentia
 """
 
 import json
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,11 @@ def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """A pattern that matches this path alone, for Hadoop and for Spark's readers."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """The file system that holds `location`."""
 
@@ -24,12 +31,21 @@ class Storage:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
+    def arrow_uri(self, path: str) -> str:
+        """The URI under which tasks reach a path through Arrow, which names the same stores except for S3."""
+        return quote(re.sub(r"^s3[an]:", "s3:", self.uri(path)), safe="/:@")
+
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
     def matches_anything(self, pattern: str) -> bool:
         return bool(self._fs.globStatus(self._path(pattern)))
 
+    def matches(self, folder: str, patterns: list[str]) -> list[str]:
+        """The paths below a folder, relative to it, whose parts match the patterns. Only wildcards cause a listing."""
+        found = self._fs.globStatus(self._path(join(literal(folder), *patterns))) or []
+        return ["/".join(status.getPath().toString().split("/")[-len(patterns) :]) for status in found]
+
     def names_in(self, folder: str) -> list[str]:
         """The visible entries of a folder, sorted; none if it doesn't exist."""
         if not self.exists(folder):

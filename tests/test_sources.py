@@ -4,13 +4,16 @@ import json
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException, PythonException
+from pyspark.sql import functions as F
 
 from playlake.plans import ingest
+from playlake.recipes import storage
 from playlake.schemas import EVENT
-from playlake.sources import archive, json_files, scratch
+from playlake.sources import archive, json_files, scratch, small_files
 from tests.builders import bag, frame, json_lines, play, record, write_files
 
 
@@ -135,12 +138,76 @@ def test_a_long_log_file_is_restored_in_pieces_that_read_as_one(spark, tmp_path)
     assert bag(json_files.read_lines(spark, str(tmp_path))) == Counter((path, line) for path, _, line in lines)
 
 
-def test_an_archived_path_cannot_leave_the_folder(spark, tmp_path):
-    with pytest.raises(PythonException, match="leads out of the folder"):
-        archive.restore_song_files(
-            frame(spark, [("../out.json", "{}")], "path string, body string"), str(tmp_path / "in")
-        )
-    assert not (tmp_path / "out.json").exists()
+ODD_PATHS = [
+    "_x.json",
+    ".x.json",
+    "_resent/x.json",
+    "x.json",
+    "x.json.cont-1",
+    "@@1@@x.json",
+    "A/.old/a:b *+%2E.json",
+    "A//x.json.lz4",
+    "A/x.json._COPYING_",
+    "../out.json",
+    "/root.json",
+]
+
+
+@pytest.fixture
+def odd_archive(spark):
+    rows = [(path, 1, json.dumps(record(song_id=path))) for path in ODD_PATHS]
+    return frame(spark, rows, "path string, line_no long, line string").withColumn("body", F.col("line"))
+
+
+@pytest.mark.parametrize("restore", [archive.restore_song_files, archive.restore_log_files])
+def test_every_archived_path_comes_back_as_it_was_and_stays_in_the_folder(spark, odd_archive, tmp_path, restore):
+    root = str(tmp_path / "in")
+    restore(odd_archive, root)
+    assert [path.name for path in tmp_path.iterdir()] == ["in"]
+    for read in (json_files.read_lines, json_files.read_bodies):
+        assert bag(read(spark, root), "path") == Counter((path,) for path in ODD_PATHS)
+    assert sorted(row.path for row in ingest.scan_songs(spark, root, "*.json").collect()) == sorted(
+        ["_x.json", ".x.json", "x.json", "@@1@@x.json"]
+    )
+    assert bag(ingest.scan_songs(spark, root, "_resent/*.json"), "path") == Counter([("_resent/x.json",)])
+
+
+def test_bundles_lose_no_folder_and_are_few(spark, odd_archive, tmp_path):
+    copies = odd_archive.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20)))).repartition(16)
+    archive.restore_bundled(copies, "body", str(tmp_path))
+    assert bag(json_files.read_songs(spark, str(tmp_path)), "song_id") == Counter({(path,): 20 for path in ODD_PATHS})
+    assert sum(path.is_file() for path in tmp_path.rglob("*")) < 2 * len(ODD_PATHS)
+
+
+def test_a_file_that_was_never_archived_keeps_its_name(spark, tmp_path):
+    root = write_files(tmp_path, {"5.json.cont-1": "{}", "a%2E@@.json": "{}"})
+    assert bag(json_files.read_lines(spark, root), "path") == Counter([("5.json.cont-1",), ("a%2E@@.json",)])
+
+
+def test_small_files_are_listed_by_tasks_at_any_depth(spark, song_tree, tmp_path):
+    root, names = song_tree
+    write_files(Path(root), {"empty/x/y.json": "", "_SUCCESS": ""})
+    assert bag(small_files.listing(spark, root)) == Counter((name,) for name in [*names, "empty/x/y.json"])
+    assert not any("odd root" in unquote(file) for file in json_files.read_bodies(spark, root).inputFiles())
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        small_files.listing(spark, str(tmp_path / "typo"))
+
+
+def test_the_inferred_songs_hold_every_record_and_the_undeclared_fields(spark, delivered):
+    found = storage.songs_as_inferred(spark, delivered("sf0.01"))
+    declared = storage.songs_from_tree(spark, delivered("sf0.01"))
+    assert bag(found.where("_corrupt_record IS NULL"), "song_id", "title") == bag(declared.dropna("all"), "song_id", "title")
+    assert set(found.columns) > {"_corrupt_record", *declared.columns} and dict(found.dtypes)["year"] == "string"
+
+
+def test_only_stored_intermediate_results_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, stored = spark.read.parquet(str(tmp_path / "own")), scratch.materialize_large(spark.range(3), "numbers")
+    [folder] = {Path(file.removeprefix("file://")).parent for file in stored.inputFiles()}
+    scratch.release(own, stored.select("id"))
+    assert own.count() == stored.count() == 3
+    scratch.release(stored)
+    assert not folder.exists()
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
