@@ -1,10 +1,11 @@
 """Joins whose larger side may be dominated by a few keys, such as a hit song or a shared account."""
 
+import functools
 import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.sizing import fits_broadcast, shuffle_partitions
@@ -15,47 +16,126 @@ _HOT_KEY_SAMPLE = 0.01
 _PIECES_PER_PARTITION = 4
 
 
+class HotKeys:
+    """The keys that are too frequent in `rows` to stay in one task, for one or more lists of key columns.
+
+    They are found in one pass when a join first needs them, and then serve every later join. There can't be more
+    such keys than pieces, so the partition count bounds what is collected and broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, *key_lists: Sequence[str]):
+        self._rows, self._key_lists = rows, [list(keys) for keys in key_lists]
+
+    @functools.cached_property
+    def _counts(self) -> list:
+        hashes = F.array(*(F.xxhash64(*keys) for keys in self._key_lists))
+        sample = self._rows.select(hashes.alias("hashes")).sample(_HOT_KEY_SAMPLE, seed=0)
+        counts = sample.select(F.posexplode("hashes")).groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+        return counts.orderBy(F.desc("count")).limit(len(self._key_lists) * (_n_pieces(self._rows) + 1)).collect()
+
+    def pieces(self, keys: Sequence[str]) -> dict[int, int]:
+        """The hashes of the frequent values of `keys`, with the number of pieces for each."""
+        position, n_pieces = self._key_lists.index(list(keys)), _n_pieces(self._rows)
+        counts = {key: n for at, key, n in self._counts if at == position}
+        total = counts.pop(None, 0)
+        return {key: math.ceil(n * n_pieces / total) for key, n in counts.items() if n * n_pieces > total}
+
+
+def _n_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_PARTITION * shuffle_partitions(rows)
+
+
+def _with_ways(side: DataFrame, keys: list[str], hashes: Sequence[int], **ways: Sequence[int]) -> DataFrame:
+    """Add the named numbers of pieces, given for the hashes of some keys and 1 for all others."""
+    hot = side.sparkSession.createDataFrame(pa.table({"_hash": hashes, **ways}))
+    marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
+    return marked.withColumns({name: F.coalesce(name, F.lit(1)).cast("int") for name in ways}).drop("_hash")
+
+
+def _one_of(ways: str, spread_by: Sequence[str] = ()) -> Column:
+    # Unlike a hash of the row, its partition also separates exact copies; unlike rand(), it is the same on a retry.
+    return F.pmod(F.hash(F.spark_partition_id(), *spread_by) if spread_by else F.spark_partition_id(), F.col(ways))
+
+
+def _all_of(ways: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(ways) - 1))
+
+
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | HotKeys | None = None,
 ) -> DataFrame:
-    """Join `rows` to `lookup` on equal `keys` without sending a frequent key to a single task.
+    """Join `rows` to a `lookup` with few rows per key, without sending a frequent key to a single task.
 
     A lookup that is small enough is broadcast. Otherwise the frequent keys of `rows`, null included, are split
     over several tasks and only their lookup rows are copied. Adaptive execution can't be left to do this, as
     it gives up on a join whose other side was just aggregated by the same key, which lookups usually are.
 
-    Where `rows` is costly to compute twice, `keys_from` names a cheaper source with the same frequent keys.
+    Where `rows` is costly to compute twice, `keys_from` names a cheaper source with the same frequent keys, or
+    `HotKeys` that several joins share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    ways_by_hash = _hot_keys(rows if keys_from is None else keys_from, keys)
-    if not ways_by_hash:
+    if not isinstance(keys_from, HotKeys):
+        keys_from = HotKeys(rows if keys_from is None else keys_from, keys)
+    hot = keys_from.pieces(keys)
+    if not hot:
         return rows.join(lookup, keys, how)
-
-    hot = rows.sparkSession.createDataFrame(
-        pa.table({"_hash": list(ways_by_hash), "_ways": list(ways_by_hash.values())})
+    salted, copied = (
+        _with_ways(side, keys, list(hot), _ways=list(hot.values())).withColumn("_salt", salt).drop("_ways")
+        for side, salt in [(rows, _one_of("_ways")), (lookup, _all_of("_ways"))]
     )
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
-    def with_ways(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_hash", F.xxhash64(*keys)).join(F.broadcast(hot), "_hash", "left")
-        return marked.withColumn("_ways", F.coalesce("_ways", F.lit(1)).cast("int"))
 
-    # Unlike a hash of the row, its partition also separates exact copies; unlike rand(), it is the same on a retry.
-    salted = with_ways(rows).withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_ways")))
-    copied = with_ways(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return salted.drop("_hash", "_ways").join(copied.drop("_hash", "_ways"), [*keys, "_salt"], how).drop("_salt")
+def join_many(rows: DataFrame, records: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be frequent on either side, so that it weighs the product of its counts.
 
+    A heavy key is cut into a grid: its rows are dealt to the lines, by the columns `spread_by`, and copied along
+    them, and its records likewise to the columns. The grid's shape keeps the copies few.
+    """
+    keys = list(keys)
+    if fits_broadcast(records):
+        return rows.join(F.broadcast(records), keys)
+    grids = _grids(rows, records, keys)
+    if not grids:
+        return rows.join(records, keys)
+    hashes, n_lines, n_columns = zip(*grids)
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> dict[int, int]:
-    """Hashes of the keys that are too frequent to stay in one piece, with the number of pieces for each.
+    def placed(side: DataFrame, line: Column, column: Column) -> DataFrame:
+        marked = _with_ways(side, keys, hashes, _lines=n_lines, _columns=n_columns)
+        return marked.withColumn("_line", line).withColumn("_column", column).drop("_lines", "_columns")
 
-    There can't be more such keys than pieces, so the partition count bounds what is collected and broadcast.
-    """
-    n_pieces = _PIECES_PER_PARTITION * shuffle_partitions(rows)
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).limit(n_pieces + 1).collect())
-    total = counts.pop(None, 0)
-    return {key: math.ceil(n * n_pieces / total) for key, n in counts.items() if n * n_pieces > total}
+    left = placed(rows, _one_of("_lines", spread_by), _all_of("_columns"))
+    right = placed(records, _all_of("_lines"), _one_of("_columns", records.columns))
+    # A fixed partition count keeps adaptive execution from merging partitions that are small now but about to grow.
+    cell = [*keys, "_line", "_column"]
+    left, right = (side.repartition(shuffle_partitions(rows), *cell) for side in (left, right))
+    return left.join(right, cell).drop("_line", "_column")
+
+
+def _grids(rows: DataFrame, records: DataFrame, keys: list[str]) -> list[tuple[int, int, int]]:
+    """The hash, lines and columns of each key that reads or writes more than a piece. Pieces bound their number."""
+    sides = [
+        side.dropna(subset=keys).select(F.xxhash64(*keys).alias("hash"), F.lit(side is rows).alias("is_row"))
+        for side in (rows, records)
+    ]
+    counts = sides[0].union(sides[1]).groupBy("hash").agg(
+        F.count_if("is_row").alias("n_rows"), F.count_if(~F.col("is_row")).alias("n_records")
+    )
+    weight = F.col("n_rows").cast("double") * F.col("n_records") + F.col("n_rows") + F.col("n_records")
+    weighed = counts.rollup("hash").agg(F.sum(weight).alias("weight"), F.sum("n_rows"), F.sum("n_records"))
+    n_pieces = _n_pieces(rows)
+    heaviest = {key: figures for key, *figures in weighed.orderBy(F.desc("weight")).limit(n_pieces + 1).collect()}
+    total, grids = heaviest.pop(None, [0])[0], []
+    for key, (weight, n_rows, n_records) in heaviest.items():
+        if (n_cells := math.ceil(weight * n_pieces / total)) > 1:
+            n_lines = min(max(round(math.sqrt(n_cells * (n_rows + 1) / (n_records + 1))), 1), n_cells)
+            grids.append((key, n_lines, math.ceil(n_cells / n_lines)))
+    return grids

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playlake.functions import clock
 from playlake.functions.events import LOGGED_SONG, listener
 from playlake.functions.ordering import lowest_first
-from playlake.operators.joins import join_lookup
+from playlake.operators.joins import HotKeys, join_lookup
 from playlake.operators.numbering import with_consecutive_ids
 from playlake.sources.scratch import materialize
 from playlake.star import dimensions
@@ -90,8 +90,9 @@ def wide_songplays(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     # Songs and artists join the catalog's lookup rather than the plays, which are thus shuffled twice at most.
     described = join_lookup(join_lookup(song_lookup(catalog), songs, ["song_id"]), artists, ["artist_id"], "left")
     played = plays.select(*LOGGED_SONG, "ts", listener().alias("user_id"), "level")
-    matched = join_lookup(played, materialize(described, "songs"), LOGGED_SONG)
-    wide = join_lookup(matched, users, ["user_id"], "left", keys_from=played)
+    hot = HotKeys(played, LOGGED_SONG, ["user_id"])
+    matched = join_lookup(played, materialize(described, "songs"), LOGGED_SONG, keys_from=hot)
+    wide = join_lookup(matched, users, ["user_id"], "left", keys_from=hot)
 
     # The time dimension is a function of its key, so computing its units replaces the largest join.
     units = clock.calendar(clock.second("ts"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.events import LOGGED_SONG, empty_to_null, present
 from playlake.functions.ordering import lowest_first
-from playlake.operators.joins import join_lookup
+from playlake.operators.joins import join_lookup, join_many
 from playlake.operators.ranking import first_per_key
 
 
@@ -48,9 +48,9 @@ def count_matched(plays: DataFrame, catalog: DataFrame, *by: Column | str) -> Da
 
 def pair_on_artist_and_title(plays: DataFrame, catalog: DataFrame, *record_columns: str) -> DataFrame:
     """One row per play and raw record with its artist and title, so repeated records multiply a play."""
-    return join_lookup(plays, as_logged(catalog).select(*LOGGED_SONG, *record_columns), LOGGED_SONG)
+    return join_many(plays, as_logged(catalog).select(*LOGGED_SONG, *record_columns), LOGGED_SONG, spread_by=["ts"])
 
 
 def pair_on_title(plays: DataFrame, catalog: DataFrame, *record_columns: str) -> DataFrame:
     """One row per play and raw record with its title, whoever the artist is."""
-    return join_lookup(plays, as_logged(catalog).select("song", *record_columns), ["song"])
+    return join_many(plays, as_logged(catalog).select("song", *record_columns), ["song"], spread_by=["ts"])
