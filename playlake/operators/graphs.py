@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.operators.joins import join_lookup
-from playlake.operators.ranking import first_per_key
 from playlake.operators.sizing import shuffle_partitions
-from playlake.sources.scratch import materialize
+from playlake.sources.scratch import materialize, release
 
 # A node with more outgoing edges than this has them split among tasks.
 EDGES_PER_SHARE = 100_000
 # Steps of the walk that run as one query before the result is stored and tested.
 _STEPS_PER_ROUND = 5
-# The share of the nodes that may change their community in one round.
-_MOVING_PERCENT = 70
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -27,7 +24,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct(), "links")
     while not _forms_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
+        halfway = materialize(_large_star(links), "links")
+        release(links)
+        links = materialize(_small_star(halfway), "links")
+        release(halfway)
     return links
 
 
@@ -67,35 +67,6 @@ def undirected(edges: DataFrame) -> DataFrame:
     return materialize(both_ways.groupBy("node", "other").agg(F.sum("weight").alias("weight")), "edges")
 
 
-def communities(links: DataFrame, resolution: float, n_rounds: int) -> DataFrame:
-    """(`node`, `community`) for `undirected` links, by label propagation on modularity (Barber and Clark, 2009).
-
-    A node joins the neighbouring community whose links to it most exceed `resolution` times what chance would
-    give, so a hub that touches everything doesn't swallow everything. Communities are named after a node.
-    """
-    degrees = links.groupBy("node").agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("community", F.col("node")), "communities")
-    total = labels.agg(F.sum("degree")).first()[0]
-    links = materialize(join_lookup(links, labels.drop("community"), ["node"]), "edges")
-    for number in range(n_rounds if total else 0):
-        # If all nodes moved at once, neighbours would keep swapping places.
-        movers = links.where(F.pmod(F.xxhash64("node", F.lit(number)), F.lit(100)) < _MOVING_PERCENT)
-        offers = join_lookup(movers, labels.select(F.col("node").alias("other"), "community"), ["other"])
-        options = (
-            labels.withColumns({"weight": F.lit(0), "is_own": F.lit(1)})
-            .unionByName(offers.drop("other").withColumn("is_own", F.lit(0)))
-            .groupBy(*labels.columns)
-            .agg(F.sum("weight").alias("weight"), F.max("is_own").alias("is_own"))
-        )
-        volumes = labels.groupBy("community").agg(F.sum("degree").alias("volume"))
-        weighed = join_lookup(options, volumes, ["community"], keys_from=labels)
-        by_chance = F.col("degree") / total * (F.col("volume") - F.col("is_own") * F.col("degree"))
-        gain = F.col("weight") - resolution * by_chance
-        best = first_per_key(weighed, ["node"], [gain.desc(), F.desc("is_own"), "community"])
-        labels = materialize(best.select(*labels.columns), "communities")
-    return labels.drop("degree")
-
-
 def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -139,7 +110,8 @@ def page_rank(
                 return scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
             # In the limit as many walkers stop as set out. Scaling to that balance skips the slowest part of the climb.
             balanced = scores.withColumn("score", F.col("score") * (n_nodes / (total - damping * onward)))
-            scores = materialize(_walk(balanced, moves), "ranks")
+            earlier, scores = scores, materialize(_walk(balanced, moves), "ranks")
+            release(earlier)
     finally:
         moves.unpersist()
 

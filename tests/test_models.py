@@ -1,5 +1,6 @@
 """The models, judged on data they didn't see, and checked for leaks from that data."""
 
+import datetime
 import random
 from collections import Counter, defaultdict
 
@@ -60,6 +61,26 @@ def test_planted_scenes_are_recovered(planted):
     assert all(row.lift > 1.5 for row in found)
 
 
+def test_scenes_whose_artists_are_never_adjacent_and_artists_without_company(spark):
+    rng = random.Random(1)
+    plays = [play(artist="alone", song="alone", sessionId=-1), play(artist="logged out", song="logged out", userId="")]
+    for session in range(200):
+        own = rng.sample([f"{session % 4}-{artist}" for artist in range(5)], 3)
+        for position, name in enumerate(name for artist in own for name in (artist, f"hit-{rng.randrange(3)}")):
+            plays.append(play(sessionId=session, ts=MONDAY + position * MINUTE, artist=name, song=name))
+    names = {event["artist"] for event in plays}
+    records = catalog(spark, [record(song_id=name, title=name, artist_id=name, artist_name=name) for name in [*names, "unplayed"]])
+
+    found = {row.artist_id: row for row in scenes.artist_scenes(events(spark, plays), records).collect()}
+    assert set(found) == names
+    assert all(row.scene_id == f"{name[0]}-0" for name, row in found.items() if name[0].isdigit())
+    assert [found[name][2:] for name in ("alone", "logged out")] == [(name, 1, None, None) for name in ("alone", "logged out")]
+
+    songs = embeddings.similar_songs(embeddings.song_vectors(events(spark, plays), records)).collect()
+    assert {row.song_id for row in songs} == names
+    assert {row.song_id for row in songs if row.vector is None} == {"alone", "logged out"}
+
+
 def test_a_songs_neighbours_come_from_its_scene(planted):
     found = embeddings.similar_songs(embeddings.song_vectors(*planted)).where("song_id != 'hit'").collect()
     assert len(found) == 90 and all(np.linalg.norm(row.vector) == pytest.approx(1, abs=1e-5) for row in found)
@@ -72,7 +93,7 @@ def test_a_songs_neighbours_come_from_its_scene(planted):
 def test_recommendations_equal_those_from_scoring_every_song(planted):
     plays, records = planted
     matched = match_plays(plays.dropna(subset=["userId", "ts"]), records)
-    scene_of = dict(scenes.scene_of_artists(scenes.artist_links(matched)).collect())
+    scene_of = dict(scenes.scene_of_artists(matched).collect())
     heard = matched.toPandas().assign(scene=lambda rows: rows.artist_id.map(scene_of))
     songs = heard.groupby("song_id").agg(n_listeners=("userId", "nunique"), scene=("scene", "first"))
     shares = heard.scene.value_counts(normalize=True)
@@ -86,18 +107,19 @@ def test_recommendations_equal_those_from_scoring_every_song(planted):
         assert list(found.get_group(user).score) == pytest.approx(list(scores[found.get_group(user).song_id]))
 
 
-def test_recommendations_beat_popularity_on_later_plays(spark, delivered):
+@pytest.mark.parametrize("cutoff", [queries.RECOMMENDATION_CUTOFF, datetime.date(2020, 12, 7)])
+def test_recommendations_beat_popularity_on_later_plays(spark, delivered, cutoff):
     plays, records = landing.plays_and_catalog(spark, delivered("sf0.01"))
     before, after = defaultdict(set), defaultdict(set)
     for row in match_plays(
         plays.where("userId != '' AND ts IS NOT NULL"), records
     ).select("userId", "ts", "song_id").collect():
-        (before if row.ts < clock.midnight_ms(queries.RECOMMENDATION_CUTOFF) else after)[row.userId].add(row.song_id)
+        (before if row.ts < clock.midnight_ms(cutoff) else after)[row.userId].add(row.song_id)
     popularity = Counter(song for songs in before.values() for song in songs)
     ranking = sorted(popularity, key=lambda song: (-popularity[song], song))
     baseline = sum(len(after[user].intersection([s for s in ranking if s not in before[user]][:10])) for user in before)
 
-    found = queries.recommend_songs(spark, delivered("sf0.01")).collect()
+    found = queries.recommend_songs(spark, delivered("sf0.01"), cutoff).collect()
     assert Counter((row.user_id, row.place) for row in found) == Counter(
         (user, n + 1) for user in before for n in range(10)
     )
@@ -131,8 +153,9 @@ def test_fewer_listeners_than_segments(spark):
 
 
 @pytest.mark.parametrize("query, least_auc", [(queries.predict_churn, 0.67), (queries.predict_upgrade, 0.62)])
-def test_scores_rank_the_later_outcome(spark, delivered, query, least_auc):
-    _, outcome, score = (column for _, column in query(spark, delivered("sf0.1")).toPandas().items())
+@pytest.mark.parametrize("cutoff", [queries.PREDICTION_CUTOFF, datetime.date(2020, 12, 14)])
+def test_scores_rank_the_later_outcome(spark, delivered, query, least_auc, cutoff):
+    _, outcome, score = (column for _, column in query(spark, delivered("sf0.1"), cutoff).toPandas().items())
     n_yes, n_no = outcome.sum(), (~outcome).sum()
     assert score.between(0, 1).all()
     assert (score.rank()[outcome].sum() - n_yes * (n_yes + 1) / 2) / (n_yes * n_no) >= least_auc

@@ -3,15 +3,18 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.operators import graphs, numbering, pairs, ranking, sequences
-from playlake.operators.joins import join_lookup
+from playlake.operators import communities, graphs, numbering, pairs, ranking, sequences
+from playlake.operators.joins import HotKeys, join_lookup, join_many
 from playlake.operators.neighbours import nearest_neighbours
 from playlake.operators.sizing import fits_broadcast
+from playlake.sources.scratch import materialize
 from tests.builders import HOUR, bag, frame
 
 
@@ -40,6 +43,30 @@ def test_frequent_and_null_keys_are_spread_over_tasks(spark, skewed, no_broadcas
         assert largest_partition_share(join_lookup(skewed, lookup, ["key"], "left")) < 0.2
 
 
+def test_hot_keys_are_found_once_for_several_joins(spark, skewed, no_broadcast):
+    rows = skewed.withColumn("other", F.lit("same"))
+    hot, lookup = HotKeys(rows, ["key"], ["other"]), frame(spark, [(0, "same")], "key long, other string")
+    assert len(hot.pieces(["key"])) == 2
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = jobs()
+    joined = join_lookup(join_lookup(rows, lookup.select("key"), ["key"], keys_from=hot), lookup.select("other"), ["other"], keys_from=hot)
+    assert jobs() == before and joined.count() == rows.where("key = 0").count()
+
+
+@pytest.mark.parametrize("n_hit_plays, n_hit_records", [(250, 5000), (1, 100_000), (40_000, 3)])
+def test_a_key_that_is_frequent_on_either_side_is_split(spark, no_broadcast, settings, n_hit_plays, n_hit_records):
+    def titles(n: int, n_hits: int):
+        title = F.when(F.col("id") < n_hits, "hit").when(F.col("id") % 50 > 0, (F.col("id") % 20_000).cast("string"))
+        return spark.range(n, numPartitions=1).withColumn("song", title)
+
+    plays, records = titles(100_000, n_hit_plays), titles(n_hit_records + 20_000, n_hit_records).toDF("record", "song")
+    digest = F.count("*"), F.sum(F.hash("id", "record").cast("long"))
+    with settings({"spark.sql.shuffle.partitions": "32"}):
+        joined = join_many(plays, records, ["song"], spread_by=["id"])
+        assert largest_partition_share(joined) < 0.15
+        assert joined.agg(*digest).first() == plays.join(records, "song").agg(*digest).first()
+
+
 def test_only_a_small_side_fits_a_broadcast(spark, settings):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
@@ -187,13 +214,38 @@ def test_communities_survive_a_hub_that_touches_everything(spark):
     edges = [
         (a, b, 5) for clique in cliques for a, b in itertools.combinations(clique, 2)
     ] + [(99, n, 9) for n in range(32)]
-    links = graphs.undirected(frame(spark, edges, "source long, target long, weight long"))
+    groups = [pair for *pair, weight in edges for _ in range(weight)]
+    memberships = frame(spark, [(node, n) for n, pair in enumerate(groups) for node in pair], "node long, group long")
     found = defaultdict(list)
-    for node, community in sorted(graphs.communities(links, 1.5, 8).where("node < 99").collect()):
+    for node, community, *_ in sorted(communities.communities(memberships, 1.5).where("node < 99").collect()):
         found[community].append(node)
     assert sorted(found.values()) == cliques
 
 
+def test_two_nodes_that_want_each_others_place_settle(spark, no_broadcast):
+    memberships = frame(spark, [(node, node // 2) for node in range(9)], "node long, group long")
+    found = communities.communities(memberships, 1.0).collect()
+    assert sorted(Counter(row.community // 2 for row in found).items()) == [(n, 2) for n in range(4)]
+    assert len({row.community for row in found}) == 4 and all(row.inside == row.degree == 1 for row in found)
+
+
+def test_rounds_that_are_superseded_are_released(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/links-*"))
+    graphs.connected_components(spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")))
+    assert len(set(shared.glob("*/links-*")) - before) == 1
+
+
+def test_recall_holds_for_100_000_clustered_vectors(spark):
+    rng = np.random.default_rng(6)
+    points = rng.standard_normal((100, 32))[rng.integers(100, size=100_000)] + 0.7 * rng.standard_normal((100_000, 32))
+    points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
+    vectors = spark.createDataFrame(pa.table({"item": np.arange(len(points)), "vector": list(points)}))
+    found = nearest_neighbours(materialize(vectors, "vectors"), 5).where("item < 500").collect()
+    nearest = np.argsort(-(points[:500] @ points.T), axis=1)[:, 1:6]
+    assert sum(row.neighbour in nearest[row.item] for row in found) >= 0.9 * nearest.size
+
+
 @pytest.mark.parametrize("bucket_size, least_recall", [(1000, 1.0), (25, 0.9)])
 def test_nearest_neighbours_against_all_pairs(spark, bucket_size, least_recall):
     rng = np.random.default_rng(5)
@@ -203,6 +255,6 @@ def test_nearest_neighbours_against_all_pairs(spark, bucket_size, least_recall):
     nearest = np.argsort(-(points @ points.T), axis=1)[:, 1:4]
 
     vectors = frame(spark, list(enumerate(points.tolist())), "item long, vector array<double>")
-    found = nearest_neighbours(vectors, 3, bucket_size=bucket_size).collect()
+    found = nearest_neighbours(vectors, 3, max(least_recall, 0.95), bucket_size).collect()
     assert sum(row.neighbour in nearest[row.item] for row in found) >= least_recall * nearest.size
     assert all(row.similarity == pytest.approx(points[row.item] @ points[row.neighbour]) for row in found)
