@@ -2,14 +2,14 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.analytics.sessions import timed_in_session
 from playlake.functions import clock
 from playlake.functions.events import LOGGED_SONG, SESSION, present
-from playlake.operators.joins import join_lookup
-from playlake.operators.pairs import TILE_SIZE, pairs_in_groups
+from playlake.operators.joins import HotKeys, join_lookup
+from playlake.operators.pairs import pairs_in_groups
 from playlake.operators.sizing import shuffle_partitions
 from playlake.sources.scratch import materialize
 from playlake.star.facts import BY_MONTH
@@ -20,9 +20,8 @@ LISTENER_SKETCH_BITS = 14
 QUANTILE_ACCURACY = 2000
 # Audiences of up to 2**12 listeners are compared exactly, larger ones to about 1%.
 AUDIENCE_SKETCH_BITS = 12
-HASHES_PER_BAND = 3
-# The chance of never comparing a pair whose overlap is just at the level asked for.
-MISS_CHANCE = 0.002
+# An estimate may fall short of the overlap asked for by this share and still be reported.
+SKETCH_ALLOWANCE = 0.1
 
 
 def daily_listener_sketches(plays: DataFrame) -> DataFrame:
@@ -99,59 +98,59 @@ def session_quantiles(events: DataFrame) -> DataFrame:
     )
 
 
-def audience_overlap(
-    plays: DataFrame, overlap: float = 0.4, min_listeners: int = 10, n_shared_accounts: int = 1
-) -> DataFrame:
-    """Pairs of logged artists whose audiences overlap (Jaccard) by `overlap` or more, and none under half of that.
+def audience_overlap(plays: DataFrame, overlap: float = 0.4, min_listeners: int = 10) -> DataFrame:
+    """All pairs of logged artists whose audiences overlap (Jaccard) by `overlap` or more, and some a little under it.
 
-    Only artists whose MinHash values agree in a whole band are compared (Broder, 1997), and theta sketches then
-    estimate the overlap of those. An account that plays everything would make any two small audiences collide, so
-    the `n_shared_accounts` widest listeners stay out of the hashing, though not out of the overlap.
+    Only the `overlap_candidates` are compared, by theta sketches of their audiences.
     """
     heard = plays.where(present("userId") & F.col("artist").isNotNull()).select("artist", "userId").distinct()
     heard = materialize(heard, "audiences")
     sketch = F.theta_sketch_agg("userId", AUDIENCE_SKETCH_BITS).alias("sketch")
     audiences = heard.groupBy("artist").agg(F.count("*").alias("n"), sketch).where(F.col("n") >= min_listeners)
     audiences = materialize(audiences, "audience-sketches")
+    sized = join_lookup(heard, audiences.drop("sketch"), ["artist"])
+    pairs = materialize(overlap_candidates(materialize(sized, "audiences"), overlap, min_listeners), "candidates")
 
-    widest = heard.groupBy("userId").count().orderBy(F.desc("count"), "userId").limit(n_shared_accounts)
-    hashed = join_lookup(heard, audiences.drop("sketch"), ["artist"]).join(F.broadcast(widest), "userId", "left_anti")
-    alike = _colliding_artists(hashed, _n_bands(overlap, min_listeners, n_shared_accounts))
-    # The overlap can't exceed the ratio of the sizes, which rules many pairs out before a sketch is moved.
-    least_reported = 0.75 * overlap
-    pairs = materialize(alike.where(F.least("n_a", "n_b") >= least_reported * F.greatest("n_a", "n_b")), "candidates")
-
-    compared = pairs
+    compared, hot = pairs, HotKeys(pairs, ["artist_a"], ["artist_b"])
     for side in "ab":
         sketches = audiences.drop("n").toDF(f"artist_{side}", f"sketch_{side}")
-        compared = join_lookup(compared, sketches, [f"artist_{side}"], keys_from=pairs)
+        compared = join_lookup(compared, sketches, [f"artist_{side}"], keys_from=hot)
     shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_BITS))
     scored = compared.select(
         "artist_a", "artist_b", "n_a", "n_b", F.least(shared / either, F.lit(1.0)).alias("overlap")
     )
-    return scored.where(F.col("overlap") >= least_reported)
-
+    return scored.where(F.col("overlap") >= (1 - SKETCH_ALLOWANCE) * overlap)
 
-def _n_bands(overlap: float, min_listeners: int, n_left_out: int) -> int:
-    """Enough bands even for the smallest audiences, and even if every listener left out was one they share."""
-    smallest_union = 2 * min_listeners / (1 + overlap)
-    remaining = (overlap * smallest_union - n_left_out) / (smallest_union - n_left_out)
-    if not 0 < remaining < 1:
-        raise ValueError("overlap must lie between 0 and 1 and need more shared listeners than are left out")
-    return math.ceil(math.log(MISS_CHANCE) / math.log(1 - remaining**HASHES_PER_BAND))
 
+def overlap_candidates(heard: DataFrame, overlap: float, min_listeners: int) -> DataFrame:
+    """(`artist_a`, `artist_b`, `n_a`, `n_b`) for every pair that may reach `overlap`, from (`artist`, `userId`, `n`).
 
-def _colliding_artists(heard: DataFrame, n_bands: int) -> DataFrame:
-    """The distinct pairs of artists, with their audience sizes `n`, that agree in some band of MinHash values."""
-    # Rows are about to be multiplied by the bands. Gathering audiences, large ones in tiles, lets a task finish them.
-    tile = F.pmod(F.hash("userId"), F.ceil(F.col("n") / TILE_SIZE))
-    spread = heard.repartition(shuffle_partitions(heard), "artist", tile)
-    banded = spread.select(
-        "artist", "n", F.xxhash64("userId").alias("user"), F.explode(F.lit(list(range(n_bands)))).alias("band")
-    )
-    minima = [F.min(F.xxhash64("band", F.lit(i), "user")) for i in range(HASHES_PER_BAND)]
-    buckets = banded.groupBy("artist", "n", "band").agg(F.xxhash64("band", *minima).alias("bucket"))
-    members = materialize(buckets.select("bucket", F.struct("artist", "n").alias("item")), "buckets")
-    pairs = pairs_in_groups(members, ["bucket"]).select("a.artist", "b.artist", "a.n", "b.n")
-    return pairs.toDF("artist_a", "artist_b", "n_a", "n_b").distinct()
+    A prefix filter (Chaudhuri, Ganti and Kaushik, 2006), with listeners ordered by how many artists they play. Each
+    artist sets aside its widest listeners, as many as can't make up the overlap on their own. So accounts that play
+    everything pair nothing up, however many there are, unless they really make two audiences alike.
+    """
+    if not 0 < overlap <= 1:
+        raise ValueError("the overlap must be above 0 and at most 1")
+
+    def needed(n_a: Column, n_b: Column) -> Column:
+        return F.ceil(overlap / (1 + overlap) * (n_a + n_b) - 1e-9)
+
+    widths = heard.groupBy("userId").agg(F.count("*").alias("width"))
+    ranked = materialize(join_lookup(heard, widths, ["userId"]), "widths")
+    # A window sees one row per width, and n rows can have only about the root of 2n different widths.
+    from_widest = F.sum("count").over(Window.partitionBy("artist").orderBy(F.desc("width")))
+    tails = ranked.groupBy("artist", "n", "width").count().withColumn("n_aside", from_widest)
+    spare = F.col("n_aside") < needed(F.col("n"), F.greatest(F.lit(min_listeners), overlap * F.col("n")))
+    cuts = tails.where(spare).groupBy("artist").agg(F.min("width").alias("cut"), F.max("n_aside").alias("n_aside"))
+    cut = F.coalesce("cut", F.lit(2**63 - 1))
+    item = F.struct("artist", "n", cut.alias("cut"), F.coalesce("n_aside", F.lit(0)).alias("n_aside"))
+    prefixes = join_lookup(ranked, cuts, ["artist"], "left").where(F.col("width") < cut)
+    prefixes = materialize(prefixes.select("userId", item.alias("item")), "prefixes")
+
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    alike_in_size = pairs_in_groups(prefixes, ["userId"]).where(F.least(n_a, n_b) >= needed(n_a, n_b))
+    # Any further shared listener was set aside by the artist whose prefix ends first.
+    at_most_more = F.when(F.col("a.cut") <= F.col("b.cut"), F.col("a.n_aside")).otherwise(F.col("b.n_aside"))
+    possible = alike_in_size.groupBy("a", "b").count().where(F.col("count") + at_most_more >= needed(n_a, n_b))
+    return possible.select("a.artist", "b.artist", n_a, n_b).toDF("artist_a", "artist_b", "n_a", "n_b")

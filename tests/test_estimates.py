@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playlake.analytics import estimates, listeners, queries
 from playlake.definitions import common_terms
-from tests.builders import DAY, MONDAY, bag, events, play
+from tests.builders import DAY, MONDAY, bag, events, frame, play
 from tests.comparing import run_in_duckdb
 
 
@@ -118,6 +118,23 @@ def test_audience_overlap(spark, data_dir):
         assert truth[a, b] >= 0.2 and overlap == pytest.approx(truth[a, b], abs=0.05)
 
 
+def test_accounts_that_play_everything_add_only_the_pairs_they_make_alike(spark, delivered):
+    own = exact("SELECT DISTINCT artist, user_id FROM plays WHERE user_id IS NOT NULL AND artist IS NOT NULL", delivered("sf0.1"))
+    audiences = defaultdict(lambda: {f"wide-{n}" for n in range(5)})
+    for artist, user in own:
+        audiences[artist].add(user)
+    audiences = {artist: users for artist, users in sorted(audiences.items()) if len(users) >= 10}
+    pairs = itertools.combinations(audiences.items(), 2)
+    wanted = {(a, b) for (a, x), (b, y) in pairs if 7 * len(x & y) >= 2 * (len(x) + len(y))}
+
+    rows = [(artist, user, len(users)) for artist, users in audiences.items() for user in users]
+    heard = frame(spark, rows, "artist string, userId string, n long")
+    assert estimates.overlap_candidates(heard, 0.4, 10).count() <= 0.02 * math.comb(len(audiences), 2)
+    found = estimates.audience_overlap(heard).collect()
+    assert wanted <= {row[:2] for row in found}
+    assert all(len(audiences[a] & audiences[b]) >= 0.2 * len(audiences[a] | audiences[b]) for a, b, *_ in found)
+
+
 def test_audiences_too_large_to_compare_exactly(spark):
     spans = {"a": (0, 30_000), "b": (10_000, 40_000), "c": (36_000, 66_000)}
     audiences = [
