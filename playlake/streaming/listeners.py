@@ -26,7 +26,7 @@ class ListenerState(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.listeners = MergeTable(spark, self.path("listeners"))
+        self.listeners = MergeTable(spark, self.path("listeners"), self._latest)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         state = _of_listeners(stream.where(is_play())).groupBy("user_id").agg(
@@ -47,7 +47,11 @@ class ListenerState(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         # The state advances only when the batch is computed in full, even a repeated one that the table skips.
         rows.count()
-        self.listeners.merge(batch, rows, lambda versions: first_per_key(versions, ["user_id"], [F.desc("n_plays")]))
+        self.listeners.merge(batch, rows)
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, ["user_id"], [F.desc("n_plays")])
 
     def result(self) -> DataFrame:
         return self.listeners.read()
@@ -56,17 +60,16 @@ class ListenerState(StreamJob):
 class ListeningStretches(StreamJob):
     """Each listener's plays grouped into stretches that end after more than `idle_minutes` without one.
 
-    A late play can extend a stored stretch or join two. Stretches are filed under their first and last week,
-    so a micro-batch can tell from the names which parts it may affect, however long a stretch has grown.
+    A late play can extend a stored stretch or join two. So a micro-batch stores its own stretches and reads nothing,
+    and those that touch are joined up when the table is read or its folders are merged.
     """
 
     def __init__(self, spark: SparkSession, root: str, idle_minutes: int = 30):
         super().__init__(spark, root)
         self.idle_ms = idle_minutes * clock.MINUTE_MS
-        if not 0 < self.idle_ms <= clock.WEEK_MS:
-            raise ValueError("the idle time must be positive and at most a week")
-        weeks = F.concat_ws("_", clock.week_number("start_ms"), clock.week_number("end_ms"))
-        self.stretches = MergeTable(spark, self.path("stretches"), part=weeks)
+        if self.idle_ms <= 0:
+            raise ValueError("the idle time must be positive")
+        self.stretches = MergeTable(spark, self.path("stretches"), self._join_up)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _of_listeners(stream.where(is_play())).select("user_id", "ts", "level")
@@ -79,10 +82,7 @@ class ListeningStretches(StreamJob):
             F.count("*").alias("n_plays"),
             F.count_if(is_paid()).alias("n_paid"),
         )
-        weeks = weeks_touched(rows, F.col("ts") - self.idle_ms, "ts", F.col("ts") + self.idle_ms)
-        spans = {part: [int(week) for week in part.split("_")] for part in self.stretches.parts}
-        near = [part for part, (first, last) in spans.items() if any(first <= week <= last for week in weeks)]
-        self.stretches.merge(batch, pieces.drop("period"), self._join_up, near)
+        self.stretches.merge(batch, pieces.drop("period"))
 
     def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("start_ms", "end_ms")
@@ -108,13 +108,14 @@ class ListeningStretches(StreamJob):
 class UpgradeConversions(StreamJob):
     """Each free listener's view of the upgrade page, with their first paid play in the hour after it.
 
-    Either side may arrive first, however late, so both are stored.
+    Either side may arrive first, however late, so both are stored. A micro-batch fetches only the stored rows of its
+    own listeners and hours, and stores only the views that are new or have met a play.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.paid_plays = AppendTable(spark, self.path("paid_plays"), ["week"])
-        self.views = MergeTable(spark, self.path("views"), part=clock.week_number("ts"))
+        self.views = MergeTable(spark, self.path("views"), self._earliest, clock.week_number("ts"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_view = (F.col("page") == UPGRADE_PAGE) & is_free()
@@ -125,21 +126,32 @@ class UpgradeConversions(StreamJob):
         new_views = rows.where("is_view").select("user_id", "ts", F.lit(None).cast("long").alias("paid_ts"))
         new_paid = rows.where(~F.col("is_view")).select("user_id", "ts")
         weeks = weeks_touched(rows, F.col("ts") - clock.HOUR_MS, "ts", F.col("ts") + clock.HOUR_MS)
+        hour = clock.period_number("ts", clock.HOUR_MS)
 
-        # Stored views have met the stored plays before, so only plays near a new view are fetched again.
-        paid = new_paid
-        if self.paid_plays.batches:
-            hour = clock.period_number("ts", clock.HOUR_MS)
-            wanted = new_views.select("user_id", F.explode(F.array(hour, hour + 1)).alias("hour")).distinct()
-            stored = self.paid_plays.read().where(F.col("week").isin(weeks)).select("user_id", "ts", hour.alias("hour"))
-            paid = paid.union(join_lookup(stored, wanted, ["user_id", "hour"], "left_semi").select("user_id", "ts"))
-
+        def near(stored: DataFrame, new: DataFrame, other_hour: int) -> DataFrame:
+            wanted = new.select("user_id", F.explode(F.array(hour, hour + other_hour)).alias("hour")).distinct()
+            found = join_lookup(stored.withColumn("hour", hour), wanted, ["user_id", "hour"], "left_semi")
+            return found.select(*stored.columns)
+
+        # Stored views have met the stored plays before, so each side is fetched only near the other's new rows.
+        paid, views = new_paid, new_views
+        if self.views.is_started:
+            stored_paid = self.paid_plays.read_partitions({(str(week),) for week in weeks}).drop("week")
+            paid = paid.unionByName(near(stored_paid, new_views, 1))
+            views = views.unionByName(near(self.views.changes_in(weeks), new_paid, -1))
         self.paid_plays.append(batch, new_paid.withColumn("week", clock.week_number("ts")))
-        self.views.merge(batch, new_views, lambda views: self._with_first_paid(views, paid), weeks)
+        self.views.merge(batch, new_views.unionByName(self._with_first_paid(views, paid)))
+
+    @staticmethod
+    def _earliest(views: DataFrame) -> DataFrame:
+        return views.groupBy("user_id", "ts").agg(F.min("paid_ts").alias("paid_ts"))
 
     @staticmethod
     def _with_first_paid(views: DataFrame, paid: DataFrame) -> DataFrame:
-        """An as-of join by sorting. Each play is also shown to the hour before it, so windows span one hour only."""
+        """The views that a play converts earlier than was known, by an as-of join that sorts one hour at a time.
+
+        Each play is also shown to the hour before its own.
+        """
         hour = clock.period_number("ts", clock.HOUR_MS)
         shown = paid.withColumns({"hour": F.explode(F.array(hour - 1, hour)), "is_view": F.lit(False)})
         both = views.withColumns({"hour": hour, "is_view": F.lit(True)}).unionByName(shown, allowMissingColumns=True)
@@ -147,8 +159,9 @@ class UpgradeConversions(StreamJob):
         later = Window.partitionBy("user_id", "hour").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, -1)
         next_paid = F.min(F.when(~F.col("is_view"), F.col("ts"))).over(later)
         found = distinct.withColumn("next_paid", next_paid).where("is_view")
-        in_time = F.when(F.col("next_paid") - F.col("ts") <= clock.HOUR_MS, F.col("next_paid"))
-        return found.select("user_id", "ts", F.least("paid_ts", in_time).alias("paid_ts"))
+        in_time = F.col("next_paid") - F.col("ts") <= clock.HOUR_MS
+        is_earlier = F.col("paid_ts").isNull() | (F.col("next_paid") < F.col("paid_ts"))
+        return found.where(in_time & is_earlier).select("user_id", "ts", F.col("next_paid").alias("paid_ts"))
 
     def result(self) -> DataFrame:
         return self.views.read().select(
