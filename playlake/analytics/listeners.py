@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from playlake.functions import clock
 from playlake.functions.events import UPGRADE_PAGE, is_free, is_paid, is_play, present
 from playlake.operators.joins import join_lookup
-from playlake.operators.ranking import first_per_key
 from playlake.operators.sequences import runs
 from playlake.sources.scratch import materialize
 
@@ -53,27 +52,30 @@ def active_listeners(plays: DataFrame) -> DataFrame:
 
 def profiles(plays: DataFrame) -> DataFrame:
     """One row per listener: volume, active days, longest streak of days, paid share and favourite artist."""
-    own = _of_listeners(plays)
-    volume = own.groupBy("user_id").agg(
-        F.count("*").alias("n_plays"),
-        F.count_distinct("sessionId").alias("n_sessions"),
-        (F.count_if(is_paid()) / F.count("*")).alias("paid_share"),
+    day = clock.period_number("ts", clock.DAY_MS).alias("day")
+    own = _of_listeners(plays).select("user_id", "sessionId", day, "artist", is_paid().alias("paid"))
+    # One pass counts each listener's plays by session, by day and by artist. The other two columns are null in a row.
+    facets = ["sessionId", "day", "artist"]
+    counts = own.groupingSets([["user_id", facet] for facet in facets], "user_id", *facets).agg(
+        F.count("*").alias("n"), F.count_if("paid").alias("n_paid")
     )
+    counts = materialize(counts, "counts")
 
-    days = _timed(plays).select("user_id", clock.period_number("ts", clock.DAY_MS).alias("day")).distinct()
     streak = F.col("day") - F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
-    streaks = days.withColumn("streak", streak).groupBy("user_id", "streak").count()
-    regularity = streaks.groupBy("user_id").agg(
-        F.sum("count").cast("int").alias("n_days"), F.max("count").cast("int").alias("longest_streak")
-    )
-
-    by_artist = own.where(F.col("artist").isNotNull()).groupBy("user_id", F.col("artist").alias("favourite_artist"))
-    counts = by_artist.agg(F.count("*").alias("favourite_plays"))
-    favourites = first_per_key(counts, ["user_id"], [F.desc("favourite_plays"), "favourite_artist"])
-
-    joined = volume.join(regularity, "user_id", "left").join(favourites, "user_id", "left")
-    return joined.fillna(0, ["n_days", "longest_streak", "favourite_plays"]).select(
-        "user_id", "n_plays", "n_sessions", "n_days", "longest_streak", "paid_share", *counts.columns[1:]
+    streaks = counts.where(F.col("day").isNotNull()).withColumn("streak", streak).groupBy("user_id", "streak").count()
+    favourite = F.min(F.when(F.col("artist").isNotNull(), F.struct((-F.col("n")).alias("minus_n"), "artist")))
+    return (
+        counts.unionByName(streaks, allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(
+            F.call_function("div", F.sum("n"), F.lit(len(facets))).alias("n_plays"),
+            F.count("sessionId").alias("n_sessions"),
+            F.count("day").cast("int").alias("n_days"),
+            F.coalesce(F.max("count"), F.lit(0)).cast("int").alias("longest_streak"),
+            (F.sum("n_paid") / F.sum("n")).alias("paid_share"),
+            favourite["artist"].alias("favourite_artist"),
+            F.coalesce(-favourite["minus_n"], F.lit(0)).alias("favourite_plays"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ from playlake.functions import clock
 from playlake.functions.events import LOGGED_SONG
 from playlake.operators.joins import join_lookup
 from playlake.operators.stacking import stack
+from playlake.sources.scratch import materialize
 from playlake.star import dimensions
 from playlake.star.matching import as_logged
 
@@ -40,8 +41,10 @@ def key_audit(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each dimension of the local layout: its repeated keys, and the fact rows that join none or several rows."""
     records = as_logged(catalog)
     # A record stands in one fact row per play of its song, and a play in one per record.
-    by_record = join_lookup(records, _count(plays, "n_facts", *LOGGED_SONG), LOGGED_SONG)
-    by_play = join_lookup(plays, _count(records, "n_facts", *LOGGED_SONG), LOGGED_SONG)
+    plays = materialize(_count(plays, "n_plays", *LOGGED_SONG, *dimensions.USER_COLUMNS), "counts")
+    by_record = join_lookup(records, plays.groupBy(*LOGGED_SONG).agg(F.sum("n_plays").alias("n_facts")), LOGGED_SONG)
+    by_play = join_lookup(plays, _count(records, "n_records", *LOGGED_SONG), LOGGED_SONG)
+    by_play = by_play.withColumn("n_facts", F.col("n_plays") * F.col("n_records"))
 
     def audit(dimension: DataFrame, fact: DataFrame, key: str) -> DataFrame:
         both = dimension.select(key, F.lit(1).alias("n_rows"), F.lit(0).alias("n_facts")).unionByName(

@@ -66,6 +66,9 @@ class Lake:
     def is_finished(self, name: str) -> bool:
         return self.storage.exists(join(self.path(name), _RECEIPT))
 
+    def is_written_by(self, name: str, run_id: str | None) -> bool:
+        return run_id is not None and self.is_finished(name) and self._receipt(name)["run_id"] == run_id
+
     def write(self, *tables: Table, run_id: str | None = None) -> "Lake":
         """Replace each table, stale partitions and the remains of a stopped write included.
 
@@ -75,7 +78,7 @@ class Lake:
 
         @inheritable_thread_target(self.spark)
         def write_one(table: Table) -> None:
-            if run_id is None or not self.is_finished(table.name) or self._receipt(table.name)["run_id"] != run_id:
+            if not self.is_written_by(table.name, run_id):
                 self._replace(table, run_id)
 
         with ThreadPoolExecutor(len(tables)) as pool:

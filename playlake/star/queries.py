@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.operators.numbering import with_unique_ids
+from playlake.functions.events import SESSION
+from playlake.operators.numbering import sort_evenly, with_unique_ids
 from playlake.sources import landing
 from playlake.sources.lake import run_sql
 from playlake.star import dimensions, facts, previews
@@ -60,8 +61,8 @@ def song_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def songs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct version of each song, so an id with conflicting records repeats."""
-    return dimensions.distinct_songs(landing.catalog(spark, data_dir))
+    """Every distinct version of each song, sorted by id, so an id with conflicting records repeats."""
+    return sort_evenly(dimensions.distinct_songs(landing.catalog(spark, data_dir)), ["song_id"])
 
 
 def songs_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def songs_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def artists_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct version of each artist that has an id."""
-    return dimensions.distinct_artists(landing.catalog(spark, data_dir))
+    """Every distinct version of each artist that has an id, sorted by it."""
+    return sort_evenly(dimensions.distinct_artists(landing.catalog(spark, data_dir)), ["artist_id"])
 
 
 def artists_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def artists_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def users_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct version of each user who played; a level change gives a second row."""
-    return dimensions.distinct_users(landing.plays(spark, data_dir))
+    """Every distinct version of each user who played, sorted by id; a level change gives a second row."""
+    return sort_evenly(dimensions.distinct_users(landing.plays(spark, data_dir)), ["userId"])
 
 
 def users_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def users_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The UTC seconds with a play, keyed by text."""
-    return dimensions.distinct_times(landing.plays(spark, data_dir))
+    """The UTC seconds with a play, keyed by text and sorted."""
+    return sort_evenly(dimensions.distinct_times(landing.plays(spark, data_dir)), ["start_time"])
 
 
 def time_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +106,9 @@ def time_table_in_zone(spark: SparkSession, data_dir: str, zone: str = LISTENING
 
 
 def songplays_artist_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A numbered fact with a row for every record that has a play's artist and title."""
-    return facts.numbered(facts.songplays_on_artist_and_title(*landing.plays_and_catalog(spark, data_dir)))
+    """A numbered fact with a row for every record that has a play's artist and title, sorted by user and session."""
+    fact = facts.songplays_on_artist_and_title(*landing.plays_and_catalog(spark, data_dir))
+    return sort_evenly(facts.numbered(fact), SESSION)
 
 
 def songplays_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,6 +64,11 @@ def test_no_python_and_no_nested_loops(spark, delivered, settings, no_broadcast,
     assert not re.search("EvalPython|InPandas|CartesianProduct|BroadcastNestedLoopJoin", text)
 
 
+@pytest.mark.parametrize("query", [analytics.listener_profiles, quality.lake_key_audit])
+def test_the_log_is_reduced_once_and_not_scanned_again(spark, delivered, settings, query):
+    assert not scans(plan(query(spark, delivered("sf0.001")), settings), "activity_log")
+
+
 def test_a_dimension_is_reduced_before_its_shuffle(spark, delivered, settings):
     before_shuffle = plan(star.star_users(spark, delivered("sf0.001")), settings).partition("Exchange")[2]
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
