@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.analytics import catalog, charts, estimates, listeners, sessions, usage
+from playlake.analytics import catalog, charts, estimates, listeners, royalties, sessions, sharing, usage
 from playlake.plans import star_lake
 from playlake.sources import landing
 from playlake.sources.lake import Table, scratch_lake
@@ -149,3 +149,13 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of artists with much the same audience, found by hashing."""
     return estimates.audience_overlap(landing.plays(spark, data_dir))
+
+
+def royalty_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's subscription money per artist, from one pool and listener by listener."""
+    return royalties.statements(*landing.plays_and_catalog(spark, data_dir))
+
+
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play in several sessions at once, for how long, and for how long from different areas."""
+    return sharing.shared_accounts(landing.plays(spark, data_dir))

@@ -4,24 +4,28 @@ Jobs that read JSON get it by restoring the archived files first.
 """
 
 import datetime
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.stacking import stack
-from playlake.plans import cloud_lake, exports, incremental, ingest, local_lake, maintenance, star_lake
+from playlake.plans import cloud_lake, erasure, exports, incremental, ingest, local_lake, maintenance, star_lake
 from playlake.plans.common import LOG_FOLDER, SONG_FOLDER, songs_table
+from playlake.plans.live_lake import LiveLake
 from playlake.schemas import SONG
 from playlake.sources import archive, landing
-from playlake.sources.batched import MergeTable
 from playlake.sources.lake import scratch_lake
-from playlake.sources.scratch import new_path
+from playlake.sources.scratch import materialize, new_path
 from playlake.sources.storage import Storage, join
 from playlake.star import dimensions
 
 N_BATCHES = 3
 FIRST_SHARD = "song-data/A/A/A/*.json"
 OLDEST_KEPT_DAY = datetime.date(2020, 12, 1)
+# The last day of delivery that each run of the live lake takes in.
+RUN_ENDS = [datetime.date(2020, 11, 30), datetime.date(2020, 12, 31), datetime.date.max]
+ERASED_ID_ENDING = "7"
 
 
 def restored_songs(spark: SparkSession, data_dir: str, folder: str | None = None) -> str:
@@ -171,7 +175,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the user dimension current delivery by delivery, and return it."""
-    table = MergeTable(spark, new_path(spark, "users"))
+    table = incremental.user_table(spark, new_path(spark, "users"))
     for batch, events in incremental.by_delivery(landing.events(spark, data_dir), N_BATCHES):
         incremental.merge_users(table, batch, events)
     return table.read().select(*dimensions.USER_NAMES, "last_play_time", "first_file_day")
@@ -179,7 +183,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the later catalog deliveries to the song dimension, marking what is new or changed."""
-    table = MergeTable(spark, new_path(spark, "songs"))
+    table = incremental.song_table(spark, new_path(spark, "songs"))
     incremental.start_songs(table, landing.catalog(spark, data_dir))
     for batch, updates in incremental.by_delivery(landing.catalog_updates(spark, data_dir), N_BATCHES):
         incremental.merge_songs(table, batch, updates)
@@ -193,3 +197,33 @@ def fact_backfill_new_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.start_facts(table, plays, catalog)
     incremental.backfill_facts(table, "updates", plays, catalog, landing.catalog_updates(spark, data_dir))
     return incremental.backfilled(table).drop("songplay_id", "artist", "song")
+
+
+def star_lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a live lake in three runs, and tell for each run and table the rows stored, added and changed."""
+    lake, events = LiveLake(spark, new_path(spark, "lake")), landing.events(spark, data_dir)
+    records = landing.catalog(spark, data_dir).unionByName(landing.catalog_updates(spark, data_dir), True)
+    # The first catalog has no day, and comes with the first run.
+    run_of_row = sum((F.col("file_day") > end).eqNullSafe(True).cast("int") for end in RUN_ENDS) + 1
+    reports = []
+    for run in range(1, len(RUN_ENDS) + 1):
+        counts = lake.update(f"run-{run}", events.where(run_of_row == run), records.where(run_of_row == run))
+        if run == len(RUN_ENDS):
+            lake.compact("compaction")
+        for name, (n_added, n_changed) in counts.items():
+            figures = {"n_rows": F.count("*"), "n_added": F.lit(n_added), "n_changed": F.lit(n_changed)}
+            columns = [figure.cast("long").alias(column) for column, figure in figures.items()]
+            reports.append(lake.read(name).agg(F.lit(run).alias("run"), F.lit(name).alias("table_name"), *columns))
+    return functools.reduce(DataFrame.union, reports)
+
+
+def erase_listeners(spark: SparkSession, data_dir: str, id_ending: str = ERASED_ID_ENDING) -> DataFrame:
+    """Store the log and its star tables, erase the users whose ids end a certain way, and count before and after."""
+    events = landing.events(spark, data_dir)
+    activity = star_lake.activity_tables(*landing.plays_and_catalog(spark, data_dir))
+    lake = scratch_lake(spark).write(erasure.events_table(events), *activity)
+    before = materialize(erasure.month_counts(lake, "n_before"), "counts")
+    erasure.erase_listeners(lake, events.where(F.col("userId").endswith(id_ending)).select(F.col("userId").alias("user_id")))
+    both = before.unionByName(erasure.month_counts(lake, "n_after"), allowMissingColumns=True)
+    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_before", "n_after")]
+    return both.groupBy("table_name", "year", "month").agg(*totals)
