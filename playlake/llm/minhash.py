@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
+from playlake.llm.columns import unused_name
 from playlake.llm.linking import spanning_links
 from playlake.llm.words import split_words
 from playlake.operators.graphs import connected_components
@@ -216,9 +217,11 @@ def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) ->
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns. Of rows that share an id, one stays."""
-    kept = near_duplicates(docs, scheme).where("kept").select("doc_id")
-    kept = materialize_large(kept.where(F.col("doc_id").isNotNull()).distinct(), "kept")
-    packed = docs.select("doc_id", F.struct(*(docs[name] for name in docs.columns)).alias("row"))
-    choice = Window.partitionBy("doc_id").orderBy("row.text", F.to_json("row"))
-    chosen = packed.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").withColumn("rank", F.row_number().over(choice))
-    return chosen.where(F.col("rank") == 1).select("row.*").unionByName(docs.where(F.col("doc_id").isNull()))
+    key, rank = unused_name(docs, "kept"), unused_name(docs, "rank")
+    kept = near_duplicates(docs, scheme).where("kept").select(F.col("doc_id").alias(key))
+    kept = materialize_large(kept.dropna().distinct(), "kept")
+    chosen = docs.join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left_semi")
+    # Any fixed order will do among the rows of one id, and JSON gives one to columns of every type.
+    choice = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json(F.struct("*"))))
+    once = chosen.withColumn(rank, F.row_number().over(choice)).where(F.col(rank) == 1).drop(rank)
+    return once.union(docs.where(F.col("doc_id").isNull()))
