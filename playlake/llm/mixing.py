@@ -7,6 +7,7 @@ document is then kept or not by a hash, which gives the same answer on any rerun
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from playlake.sources.scratch import materialize
 
 # Stands for null, and for every value that has no target of its own.
 OTHER = "(other)"
-# The cells are raked on the driver and sent to every task, so there may be no more than this.
+# The cells are raked in one place, so there may be no more than this.
 MAX_CELLS = 1_000_000
 
 _TOLERANCE, _SWEEPS, _HALVINGS = 1e-4, 500, 10
@@ -82,86 +83,103 @@ def tempered_targets(counts: DataFrame, dimensions: Sequence[str], power: float
 
 @dataclass(frozen=True)
 class Mixture:
-    """The chance of being kept for each cell that holds tokens, and the tokens that are expected to stay.
+    """For each dimension, the logarithm of a factor per value that is kept at all; and the tokens expected to stay.
 
     `error` is the largest gap between an expected share and its target, relative to the target.
     """
 
     targets: Targets
-    cells: list[tuple[str, ...]]
-    chances: list[float]
+    log_factors: Mapping[str, Mapping[str, float]]
     n_tokens: float
     error: float
 
     def probability(self, dimensions: Mapping[str, Column]) -> Column:
-        """The chance for a row with these values. It is 0 in a cell without tokens."""
-        names, chance_of = list(self.targets), dict(zip(self.cells, self.chances))
-
-        @F.arrow_udf("double")
-        def keep_probability(*values: pa.Array) -> pa.Array:
-            cells = zip(*(column.to_pylist() for column in values))
-            return pa.array([chance_of.get(cell, 0.0) for cell in cells], pa.float64())
-
-        return keep_probability(*(_pooled(dimensions[name], self.targets[name]) for name in names))
+        """The chance of being kept for a row with these values: the product of their factors, capped at 1."""
+        if not self.n_tokens:
+            return F.lit(0.0)
+        total = F.lit(0.0)
+        for name, factors in self.log_factors.items():
+            table = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))
+            total += F.coalesce(F.try_element_at(table, _pooled(dimensions[name], self.targets[name])), F.lit(-np.inf))
+        return F.exp(F.least(total, F.lit(0.0)))
 
 
 def _pooled(value: Column, shares: Mapping[str, float]) -> Column:
     return F.when(value.cast("string").isin(*shares), value.cast("string")).otherwise(F.lit(OTHER))
 
 
+class Margin(NamedTuple):
+    """One dimension: the number of each cell's value, and each value's target share."""
+
+    codes: np.ndarray
+    shares: np.ndarray
+
+
+class Fit(NamedTuple):
+    log_factors: list[np.ndarray]
+    n_tokens: float
+    error: float
+
+
 def calibrate(counts: DataFrame, targets: Targets, n_tokens: float | None = None) -> Mixture:
     """Rake `token_counts` to `targets`: for each dimension, a weight per value.
 
-    A value without a target, null included, counts as `OTHER`, which is dropped unless it has a weight. The weights of
-    the values that occur are scaled to add up to 1. No document is repeated, so the mixture holds `n_tokens`, or by
-    default as many as the targets allow. Targets that contradict each other are met as nearly as raking can, and
-    `Mixture.error` tells how nearly.
+    A value without a target, null included, counts as `OTHER`, which is dropped unless it has a weight. So is a value
+    without tokens, and the weights of the others are scaled to add up to 1. No document is repeated, so the mixture
+    holds `n_tokens`, or by default as many as the targets allow. Targets that contradict each other are met as nearly
+    as raking can, and `Mixture.error` tells how nearly.
     """
     if not targets or any(weight < 0 for shares in targets.values() for weight in shares.values()):
         raise ValueError("there must be targets, and none may be negative")
+    if n_tokens is not None and n_tokens <= 0:
+        raise ValueError("the mixture must hold some tokens")
     if np.prod([len({*shares, OTHER}) for shares in targets.values()], dtype=float) > MAX_CELLS:
         raise ValueError(f"the targets span more than {MAX_CELLS} cells; pool the small values under {OTHER}")
     pooled = counts.groupBy(*(_pooled(F.col(name), shares).alias(name) for name, shares in targets.items()))
     rows = sorted(map(tuple, pooled.agg(F.sum("n_tokens")).collect()))
     rows = [row for row in rows if row[-1] and all(shares.get(value) for value, shares in zip(row, targets.values()))]
     if not rows:
-        return Mixture(targets, [], [], 0.0, 0.0)
+        return Mixture(targets, {}, 0.0, 0.0)
     *columns, tokens = zip(*rows)
-    margins = []
+    values, margins = [], []
     for column, shares in zip(columns, targets.values()):
-        values, codes = np.unique(np.array(column, object), return_inverse=True)
-        weights = np.array([shares[value] for value in values], float)
-        margins.append((codes, weights / weights.sum()))
+        distinct, codes = np.unique(np.array(column, object), return_inverse=True)
+        weights = np.array([shares[value] for value in distinct], float)
+        values.append(distinct)
+        margins.append(Margin(codes, weights / weights.sum()))
     tokens = np.array(tokens, float)
-    chances, error = _largest_fit(tokens, margins) if n_tokens is None else rake(tokens, margins, n_tokens)
-    return Mixture(targets, [row[:-1] for row in rows], chances.tolist(), float(chances @ tokens), error)
+    fit = _largest_fit(tokens, margins) if n_tokens is None else rake(tokens, margins, n_tokens)
+    factors = {name: dict(zip(own, logs.tolist())) for name, own, logs in zip(targets, values, fit.log_factors)}
+    return Mixture(targets, factors, fit.n_tokens, fit.error)
+
 
+def rake(tokens: np.ndarray, margins: Sequence[Margin], total: float) -> Fit:
+    """Scale the cells to one margin after the other, until `total` of their `tokens` meet all margins at once."""
+    log_factors = [np.zeros(len(margin.shares)) for margin in margins]
 
-def rake(tokens: np.ndarray, margins: list[tuple[np.ndarray, np.ndarray]], total: float) -> tuple[np.ndarray, float]:
-    """Chances per cell under which `total` tokens meet each margin (value per cell, share per value), and the error."""
-    log_factors, error = np.zeros(len(tokens)), np.inf
+    def kept() -> np.ndarray:
+        return tokens * np.exp(np.minimum(sum(logs[margin.codes] for logs, margin in zip(log_factors, margins)), 0))
 
-    def ratios(codes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-        kept = np.bincount(codes, tokens * np.exp(np.minimum(log_factors, 0)))
-        return np.maximum(kept, 1e-300) / (total * shares)
+    def excess(margin: Margin) -> np.ndarray:
+        return np.maximum(np.bincount(margin.codes, kept()), 1e-300) / (total * margin.shares)
 
-    for _ in range(_SWEEPS if total > 0 else 0):
-        for codes, shares in margins:
-            log_factors -= np.log(ratios(codes, shares))[codes]
-        error = max(np.abs(ratios(*margin) - 1).max() for margin in margins)
+    for _ in range(_SWEEPS):
+        for logs, margin in zip(log_factors, margins):
+            logs -= np.log(excess(margin))
+        error = max(np.abs(excess(margin) - 1).max() for margin in margins)
         if error <= _TOLERANCE:
             break
-    return (np.exp(np.minimum(log_factors, 0)), float(error)) if total > 0 else (np.zeros(len(tokens)), 0.0)
+    return Fit(log_factors, float(kept().sum()), float(error))
 
 
-def _largest_fit(tokens: np.ndarray, margins: list) -> tuple[np.ndarray, float]:
+def _largest_fit(tokens: np.ndarray, margins: Sequence[Margin]) -> Fit:
     """Bisect on the total, below what the scarcest value allows. If no total fits, that bound is used."""
     low, high = 0.0, min((np.bincount(codes, tokens) / shares).min() for codes, shares in margins)
     best = rake(tokens, margins, high)
-    for _ in range(_HALVINGS if best[1] > _TOLERANCE else 0):
+    for _ in range(_HALVINGS if best.error > _TOLERANCE else 0):
         total = (low + high) / 2
         attempt = rake(tokens, margins, total)
-        if attempt[1] <= _TOLERANCE:
+        if attempt.error <= _TOLERANCE:
             low, best = total, attempt
         else:
             high = total

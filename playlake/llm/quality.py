@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm import arrays
 from playlake.llm.words import split_words
+from playlake.sources.scratch import materialize, release
 
 # Kinds of bytes whose share of a text is measured. What is left is lower-case letters and non-ASCII characters.
 _BYTE_KINDS = {
@@ -152,10 +153,13 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float =
 
     known = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct()
     examples = docs.select("doc_id", measure(F.col("text").cast("binary")).alias("statistics")).join(known, "doc_id")
-    sums = examples.select("quality", "statistics").mapInArrow(add_up, "cell long, value double")
+    # Storing the examples keeps each task to one Python worker.
+    examples = materialize(examples.select("quality", "statistics"), "examples")
+    sums = examples.mapInArrow(add_up, "cell long, value double")
     moments = np.zeros(2 * size * size)
     for cell, value in sums.groupBy("cell").agg(F.sum("value")).collect():
         moments[cell] = value
+    release(examples)
     return Discriminant.from_moments(moments.reshape(2, size, size), pooling, ridge)
 
 

@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -13,37 +15,47 @@ def counts(spark, rows: list):
     return spark.createDataFrame(rows, "source string, lang string, n_tokens long")
 
 
-def shares(mixture, tokens: dict, dimension: int) -> dict:
-    kept = {}
-    for cell, chance in zip(mixture.cells, mixture.chances):
-        kept[cell[dimension]] = kept.get(cell[dimension], 0) + chance * tokens[cell] / mixture.n_tokens
-    return kept
+def chances(spark, mixture, cells) -> dict:
+    rows = counts(spark, [(*cell, 0) for cell in cells])
+    probability = mixture.probability({name: F.col(name) for name in TARGETS})
+    return {(source, lang): chance for source, lang, chance in rows.select(*TARGETS, probability).collect()}
+
+
+def shares(chance: dict, tokens: dict, dimension: int) -> dict:
+    kept = Counter()
+    for cell, n in tokens.items():
+        kept[cell[dimension]] += chance[cell] * n
+    return {value: n / kept.total() for value, n in kept.items()}
 
 
 def test_raking_meets_all_marginals_and_keeps_the_odds_ratio(spark):
     tokens = {("a", "en"): 9000, ("a", "de"): 500, ("b", "en"): 1000, ("b", "de"): 800}
     mixture = mixing.calibrate(counts(spark, [(*cell, n) for cell, n in tokens.items()]), TARGETS, n_tokens=500)
     assert mixture.n_tokens == pytest.approx(500, rel=1e-3) and mixture.error < 1e-3
-    assert shares(mixture, tokens, 0) == pytest.approx({"a": 0.5, "b": 0.5}, abs=1e-3)
-    assert shares(mixture, tokens, 1) == pytest.approx(TARGETS["lang"], abs=1e-3)
-    chance = dict(zip(mixture.cells, mixture.chances))
+    chance = chances(spark, mixture, tokens)
+    assert shares(chance, tokens, 0) == pytest.approx({"a": 0.5, "b": 0.5}, abs=1e-3)
+    assert shares(chance, tokens, 1) == pytest.approx(TARGETS["lang"], abs=1e-3)
     assert chance["a", "en"] * chance["b", "de"] == pytest.approx(chance["a", "de"] * chance["b", "en"])
 
 
 def test_by_default_as_many_tokens_stay_as_the_targets_allow(spark):
     tokens = {("a", "en"): 9000, ("a", "de"): 500, ("b", "en"): 1000, ("b", "de"): 800}
     mixture = mixing.calibrate(counts(spark, [(*cell, n) for cell, n in tokens.items()]), TARGETS)
-    assert mixture.n_tokens == pytest.approx(3600, rel=0.01) and max(mixture.chances) <= 1 and mixture.error < 1e-3
+    assert mixture.n_tokens == pytest.approx(3600, rel=0.01) and mixture.error < 1e-3
+    assert max(chances(spark, mixture, tokens).values()) == 1
 
 
 def test_contradicting_targets_are_reported(spark):
     mixture = mixing.calibrate(counts(spark, [("a", "en", 100), ("b", "de", 100)]), TARGETS)
-    assert mixture.error > 0.1 and np.isfinite(mixture.chances).all() and mixture.n_tokens > 0
+    assert mixture.error > 0.1 and mixture.n_tokens > 0
+    assert all(0 <= chance <= 1 for chance in chances(spark, mixture, [("a", "en"), ("a", "de"), ("b", "en")]).values())
 
 
 def test_values_without_a_target_are_pooled(spark):
     rows = counts(spark, [("a", "en", 100), (None, "en", 40), ("c", "en", 60)])
-    assert mixing.calibrate(rows, {"source": {"a": 1, "absent": 1}}).cells == [("a",)]
+    only_a = mixing.calibrate(rows, {"source": {"a": 1, "absent": 1}})
+    cells = [(source, "en") for source in ("a", None, "c", "absent")]
+    assert list(chances(spark, only_a, cells).values()) == [1, 0, 0, 0]
     assert mixing.calibrate(rows, {"source": {"a": 1, OTHER: 1}}).n_tokens == pytest.approx(200)
     assert mixing.tempered_targets(rows, ["source"], n_named=1) == {"source": {"a": 0.5, OTHER: 0.5}}
 
@@ -75,5 +87,6 @@ def test_odd_rows_and_columns(spark):
     assert [row[0] for row in measured] == [len((text or "").encode().split()) for text in texts]
     kept = mixing.mix(docs, {"lang": {"en": 1}})
     assert kept.columns == docs.columns and kept.count() == len(texts)
-    assert all(row["count"] % 2 == 0 for row in mixing.mix(docs).where("doc_id < 9").groupBy("doc_id").count().collect())
+    drawn = Counter(row.doc_id for row in mixing.mix(docs).where("doc_id < 9").collect())
+    assert set(drawn.values()) == {2}
     assert mixing.mix(docs.limit(0)).count() == mixing.mix(docs.where("text = ''")).count() == 0
