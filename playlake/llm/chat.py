@@ -114,8 +114,10 @@ def digests(formatted: DataFrame) -> DataFrame:
     `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. A SHA-256 can't be computed in pieces,
     so a conversation's parts stream through one task, which holds one part at a time.
     """
-    schema = _schema(formatted, "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    in_order = formatted.repartition(shuffle_partitions(formatted), "conv_id").sortWithinPartitions("conv_id", "first_turn")
+    fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    schema = _schema(formatted, fields)
+    together = formatted.repartition(shuffle_partitions(formatted), "conv_id")
+    in_order = together.sortWithinPartitions("conv_id", "first_turn")
     return in_order.select("conv_id", "text", "loss_spans").mapInArrow(
         functools.partial(_in_batches, _digest_parts, to_arrow_schema(schema)), schema
     )

@@ -49,7 +49,8 @@ class _Block:
         self.numbers = {word: number for number, word in enumerate(words.vocabulary, 1)}
         self.words, self.item_ids = words.codes.astype(np.int64) + 1, pieces["item_id"].to_pylist()
         n_windows = np.maximum(words.counts - window + 1, 1)
-        self.starts, self.piece = arrays.ranges(words.bounds[:-1], n_windows), np.repeat(np.arange(len(pieces)), n_windows)
+        self.starts = arrays.ranges(words.bounds[:-1], n_windows)
+        self.piece = np.repeat(np.arange(len(pieces)), n_windows)
         self.lengths = np.minimum(words.counts, window)[self.piece]
 
     def shingles_by_offset(self) -> Iterator[np.ndarray]:

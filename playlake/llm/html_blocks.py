@@ -134,7 +134,8 @@ def split_blocks(page: str | None) -> list[Block]:
             if top.path & BITS["article"]:
                 # An article's header holds its headline, unlike that of the page.
                 own &= ~(BITS["header"] | BITS[".header"])
-            stack.append(_Element(tag, top.path | own, own, number if tag in _IS_LAYOUT else top.container, top.container))
+            container = number if tag in _IS_LAYOUT else top.container
+            stack.append(_Element(tag, top.path | own, own, container, top.container))
             n_open[tag] += 1
     return blocks
 

@@ -38,7 +38,8 @@ def fit(
     draw = F.xxhash64("html", F.lit(seed))
     likely = (F.pmod(draw, F.lit(pages.count() + 1)) < 2 * n_sampled) & (F.octet_length("html") <= max_sampled_bytes)
     sample = pages.where(likely).select("html").distinct().orderBy(draw).limit(n_sampled)
-    split = [split_blocks(row[0].decode(errors="replace")) for row in sample.select(F.col("html").cast("binary")).collect()]
+    sampled = sample.select(F.col("html").cast("binary")).collect()
+    split = [split_blocks(page.decode(errors="replace")) for (page,) in sampled]
     marked = [(blocks, labels) for blocks in split if any(labels := list(map(_is_marked_as_article, blocks)))]
     paragraphs = [block.text for blocks, labels in marked for block in itertools.compress(blocks, labels)]
     layouts = Layouts(paragraphs or [block.text for blocks in split for block in blocks], seed)

@@ -51,7 +51,8 @@ class BiLstm:
 
     def _forward(self, rows: np.ndarray, orders: np.ndarray, steps: list[slice]) -> tuple:
         size = self.state_weights.shape[1]
-        gates = np.stack([(rows @ weights)[order] for weights, order in zip(self.input_weights, orders)]) + self.gate_bias
+        inputs = [(rows @ weights)[order] for weights, order in zip(self.input_weights, orders)]
+        gates = np.stack(inputs) + self.gate_bias
         cells, states = (np.zeros((2, len(rows), size), gates.dtype) for _ in range(2))
         cell = state = np.zeros((2, steps[0].stop if steps else 0, size), gates.dtype)
         for step in steps:

@@ -78,7 +78,7 @@ class MinHash:
             shingles = arrays.chain_hashes(shingles, hashes[shift : shift + n_words] * (words_left > shift))
         shingles = arrays.scramble(shingles)
         n_shingles = np.maximum(words.counts - self.shingle_words + 1, words.counts > 0)
-        in_order = (np.sort(shingles[first : first + n]) for first, n in zip(words.bounds.tolist(), n_shingles.tolist()))
+        in_order = (np.sort(shingles[first : first + n]) for first, n in zip(words.bounds, n_shingles))
         return [values[arrays.run_starts(values)] for values in in_order]
 
     def minima(self, sets: list[np.ndarray]) -> np.ndarray:
@@ -180,11 +180,13 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     sketches = texts.mapInArrow(
         scheme.sketch, "id long, n_shingles long, digest binary, signature array<long>, bands array<long>"
     )
-    sketches = materialize_large(sketches.withColumn("digest", F.when(F.col("id").isNotNull(), F.col("digest"))), "sketches")
-    copies = sketches.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
-    copies = materialize_large(copies.where(F.col("n") > 1).drop("n"), "copies")
-    stand_in = F.coalesce("first", "id")
-    placed = materialize_large(join_lookup(sketches, copies, ["digest"], "left").withColumn("first", stand_in), "sketches")
+    # A row without a digest links with nothing.
+    digest = F.when(F.col("id").isNotNull(), F.col("digest"))
+    sketches = materialize_large(sketches.withColumn("digest", digest), "sketches")
+    sets = sketches.dropna(subset="digest").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
+    copies = materialize_large(sets.where(F.col("n") > 1).drop("n"), "copies")
+    placed = join_lookup(sketches, copies, ["digest"], "left").withColumn("first", F.coalesce("first", "id"))
+    placed = materialize_large(placed, "sketches")
     release(sketches, copies)
     distinct = placed.where(F.col("digest").isNotNull() & (F.col("id") == F.col("first")))
 
@@ -210,7 +212,8 @@ def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) ->
     # A word takes two bytes at least and usually six.
     weight = F.greatest(F.length("text") / 6, F.lit(_SHINGLES_PER_MEMBER)).alias("weight")
     capacity = scheme.block_size * _SHINGLES_PER_MEMBER
-    links = spanning_links(fetched.select("group", "id", weight), fetched.drop("group"), scheme.connect_exactly, capacity)
+    members = fetched.select("group", "id", weight)
+    links = spanning_links(members, fetched.drop("group"), scheme.connect_exactly, capacity)
     release(fetched)
     return links
 

@@ -91,23 +91,26 @@ class Layouts:
         choice = self.rng.choice
         heading = choice(["", "", *(f"<h{level}>{self._words(1, 3)}</h{level}>" for level in (2, 3, 4))])
         line = choice(["{}", "<p>{}</p>"]).format(self._words(2, 25) + choice(["", ".", f". {self._link(3)}"]))
+        button = f"<button>{self._words(1, 2)}</button>"
         if kind == "menu":
             return self._links(2)
         if kind == "header":
             title = choice([f"<h1>{self._link(3)}</h1>", f"<h1>{self._words(1, 3)}</h1>", self._link(3), line])
             return title + choice(["", line, self._element("menu", self._links(2))])
         if kind == "footer":
-            return choice(["", self._links(2)]) + choice([line, f"© {self._words(3, 30)}", f"<p>© {self._words(3, 9)}"])
+            notice = choice([line, f"© {self._words(3, 30)}", f"<p>© {self._words(3, 9)}"])
+            return choice(["", self._links(2)]) + notice
         if kind == "sidebar":
             teasers = "".join(f"<h4>{self._link(8)}</h4><p>{self._words(5, 30)}</p>" for _ in self._times(1, 3))
             return heading + choice([self._links(8), self._links(8), teasers, f"<p>{self._prose()}</p>"])
         if kind == "form":
-            return f"{heading}{choice(['', line])}<label>{self._words(1, 3)}</label><button>{self._words(1, 2)}</button>"
+            return f"{heading}{choice(['', line])}<label>{self._words(1, 3)}</label>{button}"
         if kind == "comment":
-            tag, author = choice(["div", "li", "article"]), choice(["", "<b>{}</b>", "<h4>{}</h4>", "<div><a>{}</a></div>"])
+            tag = choice(["div", "li", "article"])
+            author = choice(["", "<b>{}</b>", "<h4>{}</h4>", "<div><a>{}</a></div>"])
             posts = (f"{author.format(self._words(1, 3))}<p>{self._prose()}</p>" for _ in self._times(1, 6))
             return heading + "".join(f"<{tag}>{post}</{tag}>" for post in posts)
-        return choice([line, line, f"<p>{self._prose()}</p>"]) + choice(["", "", f"<button>{self._words(1, 2)}</button>"])
+        return choice([line, line, f"<p>{self._prose()}</p>"]) + choice(["", "", button])
 
     def _article(self) -> str:
         choice = self.rng.choice

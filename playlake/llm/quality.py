@@ -145,7 +145,8 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float =
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((2, size, size))
         for batch in batches:
-            rows = np.column_stack([np.ones(len(batch)), batch["statistics"].flatten().to_numpy().reshape(-1, size - 1)])
+            measured = batch["statistics"].flatten().to_numpy().reshape(-1, size - 1)
+            rows = np.column_stack([np.ones(len(batch)), measured])
             for label in (0, 1):
                 own = rows[batch["quality"].to_numpy() == label]
                 sums[label] += own.T @ own

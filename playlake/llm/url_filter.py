@@ -51,7 +51,8 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, most_labels + 1))))
     rule = F.concat("domain", "prefix")
-    ranked = F.struct(F.length(rule).alias("length"), F.length("domain").alias("tie"), "verdict", "prefix", rule.alias("rule"))
+    precedence = F.length(rule).alias("length"), F.length("domain").alias("host_length"), "verdict"
+    ranked = F.struct(*precedence, "prefix", rule.alias("rule"))
     hosts = materialize(urls.select("host").distinct(), "hosts")
     by_host = (
         join_lookup(hosts.withColumn("domain", F.explode(domains)), rules, ["domain"])

@@ -25,7 +25,8 @@ def assert_reads_back(table, **settings):
 def test_the_text_and_its_mask(spark):
     table = conversations(spark, [(1, 5, "assistant", "né <|x"), (1, 2, "user", "Hi")])
     (row,) = chat.format_conversations(table, variables={"add_generation_prompt": True}).collect()
-    assert row.text == "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\nné <\\|x<|im_end|>\n<|im_start|>assistant\n"
+    turns = ["user\nHi<|im_end|>\n", "assistant\nné <\\|x<|im_end|>\n", "assistant\n"]
+    assert row.text == "".join(f"<|im_start|>{turn}" for turn in turns)
     assert [row.text[start:end] for start, end in row.loss_spans] == ["né <\\|x"]
 
 

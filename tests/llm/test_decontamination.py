@@ -80,7 +80,8 @@ def test_a_twentieth_of_the_words_contaminates_each_row_on_its_own(spark):
 
 
 def test_empty_tables(spark):
-    assert decontamination.drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
+    docs = documents(spark, ODD_TEXTS)
+    assert decontamination.drop_contaminated(docs, benchmark(spark, [])).count() == len(ODD_TEXTS)
     assert decontamination.drop_contaminated(documents(spark, []), benchmark(spark, [(1, "a b")])).count() == 0
 
 

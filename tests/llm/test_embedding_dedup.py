@@ -41,7 +41,8 @@ def test_each_link_counts_once_however_leaves_are_split(spark, no_broadcast, blo
         chain.append(at_cosine(rng, chain[-1], 0.97))
     dense = at_cosine(rng, plain[[1] * 400], 0.999)
     near = [at_cosine(rng, plain[10:60], 0.96), at_cosine(rng, plain[60:110], 0.9499)]
-    vectors = rng.permutation(np.concatenate([plain, *chain, dense, dense[:30], plain[[2] * 500], 7 * plain[3:5], *near]))
+    copies = [dense[:30], plain[[2] * 500], 7 * plain[3:5]]
+    vectors = rng.permutation(np.concatenate([plain, *chain, dense, *copies, *near]))
     found = embedding_dedup.near_duplicates(frame(spark, vectors.tolist()), block_size=block_size)
     assert rows(found) == brute_force(vectors)
 

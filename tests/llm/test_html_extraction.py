@@ -16,12 +16,15 @@ MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
 REMARK = "I read this twice and I still think that the second half gets the whole matter wrong, sorry to say."
 SITES = {
     "semantic": f"""<header><h1>The Daily</h1><nav><ul>{MENU}</ul></nav></header>
-        <div id="cookie-notice"><p>We use cookies to improve your visit. By going on you agree.</p><button>OK</button></div>
+        <div id="cookie-notice"><p>We use cookies to improve your visit. By going on you agree.</p>
+        <button>OK</button></div>
         <main><article><header><h1>{{0}}</h1></header>{{1}}</article>
-        <section id="comments"><h2>2 comments</h2><article><p>{REMARK}</p></article><article><p>Yes.</p></article></section>
+        <section id="comments"><h2>2 comments</h2>
+        <article><p>{REMARK}</p></article><article><p>Yes.</p></article></section>
         </main><aside><h3>Most read</h3><ul>{MENU}</ul></aside><footer><p>All rights reserved.</p></footer>""",
     "named": f"""<div id="wrapper" class="has-sidebar"><div class="topbar"><ul class="mainMenu">{MENU}</ul></div>
-        <div class="post"><h1>{{0}}</h1><div class="ad-slot">Buy two and get a third for nothing, this week only.</div>{{1}}
+        <div class="post"><h1>{{0}}</h1>
+        <div class="ad-slot">Buy two and get a third for nothing, this week only.</div>{{1}}
         <form><label>Your address</label><input><button>Subscribe</button></form></div>
         <div class="comment-list"><div class="comment"><p>{REMARK}</p></div></div>
         <div class="sidebar"><p>{REMARK}</p></div><div class="site-footer">Imprint and terms</div></div>""",
@@ -52,7 +55,9 @@ def test_pages_outside_the_sample_come_out_exactly(spark, delivered):
 @pytest.mark.parametrize("style", SITES)
 def test_unseen_sites(model, style):
     rng = random.Random(1)
-    articles = [[prose(rng, 6), *(f"{prose(rng, rng.randint(15, 80))}." for _ in range(rng.randint(2, 9)))] for _ in range(20)]
+    articles = [
+        [prose(rng, 6), *(f"{prose(rng, rng.randint(15, 80))}." for _ in range(rng.randint(2, 9)))] for _ in range(20)
+    ]
     pages = [SITES[style].format(title, "".join(f"<p>{text}</p>" for text in rest)) for title, *rest in articles]
     exact = [text == "\n".join(blocks) for text, blocks in zip(html_extraction.extract(model, pages), articles)]
     assert np.mean(exact) >= 0.9

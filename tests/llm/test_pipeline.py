@@ -35,7 +35,8 @@ def test_each_stage_returns_some_of_the_rows_that_it_was_given(kept):
 
 
 def test_good_documents_stay_and_bad_ones_go(spark, delivered, kept):
-    labels, staying = tables.read(spark, delivered("sf0.01"), "labels").collect(), {row.doc_id for row in kept["quality"]}
+    labels = tables.read(spark, delivered("sf0.01"), "labels").collect()
+    staying = {row.doc_id for row in kept["quality"]}
     outcomes = Counter((row.quality, row.doc_id in staying) for row in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.1 * outcomes[0, False]
 

@@ -38,8 +38,8 @@ def test_held_out_labels_are_never_learned(spark, delivered, tmp_path):
     tables.read(spark, folder, "documents").write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.when(tables.is_held_out(F.col("doc_id")), 1 - F.col("quality")).otherwise(F.col("quality"))
     tables.read(spark, folder, "labels").withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
-    before, after = (queries.quality_scores(spark, d).orderBy("doc_id").toPandas().score for d in (folder, str(tmp_path)))
-    assert np.allclose(before, after)
+    before, after = (queries.quality_scores(spark, str(d)).orderBy("doc_id").toPandas() for d in (folder, tmp_path))
+    assert np.allclose(before.score, after.score)
 
 
 def test_scores_are_the_posterior_of_two_gaussians():
@@ -51,7 +51,8 @@ def test_scores_are_the_posterior_of_two_gaussians():
 
     def density(rows):
         covariance, apart = np.cov(rows.T, bias=True), points - rows.mean(axis=0)
-        return np.exp(-0.5 * np.sum(apart @ np.linalg.inv(covariance) * apart, axis=1)) / np.linalg.det(covariance) ** 0.5
+        distances = np.sum(apart @ np.linalg.inv(covariance) * apart, axis=1)
+        return np.exp(-0.5 * distances) / np.linalg.det(covariance) ** 0.5
 
     bad, good = map(density, classes)
     assert np.allclose(model.probabilities(points), good / (good + bad))

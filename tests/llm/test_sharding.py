@@ -9,7 +9,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 
 
 def placed(docs, n_shards: int = 4, **settings):
-    found = sharding.assign_shards(docs, n_shards, **settings).withColumn("size", sharding.size(F.col("text"))).toPandas()
+    sharded = sharding.assign_shards(docs, n_shards, **settings)
+    found = sharded.withColumn("size", sharding.size(F.col("text"))).toPandas()
     assert len(found) == docs.count() and found.shard.between(0, n_shards - 1).all()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
     return found

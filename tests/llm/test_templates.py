@@ -46,7 +46,8 @@ def test_head_tail_and_generation_markers():
 
 
 def test_constants_are_folded_and_dead_branches_removed():
-    source = "{% set a = 'x' | upper ~ 1 + 2 %}" + each("{{ a }}-{% if n > 1 %}{{ undefined }}{% else %}y{% endif %}{{ m.role }}")
+    turn = "{{ a }}-{% if n > 1 %}{{ undefined }}{% else %}y{% endif %}{{ m.role }}"
+    source = "{% set a = 'x' | upper ~ 1 + 2 %}" + each(turn)
     role = Apply("item", (Name("m"), Const("role")))
     assert templates.fold(templates.parse(source), {"n": Const(0)}) == [For("m", [Output(Const("X3-y")), Output(role)])]
 

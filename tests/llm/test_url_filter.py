@@ -67,11 +67,10 @@ def test_hosts_are_judged_by_the_company_they_keep(spark):
         "victim.org": ["victim.org"],
         "lonely.org": [],
     }
-    table = [
-        (None, f"https://{host}/", "".join(f'<A class=x HREF="//{to.upper()}/p">x</a><a href="/{to}">' for to in targets))
-        for host, targets in links.items()
-    ]
-    found = url_filter.judge_pages(pages(spark, table * 2), rules(spark, [("allow", "com", None), ("block", "net", "")]))
+    anchors = '<A class=x HREF="//{0}/p">x</a><a href="/{0}">'
+    table = [(None, f"https://{host}/", "".join(anchors.format(to.upper()) for to in links[host])) for host in links]
+    seeds = rules(spark, [("allow", "com", None), ("block", "net", "")])
+    found = url_filter.judge_pages(pages(spark, table * 2), seeds)
     blocked = sorted(row.host for row in found.where("verdict = 'block'").collect())
     assert found.count() == 16 and blocked == sorted(["farm.org", "feeder.org", "spam.net"] * 2)
 
