@@ -44,7 +44,10 @@ def _rounded_down(shares: DataFrame, totals: DataFrame, keys: Sequence[str]) ->
     """The whole `cents` of each share, its `remainder`, and the cents left `over` in its division."""
     # Cents times plays can outgrow 64 bits.
     exact = F.col("money").cast("decimal(19)") * F.col("n_plays").cast("decimal(18)")
-    parts = {"cents": F.call_function("div", exact, F.col("all_plays")), "remainder": (exact % F.col("all_plays")).cast("long")}
+    parts = {
+        "cents": F.call_function("div", exact, F.col("all_plays")),
+        "remainder": (exact % F.col("all_plays")).cast("long"),
+    }
     divided = materialize(join_lookup(shares, totals, keys).withColumns(parts), "shares")
     over = divided.groupBy(*keys).agg((F.max("money") - F.sum("cents")).alias("over"))
     return join_lookup(divided, over, keys)
@@ -67,4 +70,5 @@ def _pooled(shares: DataFrame) -> DataFrame:
     ranked = with_consecutive_ids(shares, "rank", [*BY_MONTH, *_claim_order()])
     firsts = ranked.groupBy(*BY_MONTH).agg(F.min("rank").alias("first"))
     extra = (F.col("rank") - F.col("first") < F.col("over")).cast("long")
-    return join_lookup(ranked, firsts, BY_MONTH).select(*_ARTIST_MONTH, "n_plays", (F.col("cents") + extra).alias("pooled_cents"))
+    cents = (F.col("cents") + extra).alias("pooled_cents")
+    return join_lookup(ranked, firsts, BY_MONTH).select(*_ARTIST_MONTH, "n_plays", cents)

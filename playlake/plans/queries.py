@@ -223,7 +223,8 @@ def erase_listeners(spark: SparkSession, data_dir: str, id_ending: str = ERASED_
     activity = star_lake.activity_tables(*landing.plays_and_catalog(spark, data_dir))
     lake = scratch_lake(spark).write(erasure.events_table(events), *activity)
     before = materialize(erasure.month_counts(lake, "n_before"), "counts")
-    erasure.erase_listeners(lake, events.where(F.col("userId").endswith(id_ending)).select(F.col("userId").alias("user_id")))
+    ids = events.select(F.col("userId").alias("user_id"))
+    erasure.erase_listeners(lake, ids.where(F.col("user_id").endswith(id_ending)))
     both = before.unionByName(erasure.month_counts(lake, "n_after"), allowMissingColumns=True)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_before", "n_after")]
     return both.groupBy("table_name", "year", "month").agg(*totals)

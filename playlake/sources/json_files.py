@@ -70,7 +70,7 @@ def read_lines(spark: SparkSession, root: str, pattern: str | None = None) -> Da
 def read_bodies(spark: SparkSession, root: str) -> DataFrame:
     """(`path`, `text`) for each file at any depth below `root`, read whole, empty ones included."""
     files = small_files.read(spark, root)
-    return files.select(staged_names.real_path(F.col("file")).alias("path"), F.col("bytes").cast("string").alias("text"))
+    return files.select(staged_names.real_path(F.col("file")), F.col("bytes").cast("string")).toDF("path", "text")
 
 
 def read_songs(spark: SparkSession, root: str, pattern: str | None = None) -> DataFrame:

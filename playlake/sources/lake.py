@@ -15,6 +15,8 @@ from playlake.sources.storage import Storage, join
 # Written last, so its presence means that the table is complete. Folder names alone would lose the types
 # and places of the partition columns, and an empty table has no file to tell its schema.
 _RECEIPT = "_table.json"
+# What a folder's name says for a partition value that is null or empty.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def cluster_by_folder(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:

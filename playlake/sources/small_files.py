@@ -37,7 +37,8 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
 
     folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("path")), []
     while not folders.isEmpty():
-        levels.append(materialize(_spread(folders, "path").mapInArrow(entries, "path string, is_folder boolean"), "files"))
+        found = _spread(folders, "path").mapInArrow(entries, "path string, is_folder boolean")
+        levels.append(materialize(found, "files"))
         folders = levels[-1].where("is_folder").select("path")
     files = functools.reduce(DataFrame.union, levels).where(~F.col("is_folder"))
     return files.select(F.substr("path", F.lit(2)).alias("file"))

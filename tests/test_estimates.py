@@ -119,7 +119,8 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_accounts_that_play_everything_add_only_the_pairs_they_make_alike(spark, delivered):
-    own = exact("SELECT DISTINCT artist, user_id FROM plays WHERE user_id IS NOT NULL AND artist IS NOT NULL", delivered("sf0.1"))
+    statement = "SELECT DISTINCT artist, user_id FROM plays WHERE user_id IS NOT NULL AND artist IS NOT NULL"
+    own = exact(statement, delivered("sf0.1"))
     audiences = defaultdict(lambda: {f"wide-{n}" for n in range(5)})
     for artist, user in own:
         audiences[artist].add(user)

@@ -69,12 +69,13 @@ def test_scenes_whose_artists_are_never_adjacent_and_artists_without_company(spa
         for position, name in enumerate(name for artist in own for name in (artist, f"hit-{rng.randrange(3)}")):
             plays.append(play(sessionId=session, ts=MONDAY + position * MINUTE, artist=name, song=name))
     names = {event["artist"] for event in plays}
-    records = catalog(spark, [record(song_id=name, title=name, artist_id=name, artist_name=name) for name in [*names, "unplayed"]])
+    listed = [record(song_id=name, title=name, artist_id=name, artist_name=name) for name in [*names, "unplayed"]]
+    records = catalog(spark, listed)
 
     found = {row.artist_id: row for row in scenes.artist_scenes(events(spark, plays), records).collect()}
     assert set(found) == names
     assert all(row.scene_id == f"{name[0]}-0" for name, row in found.items() if name[0].isdigit())
-    assert [found[name][2:] for name in ("alone", "logged out")] == [(name, 1, None, None) for name in ("alone", "logged out")]
+    assert all(found[name][2:] == (name, 1, None, None) for name in ("alone", "logged out"))
 
     songs = embeddings.similar_songs(embeddings.song_vectors(events(spark, plays), records)).collect()
     assert {row.song_id for row in songs} == names

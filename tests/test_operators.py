@@ -49,7 +49,9 @@ def test_hot_keys_are_found_once_for_several_joins(spark, skewed, no_broadcast):
     assert len(hot.pieces(["key"])) == 2
     jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
     before = jobs()
-    joined = join_lookup(join_lookup(rows, lookup.select("key"), ["key"], keys_from=hot), lookup.select("other"), ["other"], keys_from=hot)
+    joined = rows
+    for key in ("key", "other"):
+        joined = join_lookup(joined, lookup.select(key), [key], keys_from=hot)
     assert jobs() == before and joined.count() == rows.where("key = 0").count()
 
 

@@ -196,7 +196,8 @@ def test_small_files_are_listed_by_tasks_at_any_depth(spark, song_tree, tmp_path
 def test_the_inferred_songs_hold_every_record_and_the_undeclared_fields(spark, delivered):
     found = storage.songs_as_inferred(spark, delivered("sf0.01"))
     declared = storage.songs_from_tree(spark, delivered("sf0.01"))
-    assert bag(found.where("_corrupt_record IS NULL"), "song_id", "title") == bag(declared.dropna("all"), "song_id", "title")
+    parsed = found.where("_corrupt_record IS NULL")
+    assert bag(parsed, "song_id", "title") == bag(declared.dropna("all"), "song_id", "title")
     assert set(found.columns) > {"_corrupt_record", *declared.columns} and dict(found.dtypes)["year"] == "string"
 
 
