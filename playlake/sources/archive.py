@@ -6,8 +6,8 @@ Every path can be restored, and the readers report it as it was archived; see `s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.operators.numbering import split_evenly
 from playlake.operators.sizing import shuffle_partitions
+from playlake.sources.lake import cluster_by_folder
 from playlake.sources.staged_names import staged_path
 from playlake.sources.storage import Storage
 
@@ -17,16 +17,15 @@ LINES_PER_FILE = 200_000
 def restore_bundled(archive: DataFrame, text: str, root: str) -> None:
     """Restore every folder, with its records bundled into few JSON Lines files for each file ending.
 
-    This spares the reader a mass of tiny files: each task gets a range of paths, so only large folders are shared.
+    This spares the reader a mass of tiny files: only a large folder is shared among several tasks.
     Depths and endings survive, so path patterns select the same records as before; only the files' names are lost.
     """
     bundles = archive.select(
         F.regexp_extract("path", r"(?s)^(.*/)?", 1).alias("folder"),
         F.regexp_extract("path", r"(\.[^./]*)?\z", 1).alias("ending"),
-        F.xxhash64("path").alias("origin"),
         F.concat(text, F.lit("\n")).alias("text"),
     )
-    in_order = split_evenly(bundles, ["folder", "ending", "origin"]).sortWithinPartitions("folder", "ending")
+    in_order = cluster_by_folder(bundles, ["folder", "ending"]).sortWithinPartitions("folder", "ending")
     name = F.concat("folder", F.lit("bundle-"), F.spark_partition_id().cast("string"), "ending")
     _write_files(in_order.select(name.alias("path"), F.lit(0).alias("piece"), "text"), root)
 

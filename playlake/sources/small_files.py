@@ -1,6 +1,6 @@
 """Trees of very many small files, listed and read by tasks.
 
-Spark's own scans list every file on the driver and skip the empty ones. Tasks reach the store through Arrow, which
+Spark's own scans list every file on one machine and skip the empty ones. Tasks reach the store through Arrow, which
 finds its credentials in the environment or the instance's role, not in the Hadoop configuration.
 """
 
