@@ -111,14 +111,10 @@ def _shared_runs(passages: DataFrame, window: int, anchor: int, runs_per_bucket:
     )
     wanted = materialize_large(wanted, "wanted")
     release(runs, buckets)
-
-    def with_bytes(run):
-        return run.withField("bytes", F.substring("bytes", run["shift"] + 1, run["n_windows"] + window - 1))
-
-    filled = long_enough.join(wanted.hint("shuffle_hash"), _PASSAGE).select(
-        *_PASSAGE, "copies", F.inline(F.transform("runs", with_bytes))
+    shared = long_enough.join(wanted.hint("shuffle_hash"), _PASSAGE).mapInArrow(
+        functools.partial(_cut_runs, window=window),
+        "id long, version long, origin long, copies int, bucket long, crowded boolean, bytes binary",
     )
-    shared = filled.withColumn("origin", F.col("origin") + F.col("shift")).drop("shift", "n_windows")
     shared = materialize_large(shared, "shared")
     release(wanted)
     return shared
@@ -213,6 +209,28 @@ def _runs_in_block(data: np.ndarray, bounds: np.ndarray, first: int, window: int
     return row, first + starts, lengths, hashes[positions[starts]], periodic
 
 
+def _cut_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The `runs` of each passage as passages of their own. SQL's `substring` would copy a long text once per run."""
+    for piece in arrays.pieces(batches, "bytes"):
+        data, bounds = arrays.as_bytes(piece["bytes"])
+        row = piece["runs"].value_parent_indices().to_numpy()
+        bucket, shift, n_windows, crowded = piece["runs"].flatten().flatten()
+        starts = bounds[row] + shift.to_numpy()
+        ends, view = starts + n_windows.to_numpy() + window - 1, memoryview(data)
+        for some in arrays.slices(ends - starts, arrays.PIECE_BYTES):
+            cuts = [view[start:end] for start, end in zip(starts[some].tolist(), ends[some].tolist())]
+            yield pa.record_batch(
+                {name: piece[name].take(row[some]) for name in _DOCUMENT}
+                | {
+                    "origin": piece["origin"].to_numpy()[row[some]] + shift[some].to_numpy(),
+                    "copies": piece["copies"].take(row[some]),
+                    "bucket": bucket[some],
+                    "crowded": crowded[some],
+                    "bytes": pa.array(cuts, pa.binary()),
+                }
+            )
+
+
 def repeated_suffixes(data: np.ndarray, suffixes: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
     """Those of the suffixes that agree on `depth` bytes with another of their group. `groups` must ascend.
 

@@ -67,6 +67,11 @@ def test_a_very_long_periodic_text_goes_whole(spark):
     assert found(documents(spark, ["ab" * 2_000_000 + "c"])) == [([(0, 4_000_000)], b"c")]
 
 
+def test_very_long_texts_that_share_most_of_their_bytes(spark):
+    text = np.random.default_rng(0).integers(97, 123, 20_000_000, np.uint8).tobytes().decode()
+    assert found(documents(spark, [f"<{text}>", text])) == [([(1, 20_000_001)], b"<>"), ([(0, 20_000_000)], b"")]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert found(documents(spark, [])) == []
 
