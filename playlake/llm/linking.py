@@ -46,7 +46,7 @@ def spanning_links(members: DataFrame, contents: DataFrame, connect: Connect, ca
     work. Only the members left over meet all other blocks of their group, tile by tile.
     """
     sizes = members.groupBy("group").agg(
-        F.count("*").alias("n"), F.ceil(F.sum("weight") / capacity).alias("n_blocks"), F.min("id").alias("lowest")
+        F.count("*").alias("n"), _n_blocks(F.col("weight"), capacity).alias("n_blocks"), F.min("id").alias("lowest")
     )
     sizes = materialize_large(sizes.where(F.col("n") > 1).drop("n"), "groups")
     placed = materialize_large(join_lookup(members, sizes, ["group"]), "members")
@@ -61,6 +61,11 @@ def spanning_links(members: DataFrame, contents: DataFrame, connect: Connect, ca
     return links.select(F.col("id").alias("a"), F.col("root").alias("b"))
 
 
+def _n_blocks(weight: Column, capacity: int) -> Column:
+    """An aggregate over the members that have a weight. However heavy, a member needs no more than one block."""
+    return F.ceil(F.sum(F.when(weight > capacity, capacity).otherwise(weight)) / capacity)
+
+
 def _compare_leftovers(
     placed: DataFrame, links: DataFrame, contents: DataFrame, connect: Connect, capacity: int
 ) -> DataFrame:
@@ -68,12 +73,9 @@ def _compare_leftovers(
     marked = placed.where(F.col("n_blocks") > 1).join(reached, ["group", "id", "lowest"], "left")
     is_open = F.col("reached").isNull() & (F.col("id") != F.col("lowest"))
     marked = materialize_large(marked.select("group", "id", "weight", is_open.alias("open")), "members")
-
-    def n_blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.col("weight"))) / capacity)
-
     sizes = marked.groupBy("group").agg(
-        n_blocks(F.col("open")).alias("n_open"), n_blocks(~F.col("open")).alias("n_settled")
+        _n_blocks(F.when(F.col("open"), F.col("weight")), capacity).alias("n_open"),
+        _n_blocks(F.when(~F.col("open"), F.col("weight")), capacity).alias("n_settled"),
     )
     sizes = materialize_large(sizes.where(F.col("n_open") > 0), "groups")
     block = F.when(F.col("open"), block_of(F.col("n_open"))).otherwise(F.col("n_open") + block_of(F.col("n_settled")))

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playlake.llm import minhash, queries
+from playlake.llm import linking, minhash, queries
 from playlake.llm.minhash import MinHash
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_reachable, prose, with_clashing_columns
 
@@ -58,6 +58,20 @@ def test_matches_brute_force_however_groups_are_split(spark, no_broadcast, schem
     assert rows(minhash.near_duplicates(docs, scheme)) == brute_force(texts, scheme)
 
 
+def test_a_huge_group_of_near_copies_is_not_compared_block_by_block(spark, monkeypatch):
+    rng, compare, n_compared = random.Random(2), linking._compare, []
+
+    def counting(tiles, *arguments):
+        n_compared.append(tiles.count())
+        return compare(tiles, *arguments)
+
+    monkeypatch.setattr(linking, "_compare", counting)
+    base, scheme = prose(rng, 300), MinHash(block_size=20)
+    found = minhash.near_duplicates(documents(spark, [edited(rng, base, 1) for _ in range(2000)]), scheme)
+    assert found.where("kept").count() == 1
+    assert sum(n_compared) < 1.2 * 2000 * (scheme.n_hashes // scheme.band_rows + 1)
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     def text(tag: str, n: int) -> str:
         return " ".join(f"{tag}{i}" for i in range(n + 2))
