@@ -32,6 +32,7 @@ HINTS = {
 BITS = {name: 1 << n for n, name in enumerate([*TEXT_TAGS, *LAYOUT_TAGS, *(f".{kind}" for kind in HINTS)])}
 
 _HINT_BITS = {word: BITS[f".{kind}"] for kind, words in HINTS.items() for word in words.split()}
+_MISLEADING = sum(BITS[name] for name in ["form", "table", "tr", "td", *(f".{kind}" for kind in HINTS)])
 _IS_LAYOUT = frozenset(LAYOUT_TAGS)
 # What an opening tag closes if the page left it open. Any block closes a paragraph.
 _IMPLIED_ENDS = {
@@ -150,6 +151,11 @@ def vectors(pages: Sequence[Sequence[Block]]) -> np.ndarray:
     flags = np.arange(len(BITS))
     bounds = np.cumsum([0, *map(len, pages)])
     page, chars = arrays.owners(bounds), np.fromiter(map(len, texts), np.int64)
+    # What encloses every block of a page, such as one large form, says nothing about any of them.
+    firsts = arrays.run_starts(page)
+    everywhere = np.bitwise_and.reduceat(path, firsts) & _MISLEADING
+    is_varied = np.minimum.reduceat(container, firsts) != np.maximum.reduceat(container, firsts)
+    path &= ~np.repeat(everywhere * is_varied, np.diff(firsts, append=len(blocks)))
 
     words = split_words(pa.array(texts, pa.large_string()))
     cells = arrays.owners(words.bounds) * WORD_BUCKETS + (words.hashes() % np.uint64(WORD_BUCKETS)).view(np.int64)

@@ -26,9 +26,9 @@ def fit(
     pages: DataFrame,
     n_sampled: int = 300,
     max_sampled_bytes: int = 100_000,
-    n_layouts: int = 2000,
+    n_layouts: int = 3000,
     n_hidden: int = 24,
-    n_epochs: int = 6,
+    n_epochs: int = 5,
     seed: int = 0,
 ) -> lstm.BiLstm:
     """Train on at most `n_sampled` of the `pages` (`html`), none over `max_sampled_bytes`, and on `n_layouts` layouts.

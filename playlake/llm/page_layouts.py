@@ -23,6 +23,10 @@ _SEMANTIC_TAGS = {
     "advert": ["aside"],
     "form": ["form"],
 }
+# Some sites put a whole page into a table, a form or an element that is named after one of its parts.
+_PAGE_WRAPPERS = ["<div>", '<div class="page">', "<table><tr><td>", "<form>", '<div class="sidebar-layout">']
+# What may interrupt an article, and how likely it is at each gap between paragraphs.
+_INSERTS = {"advert": 0.15, "sidebar": 0.06, "form": 0.04, "notice": 0.04, "hidden": 0.02}
 _FALLBACK = ["This sentence stands in for the text of a crawl that has no article to lend one."]
 
 
@@ -31,18 +35,19 @@ class Layouts:
 
     def __init__(self, paragraphs: Sequence[str], seed: int):
         self.paragraphs, self.rng = [text.replace(_MARK, "") for text in paragraphs] or _FALLBACK, random.Random(seed)
-        self.semantic = self.named = 0.0
+        self.semantic = self.named = self.in_cells = 0.0
 
     def page(self) -> tuple[list[Block], list[bool]]:
         """The blocks of a new page, and which of them are its article."""
         self.semantic, self.named = self.rng.choice([(1, 0.5), (0.7, 1), (0.3, 1), (0, 1), (0, 0.7), (0, 0)])
+        self.in_cells = self.rng.choice([0] * 7 + [0.6])
         above = self._some(header=0.6, menu=0.8, notice=0.3, advert=0.4, form=0.15, hidden=0.05)
         beside = self._some(sidebar=0.3)
         below = self._some(advert=0.2, comment=0.45, sidebar=0.45, form=0.25, menu=0.15)
         last = self._some(footer=0.9, notice=0.2, hidden=0.05)
         article = self._article() if self.rng.random() < 0.96 else ""
         middle = self._wrapped(beside + article + below, ["<main>", '<div id="content">', "<div>", "<section>"])
-        blocks = split_blocks(self._wrapped(above + middle + last, ["<div>", '<div class="page">', "<table><tr><td>"]))
+        blocks = split_blocks(self._wrapped(above + middle + last, _PAGE_WRAPPERS))
         unmarked = [block._replace(text=block.text.lstrip(_MARK)) for block in blocks]
         return unmarked, [block.text.startswith(_MARK) for block in blocks]
 
@@ -70,11 +75,14 @@ class Layouts:
 
     def _element(self, kind: str, inner: str, must_tell: bool = False) -> str:
         """A region, marked as what it is by its tag, by a name, by both or by neither."""
-        semantic = kind in _SEMANTIC_TAGS and self.rng.random() < self.semantic
+        # Forms have had their tag for as long as there have been pages.
+        semantic = kind in _SEMANTIC_TAGS and self.rng.random() < (0.7 if kind == "form" else self.semantic)
         tag = self.rng.choice(_SEMANTIC_TAGS[kind] if semantic else ["div", "div", "div", "section"])
         named = self.rng.random() < self.named * (0.4 if semantic else 1) or (must_tell and not semantic)
         name = self.rng.choice(HINTS[kind].split()) if named else "box"
         also = " text" if named and self.rng.random() < 0.1 else ""
+        if not semantic and self.rng.random() < self.in_cells:
+            return f'<table><tr><td class="{name}{also}">{inner}</td></tr></table>'
         return f'<{tag} class="{name}{also}">{inner}</{tag}>'
 
     def _some(self, must_tell: bool = False, **chances: float) -> str:
@@ -115,18 +123,17 @@ class Layouts:
     def _article(self) -> str:
         choice = self.rng.choice
         paragraph = choice(["<p>{}</p>"] * 5 + ["<p>{}", "<div>{}</div>", "{}<br>"])
-        with_inserts = self.rng.random() < 0.4
-        parts = []
+        inserts = choice([{}, {}, {}, _INSERTS, _INSERTS])
+        parts = [self._some(must_tell=True, **inserts)]
         for _ in self._times(1, choice([1, 3, 8, 8, 30])):
             link = f" {self._link(4)} {self._words(3, 20)}." if self.rng.random() < 0.15 else ""
             parts.append(paragraph.format(_MARK + self._prose() + link))
             if self.rng.random() < 0.15:
                 parts.append(self._other_content())
-            if with_inserts:
-                parts.append(self._some(must_tell=True, advert=0.12, sidebar=0.06, form=0.04, notice=0.02, hidden=0.02))
+            parts.append(self._some(must_tell=True, **inserts))
         body = self._wrapped("".join(parts), ["<div>", '<div class="entry-content">', "<section>"])
         title = choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(_MARK + self._words(1, 14))
-        ending = self._some(must_tell=True, form=0.1, footer=0.1, menu=0.1, comment=0.15)
+        ending = self._some(must_tell=True, form=0.15, footer=0.1, menu=0.1, comment=0.15)
         opening = self._some(must_tell=True, menu=0.08, advert=0.05)
         return self._element("content", opening + self._wrapped(title, ["<div>", "<div>"]) + body + ending)
 

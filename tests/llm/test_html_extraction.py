@@ -11,7 +11,7 @@ from playlake.llm.html_blocks import split_blocks
 from playlake.llm.page_layouts import Layouts
 from tests.llm.corpora import prose, with_clashing_columns
 
-# Made-up sites in four styles, none of them drawn from the training layouts. {0} is a headline, {1} its paragraphs.
+# Made-up sites in five styles, none of them drawn from the training layouts. {0} is a headline, {1} its paragraphs.
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
 REMARK = "I read this twice and I still think that the second half gets the whole matter wrong, sorry to say."
 SITES = {
@@ -30,6 +30,8 @@ SITES = {
         <div class="sidebar"><p>{REMARK}</p></div><div class="site-footer">Imprint and terms</div></div>""",
     "anonymous": f"""<div><ul>{MENU}</ul></div><div><div><h1>{{0}}</h1>{{1}}</div>
         <div><h3>See also</h3><ul>{MENU}</ul></div></div><div>&copy; 2020 Some Company</div>""",
+    "form": f"""<form id="site" class="menu-open"><div id="nav"><ul>{MENU}</ul></div><div id="story"><h1>{{0}}</h1>{{1}}
+        </div><div id="replies"><p>{REMARK}</p></div><div id="footer">Terms of use</div></form>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>{{0}}</h1>{{1}}</table><div>&copy; 1999 Some Club</div>""",
 }
 
