@@ -5,6 +5,7 @@ for many more ranges than there are shards. The ranges are then weighed exactly,
 subdivided by a sample of its own. Consecutive ranges make up a shard, and a task only ever numbers one range.
 """
 
+import bisect
 import itertools
 import math
 from collections.abc import Sequence
@@ -32,9 +33,9 @@ def size(text: Column) -> Column:
 def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 128) -> DataFrame:
     """`docs` with `shard`, from 0, and `slot`, the gapless position in the shard. Columns of those names are replaced.
 
-    A shard's bytes differ from the mean by at most two ranges' fair share, or by the largest document. Equal texts
-    stay in one shard unless their group alone overfills a range. The result depends only on the ids and texts and on
-    the number of ranges, which is at least four per shuffle partition.
+    A shard's bytes differ from the mean by about two ranges' fair share at most, unless single documents come close to
+    filling one. Equal texts stay in one shard unless their group alone overfills a range. The result depends only on
+    the ids and texts and on the number of ranges, which is at least four per shuffle partition.
 
     A null text weighs 1 and a null id is an id like any other. Rows equal in id and text take consecutive slots. With
     fewer documents than shards some shards stay empty, and an empty table gives an empty result.
@@ -46,7 +47,7 @@ def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 128) -
     n_ranges = max(n_shards * ranges_per_shard, 4 * shuffle_partitions(docs))
     splitters, ranges = _balanced_ranges(weighed, n_ranges)
     release(weighed)
-    shards, first_slots = _deal(ranges, n_shards)
+    shards, first_slots = _deal(ranges, n_shards, _OVERFULL * sum(n_bytes for n_bytes, _ in ranges) / n_ranges)
 
     group, member, number = (unused_name(docs, name) for name in ("group", "member", "range"))
     keyed = docs.withColumns({group: keys["group"], member: keys["member"]})
@@ -131,14 +132,25 @@ def _longs(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def _deal(ranges: Sequence[tuple[int, int]], n_shards: int) -> tuple[list[int], list[int]]:
-    """For each range, the shard in which its middle byte falls, and the rows before it in that shard."""
-    total = sum(n_bytes for n_bytes, _ in ranges) or 1
-    shards, first_slots, filled, before = [], [], [0] * n_shards, 0
-    for n_bytes, n_rows in ranges:
-        shard = min((2 * before + n_bytes) * n_shards // (2 * total), n_shards - 1)
-        shards.append(shard)
-        first_slots.append(filled[shard])
-        filled[shard] += n_rows
-        before += n_bytes
-    return shards, first_slots
+def _deal(ranges: Sequence[tuple[int, int]], n_shards: int, limit: float) -> tuple[list[int], list[int]]:
+    """For each range, given as bytes and rows, its shard and the rows before it in that shard.
+
+    A range over the `limit` is a single huge document, and goes first, to the lightest shard. The other ranges then
+    fill the shards in their order, each to the same level.
+    """
+    shards, loads = {}, [0] * n_shards
+    for number in sorted((n for n, (n_bytes, _) in enumerate(ranges) if n_bytes > limit), key=lambda n: -ranges[n][0]):
+        shards[number] = loads.index(min(loads))
+        loads[shards[number]] += ranges[number][0]
+    rest = sum(n_bytes for n_bytes, _ in ranges) - sum(loads)
+    level = min((rest + lightest) / n for n, lightest in enumerate(itertools.accumulate(sorted(loads)), 1))
+    ends = list(itertools.accumulate(max(level - load, 0) for load in loads))
+
+    first_slots, filled, before = [], [0] * n_shards, 0
+    for number, (n_bytes, n_rows) in enumerate(ranges):
+        if number not in shards:
+            shards[number] = min(bisect.bisect_right(ends, before + n_bytes / 2), n_shards - 1)
+            before += n_bytes
+        first_slots.append(filled[shards[number]])
+        filled[shards[number]] += n_rows
+    return [shards[number] for number in range(len(ranges))], first_slots

@@ -35,6 +35,13 @@ def test_bytes_are_even_and_only_a_huge_group_is_cut(uneven):
     assert list(n_shards[n_shards > 1].index) == ["the same text " * 7]
 
 
+def test_huge_documents_do_not_upset_the_balance(spark):
+    texts = [f"{i:0100}" for i in range(3000)] + [str(i) * 40_000 for i in range(3)]
+    assert imbalance(placed(documents(spark, texts))) < 0.02
+    alone = placed(documents(spark, [*texts, "x" * 900_000]))
+    assert sorted(alone.groupby("shard").size())[0] == 1 and imbalance(alone[alone.doc_id < len(texts)]) < 0.02
+
+
 def test_overfull_ranges_are_subdivided(spark, uneven):
     weighed = uneven.select(
         F.xxhash64("text").alias("group"), F.xxhash64("doc_id").alias("member"), F.length("text").alias("size")
