@@ -49,8 +49,8 @@ def format_conversations(
     make up the whole. A faulty template raises `TemplateError` before any job runs.
 
     Messages are ordered by `turn` with nulls last, then by role and text, and repeated rows all stay. A null role or
-    text is empty. Rows without a `conv_id` form one conversation. Bytes that aren't UTF-8 become U+FFFD. Other columns
-    are ignored, and an empty table gives an empty result.
+    text is empty, and a long text is never cut. Rows without a `conv_id` form one conversation. Bytes that aren't UTF-8
+    become U+FFFD. Other columns are ignored, and an empty table gives an empty result.
     """
     render = compile_template(template, {"add_generation_prompt": False, **(variables or {})})
     messages = conversations.select(

@@ -203,8 +203,9 @@ def with_overlap(
     a benchmark of one block needs no shuffle of the documents.
 
     Null and empty texts have no words, on either side. An item without an id hits words but isn't listed; a repeated
-    item counts once. Each row is judged on its own, whatever its id. An empty benchmark hits nothing. An existing
-    column `name` is replaced.
+    item counts once. Long texts and items are read whole. Each row is judged on its own, whatever its id, and repeated
+    rows stay. An empty benchmark hits nothing, and an empty table stays empty. An existing column `name` is replaced,
+    and all others are kept.
     """
     if window < 1 or words_per_block < 1:
         raise ValueError("a window and a block must hold at least one word")

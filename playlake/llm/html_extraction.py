@@ -65,8 +65,9 @@ def main_text(model: lstm.BiLstm, html: Column) -> Column:
     """The article of each whole page, without menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
     Scripts, styles and markup go, references are decoded, and white space within a block becomes one space. A line
-    break ends a block. The text is empty for a null page and for one without an article. Bytes that aren't UTF-8
-    become U+FFFD. Each page is judged on its own, whatever the rest of its row holds.
+    break ends a block. The text is empty for a null or empty page and for one without an article, and a very long page
+    is read to its end. Bytes that aren't UTF-8 become U+FFFD. Each page is judged on its own, so repeated rows get the
+    same text, other columns don't matter, and an empty table stays empty. A block at even odds is left out.
     """
 
     @F.arrow_udf("string")

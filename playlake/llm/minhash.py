@@ -219,7 +219,10 @@ def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) ->
 
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
-    """The rows that `near_duplicates` keeps, with all their columns. Of rows that share an id, one stays."""
+    """The rows that `near_duplicates` keeps, with all their columns, whatever their names.
+
+    Of rows that share an id, repeated or not, one stays, and always the same one.
+    """
     key, rank = unused_name(docs, "kept"), unused_name(docs, "rank")
     kept = near_duplicates(docs, scheme).where("kept").select(F.col("doc_id").alias(key))
     kept = materialize_large(kept.dropna().distinct(), "kept")

@@ -33,8 +33,8 @@ def profile(text: Column, n_topics: int = 8) -> Column:
     """A struct of a text's `n_tokens` (words between ASCII white space) and its `topic`.
 
     The topic stands in where documents carry none: long words are hashed into `n_topics` groups, and a text belongs to
-    the group in which it has most distinct words, so texts with a like vocabulary tend to share one. A text without
-    long words, null included, has the topic null.
+    the group in which it has most distinct words, the first in a tie. So texts with a like vocabulary tend to share
+    one. A text without long words, null included, has the topic null.
     """
 
     @F.arrow_udf("struct<n_tokens: long, topic: string>")
@@ -195,8 +195,9 @@ def mix_columns(docs: DataFrame, targets: Targets | None = None, seed: int = 0)
     """The columns `n_tokens`, `topic`, `probability` and `kept` for mixing `docs` by `source`, `lang` and topic.
 
     `targets` may name any of the three; the default is `tempered_targets` for all. A null source or language counts
-    as `OTHER`, and a null text has no tokens. Rows equal in `doc_id` and `text` are kept or dropped together. The
-    columns are computed from those four alone, whatever else `docs` has. Of a table without tokens nothing is kept.
+    as `OTHER`. A null or empty text has no tokens and the chance of its cell, and a long one is counted and kept whole.
+    Rows equal in `doc_id` and `text` share their draw, also where the id is null. The columns are computed from those
+    four alone, whatever else `docs` has. Of an empty table, or one without tokens, nothing is kept.
     """
     measured = profile(F.col("text"))
     dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": measured["topic"]}

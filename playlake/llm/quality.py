@@ -165,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float =
 
 
 def score(model: Discriminant, text: Column) -> Column:
-    """The chance, from 0 to 1, that a text is good. Null is scored like the empty text."""
+    """The chance, from 0 to 1, that a text is good. Null is scored like the empty text, and a long one as a whole."""
 
     @F.arrow_udf("double")
     def quality_score(texts: pa.Array) -> pa.Array:
@@ -175,5 +175,8 @@ def score(model: Discriminant, text: Column) -> Column:
 
 
 def keep_good(docs: DataFrame, model: Discriminant, threshold: float = 0.5) -> DataFrame:
-    """The rows whose `text` scores `threshold` or more, with all their columns. Each row is judged on its own."""
+    """The rows whose `text` scores `threshold` or more, with all their columns, whatever their names.
+
+    Each row is judged on its own, so repeated rows stay or go together. An empty table stays empty.
+    """
     return docs.where(score(model, F.col("text")) >= threshold)

@@ -37,8 +37,9 @@ def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 128) -
     filling one. Equal texts stay in one shard unless their group alone overfills a range. The result depends only on
     the ids and texts and on the number of ranges, which is at least four per shuffle partition.
 
-    A null text weighs 1 and a null id is an id like any other. Rows equal in id and text take consecutive slots. With
-    fewer documents than shards some shards stay empty, and an empty table gives an empty result.
+    A null or empty text weighs 1, a long one is never cut, and a null id is an id like any other. Rows equal in id and
+    text take consecutive slots. With fewer documents than shards some shards stay empty, and an empty table gives an
+    empty result. All other columns are kept, whatever their names.
     """
     if n_shards < 1 or ranges_per_shard < 1:
         raise ValueError("there must be at least one shard and one range per shard")

@@ -106,9 +106,10 @@ def judge_pages(
     if its host's distrust reaches `threshold` and exceeds its trust. A seed has a score of 0.15 at least, and the only
     host that links to a blocked seed gets 0.13 from it.
 
-    A null or malformed url has an empty host and path and is allowed. Null html has no links. Every row is judged,
-    also a repeated one or one without an id. Rules without a host or with another verdict are ignored, as are other
-    columns, and an empty table gives an empty result.
+    A null or malformed url has an empty host and path and is allowed. Null or empty html has no links, and long urls
+    and pages are read whole. Every row is judged, also a repeated one or one without an id. Ties between rules are
+    settled as in `apply_rules`. Rules without a host or with another verdict are ignored, as are other columns, and an
+    empty table gives an empty result.
     """
     url = F.col("url")
     urls = materialize(pages.select("page_id", host_of(url).alias("host"), path_of(url).alias("path")), "urls")
