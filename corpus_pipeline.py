@@ -1,7 +1,8 @@
 """From a table of documents to training shards, in five stages.
 
 Each stage takes what the one before kept, and `sf_dir` for the labels and the benchmark. All but the last return the
-columns they were given, extra ones included, and an empty table stays empty.
+columns they were given, extra ones included whatever their names. Every stage reads texts whole, however long they
+are, takes nulls in any column, and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from playlake.sources.scratch import materialize_large, release
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the labelled ones among `docs`, rejects.
 
-    Null is scored like the empty text, and each row on its own. If no document is labelled, all stay.
+    Null is scored like the empty text, and each row on its own. Even odds stay, so all rows do if none is labelled.
     """
     return quality.keep_good(docs, quality.fit(docs, tables.training_labels(spark, sf_dir)))
 
@@ -28,20 +29,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop rows with 5% of their words in 13-word windows of the benchmark. Rows without words stay."""
+    """Drop rows with 5% or more of their words in 13-word windows of the benchmark.
+
+    Rows without words stay, and each row is judged on its own, repeated or not.
+    """
     return decontamination.drop_contaminated(docs, tables.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the largest mixture whose shares of source, language and topic are the roots of the present ones.
 
-    Null sources and languages keep their present share. Rows equal in id and text stay or go together.
+    Null sources and languages keep their present share. Rows equal in id and text share their draw, and an empty text
+    has the chance of others like it.
     """
     return mixing.mix(docs)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` and a `slot`, replacing columns of those names. A null text weighs one byte."""
+    """Give every row a `shard` and a `slot`, replacing columns of those names.
+
+    A null or empty text weighs one byte, and repeated rows take consecutive slots.
+    """
     return sharding.assign_shards(docs, N_SHARDS)
 
 
