@@ -216,9 +216,10 @@ def _cut_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         row = piece["runs"].value_parent_indices().to_numpy()
         bucket, shift, n_windows, crowded = piece["runs"].flatten().flatten()
         starts = bounds[row] + shift.to_numpy()
-        ends, view = starts + n_windows.to_numpy() + window - 1, memoryview(data)
+        # Arrow never lets go of a memoryview that it has converted, so the runs are cut from a copy.
+        ends, texts = starts + n_windows.to_numpy() + window - 1, data.tobytes()
         for some in arrays.slices(ends - starts, arrays.PIECE_BYTES):
-            cuts = [view[start:end] for start, end in zip(starts[some].tolist(), ends[some].tolist())]
+            cuts = [texts[start:end] for start, end in zip(starts[some].tolist(), ends[some].tolist())]
             yield pa.record_batch(
                 {name: piece[name].take(row[some]) for name in _DOCUMENT}
                 | {
