@@ -48,7 +48,7 @@ def _write_files(texts: DataFrame, root: str) -> None:
     """Write each run of rows with the same `path` and `piece` to one file. Spark's writers can't choose file names."""
     storage = Storage(texts.sparkSession, root)
     storage.make_folder(root)
-    uri = storage.arrow_uri(root)
+    open_store = storage.opener(root)
 
     def write(batches):
         import itertools
@@ -58,7 +58,6 @@ def _write_files(texts: DataFrame, root: str) -> None:
         import numpy as np
         import pyarrow as pa
         import pyarrow.compute as pc
-        from pyarrow.fs import FileSystem
 
         def runs(batch):
             """Each file's rows in a batch, as one slice of the column's buffer."""
@@ -67,7 +66,7 @@ def _write_files(texts: DataFrame, root: str) -> None:
             bounds = np.frombuffer(offsets, np.int64)[text.offset :][np.r_[0, files.run_ends]].tolist()
             return zip(files.values.to_pylist(), (data[a:b] if b > a else b"" for a, b in itertools.pairwise(bounds)))
 
-        store, base = FileSystem.from_uri(uri)
+        store, base = open_store()
         for name, slices in itertools.groupby(itertools.chain.from_iterable(map(runs, batches)), lambda run: run[0]):
             # A hidden draft keeps the output of a lost or duplicate task attempt away from readers.
             target = f"{base}/{name}"

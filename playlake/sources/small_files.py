@@ -1,7 +1,6 @@
 """Trees of very many small files, listed and read by tasks.
 
-Spark's own scans list every file on one machine and skip the empty ones. Tasks reach the store through Arrow, which
-finds its credentials in the environment or the instance's role, not in the Hadoop configuration.
+Spark's own scans list every file on one machine and skip the empty ones. Tasks reach the store through Arrow.
 """
 
 import functools
@@ -19,12 +18,12 @@ _FILES_PER_BATCH = 1000
 
 def listing(spark: SparkSession, root: str) -> DataFrame:
     """The path of every `file` below `root`, relative to it, found level by level. Hidden names are left out."""
-    uri = Storage(spark, root).arrow_uri(root)
+    open_store = Storage(spark, root).opener(root)
 
     def entries(batches):
-        from pyarrow.fs import FileSelector, FileSystem, FileType
+        from pyarrow.fs import FileSelector, FileType
 
-        store, base = FileSystem.from_uri(uri)
+        store, base = open_store()
         for batch in batches:
             found = [
                 (f"{folder}/{entry.base_name}", entry.type == FileType.Directory)
@@ -46,12 +45,10 @@ def listing(spark: SparkSession, root: str) -> DataFrame:
 
 def read(spark: SparkSession, root: str) -> DataFrame:
     """(`file`, `bytes`) for every file of the `listing`, decompressed if its ending says so."""
-    uri = Storage(spark, root).arrow_uri(root)
+    open_store = Storage(spark, root).opener(root)
 
     def contents(batches):
-        from pyarrow.fs import FileSystem
-
-        store, base = FileSystem.from_uri(uri)
+        store, base = open_store()
 
         def content(name: str) -> bytes:
             with store.open_input_stream(f"{base}/{name}") as stream:

@@ -6,10 +6,20 @@ They go through Hadoop, so they accept the same paths and use the same credentia
 import json
 import re
 import uuid
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
+# Arrow's options for S3, and the names of Hadoop's settings for the same.
+_S3_OPTIONS = {
+    "access_key": "access.key",
+    "secret_key": "secret.key",
+    "session_token": "session.token",
+    "endpoint_override": "endpoint",
+    "region": "endpoint.region",
+}
+
 
 def join(root: str, *names: str) -> str:
     return "/".join([root.rstrip("/"), *names])
@@ -20,20 +30,52 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def arrow_opener(uri: str, setting: Callable[[str], str | None]) -> Callable[[], tuple]:
+    """A function for tasks that gives Arrow's file system for a URI, and the path in it.
+
+    For S3, the keys, endpoint and region come from Hadoop's `setting`s, a bucket's own before the general ones.
+    Without keys Arrow looks in the environment and at the instance's role, as Hadoop does.
+    """
+    scheme, _, path = uri.partition("://")
+    options, bucket = {}, path.partition("/")[0]
+    if scheme in ("s3", "s3a", "s3n"):
+        uri = f"s3://{path}"
+        for option, name in _S3_OPTIONS.items():
+            if value := setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}"):
+                options[option] = value
+    address = quote(uri, safe="/:@")
+
+    def open_store() -> tuple:
+        from pyarrow import fs
+
+        if not options:
+            return fs.FileSystem.from_uri(address)
+        is_placed = options.keys() & {"region", "endpoint_override"}
+        return fs.S3FileSystem(**options, **({} if is_placed else {"region": fs.resolve_s3_region(bucket)})), path
+
+    return open_store
+
+
 class Storage:
     """The file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def uri(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
         return self._fs.makeQualified(self._path(path)).toString()
 
-    def arrow_uri(self, path: str) -> str:
-        """The URI under which tasks reach a path through Arrow, which names the same stores except for S3."""
-        return quote(re.sub(r"^s3[an]:", "s3:", self.uri(path)), safe="/:@")
+    def setting(self, name: str) -> str | None:
+        """A value from Hadoop's credential providers, or else from its configuration."""
+        value = self._settings.getPassword(name)
+        return None if value is None else "".join(value)
+
+    def opener(self, path: str) -> Callable[[], tuple]:
+        """How tasks reach a path; see `arrow_opener`."""
+        return arrow_opener(self.uri(path), self.setting)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))

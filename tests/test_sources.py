@@ -7,6 +7,7 @@ from types import SimpleNamespace
 from urllib.parse import unquote
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import AnalysisException, PythonException
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from playlake.plans import ingest
 from playlake.recipes import storage
 from playlake.schemas import EVENT
 from playlake.sources import archive, json_files, scratch, small_files
+from playlake.sources.storage import Storage, arrow_opener
 from tests.builders import bag, frame, json_lines, play, record, write_files
 
 
@@ -223,3 +225,22 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_tasks_reach_s3_with_the_keys_in_the_hadoop_configuration(spark, tmp_path):
+    # The keys are made up for the test, and nothing is contacted.
+    keys = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.songs.access.key": "own",
+        "fs.s3a.secret.key": "made-up",
+        "fs.s3a.endpoint.region": "eu-west-1",
+    }
+    session = spark.newSession()
+    for name, value in keys.items():
+        session.conf.set(name, value)
+    setting = Storage(session, str(tmp_path)).setting
+    for bucket, access_key in [("songs", "own"), ("logs", "general")]:
+        store, path = cloudpickle.loads(cloudpickle.dumps(arrow_opener(f"s3a://{bucket}/a b/c", setting)))()
+        options = store.__reduce__()[1][0]
+        assert (options["access_key"], options["secret_key"], store.region) == (access_key, "made-up", "eu-west-1")
+        assert path == f"{bucket}/a b/c"
