@@ -85,10 +85,21 @@ def _in_batches(convert: Callable, schema: pa.Schema, batches: Iterable[pa.Recor
     """Run a function from rows to rows, as tuples, over a stream of batches."""
     rows = (row for piece in arrays.pieces(batches, "text") for row in zip(*(c.to_pylist() for c in piece.columns)))
     results = convert(rows)
-    while some := list(itertools.islice(results, _ROWS_PER_BATCH)):
+    while some := _next_batch(results):
         yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
 
+def _next_batch(rows: Iterator[tuple]) -> list[tuple]:
+    """Some rows, and fewer where their texts are long."""
+    some, n_chars = [], 0
+    for row in itertools.islice(rows, _ROWS_PER_BATCH):
+        some.append(row)
+        n_chars += sum(len(value) for value in row if isinstance(value, str))
+        if n_chars >= arrays.PIECE_BYTES:
+            break
+    return some
+
+
 def _render_parts(rows: Iterable[tuple], render: Callable, chars_per_part: int) -> Iterator[tuple]:
     out, opened, expected = None, None, None
     for conv_id, role, text, index, length in rows:

@@ -3,6 +3,7 @@
 from importlib import resources
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from playlake.llm import chat, tables
@@ -51,5 +52,11 @@ def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark):
     assert len(parts) > 4 and "".join(row.text for row in parts) == f"[{','.join(map(str, range(2500)))}]"
 
 
+def test_long_texts_leave_a_task_in_small_batches():
+    batches = [pa.record_batch({"conv_id": [conv_id], "text": ["long " * 300_000]}) for conv_id in range(40)]
+    passed_on = list(chat._in_batches(iter, batches[0].schema, batches))
+    assert sum(map(len, passed_on)) == 40 and max(batch.nbytes for batch in passed_on) < 4_000_000
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert chat.digests(chat.format_conversations(conversations(spark, []))).collect() == []
