@@ -5,9 +5,13 @@ split go to both sides. Vectors that reach the same leaf are compared exactly, a
 
 No pair is ever a row. A pair that meets in several leaves belongs to the first of them, so each leaf only reports how
 many links its vectors have and which of them hang together. Equal vectors travel as one.
+
+A vector reaches many leaves, and more of them the larger the table is. So the leaves are worked through in passes, each
+of which shuffles only a few copies of the table, stores what it found and frees its shuffle files.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -17,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from playlake.llm import arrays
 from playlake.llm.linking import TILE, block_of, by_tile, into_tiles
@@ -31,7 +36,7 @@ _N_PILOT_TREES = 4
 _FEWEST_TO_FIT = 16
 # Sending a vector to a leaf costs about as much as this many comparisons there.
 _COST_OF_A_COPY = 200
-_ROWS_PER_PASS = 2048
+_ROWS_AT_ONCE = 2048
 _PRINT = ["print", "check"]
 
 
@@ -62,24 +67,38 @@ class Forest:
         nodes, at = map(np.array, zip(*sorted(splits.items())))
         return cls(directions, np.median(projected, axis=0), margins, nodes, at, n_trees, depth)
 
-    def descend(self, unit: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Level by level, which rows are in which nodes."""
-        projected = unit @ self.directions
-        rows = np.repeat(np.arange(len(unit)), self.n_trees)
-        nodes = np.tile(_FIRST_ROOT + np.arange(self.n_trees), len(unit))
-        for _ in range(self.depth):
+    @property
+    def all_leaves(self) -> range:
+        return range(_FIRST_ROOT << self.depth, (_FIRST_ROOT + self.n_trees) << self.depth)
+
+    def descend(self, unit: np.ndarray, wanted: range | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, which rows are in which nodes. Only the branches above the `wanted` leaves are followed."""
+        wanted, projected = wanted or self.all_leaves, unit @ self.directions
+        roots = np.arange(wanted[0] >> self.depth, (wanted[-1] >> self.depth) + 1)
+        rows, nodes = np.repeat(np.arange(len(unit)), len(roots)), np.tile(roots, len(unit))
+        for below in reversed(range(self.depth)):
             direction = _direction_of(nodes)
             known = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
             split = np.where(self.nodes[known] == nodes, self.splits[known], self.medians[direction])
             beyond, margin = projected[rows, direction] - split, self.margins[direction]
-            left, right = beyond <= margin, beyond > -margin
+            left = (beyond <= margin) & (2 * nodes >= wanted[0] >> below)
+            right = (beyond > -margin) & (2 * nodes + 1 <= wanted[-1] >> below)
             rows, nodes = np.r_[rows[left], rows[right]], np.r_[2 * nodes[left], 2 * nodes[right] + 1]
             yield rows, nodes
 
-    def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        *_, last = self.descend(unit)
+    def leaves(self, unit: np.ndarray, wanted: range | None = None) -> tuple[np.ndarray, np.ndarray]:
+        *_, last = self.descend(unit, wanted)
         return last
 
+    def passes(self, sample: np.ndarray, copies_per_pass: float) -> list[range]:
+        """All leaves, in ranges that each receive about `copies_per_pass` copies of a vector like those sampled."""
+        sample = sample[:_ROWS_AT_ONCE]
+        reached, per_pass = np.sort(self.leaves(sample)[1]), copies_per_pass * len(sample)
+        n_passes = max(1, math.ceil(len(reached) / per_pass))
+        cuts = {*reached[np.arange(1, n_passes) * len(reached) // n_passes].tolist()}
+        ends = sorted(cuts | {self.all_leaves.start, self.all_leaves.stop})
+        return list(itertools.starmap(range, itertools.pairwise(ends)))
+
 
 def _direction_of(nodes: np.ndarray) -> np.ndarray:
     return (arrays.scramble(nodes.view(np.uint64)) % np.uint64(_N_DIRECTIONS)).view(np.int64)
@@ -126,12 +145,14 @@ def _unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), lengths
 
 
-def _route(batches: Iterable[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+def _route(
+    batches: Iterable[pa.RecordBatch], forest: Forest, wanted: range, carried: list[str]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first in range(0, len(batch), _ROWS_PER_PASS):
-            some = batch[first : first + _ROWS_PER_PASS]
-            rows, leaves = forest.leaves(_unit_rows(some["vector"], len(forest.directions))[0])
-            yield pa.record_batch({"group": leaves, "id": some["id"].take(rows), "print": some["print"].take(rows)})
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            some = batch[first : first + _ROWS_AT_ONCE]
+            rows, leaves = forest.leaves(_unit_rows(some["vector"], len(forest.directions))[0], wanted)
+            yield pa.record_batch({"group": leaves} | {name: some[name].take(rows) for name in carried})
 
 
 def _met_before(unit: np.ndarray, leaf: int, forest: Forest) -> np.ndarray:
@@ -173,6 +194,7 @@ def near_duplicates(
     spill: float = 0.1,
     n_sampled: int = 10_000,
     block_size: int = 1000,
+    copies_per_pass: float = 2,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of `embeddings` (`vec_id`, `embedding`): `vec_id`, `n_links`, `component_id` and `kept`.
@@ -181,6 +203,8 @@ def near_duplicates(
     on at most `n_sampled` vectors so that a pair right at the threshold is found with the chance `recall`, and closer
     ones more surely. `spill` is the margin in standard deviations. A leaf of more than `block_size` vectors is compared
     in full, tile by tile. `component_id` is the lowest id that links lead to, and `kept` tells whether it is the row's.
+    `copies_per_pass` is how many copies of the table are on their way to leaves at once. More need more disk and fewer
+    passes, and give the same result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither does a
     row without an id. Vectors of different lengths never link. A repeated row links with its repeats. Other columns are
@@ -188,6 +212,8 @@ def near_duplicates(
     """
     if not (-1 <= threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be a cosine, and the recall lie between 0 and 1")
+    if copies_per_pass <= 0:
+        raise ValueError("a pass must carry some copies")
     vector = F.col("embedding")
     usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     prints = {name: F.xxhash64(F.lit(name), vector, F.size(vector)) for name in _PRINT}
@@ -202,14 +228,22 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     distinct = materialize_large(distinct, "vectors")
-    found = _links(distinct, threshold, recall, spill, n_sampled, block_size, seed)
+    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if n_vectors:
+        sample = _sample(distinct, n_vectors, width, n_sampled)
+        forest = plan_forest(sample, n_vectors, threshold, recall, spill, seed)
+        passes = forest.passes(sample, copies_per_pass)
+        parts = [_links(distinct, forest, leaves, threshold, block_size) for leaves in passes]
+    else:
+        parts = [distinct.select("id", "print", F.col("id").alias("root"), F.col("copies").alias("n_links"))]
+    found = functools.reduce(DataFrame.unionByName, parts)
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id", "print").agg(F.sum("n_links").alias("n_links"))
     verdicts = distinct.join(counts, ["id", "print"], "left").join(roots.withColumnRenamed("node", "id"), "id", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     verdicts = verdicts.select(*_PRINT, n_links.alias("n_links"), F.coalesce("root", "id").alias("root"))
     verdicts = materialize_large(verdicts.where(F.col("n_links") > 0), "verdicts")
-    release(distinct, found, roots)
+    release(distinct, roots, *parts)
     component = F.coalesce("root", "vec_id")
     return join_lookup(rows.drop("vector"), verdicts, _PRINT, "left").select(
         "vec_id",
@@ -219,27 +253,27 @@ def near_duplicates(
     )
 
 
-def _links(
-    distinct: DataFrame, threshold: float, recall: float, spill: float, n_sampled: int, block_size: int, seed: int
-) -> DataFrame:
-    schema = "id long, print long, root long, n_links long"
-    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if not n_vectors:
-        return distinct.select("id", "print", F.col("id").alias("root"), F.col("copies").alias("n_links"))
+def _sample(distinct: DataFrame, n_vectors: int, width: int, n_sampled: int) -> np.ndarray:
     drawn = distinct.where(F.pmod("check", F.lit(n_vectors)) < 2 * n_sampled).orderBy(*_PRINT).limit(n_sampled)
-    sample = _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), width)[0]
-    forest = plan_forest(sample, n_vectors, threshold, recall, spill, seed)
+    return _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), width)[0]
+
+
+def _links(distinct: DataFrame, forest: Forest, leaves: range, threshold: float, block_size: int) -> DataFrame:
+    """What `_compare` finds in some leaves. Routing twice, first only to count, spares the vectors a second shuffle."""
+
+    def routed(*carried: str) -> DataFrame:
+        schema = StructType([StructField("group", LongType()), *(distinct.schema[name] for name in carried)])
+        route = functools.partial(_route, forest=forest, wanted=leaves, carried=list(carried))
+        return distinct.select(*dict.fromkeys([*carried, "vector"])).mapInArrow(route, schema)
 
-    routed = distinct.select("id", "print", "vector").mapInArrow(
-        functools.partial(_route, forest=forest), "group long, id long, print long"
+    sizes = routed().groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
+    crowded = materialize_large(sizes.where(F.col("n_blocks") > 1), "sizes")
+    placed = join_lookup(routed("id", "print", "copies", "vector"), crowded, ["group"], "left", keys_from=routed())
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    tiles = into_tiles(placed.withColumn("block", block_of(n_blocks)), n_blocks).drop("n_blocks")
+    found = by_tile(tiles).mapInArrow(
+        functools.partial(_compare, forest=forest, threshold=threshold), "id long, print long, root long, n_links long"
     )
-    members = materialize_large(routed, "leaves")
-    sizes = members.groupBy("group").count().where(F.col("count") > 1)
-    sizes = materialize_large(sizes.select("group", F.ceil(F.col("count") / block_size).alias("n_blocks")), "sizes")
-    n_blocks = F.col("n_blocks")
-    placed = join_lookup(members, sizes, ["group"]).join(distinct.drop("check"), ["id", "print"])
-    tiles = into_tiles(placed.withColumn("block", block_of(n_blocks)), n_blocks)
-    found = by_tile(tiles).mapInArrow(functools.partial(_compare, forest=forest, threshold=threshold), schema)
     found = materialize_large(found, "links")
-    release(members, sizes)
+    release(crowded)
     return found

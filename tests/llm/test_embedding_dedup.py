@@ -32,8 +32,8 @@ def rows(found) -> list[tuple]:
     return [tuple(row) for row in found.orderBy("vec_id", "n_links").collect()]
 
 
-@pytest.mark.parametrize("block_size", [1000, 40])
-def test_each_link_counts_once_however_leaves_are_split(spark, no_broadcast, block_size):
+@pytest.mark.parametrize("limits", [{}, {"block_size": 40}, {"copies_per_pass": math.inf}])
+def test_each_link_counts_once_however_leaves_are_split(spark, no_broadcast, limits):
     rng = np.random.default_rng(1)
     plain = rng.normal(size=(1500, 32))
     chain = [plain[:1]]
@@ -43,7 +43,7 @@ def test_each_link_counts_once_however_leaves_are_split(spark, no_broadcast, blo
     near = [at_cosine(rng, plain[10:60], 0.96), at_cosine(rng, plain[60:110], 0.9499)]
     copies = [dense[:30], plain[[2] * 500], 7 * plain[3:5]]
     vectors = rng.permutation(np.concatenate([plain, *chain, dense, *copies, *near]))
-    found = embedding_dedup.near_duplicates(frame(spark, vectors.tolist()), block_size=block_size)
+    found = embedding_dedup.near_duplicates(frame(spark, vectors.tolist()), **limits)
     assert rows(found) == brute_force(vectors)
 
 
@@ -61,6 +61,16 @@ def test_recall_at_the_threshold_holds_for_100_000_vectors(n_clusters):
     assert np.sum(sizes * (sizes - 1)) < 0.05 * 30_000**2
 
 
+@pytest.mark.parametrize("copies_per_pass", [0.5, 2])
+def test_passes_share_out_the_leaves_and_each_carries_few_copies(copies_per_pass):
+    vectors = unit(np.random.default_rng(4).normal(size=(6000, 64)))
+    forest = embedding_dedup.Forest.grow(vectors[:3000], 7, 10, spill=0.1, seed=0)
+    passes = forest.passes(vectors[:3000], copies_per_pass)
+    reached = [list(zip(*forest.leaves(vectors[3000:], leaves))) for leaves in passes]
+    assert sorted(place for places in reached for place in places) == sorted(zip(*forest.leaves(vectors[3000:])))
+    assert max(map(len, reached)) < 1.2 * copies_per_pass * 3000
+
+
 def test_a_dense_group_does_not_spill_at_every_level():
     rng = np.random.default_rng(3)
     dense = at_cosine(rng, np.ones((1000, 64)), 0.9995)
