@@ -32,6 +32,8 @@ CHATML = r"""
 """
 _CHATML_TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 _ROWS_PER_BATCH = 256
+_PART = "first_turn long, text string, loss_spans array<struct<start: long, end: long>>"
+_DIGEST = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
 
 
 def format_conversations(
@@ -41,12 +43,12 @@ def format_conversations(
     turns_per_part: int = 1000,
     chars_per_part: int = 1 << 22,
 ) -> DataFrame:
-    """Rows (`conv_id`, `turn`, `role`, `text`) as (`conv_id`, `first_turn`, `text`, `loss_spans`).
+    """Rows (`conv_id`, `turn`, `role`, `text`) as (`conv_id`, `first_turn`, `text`, `loss_spans`, `whole`).
 
     `loss_spans` are the ranges of code points that the template marks as generation, end exclusive. A conversation is
-    one row unless its turn numbers span several multiples of `turns_per_part` or its text outgrows `chars_per_part`.
-    Then it comes in parts, rendered by different tasks, whose texts in the order of `first_turn` (a position from 0)
-    make up the whole. A faulty template raises `TemplateError` before any job runs.
+    one `whole` row unless its turn numbers span several multiples of `turns_per_part` or its text outgrows
+    `chars_per_part`. Then it may come in parts, rendered by different tasks, whose texts in the order of `first_turn`
+    (a position from 0) make up the whole. A faulty template raises `TemplateError` before any job runs.
 
     Messages are ordered by `turn` with nulls last, then by role and text, and repeated rows all stay. A null role or
     text is empty, and a long text is never cut. Rows without a `conv_id` form one conversation. Bytes that aren't UTF-8
@@ -72,17 +74,17 @@ def format_conversations(
     numbered = messages.join(places, ["key", "stretch"]).select(
         "conv_id", "role", "text", (F.col("before") + within - 1).alias("index"), "length"
     )
-    schema = _schema(conversations, "first_turn long, text string, loss_spans array<struct<start: long, end: long>>")
     parts = functools.partial(_render_parts, render=render, chars_per_part=chars_per_part)
-    return numbered.mapInArrow(functools.partial(_in_batches, parts, to_arrow_schema(schema)), schema)
+    return _map_rows(numbered, parts, f"{_PART}, whole boolean")
 
 
-def _schema(rows: DataFrame, other_fields: str) -> StructType:
-    return StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {other_fields}")
+def _map_rows(rows: DataFrame, convert: Callable, other_fields: str) -> DataFrame:
+    """Run a function from rows to rows, as tuples that start with `conv_id`, over each partition."""
+    schema = StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {other_fields}")
+    return rows.mapInArrow(functools.partial(_in_batches, convert, to_arrow_schema(schema)), schema)
 
 
 def _in_batches(convert: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run a function from rows to rows, as tuples, over a stream of batches."""
     rows = (row for piece in arrays.pieces(batches, "text") for row in zip(*(c.to_pylist() for c in piece.columns)))
     results = convert(rows)
     while some := _next_batch(results):
@@ -101,16 +103,16 @@ def _next_batch(rows: Iterator[tuple]) -> list[tuple]:
 
 
 def _render_parts(rows: Iterable[tuple], render: Callable, chars_per_part: int) -> Iterator[tuple]:
-    out, opened, expected = None, None, None
+    out, opened, expected, whole = None, None, None, False
     for conv_id, role, text, index, length in rows:
         if (conv_id, index) != expected or out.length >= chars_per_part:
             if out:
-                yield *opened, "".join(out.parts), out.spans
+                yield *opened, "".join(out.parts), out.spans, whole
             out, opened = Rendering(), (conv_id, index)
         render(out, role.decode(errors="replace"), text.decode(errors="replace"), index, length)
-        expected = conv_id, index + 1
+        expected, whole = (conv_id, index + 1), opened[1] == 0 and index + 1 == length
     if out:
-        yield *opened, "".join(out.parts), out.spans
+        yield *opened, "".join(out.parts), out.spans, whole
 
 
 def read_turns(text: str) -> list[tuple[str, str]]:
@@ -122,29 +124,36 @@ def digests(formatted: DataFrame) -> DataFrame:
     """What can be read back from conversations formatted by `CHATML`, to prove that nothing was lost or forged.
 
     Per `conv_id`: `n_turns`, `turns_sha256` (of role, line feed, text, line feed for each turn), `loss_chars` and
-    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. A SHA-256 can't be computed in pieces,
-    so a conversation's parts stream through one task, which holds one part at a time.
+    `loss_sha256` (of the unescaped text under the mask) and `formatted_chars`. A whole conversation is read where it
+    is, and its text never moves. A SHA-256 can't be computed in pieces, so the parts of any other stream through one
+    task, which holds few of them at a time.
     """
-    fields = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    schema = _schema(formatted, fields)
-    together = formatted.repartition(shuffle_partitions(formatted), "conv_id")
-    in_order = together.sortWithinPartitions("conv_id", "first_turn")
-    return in_order.select("conv_id", "text", "loss_spans").mapInArrow(
-        functools.partial(_in_batches, _digest_parts, to_arrow_schema(schema)), schema
-    )
-
-
-def _digest_parts(rows: Iterable[tuple]) -> Iterator[tuple]:
-    for conv_id, parts in itertools.groupby(rows, key=lambda row: row[0]):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, text, spans in parts:
-            formatted_chars += len(text)
-            for role, content in read_turns(text):
-                n_turns += 1
-                turns.update(f"{role}\n{content}\n".encode())
-            for span in spans:
-                learned = unescape(text[span["start"] : span["end"]])
-                loss_chars += len(learned)
-                loss.update(learned.encode())
-        yield conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+    parts = formatted.select("conv_id", "first_turn", "text", "loss_spans", "whole")
+    started = _map_rows(parts, _digest_whole, f"{_PART}, digest struct<{_DIGEST}>")
+    together = started.repartition(shuffle_partitions(started), "conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return _map_rows(together.select("conv_id", "digest", "text", "loss_spans"), _digest_others, _DIGEST)
+
+
+def _digest_whole(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for conv_id, first_turn, text, spans, whole in rows:
+        yield conv_id, first_turn, *((None, None, _digest([(text, spans)])) if whole else (text, spans, None))
+
+
+def _digest_others(rows: Iterable[tuple]) -> Iterator[tuple]:
+    for (conv_id, digest), parts in itertools.groupby(rows, key=lambda row: row[:2]):
+        yield conv_id, *(digest.values() if digest else _digest(row[2:] for row in parts))
+
+
+def _digest(parts: Iterable[tuple[str, list]]) -> tuple:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for text, spans in parts:
+        formatted_chars += len(text)
+        for role, content in read_turns(text):
+            n_turns += 1
+            turns.update(f"{role}\n{content}\n".encode())
+        for span in spans:
+            learned = unescape(text[span["start"] : span["end"]])
+            loss_chars += len(learned)
+            loss.update(learned.encode())
+    return n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars

@@ -52,6 +52,13 @@ def test_a_huge_conversation_is_rendered_in_parts_that_add_up(spark):
     assert len(parts) > 4 and "".join(row.text for row in parts) == f"[{','.join(map(str, range(2500)))}]"
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    rows = [(conv_id, turn, "user", "ten chars.") for conv_id in (1, 2, 3) for turn in range(conv_id)]
+    parts = chat.format_conversations(conversations(spark, rows), chars_per_part=50).orderBy("conv_id", "first_turn")
+    found = [(row.conv_id, row.first_turn, row.whole) for row in parts.collect()]
+    assert found == [(1, 0, True), (2, 0, True), (3, 0, False), (3, 2, False)]
+
+
 def test_long_texts_leave_a_task_in_small_batches():
     batches = [pa.record_batch({"conv_id": [conv_id], "text": ["long " * 300_000]}) for conv_id in range(40)]
     passed_on = list(chat._in_batches(iter, batches[0].schema, batches))
