@@ -170,7 +170,7 @@ def incremental_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table, catalog = incremental.fact_table(spark, new_path(spark, "songplays")), landing.catalog(spark, data_dir)
     for batch, events in incremental.by_delivery(landing.events(spark, data_dir), N_BATCHES):
         incremental.load_facts(table, batch, events, catalog)
-    return table.read().drop(incremental.EVENT_KEY)
+    return table.read().drop(incremental.EVENT_KEY, "ts")
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
