@@ -6,6 +6,9 @@ split go to both sides. Vectors that reach the same leaf are compared exactly, a
 No pair is ever a row. A pair that meets in several leaves belongs to the first of them, so each leaf only reports how
 many links its vectors have and which of them hang together. Equal vectors travel as one.
 
+No tree can split a huge group of near copies. Its members lie in a *core*, a ball so small that any two vectors in it
+are linked. They are counted instead of compared with each other, and in the leaves they only meet the other vectors.
+
 A vector reaches many leaves, and more of them the larger the table is. So the leaves are worked through in passes, each
 of which shuffles only a few copies of the table, stores what it found and frees its shuffle files.
 """
@@ -34,6 +37,7 @@ _N_DIRECTIONS = 256
 _FIRST_ROOT = 1 << 12
 _N_PILOT_TREES = 4
 _FEWEST_TO_FIT = 16
+_NO_CORE = -1
 # Sending a vector to a leaf costs about as much as this many comparisons there.
 _COST_OF_A_COPY = 200
 _ROWS_AT_ONCE = 2048
@@ -136,6 +140,44 @@ def plan_forest(sample: np.ndarray, n_vectors: int, threshold: float, recall: fl
     return Forest.grow(sample, n_trees, depth, spill, seed)
 
 
+@dataclass(frozen=True)
+class Cores:
+    """Balls around `centres` whose radius, the cosine `reach`, is just under half the angle of the threshold."""
+
+    centres: np.ndarray
+    reach: float
+
+    @classmethod
+    def find(cls, sample: np.ndarray, threshold: float) -> "Cores":
+        """A core at the mean of each dense group in the sample, the densest first."""
+        chunks = np.array_split(sample, math.ceil(len(sample) / 256))
+        n_near = np.concatenate([np.count_nonzero(chunk @ sample.T >= threshold, axis=1) for chunk in chunks])
+        centres, free = [], np.ones(len(sample), bool)
+        for row in np.argsort(-n_near, kind="stable")[: np.count_nonzero(n_near >= _FEWEST_TO_FIT)]:
+            if free[row] and (near := free & (sample @ sample[row] >= threshold)).sum() >= _FEWEST_TO_FIT:
+                centres.append(sample[near].mean(axis=0))
+                free &= ~near
+        centres = np.reshape(centres, (-1, sample.shape[1]))
+        norms = np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-300)
+        return cls(centres / norms, math.sqrt((1 + threshold) / 2) + 1e-9)
+
+    def of(self, unit: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The number of each vector's core, or `_NO_CORE`. Vectors of different lengths never share one."""
+        if not len(self.centres):
+            return np.full(len(unit), _NO_CORE)
+        inside = unit @ self.centres.T >= self.reach
+        return np.where(inside.any(axis=1), inside.argmax(axis=1) << 32 | lengths, _NO_CORE)
+
+    def members(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _few_rows(batches):
+            core = self.of(*_unit_rows(some["vector"], self.centres.shape[1]))
+            yield some.drop_columns("vector").append_column("core", pa.array(core)).filter(pa.array(core != _NO_CORE))
+
+
+def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[first : first + _ROWS_AT_ONCE] for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
+
+
 def _unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Usable vectors scaled to length 1 in double precision and padded with zeros, and their numbers of components."""
     lengths = pc.list_value_length(vectors).to_numpy()
@@ -146,13 +188,13 @@ def _unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _route(
-    batches: Iterable[pa.RecordBatch], forest: Forest, wanted: range, carried: list[str]
+    batches: Iterable[pa.RecordBatch], forest: Forest, cores: Cores, wanted: range, carried: list[str]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for first in range(0, len(batch), _ROWS_AT_ONCE):
-            some = batch[first : first + _ROWS_AT_ONCE]
-            rows, leaves = forest.leaves(_unit_rows(some["vector"], len(forest.directions))[0], wanted)
-            yield pa.record_batch({"group": leaves} | {name: some[name].take(rows) for name in carried})
+    for some in _few_rows(batches):
+        unit, lengths = _unit_rows(some["vector"], len(forest.directions))
+        rows, leaves = forest.leaves(unit, wanted)
+        places = {"group": leaves, "core": cores.of(unit, lengths)[rows]}
+        yield pa.record_batch(places | {name: some[name].take(rows) for name in carried})
 
 
 def _met_before(unit: np.ndarray, leaf: int, forest: Forest) -> np.ndarray:
@@ -170,11 +212,12 @@ def _compare(batches: Iterable[pa.RecordBatch], forest: Forest, threshold: float
     """For each vector with links that belong to its tile: their number, and the lowest id it is connected with."""
     for batch, bounds in arrays.whole_groups(batches, TILE):
         unit, lengths = _unit_rows(batch["vector"], len(forest.directions))
-        leaf, low, high, block, copies = (batch[name].to_numpy() for name in (*TILE, "block", "copies"))
+        leaf, low, high, block, core, copies = (batch[name].to_numpy() for name in (*TILE, "block", "core", "copies"))
         n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
         for first, end in zip(bounds[:-1], bounds[1:]):
             tile = slice(first, end)
             linked = np.triu(unit[tile] @ unit[tile].T >= threshold, 1) & (lengths[tile, None] == lengths[tile])
+            linked &= (core[tile, None] != core[tile]) | (core[tile] == _NO_CORE)
             if low[first] != high[first]:
                 linked &= block[tile, None] != block[tile]
             rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
@@ -232,8 +275,10 @@ def near_duplicates(
     if n_vectors:
         sample = _sample(distinct, n_vectors, width, n_sampled)
         forest = plan_forest(sample, n_vectors, threshold, recall, spill, seed)
-        passes = forest.passes(sample, copies_per_pass)
-        parts = [_links(distinct, forest, leaves, threshold, block_size) for leaves in passes]
+        cores, passes = Cores.find(sample, threshold), forest.passes(sample, copies_per_pass)
+        parts = [_links(distinct, forest, cores, leaves, threshold, block_size) for leaves in passes]
+        if len(cores.centres):
+            parts.append(_links_in_cores(distinct, cores))
     else:
         parts = [distinct.select("id", "print", F.col("id").alias("root"), F.col("copies").alias("n_links"))]
     found = functools.reduce(DataFrame.unionByName, parts)
@@ -258,19 +303,51 @@ def _sample(distinct: DataFrame, n_vectors: int, width: int, n_sampled: int) ->
     return _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), width)[0]
 
 
-def _links(distinct: DataFrame, forest: Forest, leaves: range, threshold: float, block_size: int) -> DataFrame:
+def _links_in_cores(distinct: DataFrame, cores: Cores) -> DataFrame:
+    """Each member of a core is linked with all the others."""
+    members = distinct.select("id", "print", "copies", "vector").mapInArrow(
+        cores.members, "id long, print long, copies long, core long"
+    )
+    members = materialize_large(members, "cores")
+    totals = members.groupBy("core").agg(F.min("id").alias("root"), F.sum("copies").alias("n_rows"))
+    totals = materialize_large(totals, "sizes")
+    n_links = (F.col("n_rows") - F.col("copies")).alias("n_links")
+    found = materialize_large(join_lookup(members, totals, ["core"]).select("id", "print", "root", n_links), "links")
+    release(members, totals)
+    return found
+
+
+def _crowded(places: DataFrame, block_size: int) -> DataFrame:
+    """Each leaf that outgrows a block: its `main` core, and the blocks of that core and of all other vectors."""
+    in_core = F.when(F.col("core") != _NO_CORE, F.struct("count", "core"))
+    sizes = places.groupBy("group", "core").count().groupBy("group")
+    sizes = sizes.agg(F.sum("count").alias("n"), F.max(in_core).alias("main")).where(F.col("n") > block_size)
+    n_main = F.coalesce("main.count", F.lit(0))
+    return sizes.select(
+        "group",
+        F.col("main.core").alias("main"),
+        F.ceil(n_main / block_size).alias("n_main"),
+        F.ceil((F.col("n") - n_main) / block_size).alias("n_other"),
+    )
+
+
+def _links(
+    distinct: DataFrame, forest: Forest, cores: Cores, leaves: range, threshold: float, block_size: int
+) -> DataFrame:
     """What `_compare` finds in some leaves. Routing twice, first only to count, spares the vectors a second shuffle."""
 
     def routed(*carried: str) -> DataFrame:
-        schema = StructType([StructField("group", LongType()), *(distinct.schema[name] for name in carried)])
-        route = functools.partial(_route, forest=forest, wanted=leaves, carried=list(carried))
-        return distinct.select(*dict.fromkeys([*carried, "vector"])).mapInArrow(route, schema)
+        fields = [StructField(name, LongType()) for name in ("group", "core")] + [distinct.schema[c] for c in carried]
+        route = functools.partial(_route, forest=forest, cores=cores, wanted=leaves, carried=list(carried))
+        return distinct.select(*dict.fromkeys([*carried, "vector"])).mapInArrow(route, StructType(fields))
 
-    sizes = routed().groupBy("group").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    crowded = materialize_large(sizes.where(F.col("n_blocks") > 1), "sizes")
+    crowded = materialize_large(_crowded(routed(), block_size), "sizes")
     placed = join_lookup(routed("id", "print", "copies", "vector"), crowded, ["group"], "left", keys_from=routed())
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
-    tiles = into_tiles(placed.withColumn("block", block_of(n_blocks)), n_blocks).drop("n_blocks")
+    # The blocks of a leaf's main core come last, and form no tiles with each other.
+    is_main, n_main, n_other = F.col("core") == F.col("main"), F.col("n_main"), F.col("n_other")
+    block = F.when(is_main, n_other + block_of(n_main)).otherwise(block_of(n_other))
+    placed = placed.fillna({"n_main": 0, "n_other": 1}).where(n_other > 0).withColumn("block", block)
+    tiles = into_tiles(placed, n_other + F.when(is_main, 0).otherwise(n_main)).drop("main", "n_main", "n_other")
     found = by_tile(tiles).mapInArrow(
         functools.partial(_compare, forest=forest, threshold=threshold), "id long, print long, root long, n_links long"
     )

@@ -78,6 +78,38 @@ def test_a_dense_group_does_not_spill_at_every_level():
     assert len(forest.leaves(dense)[0]) < 3 * 4 * len(dense)
 
 
+def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    dense, beside = at_cosine(rng, np.ones((3000, 32)), 0.995), at_cosine(rng, np.ones((1, 32)), 0.98)
+    vectors = np.concatenate([dense, beside, rng.normal(size=(200, 32))])
+    n_sent, by_tile = [], embedding_dedup.by_tile
+    monkeypatch.setattr(embedding_dedup, "by_tile", lambda tiles: n_sent.append(tiles.count()) or by_tile(tiles))
+    found = rows(embedding_dedup.near_duplicates(frame(spark, vectors.tolist()), recall=0.9, block_size=20))
+    assert all(n_links >= 2999 and root == 0 for _, n_links, root, _ in found[:3000])
+    assert found[3000][1:3] == (sum(n_links - 2999 for _, n_links, _, _ in found[:3000]), 0)
+    # Comparing the group with itself would send each member to 150 tiles in every tree.
+    assert sum(n_sent) < 30 * len(vectors)
+
+
+def test_exactly_the_close_pairs_that_share_a_leaf_or_a_core_count_once(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    vectors = np.concatenate([at_cosine(rng, np.ones((150, 32)), cosine) for cosine in (0.995, 0.985, 0.96)])
+    padded = np.c_[vectors, np.zeros(450)]
+    fitted, links = [], embedding_dedup._links
+    monkeypatch.setattr(embedding_dedup, "_links", lambda *given: fitted.append(given[1:3]) or links(*given))
+    found = rows(embedding_dedup.near_duplicates(frame(spark, vectors.tolist() + padded[:20].tolist()), block_size=40))
+
+    forest, cores = fitted[0]
+    (members, leaves), core = forest.leaves(padded), cores.of(padded, np.full(450, 32))
+    met = (core[:, None] == core) & (core >= 0)
+    for leaf in np.unique(leaves):
+        met[np.ix_(members[leaves == leaf], members[leaves == leaf])] = True
+    close = (padded @ padded.T >= 0.95) & ~np.eye(450, dtype=bool)
+    assert 100 < np.count_nonzero(core >= 0) < 400
+    assert [row[1] for row in found[:450]] == (met & close).sum(axis=1).tolist()
+    assert [row[1:3] for row in found[450:]] == [(19, 450)] * 20
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
