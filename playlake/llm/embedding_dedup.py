@@ -41,6 +41,8 @@ _NO_CORE = -1
 # Sending a vector to a leaf costs about as much as this many comparisons there.
 _COST_OF_A_COPY = 200
 _ROWS_AT_ONCE = 2048
+# A leaf's number is so much smaller than a vector that the leaves of this many passes can be counted at once.
+_PASSES_PER_COUNT = 8
 _PRINT = ["print", "check"]
 
 
@@ -276,7 +278,7 @@ def near_duplicates(
         sample = _sample(distinct, n_vectors, width, n_sampled)
         forest = plan_forest(sample, n_vectors, threshold, recall, spill, seed)
         cores, passes = Cores.find(sample, threshold), forest.passes(sample, copies_per_pass)
-        parts = [_links(distinct, forest, cores, leaves, threshold, block_size) for leaves in passes]
+        parts = list(_links(distinct, forest, cores, passes, threshold, block_size))
         if len(cores.centres):
             parts.append(_links_in_cores(distinct, cores))
     else:
@@ -331,26 +333,34 @@ def _crowded(places: DataFrame, block_size: int) -> DataFrame:
     )
 
 
+def _tiles(members: DataFrame) -> DataFrame:
+    """The members of leaves, with what `_crowded` says of their leaf, dealt into tiles.
+
+    The blocks of a leaf's main core come last, and form no tiles with each other.
+    """
+    is_main, n_main, n_other = F.col("core") == F.col("main"), F.col("n_main"), F.col("n_other")
+    block = F.when(is_main, n_other + block_of(n_main)).otherwise(block_of(n_other))
+    placed = members.fillna({"n_main": 0, "n_other": 1}).where(n_other > 0).withColumn("block", block)
+    return into_tiles(placed, n_other + F.when(is_main, 0).otherwise(n_main)).drop("main", "n_main", "n_other")
+
+
 def _links(
-    distinct: DataFrame, forest: Forest, cores: Cores, leaves: range, threshold: float, block_size: int
-) -> DataFrame:
-    """What `_compare` finds in some leaves. Routing twice, first only to count, spares the vectors a second shuffle."""
+    distinct: DataFrame, forest: Forest, cores: Cores, passes: list[range], threshold: float, block_size: int
+) -> Iterator[DataFrame]:
+    """What `_compare` finds in each pass. Routing twice, first only to count, spares the vectors a second shuffle."""
 
-    def routed(*carried: str) -> DataFrame:
+    def routed(leaves: range, *carried: str) -> DataFrame:
         fields = [StructField(name, LongType()) for name in ("group", "core")] + [distinct.schema[c] for c in carried]
         route = functools.partial(_route, forest=forest, cores=cores, wanted=leaves, carried=list(carried))
         return distinct.select(*dict.fromkeys([*carried, "vector"])).mapInArrow(route, StructType(fields))
 
-    crowded = materialize_large(_crowded(routed(), block_size), "sizes")
-    placed = join_lookup(routed("id", "print", "copies", "vector"), crowded, ["group"], "left", keys_from=routed())
-    # The blocks of a leaf's main core come last, and form no tiles with each other.
-    is_main, n_main, n_other = F.col("core") == F.col("main"), F.col("n_main"), F.col("n_other")
-    block = F.when(is_main, n_other + block_of(n_main)).otherwise(block_of(n_other))
-    placed = placed.fillna({"n_main": 0, "n_other": 1}).where(n_other > 0).withColumn("block", block)
-    tiles = into_tiles(placed, n_other + F.when(is_main, 0).otherwise(n_main)).drop("main", "n_main", "n_other")
-    found = by_tile(tiles).mapInArrow(
-        functools.partial(_compare, forest=forest, threshold=threshold), "id long, print long, root long, n_links long"
-    )
-    found = materialize_large(found, "links")
-    release(crowded)
-    return found
+    compare = functools.partial(_compare, forest=forest, threshold=threshold)
+    for first in range(0, len(passes), _PASSES_PER_COUNT):
+        some = passes[first : first + _PASSES_PER_COUNT]
+        crowded = materialize_large(_crowded(routed(range(some[0].start, some[-1].stop)), block_size), "sizes")
+        for leaves in some:
+            members = routed(leaves, "id", "print", "copies", "vector")
+            tiles = _tiles(join_lookup(members, crowded, ["group"], "left", keys_from=routed(leaves)))
+            found = by_tile(tiles).mapInArrow(compare, "id long, print long, root long, n_links long")
+            yield materialize_large(found, "links")
+        release(crowded)
