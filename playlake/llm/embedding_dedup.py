@@ -199,13 +199,41 @@ def _route(
         yield pa.record_batch(places | {name: some[name].take(rows) for name in carried})
 
 
-def _met_before(unit: np.ndarray, leaf: int, forest: Forest) -> np.ndarray:
-    """For each pair of the vectors, whether they share a leaf with a lower number."""
-    rows, leaves = forest.leaves(unit)
-    rows, leaves = rows[leaves < leaf], leaves[leaves < leaf]
+def _close_pairs(
+    batch: pa.RecordBatch, bounds: np.ndarray, unit: np.ndarray, lengths: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile with close pairs of its own: the rows that are in one, and a triangular matrix of those pairs."""
+    low, high, block, core = (batch[name].to_numpy() for name in ("low", "high", "block", "core"))
+    for first, end in itertools.pairwise(bounds.tolist()):
+        tile = slice(first, end)
+        close = np.triu(unit[tile] @ unit[tile].T >= threshold, 1) & (lengths[tile, None] == lengths[tile])
+        close &= (core[tile, None] != core[tile]) | (core[tile] == _NO_CORE)
+        if low[first] != high[first]:
+            close &= block[tile, None] != block[tile]
+        rows = np.flatnonzero(close.any(axis=0) | close.any(axis=1))
+        if len(rows):
+            yield first + rows, close[np.ix_(rows, rows)]
+
+
+def _met_before(unit: np.ndarray, leaf: np.ndarray, tiles: list[np.ndarray], forest: Forest) -> Iterator[np.ndarray]:
+    """For each pair of the rows of each tile, whether they share a leaf with a lower number than their own.
+
+    Many tiles descend together, since a descent of two vectors takes nearly as long as one of a hundred.
+    """
+    sizes = np.fromiter(map(len, tiles), np.int64)
+    for some in arrays.slices(sizes, _ROWS_AT_ONCE):
+        members, bounds = np.concatenate(tiles[some]), np.r_[0, np.cumsum(sizes[some])]
+        rows, leaves = forest.leaves(unit[members], range(forest.all_leaves.start, leaf[members].max() + 1))
+        earlier = np.flatnonzero(leaves < leaf[members][rows])
+        earlier = earlier[np.argsort(rows[earlier])]
+        for first, size, own in zip(bounds, sizes[some], np.split(earlier, np.searchsorted(rows[earlier], bounds[1:]))):
+            yield _share_a_leaf(size, rows[own] - first, leaves[own])
+
+
+def _share_a_leaf(n_rows: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarray:
     _, column, counts = np.unique(leaves, return_inverse=True, return_counts=True)
     shared = counts[column] > 1
-    holds = np.zeros((len(unit), np.count_nonzero(counts > 1)), np.float32)
+    holds = np.zeros((n_rows, np.count_nonzero(counts > 1)), np.float32)
     holds[rows[shared], np.cumsum(counts > 1)[column[shared]] - 1] = 1
     return holds @ holds.T > 0
 
@@ -214,18 +242,11 @@ def _compare(batches: Iterable[pa.RecordBatch], forest: Forest, threshold: float
     """For each vector with links that belong to its tile: their number, and the lowest id it is connected with."""
     for batch, bounds in arrays.whole_groups(batches, TILE):
         unit, lengths = _unit_rows(batch["vector"], len(forest.directions))
-        leaf, low, high, block, core, copies = (batch[name].to_numpy() for name in (*TILE, "block", "core", "copies"))
+        leaf, copies = batch["group"].to_numpy(), batch["copies"].to_numpy()
         n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        for first, end in zip(bounds[:-1], bounds[1:]):
-            tile = slice(first, end)
-            linked = np.triu(unit[tile] @ unit[tile].T >= threshold, 1) & (lengths[tile, None] == lengths[tile])
-            linked &= (core[tile, None] != core[tile]) | (core[tile] == _NO_CORE)
-            if low[first] != high[first]:
-                linked &= block[tile, None] != block[tile]
-            rows = np.flatnonzero(linked.any(axis=0) | linked.any(axis=1))
-            if len(rows):
-                linked, rows = linked[np.ix_(rows, rows)], first + rows
-                linked &= ~_met_before(unit[rows], leaf[first], forest)
+        tiles = list(_close_pairs(batch, bounds, unit, lengths, threshold))
+        for (rows, close), met in zip(tiles, _met_before(unit, leaf, [rows for rows, _ in tiles], forest)):
+            if (linked := close & ~met).any():
                 n_links[rows] = (linked | linked.T) @ copies[rows]
                 roots[rows] = rows[arrays.unite(np.arange(len(rows)), *np.nonzero(linked))]
         found = {"id": batch["id"], "print": batch["print"], "root": batch["id"].take(roots), "n_links": n_links}
