@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import unused_name
+from playlake.operators.numbering import with_consecutive_ids
 from playlake.operators.sizing import shuffle_partitions
 from playlake.sources.scratch import materialize, release
 
@@ -38,20 +39,23 @@ def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 128) -
     the ids and texts and on the number of ranges, which is at least four per shuffle partition.
 
     A null or empty text weighs 1, a long one is never cut, and a null id is an id like any other. Rows equal in id and
-    text take consecutive slots. With fewer documents than shards some shards stay empty, and an empty table gives an
-    empty result. All other columns are kept, whatever their names.
+    text take consecutive slots, in several shards if they overfill a range. With fewer documents than shards some
+    shards stay empty, and an empty table gives an empty result. All other columns are kept, whatever their names.
     """
     if n_shards < 1 or ranges_per_shard < 1:
         raise ValueError("there must be at least one shard and one range per shard")
-    keys = {"group": F.xxhash64("text"), "member": F.xxhash64("doc_id"), "size": size(F.col("text"))}
-    weighed = materialize(docs.select(*(value.alias(name) for name, value in keys.items())), "keys")
+    group, member, number = (unused_name(docs, name) for name in ("group", "member", "range"))
+    keyed = docs.withColumns({group: F.xxhash64("text"), member: F.xxhash64("doc_id")})
     n_ranges = max(n_shards * ranges_per_shard, 4 * shuffle_partitions(docs))
-    splitters, ranges = _balanced_ranges(weighed, n_ranges)
-    release(weighed)
-    shards, first_slots = _deal(ranges, n_shards, _OVERFULL * sum(n_bytes for n_bytes, _ in ranges) / n_ranges)
+    splitters, ranges = _ranges_of(keyed, group, member, n_ranges)
+    fair = sum(n_bytes for n_bytes, _ in ranges) / n_ranges
+    # A range that is still overfull holds a single key, so its rows need keys of their own before they can be parted.
+    piles = [n for n, (n_bytes, n_rows) in enumerate(ranges) if n_rows > 1 and n_bytes > _OVERFULL * math.ceil(fair)]
+    if piles:
+        keyed = _told_apart(keyed, _range_of(splitters, group, member).isin(piles), group, member)
+        splitters, ranges = _ranges_of(keyed, group, member, n_ranges)
+    shards, first_slots = _deal(ranges, n_shards, _OVERFULL * fair)
 
-    group, member, number = (unused_name(docs, name) for name in ("group", "member", "range"))
-    keyed = docs.withColumns({group: keys["group"], member: keys["member"]})
     ranged = keyed.withColumn(number, _range_of(splitters, group, member))
     position = F.row_number().over(Window.partitionBy(number).orderBy(group, member, "doc_id")) - 1
     placed = {
@@ -67,6 +71,23 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _ranges_of(keyed: DataFrame, group: str, member: str, n_ranges: int) -> tuple[list[Key], list[tuple[int, int]]]:
+    """`_balanced_ranges` of the rows' keys and sizes, which are stored so that the texts are read only once."""
+    keys = {"group": F.col(group), "member": F.col(member), "size": size(F.col("text"))}
+    weighed = materialize(keyed.select(*(value.alias(name) for name, value in keys.items())), "keys")
+    found = _balanced_ranges(weighed, n_ranges)
+    release(weighed)
+    return found
+
+
+def _told_apart(keyed: DataFrame, repeated: Column, group: str, member: str) -> DataFrame:
+    """`keyed`, with consecutive numbers as the `member` of the `repeated` rows."""
+    repeats = keyed.where(repeated).select(F.struct(group, member).alias("key"), F.struct("*").alias("row"))
+    numbered = with_consecutive_ids(repeats, "n", ["key"])
+    renamed = numbered.select(F.col("row").withField(member, F.col("n")).alias("row"))
+    return keyed.where(~repeated).union(renamed.select("row.*"))
+
+
 def _balanced_ranges(weighed: DataFrame, n_ranges: int) -> tuple[list[Key], list[tuple[int, int]]]:
     """Each range's first key, and its bytes and rows. What is collected is bounded by the number of ranges."""
     fair = math.ceil((weighed.agg(F.sum("size")).first()[0] or 1) / n_ranges)

@@ -42,6 +42,19 @@ def test_huge_documents_do_not_upset_the_balance(spark):
     assert sorted(alone.groupby("shard").size())[0] == 1 and imbalance(alone[alone.doc_id < len(texts)]) < 0.02
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_row_repeated_through_a_third_of_the_table_is_spread_over_shards(spark, doc_id):
+    texts, ids = [f"{i:0100}" for i in range(4000)] + ["x" * 100] * 2000, [*range(10, 4010), *[doc_id] * 2000]
+    docs = with_clashing_columns(documents(spark, texts, ids))
+    first, second = (
+        placed(rows, 8).sort_values(["shard", "slot"], ignore_index=True) for rows in (docs, docs.repartition(5))
+    )
+    assert imbalance(first) < 0.02 and first.equals(second)
+    assert sorted(first.text) == sorted(texts) and list(first.columns) == [*docs.columns, "shard", "slot", "size"]
+    slots = first[first.text == "x" * 100].groupby("shard").slot
+    assert slots.ngroups >= 3 and (slots.max() - slots.min() + 1 == slots.size()).all()
+
+
 def test_overfull_ranges_are_subdivided(spark, uneven):
     weighed = uneven.select(
         F.xxhash64("text").alias("group"), F.xxhash64("doc_id").alias("member"), F.length("text").alias("size")
