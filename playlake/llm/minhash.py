@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
-from playlake.llm.columns import unused_name
 from playlake.llm.linking import spanning_links
 from playlake.llm.words import split_words
 from playlake.operators.graphs import connected_components
@@ -173,8 +172,8 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """Per row `doc_id`, `n_shingles`, `component_id` (the lowest id that links lead to) and `kept` (it is that id).
 
     Words are parted by ASCII white space, with A-Z in lower case, and whole texts count. A null or wordless text links
-    with nothing. Neither does a row without an id, which is kept. Rows that share an id are not told apart in links.
-    Other columns are ignored, and an empty table gives an empty result.
+    with nothing. Neither does a row without an id, which is kept. Rows that share an id are not told apart in links,
+    and a repeated row is compared once. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
     sketches = texts.mapInArrow(
@@ -185,12 +184,16 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     sketches = materialize_large(sketches.withColumn("digest", digest), "sketches")
     sets = sketches.dropna(subset="digest").groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = materialize_large(sets.where(F.col("n") > 1).drop("n"), "copies")
-    placed = join_lookup(sketches, copies, ["digest"], "left").withColumn("first", F.coalesce("first", "id"))
-    placed = materialize_large(placed, "sketches")
+    marks = {"copied": F.col("first").isNotNull(), "first": F.coalesce("first", "id")}
+    placed = materialize_large(join_lookup(sketches, copies, ["digest"], "left").withColumns(marks), "sketches")
     release(sketches, copies)
-    distinct = placed.where(F.col("digest").isNotNull() & (F.col("id") == F.col("first")))
+    firsts = placed.where(F.col("digest").isNotNull() & (F.col("id") == F.col("first")))
+    # The first of some copies may itself be repeated, with its id.
+    copied = materialize_large(firsts.where("copied").distinct(), "sketches")
+    distinct = firsts.where(~F.col("copied")).union(copied)
 
     roots = connected_components(_confirmed_links(texts, distinct, scheme)).withColumnRenamed("node", "first")
+    release(copied)
     component = F.coalesce("root", "first")
     return join_lookup(placed.select("id", "n_shingles", "first"), roots, ["first"], "left").select(
         F.col("id").alias("doc_id"),
@@ -207,8 +210,10 @@ def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) ->
     clustered = connected_components(promising).select(
         F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id")
     )
-    fetched = texts.join(clustered.distinct().hint("shuffle_hash"), "id").distinct()
-    fetched = materialize_large(fetched, "texts")
+    clustered = materialize_large(clustered.distinct(), "clusters")
+    fetched = join_lookup(texts.dropna(subset="id"), clustered.hint("shuffle_hash"), ["id"])
+    fetched = materialize_large(fetched.distinct(), "texts")
+    release(clustered)
     # A word takes two bytes at least and usually six.
     weight = F.greatest(F.length("text") / 6, F.lit(_SHINGLES_PER_MEMBER)).alias("weight")
     capacity = scheme.block_size * _SHINGLES_PER_MEMBER
@@ -223,11 +228,13 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
 
     Of rows that share an id, repeated or not, one stays, and always the same one.
     """
-    key, rank = unused_name(docs, "kept"), unused_name(docs, "rank")
-    kept = near_duplicates(docs, scheme).where("kept").select(F.col("doc_id").alias(key))
-    kept = materialize_large(kept.dropna().distinct(), "kept")
-    chosen = docs.join(kept.hint("shuffle_hash"), F.col("doc_id") == F.col(key), "left_semi")
-    # Any fixed order will do among the rows of one id, and JSON gives one to columns of every type.
-    choice = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json(F.struct("*"))))
-    once = chosen.withColumn(rank, F.row_number().over(choice)).where(F.col(rank) == 1).drop(rank)
-    return once.union(docs.where(F.col("doc_id").isNull()))
+    ids = near_duplicates(docs, scheme).dropna(subset="doc_id").groupBy(F.col("doc_id").alias("id"))
+    ids = ids.agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("shared"))
+    kept = materialize_large(ids.where("kept").drop("kept"), "kept")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset="id")
+    chosen = join_lookup(rows, kept.select("id").hint("shuffle_hash"), ["id"], "left_semi")
+    if not kept.where("shared").isEmpty():
+        # Any fixed order will do among the rows of one id, and JSON gives one to columns of every type.
+        choice = Window.partitionBy("id").orderBy(F.xxhash64(F.to_json("row")))
+        chosen = chosen.withColumn("rank", F.row_number().over(choice)).where(F.col("rank") == 1)
+    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))

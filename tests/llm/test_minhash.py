@@ -72,6 +72,16 @@ def test_a_huge_group_of_near_copies_is_not_compared_block_by_block(spark, monke
     assert sum(n_compared) < 1.2 * 2000 * (scheme.n_hashes // scheme.band_rows + 1)
 
 
+def test_a_row_repeated_with_its_id_is_compared_once(spark, no_broadcast, monkeypatch):
+    rng, compare, n_compared = random.Random(3), linking._compare, []
+    monkeypatch.setattr(linking, "_compare", lambda *given: n_compared.append(given[0].count()) or compare(*given))
+    base, scheme = prose(rng, 300), MinHash()
+    texts, ids = [*[base] * 2000, edited(rng, base, 1), prose(rng, 300)], [*[1] * 2000, 2, 3]
+    kept = minhash.drop_near_duplicates(documents(spark, texts, ids), scheme)
+    assert sorted(map(tuple, kept.collect())) == [(1, base), (3, texts[-1])]
+    assert sum(n_compared) <= 2 * (scheme.n_hashes // scheme.band_rows + 1)
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
     def text(tag: str, n: int) -> str:
         return " ".join(f"{tag}{i}" for i in range(n + 2))
