@@ -2,31 +2,27 @@
 
 The tokens of all documents are summed per cell, one value of each dimension. Raking finds one factor per value whose
 product, capped at 1, is the cell's chance of being kept, so that the expected tokens meet every marginal at once. Each
-document is then kept or not by a hash, which gives the same answer on any rerun and moves no text.
+document is then kept or not by a hash, which gives the same answer on any rerun.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import arrays
+from playlake.llm import arrays, raking
+from playlake.llm.raking import OTHER
 from playlake.llm.words import split_words
-from playlake.sources.scratch import materialize
+from playlake.operators.joins import HotKeys, join_lookup
+from playlake.sources.scratch import materialize, release
 
-# Stands for null, and for every value that has no target of its own.
-OTHER = "(other)"
-# The cells are raked in one place, so there may be no more than this.
-MAX_CELLS = 1_000_000
-
-_TOLERANCE, _SWEEPS, _HALVINGS = 1e-4, 500, 10
 _TOPICAL_BYTES = 7
 
-Targets = Mapping[str, Mapping[str, float]]
+# For each dimension a weight per value: a mapping, or a table of `value`, `weight` and `scarce` with one row per value.
+Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
 
 def profile(text: Column, n_topics: int = 8) -> Column:
@@ -64,154 +60,134 @@ def token_counts(docs: DataFrame, dimensions: Mapping[str, Column], n_tokens: Co
     return materialize(cells.agg(F.sum(F.greatest(n_tokens, F.lit(0))).alias("n_tokens")), "cells")
 
 
-def tempered_targets(counts: DataFrame, dimensions: Sequence[str], power: float = 0.5, n_named: int = 64) -> Targets:
-    """Targets in proportion to the present shares raised to `power`, which flattens the large values.
+def tempered_targets(
+    counts: DataFrame, dimensions: Sequence[str], power: float = 0.5, scarce_share: float = 0.01
+) -> Targets:
+    """A target for every value, in proportion to its present share raised to `power`, which flattens the large values.
 
-    The `n_named` largest values of each dimension get a target of their own, and all the rest share one. That one is
-    not raised above its present share, so that stray values don't limit the whole mixture.
+    The smallest values of a dimension, which together hold at most `scarce_share` of its tokens, are `scarce`: where
+    one can't supply its target it is kept whole, so that stray values don't shrink the whole mixture. Null counts as
+    `OTHER`, which keeps its present share.
     """
-    total = counts.agg(F.sum("n_tokens")).first()[0]
     targets = {}
     for name in dimensions:
-        sums = counts.where(F.col(name) != OTHER).groupBy(name).agg(F.sum("n_tokens").alias("n")).where(F.col("n") > 0)
-        named = dict(sums.orderBy(F.desc("n"), name).limit(n_named).collect())
-        rest = 1 - sum(named.values()) / total if total else 1.0
-        scale = sum(n**power for n in named.values())
-        targets[name] = {value: (1 - rest) * n**power / scale for value, n in named.items()} | {OTHER: rest}
+        sums = counts.groupBy(_value(F.col(name)).alias("value")).agg(F.sum("n_tokens").alias("n"))
+        n, named = F.col("n"), F.col("value") != OTHER
+        sums, own = sums.where(n > 0), F.when(named, n)
+        least = F.percentile(own, scarce_share, F.ceil(n))
+        total, n_named, scale, least = sums.agg(F.sum(n), F.sum(own), F.sum(own**power), least).first()
+        weight = F.when(named, n**power * (n_named / scale if scale else 0.0)).otherwise(n) / (total or 1)
+        table = sums.select("value", weight.alias("weight"), (named & (n < (least or 0))).alias("scarce"))
+        targets[name] = materialize(table, "targets")
     return targets
 
 
+def _value(value: Column) -> Column:
+    return F.coalesce(value.cast("string"), F.lit(OTHER))
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """For each dimension, the logarithm of a factor per value that is kept at all; and the tokens expected to stay.
+    """For each dimension, a table of each `value` with its `log_factor`; and the tokens expected to stay.
 
-    `error` is the largest gap between an expected share and its target, relative to the target.
+    `error` is the largest gap between an expected share and its target, relative to the target, scarce values aside.
     """
 
-    targets: Targets
-    log_factors: Mapping[str, Mapping[str, float]]
+    log_factors: Mapping[str, DataFrame]
     n_tokens: float
     error: float
 
-    def probability(self, dimensions: Mapping[str, Column]) -> Column:
-        """The chance of being kept for a row with these values: the product of their factors, capped at 1."""
+    def chances(self, rows: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
+        """Each of the `rows` as a struct `row`, with its `probability`: the product of its factors, capped at 1."""
+        row = F.struct("*").alias("row")
         if not self.n_tokens:
-            return F.lit(0.0)
-        total = F.lit(0.0)
-        for name, factors in self.log_factors.items():
-            table = F.map_from_arrays(F.lit(list(factors)), F.lit(list(factors.values())))
-            total += F.coalesce(F.try_element_at(table, _pooled(dimensions[name], self.targets[name])), F.lit(-np.inf))
-        return F.exp(F.least(total, F.lit(0.0)))
-
-
-def _pooled(value: Column, shares: Mapping[str, float]) -> Column:
-    return F.when(value.cast("string").isin(*shares), value.cast("string")).otherwise(F.lit(OTHER))
-
-
-class Margin(NamedTuple):
-    """One dimension: the number of each cell's value, and each value's target share."""
-
-    codes: np.ndarray
-    shares: np.ndarray
-
-
-class Fit(NamedTuple):
-    log_factors: list[np.ndarray]
-    n_tokens: float
-    error: float
-
-
-def calibrate(counts: DataFrame, targets: Targets, n_tokens: float | None = None) -> Mixture:
-    """Rake `token_counts` to `targets`: for each dimension, a weight per value.
+            return rows.select(row, F.lit(0.0).alias("probability"))
+        keys = {f"value{i}": name for i, name in enumerate(self.log_factors)}
+        rows = rows.select(row, *(_value(dimensions[name]).alias(key) for key, name in keys.items()))
+        hot, total = HotKeys(rows, *([key] for key in keys)), F.lit(0.0)
+        for key, factors in zip(keys, self.log_factors.values()):
+            lookup = factors.select(F.col("value").alias(key), F.col("log_factor").alias(f"log_{key}"))
+            rows = join_lookup(rows, lookup, [key], "left", hot)
+            other = factors.where(F.col("value") == OTHER).agg(F.max("log_factor")).first()[0]
+            total += F.coalesce(f"log_{key}", F.lit(-np.inf if other is None else other))
+        return rows.select("row", F.exp(F.least(total, F.lit(0.0))).alias("probability"))
+
+
+def calibrate(
+    counts: DataFrame, targets: Targets, n_tokens: float | None = None, cells_in_memory: int = raking.CELLS_IN_MEMORY
+) -> Mixture:
+    """Rake `token_counts` to `targets`: for each dimension, a weight per value. There may be any number of values.
 
     A value without a target, null included, counts as `OTHER`, which is dropped unless it has a weight. So is a value
     without tokens, and the weights of the others are scaled to add up to 1. No document is repeated, so the mixture
     holds `n_tokens`, or by default as many as the targets allow. Targets that contradict each other are met as nearly
-    as raking can, and `Mixture.error` tells how nearly.
+    as raking can, and `Mixture.error` tells how nearly. `cells_in_memory` decides only where the work is done.
     """
-    if not targets or any(weight < 0 for shares in targets.values() for weight in shares.values()):
+    tables = [_target_table(counts.sparkSession, shares) for shares in targets.values()]
+    if not tables or not all(table.where(F.col("weight") < 0).isEmpty() for table in tables):
         raise ValueError("there must be targets, and none may be negative")
     if n_tokens is not None and n_tokens <= 0:
         raise ValueError("the mixture must hold some tokens")
-    if np.prod([len({*shares, OTHER}) for shares in targets.values()], dtype=float) > MAX_CELLS:
-        raise ValueError(f"the targets span more than {MAX_CELLS} cells; pool the small values under {OTHER}")
-    pooled = counts.groupBy(*(_pooled(F.col(name), shares).alias(name) for name, shares in targets.items()))
-    rows = sorted(map(tuple, pooled.agg(F.sum("n_tokens")).collect()))
-    rows = [row for row in rows if row[-1] and all(shares.get(value) for value, shares in zip(row, targets.values()))]
-    if not rows:
-        return Mixture(targets, {}, 0.0, 0.0)
-    *columns, tokens = zip(*rows)
-    values, margins = [], []
-    for column, shares in zip(columns, targets.values()):
-        distinct, codes = np.unique(np.array(column, object), return_inverse=True)
-        weights = np.array([shares[value] for value in distinct], float)
-        values.append(distinct)
-        margins.append(Margin(codes, weights / weights.sum()))
-    tokens = np.array(tokens, float)
-    fit = _largest_fit(tokens, margins) if n_tokens is None else rake(tokens, margins, n_tokens)
-    factors = {name: dict(zip(own, logs.tolist())) for name, own, logs in zip(targets, values, fit.log_factors)}
-    return Mixture(targets, factors, fit.n_tokens, fit.error)
-
-
-def rake(tokens: np.ndarray, margins: Sequence[Margin], total: float) -> Fit:
-    """Scale the cells to one margin after the other, until `total` of their `tokens` meet all margins at once."""
-    log_factors = [np.zeros(len(margin.shares)) for margin in margins]
-
-    def kept() -> np.ndarray:
-        return tokens * np.exp(np.minimum(sum(logs[margin.codes] for logs, margin in zip(log_factors, margins)), 0))
-
-    def excess(margin: Margin) -> np.ndarray:
-        return np.maximum(np.bincount(margin.codes, kept()), 1e-300) / (total * margin.shares)
-
-    for _ in range(_SWEEPS):
-        for logs, margin in zip(log_factors, margins):
-            logs -= np.log(excess(margin))
-        error = max(np.abs(excess(margin) - 1).max() for margin in margins)
-        if error <= _TOLERANCE:
-            break
-    return Fit(log_factors, float(kept().sum()), float(error))
-
-
-def _largest_fit(tokens: np.ndarray, margins: Sequence[Margin]) -> Fit:
-    """Bisect on the total, below what the scarcest value allows. If no total fits, that bound is used."""
-    low, high = 0.0, min((np.bincount(codes, tokens) / shares).min() for codes, shares in margins)
-    best = rake(tokens, margins, high)
-    for _ in range(_HALVINGS if best.error > _TOLERANCE else 0):
-        total = (low + high) / 2
-        attempt = rake(tokens, margins, total)
-        if attempt.error <= _TOLERANCE:
-            low, best = total, attempt
-        else:
-            high = total
-    return best
-
-
-def is_drawn(probability: Column, key: Sequence[Column], seed: int = 0) -> Column:
-    """Whether a row is in the sample. Rows that are equal in `key` share their draw."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53) < probability
-
-
-def mix_columns(docs: DataFrame, targets: Targets | None = None, seed: int = 0) -> dict[str, Column]:
-    """The columns `n_tokens`, `topic`, `probability` and `kept` for mixing `docs` by `source`, `lang` and topic.
+    cells = _cells(counts, list(targets), tables)
+    if cells.isEmpty():
+        release(cells)
+        return Mixture({}, 0.0, 0.0)
+    fit = raking.fit(cells, len(tables), n_tokens, cells_in_memory)
+    factors = {}
+    for name, table, logs in zip(targets, tables, fit.log_factors):
+        logs = table.join(logs, "value", "left").select("value", F.coalesce("log_factor", F.lit(-np.inf)))
+        factors[name] = materialize(logs.toDF("value", "log_factor").hint("rebalance"), "factors")
+    release(cells, *fit.log_factors)
+    return Mixture(factors, fit.n_tokens, fit.error)
+
+
+def _target_table(spark: SparkSession, shares: Mapping[str, float] | DataFrame) -> DataFrame:
+    if isinstance(shares, DataFrame):
+        return shares
+    columns = {"value": pa.array(list(shares), pa.string()), "weight": pa.array(list(shares.values()), pa.float64())}
+    return spark.createDataFrame(pa.table(columns)).withColumn("scarce", F.lit(False))
+
+
+def _cells(counts: DataFrame, names: Sequence[str], tables: Sequence[DataFrame]) -> DataFrame:
+    """The cells that have tokens and a weight in every dimension, in the form that `raking` takes."""
+    keys, margins = [f"value{i}" for i in range(len(names))], [f"margin{i}" for i in range(len(names))]
+    cells = counts.select("n_tokens", *(_value(F.col(name)).alias(key) for name, key in zip(names, keys)))
+    hot = HotKeys(cells, *([key] for key in keys))
+    for key, margin, table in zip(keys, margins, tables):
+        own = F.struct("value", F.col("weight").cast("double").alias("weight"), "scarce").alias(margin)
+        cells = join_lookup(cells, table.select(F.col("value").alias(key), own), [key], "left", hot)
+        rest = table.where(F.col("value") == OTHER).agg(F.max("weight")).first()[0] or 0
+        other = F.struct(F.lit(OTHER).alias("value"), F.lit(float(rest)).alias("weight"), F.lit(False).alias("scarce"))
+        cells = cells.withColumn(margin, F.coalesce(margin, other)).where(F.col(margin)["weight"] > 0)
+    cells = cells.groupBy(*margins).agg(F.sum("n_tokens").cast("double").alias("tokens"))
+    return materialize(cells.where(F.col("tokens") > 0), "cells")
+
+
+def draw(key: Sequence[Column], seed: int = 0) -> Column:
+    """A number from 0 to 1, which keeps a row if it is below the row's chance. Rows equal in `key` share it."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
+
+
+def mix_rows(docs: DataFrame, row: Column, targets: Targets | None = None, seed: int = 0) -> DataFrame:
+    """Each document's `row`, `n_tokens`, `topic`, `probability` and `kept`, for mixing by `source`, `lang` and topic.
 
     `targets` may name any of the three; the default is `tempered_targets` for all. A null source or language counts
     as `OTHER`. A null or empty text has no tokens and the chance of its cell, and a long one is counted and kept whole.
     Rows equal in `doc_id` and `text` share their draw, also where the id is null. The columns are computed from those
-    four alone, whatever else `docs` has. Of an empty table, or one without tokens, nothing is kept.
+    four alone, whatever else `docs` has. Of an empty table, or one without tokens, nothing is kept. The rows move only
+    if a dimension has too many values for its factors to be broadcast.
     """
-    measured = profile(F.col("text"))
-    dimensions = {"source": F.col("source"), "lang": F.col("lang"), "topic": measured["topic"]}
-    slim = docs.select("source", "lang", measured.alias("profile")).select("source", "lang", "profile.*")
-    counts = token_counts(slim, {name: F.col(name) for name in dimensions}, F.col("n_tokens"))
-    probability = calibrate(counts, targets or tempered_targets(counts, list(dimensions))).probability(dimensions)
-    return {
-        "n_tokens": measured["n_tokens"],
-        "topic": measured["topic"],
-        "probability": probability,
-        "kept": is_drawn(probability, [F.col("doc_id"), F.col("text")], seed),
-    }
+    drawn = draw([F.col("doc_id"), F.col("text")], seed).alias("draw")
+    rows = docs.select(row.alias("row"), "source", "lang", drawn, profile(F.col("text")).alias("profile"))
+    rows = rows.select("row", "source", "lang", "draw", "profile.*")
+    dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
+    counts = token_counts(rows, dimensions, F.col("n_tokens"))
+    mixture = calibrate(counts, targets or tempered_targets(counts, list(dimensions)))
+    chances = mixture.chances(rows, dimensions)
+    kept = (F.col("row.draw") < F.col("probability")).alias("kept")
+    return chances.select("row.row", "row.n_tokens", "row.topic", "probability", kept)
 
 
 def mix(docs: DataFrame, targets: Targets | None = None, seed: int = 0) -> DataFrame:
-    """The rows that `mix_columns` keeps, with all their columns."""
-    return docs.where(mix_columns(docs, targets, seed)["kept"])
+    """The rows that `mix_rows` keeps, with all their columns."""
+    return mix_rows(docs, F.struct("*"), targets, seed).where("kept").select("row.*")

@@ -101,9 +101,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance, and its draw, in the largest mixture whose shares are the roots of the present ones."""
+    """Each document's chance, and its draw, in the largest mixture whose shares are the roots of the present ones.
+
+    A scarce value that can't supply its share is kept whole.
+    """
     docs = tables.read(spark, data_dir, "documents")
-    return docs.select("doc_id", "source", "lang", *(v.alias(name) for name, v in mixing.mix_columns(docs).items()))
+    mixed = mixing.mix_rows(docs, F.struct("doc_id", "source", "lang"))
+    return mixed.select("row.*", "n_tokens", "topic", "probability", "kept")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,8 @@ def counts(spark, rows: list):
 
 def chances(spark, mixture, cells) -> dict:
     rows = counts(spark, [(*cell, 0) for cell in cells])
-    probability = mixture.probability({name: F.col(name) for name in TARGETS})
-    return {(source, lang): chance for source, lang, chance in rows.select(*TARGETS, probability).collect()}
+    found = mixture.chances(rows, {name: F.col(name) for name in TARGETS})
+    return {(row.source, row.lang): chance for row, chance in found.collect()}
 
 
 def shares(chance: dict, tokens: dict, dimension: int) -> dict:
@@ -57,13 +57,48 @@ def test_values_without_a_target_are_pooled(spark):
     cells = [(source, "en") for source in ("a", None, "c", "absent")]
     assert list(chances(spark, only_a, cells).values()) == [1, 0, 0, 0]
     assert mixing.calibrate(rows, {"source": {"a": 1, OTHER: 1}}).n_tokens == pytest.approx(200)
-    assert mixing.tempered_targets(rows, ["source"], n_named=1) == {"source": {"a": 0.5, OTHER: 0.5}}
+    weights = dict(mixing.tempered_targets(rows, ["source"])["source"].select("value", "weight").collect())
+    scale = 0.8 / (100**0.5 + 60**0.5)
+    assert weights == pytest.approx({"a": scale * 100**0.5, "c": scale * 60**0.5, OTHER: 0.2})
 
 
-def test_too_many_cells_are_refused(spark):
+def test_targets_may_span_any_number_of_cells(spark):
     many = dict.fromkeys(map(str, range(2000)), 1)
-    with pytest.raises(ValueError, match="cells"):
-        mixing.calibrate(counts(spark, []), {"source": many, "lang": many})
+    rows = counts(spark, [(value, value, 10 + int(value)) for value in many])
+    assert mixing.calibrate(rows, {"source": many, "lang": many}).n_tokens == pytest.approx(20_000)
+
+
+def mixed_chances(spark, cells: list) -> dict:
+    """The chances in the default mixture, for one made-up document per source, language and number of words."""
+    rows = [(i, "lengthy " * n, source, lang) for i, (source, lang, n) in enumerate(cells)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    return {tuple(row.row): row.probability for row in mixing.mix_rows(docs, F.struct("source", "lang")).collect()}
+
+
+def test_each_of_many_sources_has_its_own_target(spark):
+    sizes = 100_000 // np.arange(1, 501)
+    chance = mixed_chances(spark, [(f"s{i}", "en", int(n)) for i, n in enumerate(sizes)])
+    least = sizes[::-1][sizes[::-1].cumsum() > 0.01 * sizes.sum()][0]
+    assert [chance[f"s{i}", "en"] for i in range(500)] == pytest.approx(np.minimum(least / sizes, 1) ** 0.5, rel=1e-3)
+
+
+@pytest.mark.parametrize("lang", ["en", "xx"])
+def test_a_stray_source_is_kept_whole_and_does_not_shrink_the_mixture(spark, lang):
+    chance = mixed_chances(spark, [("a", "en", 40_000), ("b", "en", 10_000), ("stray", lang, 1)])
+    assert chance == pytest.approx({("a", "en"): 0.5, ("b", "en"): 1, ("stray", lang): 1}, rel=1e-3)
+
+
+@pytest.mark.parametrize("names, n_tokens", [(["source"], None), (["source", "lang"], 60_000)])
+def test_raking_by_joins_gives_the_same_chances(spark, no_broadcast, names, n_tokens):
+    tokens = {(f"s{i}", lang): n // i + i % 7 for i in range(1, 301) for lang, n in [("en", 90_000), ("de", 30_000)]}
+    tokens |= {(None, "en"): 9000, (None, "de"): 4000, ("stray", "de"): 1}
+    rows = counts(spark, [(*cell, n) for cell, n in tokens.items()])
+    targets = mixing.tempered_targets(rows, names)
+    in_memory, joined = (mixing.calibrate(rows, targets, n_tokens, cells_in_memory=n) for n in (len(tokens), 0))
+    assert joined.error < 1e-3 and joined.n_tokens == pytest.approx(in_memory.n_tokens)
+    chance = chances(spark, joined, tokens)
+    assert chance == pytest.approx(chances(spark, in_memory, tokens)) and chance["stray", "de"] == 1
+    assert shares(chance, tokens, 0)[None] == pytest.approx(13_000 / sum(tokens.values()), rel=1e-3)
 
 
 def test_the_sample_follows_the_targets(spark, delivered):
