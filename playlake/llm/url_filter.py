@@ -71,7 +71,8 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
 
     Every seed sends out one unit. A host keeps `1 - damping` of what arrives and passes the rest on in equal parts,
     along its links for trust and against them for distrust. Scores therefore don't shrink as the graph grows. Each step
-    is stored, and the walk ends once no host has more than `tolerance` left to pass on.
+    is stored, and the walk ends once all hosts together have no more than `tolerance` left to pass on, so that no score
+    falls short by more than that.
     """
     directions = F.array(
         F.struct(F.col("source").alias("host"), F.lit(True).alias("trusted"), F.col("target").alias("next")),
@@ -82,7 +83,7 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, toleran
     moves = materialize(join_lookup(edges, materialize(degrees, "degrees"), ["host", "trusted"]), "moves")
     release(edges)
     steps = [materialize(seeds.select("host", "trusted").distinct().withColumn("mass", F.lit(1.0)), "walk")]
-    while not steps[-1].where(F.col("mass") > tolerance).isEmpty():
+    while (steps[-1].agg(F.sum("mass")).first()[0] or 0) > tolerance:
         # Both sides are stored tables, so adaptive execution splits the links of a hub among tasks.
         passed = moves.join(steps[-1], ["host", "trusted"]).groupBy(F.col("next").alias("host"), "trusted")
         steps.append(materialize(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), "walk"))

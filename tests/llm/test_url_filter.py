@@ -95,3 +95,12 @@ def test_ties_and_empty_tables(spark):
     assert url_filter.judge_pages(page, tied).first().verdict == "block"
     assert url_filter.judge_pages(page, tied.limit(0)).first().verdict == "allow"
     assert url_filter.judge_pages(page.limit(0), tied).collect() == []
+
+
+def test_mass_that_is_spread_thinly_and_gathers_again_is_followed(spark):
+    farms = [f"farm{i}.org" for i in range(1000)]
+    links = {"spam.net": [], "hub.org": farms} | dict.fromkeys(farms, ["spam.net"])
+    table = [(None, f"https://{host}/", "".join(f'<a href="//{to}/">' for to in links[host])) for host in links]
+    found = url_filter.judge_pages(pages(spark, table), rules(spark, [("block", "net", "")]))
+    hub = found.where("host = 'hub.org'").first()
+    assert hub.distrust == pytest.approx(0.15 * 0.85**2) and hub.verdict == "block"
