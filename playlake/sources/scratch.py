@@ -1,10 +1,13 @@
 """Working space for intermediate results, in the shared folder named by `spark.checkpoint.dir`."""
 
+import contextlib
 import functools
 import re
 import tempfile
+import threading
 import uuid
 import weakref
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +17,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _materialized_at: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+# For each session that is dropping shuffle files: how many threads ask for it, and the setting before the first did.
+_dropping: dict[SparkSession, tuple[int, str]] = {}
+_dropping_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,13 +58,26 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 def materialize_large(rows: DataFrame, name: str) -> DataFrame:
     """`materialize`, freeing the shuffle files behind the table at once instead of at the next garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with _dropping_shuffle_files(rows.sparkSession):
         return materialize(rows, name)
+
+
+@contextlib.contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """The setting is the whole session's, so only the last thread to leave puts it back."""
+    with _dropping_lock:
+        n_threads, before = _dropping.get(spark) or (0, spark.conf.get(_DROP_SHUFFLE_FILES))
+        _dropping[spark] = n_threads + 1, before
+        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        with _dropping_lock:
+            n_threads, before = _dropping.pop(spark)
+            if n_threads > 1:
+                _dropping[spark] = n_threads - 1, before
+            else:
+                spark.conf.set(_DROP_SHUFFLE_FILES, before)
 
 
 def release(*tables: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Reading JSON, restoring archives and finding working space. The broken JSON here is made up on purpose."""
 
+import contextlib
 import json
 from collections import Counter
 from pathlib import Path
@@ -213,6 +214,16 @@ def test_only_stored_intermediate_results_can_be_released(spark, tmp_path):
     assert not folder.exists()
 
 
+def test_overlapping_large_writes_leave_the_session_as_it_was(spark):
+    before = spark.conf.get(scratch._DROP_SHUFFLE_FILES)
+    with contextlib.ExitStack() as first, contextlib.ExitStack() as second:
+        for writer in (first, second):
+            writer.enter_context(scratch._dropping_shuffle_files(spark))
+        first.close()
+        assert spark.conf.get(scratch._DROP_SHUFFLE_FILES) == "true"
+    assert spark.conf.get(scratch._DROP_SHUFFLE_FILES) == before
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3), "numbers")
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
