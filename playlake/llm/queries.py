@@ -46,13 +46,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from each document because a 400-byte string occurs twice, and a digest of what remains."""
+    """What is cut from each document because a 400-byte string occurs twice, and the `text` that remains.
+
+    The digest is of the remaining bytes. In the text, what a cut leaves of a character becomes U+FFFD.
+    """
     return suffix_dedup.remove_repeats(tables.read(spark, data_dir, "documents"), window=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeat"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

@@ -83,11 +83,12 @@ def test_the_sort_stops_at_its_depth():
         assert set(suffix_dedup.repeated_suffixes(data, suffixes, np.zeros_like(suffixes), depth)) == expected
 
 
-def test_the_query_digests_what_remains(spark, delivered):
+def test_the_query_returns_and_digests_what_remains(spark, delivered):
     folder = delivered("sf0.001")
     texts = [row.text for row in spark.read.parquet(f"{folder}/documents.parquet").orderBy("doc_id").collect()]
     expected = [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        + (bool(spans), kept.decode(errors="replace"))
         for text, (spans, kept) in zip(texts, brute_force(texts, 400))
     ]
     assert [tuple(row)[1:] for row in queries.repeated_passages(spark, folder).orderBy("doc_id").collect()] == expected
