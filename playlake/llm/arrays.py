@@ -105,3 +105,11 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         while ((higher := roots[roots]) != roots).any():
             roots = higher
     return roots
+
+
+def factorise(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct key, in the order of the keys, and for every position the number of its key."""
+    order = np.argsort(keys)
+    starts, numbers = run_starts(keys[order]), np.empty(len(keys), np.int64)
+    numbers[order] = owners(np.r_[starts, len(keys)])
+    return order[starts], numbers

@@ -7,8 +7,11 @@ from playlake.llm import (
     decontamination,
     embedding_dedup,
     html_extraction,
+    lexical_search,
+    lm_scoring,
     minhash,
     mixing,
+    prefix_trie,
     quality,
     sharding,
     suffix_dedup,
@@ -119,3 +122,25 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where sets of three-word shingles with a similarity of 85% are linked."""
     scheme = minhash.MinHash(shingle_words=3, percent=85)
     return minhash.near_duplicates(tables.read(spark, data_dir, "documents"), scheme)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Pitman-Yor trigram model that hasn't seen the `held_out` seventh."""
+    held_out = (tables.id_checksum(F.col("doc_id")) % 7).eqNullSafe(2)
+    scores = lm_scoring.score_documents(tables.read(spark, data_dir, "documents"), learn_from=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, by BM25 with k1 = 1.2 and b = 0.25."""
+    docs, benchmark = (tables.read(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search(docs, benchmark, n_best=20, formula=lexical_search.Bm25(k1_tenths=12, b_percent=25))
+
+
+def shared_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nodes of the prefix trie, where each conversation takes up to five turns from the first of its hundred."""
+    conv_id = F.col("conv_id")
+    conversations = tables.read(spark, data_dir, "conversations")
+    trie = prefix_trie.build(conversations, base=conv_id - conv_id % 100, n_head=tables.id_checksum(conv_id) % 6)
+    nodes = trie.nodes.drop("ref").join(prefix_trie.end_digests(trie.ends), prefix_trie.NODE, "left")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))

@@ -18,9 +18,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(data_dir, f"{name}.parquet"))
 
 
+def id_checksum(row_id: Column) -> Column:
+    """The unsigned CRC-32 of a decimal id, by which any tool can repeat a split."""
+    return F.crc32(row_id.cast("string").cast("binary"))
+
+
 def is_held_out(doc_id: Column) -> Column:
     """The third of the ids whose labels no model learns from, so that they can measure it."""
-    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+    return id_checksum(doc_id) % 3 == 1
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

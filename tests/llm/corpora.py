@@ -1,7 +1,10 @@
 """Small corpora for the tests. Every text here is made up."""
 
 import random
+from importlib import resources
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,3 +41,11 @@ def lowest_reachable(nodes, links) -> dict:
             members[a] |= members[b]
             members.update(dict.fromkeys(members[b], members[a]))
     return {node: min(group) for node, group in members.items()}
+
+
+def by_sql(name: str, **tables: DataFrame) -> pa.Table:
+    """What a statement in the package's `sql` folder gives for some tables."""
+    with duckdb.connect() as database:
+        for table, rows in tables.items():
+            database.register(table, rows.toArrow())
+        return pa.table(database.sql((resources.files("playlake.llm") / "sql" / f"{name}.sql").read_text("utf-8")))
