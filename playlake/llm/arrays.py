@@ -91,9 +91,13 @@ def chain_hashes(hashes: np.ndarray, next_hashes: np.ndarray) -> np.ndarray:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit values: the finaliser of SplitMix64."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    mixed = values >> np.uint64(30)
+    mixed ^= values
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> np.uint64(27)
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> np.uint64(31)
+    return mixed
 
 
 def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -107,9 +111,24 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def factorise(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct key, in the order of the keys, and for every position the number of its key."""
-    order = np.argsort(keys)
-    starts, numbers = run_starts(keys[order]), np.empty(len(keys), np.int64)
-    numbers[order] = owners(np.r_[starts, len(keys)])
+def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct hash, in the order of the hashes, and for every position the number of its hash."""
+    # Sorting values is several times faster than sorting positions, so the positions ride in the low bits.
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    starts, numbers = run_starts(ordered), np.zeros(len(hashes), np.int64)
+    numbers[starts[1:]] = 1
+    numbers[order] = np.cumsum(numbers)
     return order[starts], numbers
+
+
+def positions_by_number(numbers: np.ndarray) -> list[np.ndarray]:
+    """For each of some small numbers that occurs, in ascending order, its positions. None may be negative."""
+    # NumPy sorts narrow integers by radix.
+    narrow = numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    return np.split(order, run_starts(narrow[order]))[1:]

@@ -15,12 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays, parcels
-from playlake.llm.words import split_words
+from playlake.llm.words import hash_words
 from playlake.operators.membership import join_sparse
 from playlake.sources.scratch import materialize_large, release
 
@@ -29,32 +28,34 @@ _END, _START, _FIRST_WORD = 0, 1, 2
 _CONTEXTS_PER_BUCKET = 3
 # Every task is told of the shared contexts, so only this many, the most frequent, can be.
 _MOST_SHARED = 1 << 20
+_PLACE_BITS = 18
 _BYTES_PER_TOKEN = 6
 _DRAWS_PER_BUCKET = 24
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted `hashes` of the commonest words, and the short `numbers` that stand for them."""
+    """A table in which a hash's highest bits name a place, held by the commonest such word with its short number."""
 
     hashes: np.ndarray
     numbers: np.ndarray
 
     @classmethod
     def of(cls, commonest_first: np.ndarray) -> "Vocabulary":
-        hashes = np.r_[np.arange(_FIRST_WORD, dtype=np.uint64), commonest_first]
-        return cls(np.sort(hashes), np.argsort(hashes).astype(np.uint64))
+        hashes, numbers = (np.zeros(1 << _PLACE_BITS, kind) for kind in (np.uint64, np.uint16))
+        places, ranks = np.unique(commonest_first >> np.uint64(64 - _PLACE_BITS), return_index=True)
+        hashes[places], numbers[places] = commonest_first[ranks], ranks + _FIRST_WORD
+        return cls(hashes, numbers)
 
     def shortened(self, hashes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.hashes, hashes, "right") - 1
-        return np.where(self.hashes[at] == hashes, self.numbers[at], hashes)
+        places = (hashes >> np.uint64(64 - _PLACE_BITS)).view(np.int64)
+        return np.where(self.hashes[places] == hashes, self.numbers[places], hashes)
 
     def n_grams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """All tokens of the texts, then the word before each, and so on backwards; and each token's text."""
-        words = split_words(texts)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.vocabulary), np.uint64, len(words.vocabulary))
-        names = self.shortened(np.maximum(hashes, parcels.SHORT))
-        columns, bounds = [np.insert(names[words.codes], words.bounds[1:], _END)], words.bounds + np.arange(len(texts) + 1)
+        hashes, bounds = hash_words(texts)
+        columns = [np.insert(self.shortened(np.maximum(hashes, parcels.SHORT)), bounds[1:], _END)]
+        bounds += np.arange(len(bounds))
         for _ in range(order - 1):
             columns.append(np.roll(columns[-1], 1))
             columns[-1][bounds[:-1]] = _START
@@ -99,10 +100,17 @@ class Layout:
             found[tokens] = at[is_shared]
         return found
 
+    def shortest_own(self, keys: Sequence[np.ndarray], shared: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The key of each token's context that is one word longer than its `longest_shared`, if it has one."""
+        depths = self.depths[shared]
+        for depth, longer in enumerate(keys[1:]):
+            otherwise = np.where(depths == depth, longer, otherwise)
+        return otherwise
+
     def buckets(self, keys: Sequence[np.ndarray], places: np.ndarray) -> np.ndarray:
         """Each token's bucket. `places` spread the tokens that have no context of their own."""
         shared = self.longest_shared(keys)
-        own = np.choose(self.depths[shared], [*keys[1:], places])
+        own = self.shortest_own(keys, shared, places)
         return ((self.keys[shared] >> np.uint64(1)) + own % self.ways[shared]) % np.uint64(self.n_buckets)
 
 

@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from playlake.llm import arrays, parcels
 from playlake.llm.contexts import Layout, context_keys, plan_layout
-from playlake.llm.restaurants import Franchise
+from playlake.llm.restaurants import Franchise, Prior
 from playlake.sources.scratch import materialize_large, release
 
 # A bucket asks once for each distinct dish, which makes several times fewer requests than it has tokens.
 _BUCKETS_PER_SHARD = 3
+# A bucket is sampled in parts of about this many tokens, which keeps their arrays in the CPU's cache.
+_TOKENS_AT_ONCE = 1 << 16
 _LEARNED, _NO_ID = 1, 2
 
 
@@ -58,9 +60,8 @@ class PitmanYor:
     def order(self) -> int:
         return len(self.discounts)
 
-    @property
-    def priors(self) -> list[tuple[float, float]]:
-        return [(discount, self.concentration) for discount in self.discounts]
+    def priors(self) -> list[Prior]:
+        return [Prior(discount, self.concentration) for discount in self.discounts]
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,7 @@ class _Sampler:
 
     def score_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, mail in parcels.opened(batches):
-            yield self._bucket(number, mail).scores(mail.pop("tokens")[-1])
+            yield self._bucket(number, mail).scores()
 
     def seat_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, mail in parcels.opened(batches):
@@ -116,11 +117,11 @@ class _Sampler:
     def _seat_shard(self, requests: np.ndarray, rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
         model, layout = self.model, self.layout
         words, (bucket, slot, shared, n_learned, arrivals) = requests[0], requests[1:].view(np.int64)
-        word = arrays.factorise(words)[1]
+        word = arrays.factorise(arrays.scramble(words))[1]
         counts = np.bincount(word, n_learned).astype(np.int64)
-        uniform = np.array([1 / (self.n_shards * np.count_nonzero(counts) + 1)])
+        uniform = np.full(len(words), 1 / (self.n_shards * np.count_nonzero(counts) + 1))
         paths, depths = layout.paths[:, shared], layout.depths[shared]
-        franchise = Franchise(model.priors, paths, words, 0, depths, arrivals, np.zeros_like(word), uniform)
+        franchise = Franchise(model.priors(), paths, words, 0, depths, arrivals, uniform)
         restaurants = [np.searchsorted(layout.keys, level.contexts) for level in franchise.levels]
         for level, numbers in zip(franchise.levels, restaurants):
             level.other_customers = (1 - 1 / self.n_shards) * self.customers[numbers]
@@ -132,7 +133,7 @@ class _Sampler:
             if sweep >= model.n_burn_in:
                 customers, tables = customers + franchise.customers, tables + franchise.tables
         for level in franchise.levels:
-            seated[level.dishes] = (customers - level.discount * tables)[level.dishes] / model.n_samples
+            seated[level.dishes] = (customers - level.prior.discount * tables)[level.dishes] / model.n_samples
         upwards = [franchise.dish]
         while len(upwards) <= layout.depths.max():
             upwards.append(franchise.parent[upwards[-1]])
@@ -169,41 +170,55 @@ class _Sampler:
 
 
 class _Bucket:
-    """The restaurants of one bucket after their burn-in. A *slot* is a dish of a shared restaurant above them."""
+    """The tokens of one bucket. A *slot* is a dish of a shared restaurant that some of them lead up to."""
 
     def __init__(self, sampler: _Sampler, mail: dict[str, np.ndarray], rng: np.random.Generator):
-        self._sampler, self._rng, model, layout = sampler, rng, sampler.model, sampler.layout
-        self._flags, words, *history = mail["tokens"][: model.order + 1]
-        keys, learned = context_keys(history, len(words)), (self._flags & _LEARNED).astype(np.float64)
-        shared = layout.longest_shared(keys)
-        examples, self._slot = arrays.factorise(arrays.chain_hashes(layout.keys[shared], words))
-        self._words, self._shared = words[examples], shared[examples]
-        self._n_learned = np.bincount(self._slot, learned)
+        self._sampler, self._rng, self._tokens = sampler, rng, mail.pop("tokens")
+        self._flags, self._words, *history = self._tokens[: sampler.model.order + 1]
+        self._keys, self._learned = context_keys(history, len(self._words)), self._flags & _LEARNED > 0
+        self._shared = sampler.layout.longest_shared(self._keys)
+        self._examples, self._slot = arrays.factorise(sampler.layout.keys[self._shared] ^ arrays.scramble(self._words))
+        restaurant, self._n_learned = self._shared[self._examples], np.bincount(self._slot, self._learned)
         if sampler.exchanges:
-            _, self._word_counts, *seated = mail["replies"][:, np.argsort(mail["replies"][0])]
-            chances = sampler.shared_chances(self._shared, np.array(seated, np.uint32).view(np.float32))
+            replies = np.empty_like(mail["replies"])
+            replies[:, mail["replies"][0]] = mail["replies"]
+            self._word_counts = replies[1]
+            self._chances = sampler.shared_chances(restaurant, replies[2:].astype(np.uint32).view(np.float32))
         else:
-            chances = self._n_learned / (np.bincount(self._shared, self._n_learned)[self._shared] + 1)
-        first = layout.depths[shared] + 1
-        self._franchise = Franchise(model.priors, keys, words, first, model.order - 1, learned, self._slot, chances)
-        for _ in range(model.n_burn_in):
-            self._franchise.sweep(rng)
+            self._chances = self._n_learned / (np.bincount(restaurant, self._n_learned)[restaurant] + 1)
+
+    def _burnt_in(self) -> Iterator[tuple[np.ndarray, Franchise]]:
+        """Some tokens at a time, with the restaurants that hold them and no others."""
+        model, layout = self._sampler.model, self._sampler.layout
+        priors, n_parts = model.priors(), np.uint64(math.ceil(len(self._words) / _TOKENS_AT_ONCE))
+        for some in arrays.positions_by_number(layout.shortest_own(self._keys, self._shared, self._words) % n_parts):
+            keys, first = [keys[some] for keys in self._keys], layout.depths[self._shared[some]] + 1
+            arrivals, outside = self._learned[some], self._chances[self._slot[some]]
+            franchise = Franchise(priors, keys, self._words[some], first, model.order - 1, arrivals, outside)
+            for _ in range(model.n_burn_in):
+                franchise.sweep(self._rng)
+            yield some, franchise
 
     def requests(self, number: int) -> pa.RecordBatch:
         """For the shard of each slot's word: the training tokens below the slot, and the customers that it gets."""
-        slots = np.arange(len(self._words))
-        counts = [self._n_learned, self._franchise.customers[slots]]
-        shards = arrays.scramble(self._words) % np.uint64(self._sampler.n_shards)
-        return parcels.pack("requests", shards, [self._words, np.full_like(slots, number), slots, self._shared, *counts])
-
-    def scores(self, ids: np.ndarray) -> pa.RecordBatch:
+        words, slots = self._words[self._examples], np.arange(len(self._examples))
+        customers = np.zeros(len(slots))
+        for some, franchise in self._burnt_in():
+            np.add.at(customers, self._slot[some], franchise.customers[: len(some)])
+        columns = [words, np.full_like(slots, number), slots, self._shared[self._examples], self._n_learned, customers]
+        return parcels.pack("requests", arrays.scramble(words) % np.uint64(self._sampler.n_shards), columns)
+
+    def scores(self) -> pa.RecordBatch:
         """What the bucket's tokens add to the figures of their documents."""
-        sampler, chances = self._sampler, 0.0
-        for _ in range(sampler.model.n_samples):
-            self._franchise.sweep(self._rng)
-            chances = chances + self._franchise.predictive() / sampler.model.n_samples
+        sampler, ids, chances = self._sampler, self._tokens[-1], np.zeros(len(self._words))
+        for some, franchise in self._burnt_in():
+            total = 0.0
+            for _ in range(sampler.model.n_samples):
+                franchise.sweep(self._rng)
+                total += franchise.predictive()
+            chances[some] = total / sampler.model.n_samples
         add_one = np.log10((self._word_counts + 1) / (sampler.n_tokens + sampler.n_words + 1))
-        examples, document = arrays.factorise(ids)
+        examples, document = arrays.factorise(arrays.scramble(ids))
         document[self._flags & _NO_ID > 0] = len(examples)
 
         def summed(values: np.ndarray | None) -> np.ndarray:
@@ -212,9 +227,9 @@ class _Bucket:
         figures = {
             "doc_id": pa.concat_arrays([pa.array(ids[examples].view(np.int64)), pa.nulls(1, pa.int64())]),
             "n_tokens": summed(None),
-            "n_known": summed(self._word_counts[self._slot] > 0).astype(np.int64),
+            "n_known": summed((self._word_counts > 0)[self._slot]).astype(np.int64),
             "base_score": summed(add_one[self._slot]),
-            "score": summed(np.log10(chances)[self._franchise.dish]),
+            "score": summed(np.log10(chances)),
         }
         return pa.record_batch(figures).filter(pa.array(figures["n_tokens"] > 0))
 

@@ -24,16 +24,13 @@ _HEADER = "<3q"
 
 def pack(label: str, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
     """One parcel per address, which may not be negative. Record `i` is element `i` of each integer column."""
-    # NumPy sorts narrow integers by radix.
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    starts, codec = arrays.run_starts(addresses[order]), pa.Codec("zstd", 1)
-    records = np.array([column[order].astype(np.uint64, copy=False) for column in columns])
-    packed = [_packed(records[:, first:end], codec) for first, end in itertools.pairwise([*starts, len(order)])]
+    groups, codec = arrays.positions_by_number(addresses), pa.Codec("zstd", 1)
+    records = np.array([column.astype(np.uint64, copy=False) for column in columns])
     return pa.record_batch(
         {
-            "label": pa.array([label] * len(packed), pa.string()),
-            "address": addresses[order[starts]].astype(np.int64),
-            "records": pa.array(packed, pa.binary()),
+            "label": pa.array([label] * len(groups), pa.string()),
+            "address": addresses[[rows[0] for rows in groups]].astype(np.int64),
+            "records": pa.array([_packed(records.take(rows, axis=1), codec) for rows in groups], pa.binary()),
         }
     )
 

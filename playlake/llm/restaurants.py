@@ -9,7 +9,6 @@ Given one auxiliary draw per restaurant and a draw of its parent's word probabil
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
@@ -18,6 +17,8 @@ from playlake.llm import arrays
 # Up to 2 ** this many customers, tables are drawn from their exact distribution.
 _EXACT_BITS = 8
 _TINY = 1e-300
+# The log of a chance that no draw can hit, yet far from underflow, which is slow.
+_NEVER = -100
 
 
 def log_stirling(discount: float, size: int) -> np.ndarray:
@@ -30,21 +31,23 @@ def log_stirling(discount: float, size: int) -> np.ndarray:
     return logs
 
 
-class TableSampler:
-    """Draws the number of tables `t` of dishes with a chance in proportion to the Stirling number times `rate ** t`."""
+class Prior:
+    """The Pitman-Yor process of all restaurants of one depth."""
 
-    def __init__(self, discount: float):
-        self._discount, self._logs = discount, log_stirling(discount, 1 << _EXACT_BITS).T.copy()
+    def __init__(self, discount: float, concentration: float):
+        self.discount, self.concentration = discount, concentration
+        self._logs = log_stirling(discount, 1 << _EXACT_BITS).T.copy()
 
-    def draw(self, customers: np.ndarray, rates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    def draw_tables(self, customers: np.ndarray, rates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+        """For each dish `t` tables, with a chance in proportion to the Stirling number times `rate ** t`."""
         tables, free = np.minimum(customers, 1), np.flatnonzero(customers > 1)
         counts, log_rates = customers[free].astype(np.int64), np.log(rates[free] + _TINY)
         widths = np.frexp(counts - 1)[1]
         for bits in range(1, _EXACT_BITS + 1):
             some, options = np.flatnonzero(widths == bits), np.arange(1, (1 << bits) + 1)
-            logs = self._logs[options].take(counts[some], axis=1) + np.outer(options, log_rates[some])
-            weights = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-            tables[free[some]] = 1 + (weights < rng.random(len(some)) * weights[-1]).sum(axis=0)
+            logs = self._logs[1 : len(options) + 1].take(counts[some], axis=1) + np.outer(options, log_rates[some])
+            up_to = np.tri(len(options)) @ np.exp(np.maximum(logs - logs.max(axis=0), _NEVER))
+            tables[free[some]] = 1 + (up_to < rng.random(len(some)) * up_to[-1]).sum(axis=0)
         crowded = widths > _EXACT_BITS
         tables[free[crowded]] = self._draw_crowded(counts[crowded], log_rates[crowded], rng)
         return tables
@@ -55,108 +58,111 @@ class TableSampler:
         The weights are the coefficients of exp(rate * (1 - (1 - x) ** d) / d). Newton's steps find the log odds of the
         x at which the tables are expected to seat exactly the customers.
         """
-        d = self._discount
+        d = self.discount
         odds = wanted = np.log(counts) - log_rates
         for _ in range(12):
             log_x, log_rest = -np.logaddexp(0, -odds), -np.logaddexp(0, odds)
             odds = odds + (wanted - log_x + (1 - d) * log_rest) / (1 - d * np.exp(log_x))
         mean = np.exp(log_rates) * -np.expm1(d * log_rest) / d
         mean_less_variance = counts * np.exp(log_rest) / (1 - d * np.exp(log_x))
-        trials = np.clip(np.round(mean**2 / (mean_less_variance + 1e-30)), 1, counts - 1).astype(np.int64)
-        return 1 + rng.binomial(trials, np.minimum(mean * (1 - 1 / counts) / trials, 1))
+        trials = np.clip(np.round(mean**2 / (mean_less_variance + 1e-30)) - 1, 1, 1000 * counts).astype(np.int64)
+        return np.minimum(1 + rng.binomial(trials, np.minimum(mean * (1 - 1 / counts) / trials, 1)), counts)
 
 
-@dataclass
 class Level:
-    """The restaurants of one depth, with the `contexts` that name them, and their stretch of the franchise's dishes.
+    """The restaurants of one depth, named by their `contexts`, with the `restaurant` of each of a stretch of `dishes`.
 
     Where other tasks hold further dishes of the restaurants, `other_customers` and `other_tables` stand for those.
     """
 
-    discount: float
-    concentration: float
-    sampler: TableSampler
-    contexts: np.ndarray
-    dishes: slice
-    restaurant: np.ndarray
-    other_customers: np.ndarray | float = 0.0
-    other_tables: np.ndarray | float = 0.0
+    def __init__(self, prior: Prior, contexts: np.ndarray, dishes: slice, restaurant: np.ndarray):
+        self.prior, self.contexts, self.dishes, self.restaurant = prior, contexts, dishes, restaurant
+        self.other_customers = self.other_tables = np.zeros(len(contexts))
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per restaurant, the sum of a value that is given for all dishes of the franchise."""
         return np.bincount(self.restaurant, values[self.dishes], len(self.contexts))
 
 
+class _Choices:
+    """The dishes of a level that may get several customers. Most dishes can't, and have only one seating."""
+
+    def __init__(self, level: Level, most_customers: np.ndarray, parent: np.ndarray):
+        own = np.flatnonzero(most_customers[level.dishes] > 1)
+        has_choice = np.bincount(level.restaurant[own], minlength=len(level.contexts)) > 0
+        self.dishes, self.restaurants = level.dishes.start + own, np.flatnonzero(has_choice)
+        self.parents, self.owners = parent[self.dishes], np.cumsum(has_choice)[level.restaurant[own]] - 1
+        self.n_alone = level.totals(most_customers == 1)[self.restaurants]
+
+
 class Franchise:
     """The dishes that some entries lead to, at first with one table each.
 
     Entry `i` is `words[i]` in the restaurants `contexts[depth][i]` for the depths from `first[i]` to `last[i]`, and
-    brings `arrivals[i]` customers to the deepest, its `dish`. Above the first lies the dish `outside[i]`, which is seated
-    elsewhere and has a fixed chance in `outside_chances`. Those dishes keep their numbers, and only gather customers.
+    brings `arrivals[i]` customers to the deepest, its `dish`. Above the first lies a dish that is seated elsewhere and
+    has the fixed chance `outside[i]`. It has the number `i` here, and only gathers customers; where several entries lead
+    to the same dish, one of them gets all that it sends up.
     """
 
     def __init__(
         self,
-        priors: Sequence[tuple[float, float]],
+        priors: Sequence[Prior],
         contexts: Sequence[np.ndarray],
         words: np.ndarray,
         first: np.ndarray | int,
         last: np.ndarray | int,
         arrivals: np.ndarray,
         outside: np.ndarray,
-        outside_chances: np.ndarray,
     ):
-        self.levels, self.dish, self.parent = [], outside.copy(), np.arange(len(outside_chances))
+        self.levels, self.dish, self.parent = [], np.arange(len(words)), np.arange(len(words))
+        mixed = arrays.scramble(words)
         for depth, (keys, prior) in enumerate(zip(contexts, priors)):
-            entries = np.flatnonzero(np.broadcast_to((first <= depth) & (depth <= last), len(words)))
-            examples, dish = arrays.factorise(arrays.chain_hashes(keys[entries], words[entries]))
-            examples, n_before = entries[examples], len(self.parent)
-            named, restaurant = arrays.factorise(keys[examples])
-            self.parent = np.r_[self.parent, self.dish[examples]]
-            self.dish[entries] = n_before + dish
-            dishes = slice(n_before, len(self.parent))
-            self.levels.append(Level(*prior, TableSampler(prior[0]), keys[examples[named]], dishes, restaurant))
-        self._outside_chances = outside_chances
-        self._arrivals = np.bincount(self.dish, arrivals, len(self.parent))
-        self.customers, self.tables = self._arrivals.copy(), np.zeros(len(self.parent))
-        for level in reversed(self.levels):
-            self._seat(level, np.minimum(self.customers[level.dishes], 1))
-
-    def _seat(self, level: Level, tables: np.ndarray) -> None:
-        self.tables[level.dishes] = tables
-        self.customers[: level.dishes.start] += np.bincount(self.parent[level.dishes], tables, level.dishes.start)
-
-    def _blank_chances(self) -> np.ndarray:
-        return np.r_[self._outside_chances, np.zeros(len(self.parent) - len(self._outside_chances))]
-
-    def seated(self, level: Level) -> np.ndarray:
-        """The weight with which each dish's tables attract a new customer."""
-        return self.customers[level.dishes] - level.discount * self.tables[level.dishes]
+            entries = np.flatnonzero((first <= depth) & (depth <= last))
+            if len(entries):
+                examples, dish = arrays.factorise((keys ^ mixed)[entries])
+                examples, n_before = entries[examples], len(self.parent)
+                named, restaurant = arrays.factorise(keys[examples])
+                self.parent = np.r_[self.parent, self.dish[examples]]
+                self.dish[entries] = n_before + dish
+                self.levels.append(Level(prior, keys[examples[named]], slice(n_before, len(self.parent)), restaurant))
+        self.customers, self.tables = np.bincount(self.dish, arrivals, len(self.parent)), np.zeros(len(self.parent))
+        self._chances, most = np.r_[outside, self.tables[len(words) :]], self.customers.copy()
+        for dishes in (level.dishes for level in reversed(self.levels)):
+            self._seat(dishes, np.minimum(self.customers[dishes], 1))
+            np.add.at(most, self.parent[dishes], most[dishes].copy())
+        self._choices = [_Choices(level, most, self.parent) for level in self.levels]
+
+    def _seat(self, dishes: slice | np.ndarray, tables: np.ndarray) -> None:
+        np.add.at(self.customers, self.parent[dishes], tables - self.tables[dishes])
+        self.tables[dishes] = tables
 
     def sweep(self, rng: np.random.Generator) -> None:
         """Draw the parents' word probabilities from the root down, and then reseat all customers from the leaves up."""
-        chances, rates = self._blank_chances(), []
-        for level in self.levels:
-            d = level.discount
-            opening = d * rng.standard_gamma(level.concentration / d + level.totals(self.tables) + level.other_tables)
-            rates.append(rate := opening[level.restaurant] * chances[self.parent[level.dishes]])
+        steps = []
+        for level, free in zip(self.levels, self._choices):
+            d, tables = level.prior.discount, self.tables[free.dishes]
+            fixed_tables = free.n_alone + level.other_tables[free.restaurants]
+            n_tables = fixed_tables + np.bincount(free.owners, tables)
+            opening = d * rng.standard_gamma(level.prior.concentration / d + n_tables)
+            rates = opening[free.owners] * self._chances[free.parents]
+            steps.append((level.prior, free.dishes, rates))
             if level is not self.levels[-1]:
-                # A word has the mass of its tables and of those yet to be opened: one gamma with their mean and variance.
-                mean = self.seated(level) + rate + _TINY
-                scale = 1 - d * rate / mean
+                # A word has the mass of its tables and of those yet to be opened: a gamma with their mean and variance.
+                mean = self.customers[free.dishes] - d * tables + rates
+                scale = 1 - d * rates / mean
                 mass = scale * rng.standard_gamma(mean / scale)
-                unseen = np.maximum(opening - np.bincount(level.restaurant, rate, len(opening)), _TINY)
-                total = np.bincount(level.restaurant, mass, len(opening)) + unseen
-                chances[level.dishes] = mass / (total + level.other_customers - d * level.other_tables)[level.restaurant]
-        self.customers = self._arrivals.copy()
-        for level, rate in zip(reversed(self.levels), reversed(rates)):
-            self._seat(level, level.sampler.draw(self.customers[level.dishes], rate, rng))
+                rest = np.maximum(opening - np.bincount(free.owners, rates), _TINY)
+                rest += free.n_alone + level.other_customers[free.restaurants] - d * fixed_tables
+                self._chances[free.dishes] = mass / (rest + np.bincount(free.owners, mass))[free.owners]
+        for prior, dishes, rates in reversed(steps):
+            self._seat(dishes, prior.draw_tables(self.customers[dishes], rates, rng))
 
     def predictive(self) -> np.ndarray:
-        """Each dish's chance of being ordered next under the present seating, if no task holds other dishes."""
-        chances = self._blank_chances()
+        """Each entry's chance of being ordered next under the present seating, if no task holds other dishes."""
+        chances = self._chances
         for level in self.levels:
-            opening = level.concentration + level.discount * level.totals(self.tables)
-            weights = self.seated(level) + opening[level.restaurant] * chances[self.parent[level.dishes]]
-            chances[level.dishes] = weights / (level.concentration + level.totals(self.customers))[level.restaurant]
-        return chances
+            d, theta, dishes = level.prior.discount, level.prior.concentration, level.dishes
+            weights = (theta + d * level.totals(self.tables))[level.restaurant] * chances[self.parent[dishes]]
+            weights += self.customers[dishes] - d * self.tables[dishes]
+            chances[dishes] = weights / (theta + level.totals(self.customers))[level.restaurant]
+        return chances[self.dish]

@@ -7,12 +7,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from playlake.llm.arrays import as_bytes
+from playlake.llm.arrays import as_bytes, scramble
 
 # Translation tables that lower-case A-Z. With the first only ASCII white space parts words; with the second so does
 # every ASCII character that is neither a letter nor a digit.
 BY_WHITE_SPACE = bytes(range(256)).lower()
 BY_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in BY_WHITE_SPACE)
+# Words of more bytes than this are rare enough to be hashed one by one.
+_USUAL_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -46,3 +48,34 @@ def split_words(texts: pa.Array, table: bytes = BY_WHITE_SPACE) -> Words:
     # White space at either end of a text leaves an empty part.
     empty = np.flatnonzero(codes == pc.index(encoded.dictionary, b"").as_py())
     return Words(np.delete(codes, empty), (bounds - np.searchsorted(empty, bounds)).astype(np.int64), vocabulary)
+
+
+def _edges(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every position up to the end of the bytes: whether a word starts there, and whether one has just ended."""
+    is_letter = np.r_[(data != ord(" ")) & (data - np.uint8(ord("\t")) > ord("\r") - ord("\t")), False]
+    follows_letter = np.r_[False, is_letter[:-1]]
+    is_edge = is_letter != follows_letter
+    is_edge[bounds] = True
+    return is_edge & is_letter, is_edge & follows_letter
+
+
+def count_words(texts: pa.Array) -> np.ndarray:
+    """How many words between ASCII white space each text has."""
+    data, bounds = as_bytes(texts)
+    return np.diff(np.searchsorted(np.flatnonzero(_edges(data, bounds)[0]), bounds))
+
+
+def hash_words(texts: pa.Array, table: bytes = BY_WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of `split_words`, and the texts' bounds. It is faster for having no vocabulary."""
+    data, bounds = as_bytes(texts)
+    padded = data.tobytes().translate(table) + bytes(8)
+    starts, ends = map(np.flatnonzero, _edges(np.frombuffer(padded, np.uint8, len(data)), bounds))
+    lengths = ends - starts
+    eight_bytes = np.ndarray(len(data), "<u8", padded, strides=1)
+    hashes, rows = scramble(lengths.view(np.uint64)), slice(None)
+    for done in range(0, _USUAL_BYTES, 8):
+        surplus = np.maximum(8 * (done + 8 - lengths[rows]), 0).view(np.uint64)
+        hashes[rows] = scramble(hashes[rows] ^ eight_bytes[starts[rows] + done] << surplus)
+        rows = np.flatnonzero(lengths > done + 8)
+    hashes[rows] = [xxhash.xxh3_64_intdigest(padded[at : at + n]) for at, n in zip(starts[rows], lengths[rows])]
+    return hashes, np.searchsorted(starts, bounds)

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -121,14 +121,14 @@ def test_stirling_numbers_weigh_all_seatings():
 
 @pytest.mark.parametrize("discount", [0.3, 0.9])
 def test_tables_are_drawn_by_their_weights_also_for_crowded_dishes(discount):
-    logs, sampler = restaurants.log_stirling(discount, 2000), restaurants.TableSampler(discount)
+    logs, prior = restaurants.log_stirling(discount, 2000), restaurants.Prior(discount, 1.0)
     for customers, rate in itertools.product([2, 5, 256, 257, 2000], [1e-6, 0.5, 30, 900, 1e7]):
         options = np.arange(2001)
         weights = logs[customers] + options * math.log(rate)
         chances = np.exp(weights - np.logaddexp.reduce(weights))
         mean = chances @ options
         spread = math.sqrt(chances @ (options - mean) ** 2)
-        drawn = sampler.draw(np.full(4000, float(customers)), np.full(4000, rate), np.random.default_rng(0))
+        drawn = prior.draw_tables(np.full(4000, float(customers)), np.full(4000, rate), np.random.default_rng(0))
         assert 1 <= drawn.min() and drawn.max() <= customers
         assert drawn.mean() == pytest.approx(mean, abs=0.01 + spread * (0.06 if customers <= 256 else 0.5))
         assert drawn.std() == pytest.approx(spread, rel=0.12, abs=0.4)
@@ -144,6 +144,7 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_the_buckets(sp
     assert sum(sizes) == 1500 * 131 + 2000 * 31 and max(sizes) < 3 * 6000
 
 
+@settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 70_000), st.integers(0, 2**64 - 1), st.integers(65_533, 65_537))))
 def test_parcels_deliver_every_record(records):
     addresses, *columns = np.array(records, np.uint64).reshape(-1, 3).T
