@@ -210,10 +210,12 @@ def star_lake_update(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = lake.update(f"run-{run}", events.where(run_of_row == run), records.where(run_of_row == run))
         if run == len(RUN_ENDS):
             lake.compact("compaction")
+        lines = []
         for name, (n_added, n_changed) in counts.items():
             figures = {"n_rows": F.count("*"), "n_added": F.lit(n_added), "n_changed": F.lit(n_changed)}
             columns = [figure.cast("long").alias(column) for column, figure in figures.items()]
-            reports.append(lake.read(name).agg(F.lit(run).alias("run"), F.lit(name).alias("table_name"), *columns))
+            lines.append(lake.read(name).agg(F.lit(run).alias("run"), F.lit(name).alias("table_name"), *columns))
+        reports.append(materialize(functools.reduce(DataFrame.union, lines), "counts"))
     return functools.reduce(DataFrame.union, reports)
 
 
