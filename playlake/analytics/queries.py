@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playlake.analytics import catalog, charts, estimates, listeners, royalties, sessions, sharing, usage
+from playlake.analytics import catalog, charts, estimates, listeners, royalties, sessions, sharing, subscribers, usage
 from playlake.plans import star_lake
 from playlake.sources import landing
 from playlake.sources.lake import Table, scratch_lake
@@ -159,3 +159,8 @@ def royalty_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that play in several sessions at once, for how long, and for how long from different areas."""
     return sharing.shared_accounts(landing.plays(spark, data_dir))
+
+
+def subscriber_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's change in paying subscribers: how many are new, came back, downgraded or went silent."""
+    return subscribers.ledger(landing.events(spark, data_dir))

@@ -1,16 +1,22 @@
 """The quality checks, run on the delivered tables in `data_dir`."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playlake.functions.events import empty_to_null
 from playlake.operators.stacking import stack
 from playlake.plans import star_lake
-from playlake.quality import audits, identities, sources, stored, unmatched
+from playlake.quality import audits, identities, reconciliation, sources, stored, unmatched
 from playlake.schemas import EVENT, SONG
 from playlake.sources import landing
 from playlake.sources.lake import Lake
 from playlake.sources.scratch import new_path
 
+# The last day of delivery in the older of two builds, and the first that the newer one still has.
+OLD_BUILD_ENDS, NEW_BUILD_STARTS = datetime.date(2020, 12, 31), datetime.date(2020, 11, 1)
+
 
 def infer_json_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields found in the raw JSON of both sources, to reveal drift from the declared schemas."""
@@ -95,3 +101,14 @@ def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star, then count each table's folders, files, rows and bytes."""
     return stored.file_report(_stored_star(spark, data_dir))
+
+
+def lake_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star before and after a refresh that adds and expires deliveries, and count what differs."""
+    plays, catalog = landing.plays_and_catalog(spark, data_dir)
+    updated = catalog.unionByName(landing.catalog_updates(spark, data_dir).drop("file_day"))
+    day, roots = F.col("file_day"), []
+    for delivered, records in [(day <= OLD_BUILD_ENDS, catalog), (day >= NEW_BUILD_STARTS, updated)]:
+        records = records.withColumn("artist_id", empty_to_null("artist_id"))
+        roots.append(star_lake.build(plays.where(delivered), records, new_path(spark, "lake"), songs_by=[]).root)
+    return reconciliation.summary(reconciliation.reconcile(spark, *roots, new_path(spark, "differences")))
