@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.functions import clock
-from playlake.models import embeddings, propensity, recommendations, release_years, scenes, segments
+from playlake.models import embeddings, forecasts, propensity, recommendations, release_years, scenes, segments
 from playlake.sources import landing
 
 # Each leaves enough of the delivered log after it to evaluate the model on.
 RECOMMENDATION_CUTOFF = datetime.date(2021, 1, 4)
+FORECAST_CUTOFF = datetime.date(2021, 1, 4)
 PREDICTION_CUTOFF = datetime.date(2020, 12, 21)
 HELD_OUT_ID_ENDINGS = ["0", "1"]
 
@@ -50,3 +51,8 @@ def estimate_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates for the songs without a year, and for held-out ones whose year shows how good they are."""
     held_out = F.right("song_id", F.lit(1)).isin(HELD_OUT_ID_ENDINGS)
     return release_years.estimate_years(landing.catalog(spark, data_dir), held_out)
+
+
+def forecast_hourly_plays(spark: SparkSession, data_dir: str, cutoff: datetime.date = FORECAST_CUTOFF) -> DataFrame:
+    """The plays forecast for each listener area and hour of the week from the cutoff, beside what happened."""
+    return forecasts.hourly_plays(landing.plays(spark, data_dir), cutoff)
