@@ -53,8 +53,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""", re.IGNORECASE)
+# How the names start by which blog software files a post. They tell what a text is about, not what its element is for.
+_FILING = "author cat categories category format series status tag term topic type".split()
 # A name such as `has-sidebar` describes a neighbour, not the element.
-_NAME_WORD = re.compile(r"\b(?:has|no|with)-\w+|([A-Z]?[a-z]+|[A-Z]+)")
+_NAME_WORD = re.compile(rf"(?<![\w-])(?:{'|'.join(_FILING)})[-_][\w-]+|\b(?:has|no|with)-\w+|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE = re.compile(r"""\shidden(?![\w-])|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 

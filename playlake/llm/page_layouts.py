@@ -27,6 +27,8 @@ _SEMANTIC_TAGS = {
 _PAGE_WRAPPERS = ["<div>", '<div class="page">', "<table><tr><td>", "<form>", '<div class="sidebar-layout">']
 # What may interrupt an article, and how likely it is at each gap between paragraphs.
 _INSERTS = {"advert": 0.15, "sidebar": 0.06, "form": 0.04, "notice": 0.04, "hidden": 0.02}
+# Subjects of articles that read like the names of boilerplate, and how often an article is named after some.
+_SUBJECTS, _SUBJECT_CHANCE = "advertisement brand cookies legal popular rail social trending".split(), 0.15
 _FALLBACK = ["This sentence stands in for the text of a crawl that has no article to lend one."]
 
 
@@ -81,6 +83,8 @@ class Layouts:
         named = self.rng.random() < self.named * (0.4 if semantic else 1) or (must_tell and not semantic)
         name = self.rng.choice(HINTS[kind].split()) if named else "box"
         also = " text" if named and self.rng.random() < 0.1 else ""
+        if kind == "content" and (semantic or named) and self.rng.random() < _SUBJECT_CHANCE:
+            also = "".join(f" {word}" for word in self.rng.sample(_SUBJECTS, self.rng.randint(1, 2)))
         if not semantic and self.rng.random() < self.in_cells:
             return f'<table><tr><td class="{name}{also}">{inner}</td></tr></table>'
         return f'<{tag} class="{name}{also}">{inner}</{tag}>'

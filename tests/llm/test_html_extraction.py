@@ -1,4 +1,5 @@
 import html
+import itertools
 import random
 import re
 
@@ -11,7 +12,7 @@ from playlake.llm.html_blocks import split_blocks
 from playlake.llm.page_layouts import Layouts
 from tests.llm.corpora import prose, with_clashing_columns
 
-# Made-up sites in five styles, none of them drawn from the training layouts. {0} is a headline, {1} its paragraphs.
+# Made-up sites in eight styles, none of them drawn from the training layouts. {0} is a headline, {1} its paragraphs.
 MENU = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(6))
 REMARK = "I read this twice and I still think that the second half gets the whole matter wrong, sorry to say."
 SITES = {
@@ -33,7 +34,20 @@ SITES = {
     "form": f"""<form id="site" class="menu-open"><div id="nav"><ul>{MENU}</ul></div><div id="story"><h1>{{0}}</h1>{{1}}
         </div><div id="replies"><p>{REMARK}</p></div><div id="footer">Terms of use</div></form>""",
     "table": f"""<table><tr><td><ul>{MENU}</ul><td><h1>{{0}}</h1>{{1}}</table><div>&copy; 1999 Some Club</div>""",
+    "manual": f"""<div role="navigation"><ol>{MENU}</ol></div><div class="document"><div role="main"><section>
+        <h1>{{0}}</h1>{{1}}</section></div><div class="pager"><a href="/a">Previous</a> <a href="/b">Next</a></div>
+        </div><div role="contentinfo"><p>Built on the first of May.</p></div>""",
+    "magazine": f"""<div class="c-masthead"><a href="/">The Weekly</a></div><div class="c-alert"><p>Three free stories
+        are left this month.</p></div><main class="l-grid"><article class="c-story">
+        <h1 class="c-story__title">{{0}}</h1><div class="c-story__body">{{1}}</div>
+        <div class="c-share"><a href="/m">Mail</a> <a href="/p">Print</a></div></article>
+        <div class="c-related"><h2>Read on</h2><ul>{MENU}</ul></div></main><footer><ul>{MENU}</ul></footer>""",
+    "diary": f"""<header><p>Notes from the allotment</p></header><aside class="widget-area"><section class="widget">
+        <h2>About me</h2><p>{REMARK}</p></section></aside><article class="hentry legal"><h2>{{0}}</h2>{{1}}</article>
+        <div id="respond"><ol><li><p>{REMARK}</p></ol><form><button>Send</button></form></div>
+        <nav><ul>{MENU}</ul></nav>""",
 }
+FILED_UNDER = ["post category-legal", "post type-post category-social tag-legal", "entry tag-comments author-ad-smith"]
 
 
 @pytest.fixture(scope="module")
@@ -54,15 +68,29 @@ def test_pages_outside_the_sample_come_out_exactly(spark, delivered):
     assert sum(row.text != article_of(row.html) for row in found) == 0
 
 
-@pytest.mark.parametrize("style", SITES)
-def test_unseen_sites(model, style):
+def share_of_exact_pages(model, site: str) -> float:
     rng = random.Random(1)
     articles = [
-        [prose(rng, 6), *(f"{prose(rng, rng.randint(15, 80))}." for _ in range(rng.randint(2, 9)))] for _ in range(20)
+        [prose(rng, 6), *(f"{prose(rng, rng.randint(15, 80))}." for _ in range(rng.randint(2, 9)))] for _ in range(40)
     ]
-    pages = [SITES[style].format(title, "".join(f"<p>{text}</p>" for text in rest)) for title, *rest in articles]
-    exact = [text == "\n".join(blocks) for text, blocks in zip(html_extraction.extract(model, pages), articles)]
-    assert np.mean(exact) >= 0.9
+    pages = [site.format(title, "".join(f"<p>{text}</p>" for text in rest)) for title, *rest in articles]
+    return np.mean([text == "\n".join(blocks) for text, blocks in zip(html_extraction.extract(model, pages), articles)])
+
+
+@pytest.mark.parametrize("style", SITES)
+def test_unseen_sites(model, style):
+    assert share_of_exact_pages(model, SITES[style]) >= 0.95
+
+
+@pytest.mark.parametrize("names", FILED_UNDER)
+def test_the_subject_of_a_post_is_not_taken_for_its_role(model, names):
+    assert share_of_exact_pages(model, SITES["semantic"].replace("<article>", f'<article class="{names}">', 1)) >= 0.95
+    assert share_of_exact_pages(model, SITES["named"].replace('class="post"', f'class="{names}"')) >= 0.95
+
+
+def test_a_block_at_even_odds_is_left_out(model):
+    undecided = lstm.BiLstm(*map(np.zeros_like, vars(model).values()))
+    assert html_extraction.extract(undecided, ["<article><p>Some text.</p></article>"]) == [""]
 
 
 def test_held_out_layouts(model):
@@ -100,6 +128,23 @@ def test_odd_rows(spark, model):
     assert html_extraction.extract(html_extraction.fit(rows.limit(0), n_layouts=20), [None]) == [""]
 
 
+def test_logits_are_those_of_a_plain_lstm():
+    rng = np.random.default_rng(0)
+    network, rows = lstm.BiLstm.random(4, 3, rng), rng.normal(size=(9, 4))
+    network.gate_bias += rng.normal(size=network.gate_bias.shape)
+    expected = np.zeros(9)
+    for page, direction in itertools.product([range(2), range(2, 6), range(6, 9)], (0, 1)):
+        state = cell = np.zeros(3)
+        for row in reversed(page) if direction else page:
+            gates = rows[row] @ network.input_weights[direction] + state @ network.state_weights[direction]
+            *odds, candidate = np.split(gates + network.gate_bias[direction, 0], 4)
+            admit, forget, reveal = 1 / (1 + np.exp(-np.array(odds)))
+            cell = forget * cell + admit * np.tanh(candidate)
+            state = reveal * np.tanh(cell)
+            expected[row] += state @ network.output_weights[direction, :, 0]
+    assert network.logits(rows, np.array([2, 4, 3])) == pytest.approx(expected, abs=1e-6)
+
+
 def test_gradients_agree_with_finite_differences():
     rng = np.random.default_rng(0)
     network = lstm.BiLstm(*(values.astype(float) for values in vars(lstm.BiLstm.random(4, 3, rng)).values()))
