@@ -10,8 +10,9 @@ The language is a safe subset of the one that model repositories use:
 - literals, lists, `a.b`, `a[b]`, `+ - % ~`, comparisons, `in`, `and or not`, `a if b else c`, and `value | filter`
 
 It is a sandbox by construction. Values are plain data, a dot only looks up a key, the only functions are `FILTERS`, and
-nothing can loop but over the messages. No state passes from one message to the next, so the messages of one
-conversation can be rendered anywhere, in any order.
+nothing can loop but over the messages. A value that outgrows `MAX_SIZE` by more than `MAX_GROWTH` times its message is
+an error; none is ever cut short. No state passes from one message to the next, so the messages of one conversation can
+be rendered anywhere, in any order.
 """
 
 import operator
@@ -20,6 +21,8 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
+MAX_SIZE, MAX_GROWTH = 1 << 18, 16
+
 
 class TemplateError(ValueError):
     """A template that is malformed, or that asks for something the language doesn't have."""
@@ -80,6 +83,38 @@ _LITERALS = {"true": True, "false": False, "none": None}
 _STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
 _TAG = re.compile(rf"\{{#.*?#\}}|\{{([{{%])(-?)((?:{_STRING}|[^'\"])*?)(-?)[}}%]\}}", re.DOTALL)
 _TOKEN = re.compile(rf"{_STRING}|\w+|[=!<>]=|\S", re.DOTALL)
+# The escapes of a string literal are Python's. A backslash before anything else stands for itself.
+_LITERAL_ESCAPE = re.compile(r"""\\(?:[abfnrtv\\'"]|[0-3]?[0-7]{1,2}|x\w{2}|u\w{4}|U\w{8})""", re.ASCII)
+# Where a scope keeps the size that values may reach. No name in a template can start like this.
+_BUDGET = "_budget"
+# The functions whose result can be larger than each of their arguments.
+_GROWING = {"+", "~", "list", "replace", "escape", "escape_line"}
+
+
+def _literal(token: str) -> str:
+    try:
+        text = _LITERAL_ESCAPE.sub(lambda found: found[0].encode().decode("unicode_escape"), token[1:-1])
+        return text.encode().decode()
+    except UnicodeError as error:
+        raise TemplateError(f"{token} has an escape that names no character") from error
+
+
+def _size(value: Any) -> int:
+    """About how many characters a value prints as."""
+    if isinstance(value, list | dict):
+        return 1 + sum(1 + _size(item) for item in (value.values() if isinstance(value, dict) else value))
+    return len(value) if isinstance(value, str) else (value or 0).bit_length()
+
+
+def _call(name: str, arguments: list, budget: int) -> Any:
+    """Apply one of `_FUNCTIONS`, unless its result would outgrow the budget."""
+    if name in _GROWING:
+        size = sum(map(_size, arguments))
+        if name == "replace" and len(arguments) > 2:
+            size += str.count(*arguments[:2]) * len(arguments[2])
+        if size > budget:
+            raise TemplateError(f"{name} would give a value of more than {budget} characters")
+    return _FUNCTIONS[name](*arguments)
 
 
 class Const(NamedTuple):
@@ -91,7 +126,7 @@ class Name(NamedTuple):
 
 
 class Apply(NamedTuple):
-    """A function of `_FUNCTIONS`, or `if`, which evaluates only one of its second and third arguments."""
+    """A function of `_FUNCTIONS`; or `if`, `and` or `or`, which evaluate only the arguments that they need."""
 
     function: str
     arguments: tuple
@@ -157,12 +192,9 @@ class _Tag:
         left = self._binary(level + 1)
         while symbol := self.accept(*_LEVELS[level]):
             function = self.take("in") if symbol == "not" else symbol
-            right = self._binary(level + 1)
-            if symbol in ("and", "or"):
-                left = Apply("if", (left, right, left) if symbol == "and" else (left, left, right))
-            else:
-                left = Apply(function, (left, right))
-                left = Apply("not", (left,)) if symbol == "not" else left
+            is_chain = symbol in ("and", "or") and isinstance(left, Apply) and left.function == symbol
+            left = Apply(function, (*(left.arguments if is_chain else [left]), self._binary(level + 1)))
+            left = Apply("not", (left,)) if symbol == "not" else left
         return left
 
     def _postfix(self):
@@ -192,7 +224,7 @@ class _Tag:
         if token == "[":
             return Apply("list", tuple(self._until("]")))
         if token[0] in "'\"":
-            return Const(unescape(token[1:-1]))
+            return Const(_literal(token))
         if token.isdigit():
             return Const(int(token))
         return Const(_LITERALS[token.lower()]) if token.lower() in _LITERALS else Name(token)
@@ -263,6 +295,8 @@ def _fold_value(node, known: dict):
         if node.name not in known:
             raise TemplateError(f"{node.name} is not defined here")
         return known[node.name]
+    if node.function in ("and", "or"):
+        return _fold_chain(node, known)
     first = _fold_value(node.arguments[0], known) if node.arguments else None
     if node.function == "if" and isinstance(first, Const):
         return _fold_value(node.arguments[1 if first.value else 2], known)
@@ -270,11 +304,24 @@ def _fold_value(node, known: dict):
     if not all(isinstance(argument, Const) for argument in arguments):
         return Apply(node.function, arguments)
     try:
-        return Const(_FUNCTIONS[node.function](*(argument.value for argument in arguments)))
+        return Const(_call(node.function, [argument.value for argument in arguments], MAX_SIZE))
     except (TypeError, LookupError, ArithmeticError) as error:
         raise TemplateError(f"{node.function} fails: {error}") from error
 
 
+def _fold_chain(node: Apply, known: dict):
+    """A constant in a chain of `and` or of `or` either ends it or is passed over."""
+    terms = []
+    for n_taken, argument in enumerate(node.arguments, 1):
+        term = _fold_value(argument, known)
+        ends = isinstance(term, Const) and bool(term.value) == (node.function == "or")
+        if ends or not isinstance(term, Const) or n_taken == len(node.arguments):
+            terms.append(term)
+        if ends:
+            break
+    return Apply(node.function, tuple(terms)) if len(terms) > 1 else terms[0]
+
+
 def fold(body: list, known: dict) -> list:
     """The statements with constants worked out, dead branches removed and neighbouring texts joined."""
     folded = []
@@ -282,7 +329,7 @@ def fold(body: list, known: dict) -> list:
         if isinstance(node, Output) and isinstance(node.value, Const):
             text = _text(node.value.value)
             if folded and isinstance(folded[-1], Output) and isinstance(folded[-1].value, Const):
-                text = folded.pop().value.value + text
+                text = _call("~", [folded.pop().value.value, text], MAX_SIZE)
             folded += [Output(Const(text))] if text else []
         else:
             folded.append(node)
@@ -335,6 +382,17 @@ def _value_closure(node) -> Callable[[dict], Any]:
     if node.function == "if":
         condition, then, otherwise = arguments
         return lambda scope: then(scope) if condition(scope) else otherwise(scope)
+    if node.function in ("and", "or"):
+
+        def chain(scope: dict) -> Any:
+            for argument in arguments:
+                if bool(value := argument(scope)) == (node.function == "or"):
+                    break
+            return value
+
+        return chain
+    if node.function in _GROWING:
+        return lambda scope: _call(node.function, [argument(scope) for argument in arguments], scope[_BUDGET])
     function = _FUNCTIONS[node.function]
     return lambda scope: function(*[argument(scope) for argument in arguments])
 
@@ -380,7 +438,10 @@ def compile_template(
     """
     if not all(isinstance(value, str | int | None) for value in (variables or {}).values()):
         raise TemplateError("variables must be text, integers, booleans or None")
-    body = fold(parse(source), {name: Const(value) for name, value in (variables or {}).items()})
+    try:
+        body = fold(parse(source), {name: Const(value) for name, value in (variables or {}).items()})
+    except RecursionError as error:
+        raise TemplateError("the template is nested too deeply") from error
     at = next((position for position, node in enumerate(body) if isinstance(node, For)), None)
     if at is None:
         raise TemplateError("the template has no loop over the messages")
@@ -388,10 +449,11 @@ def compile_template(
 
     def render(out: Rendering, role: str, content: str, index: int, length: int) -> None:
         loop = {"index0": index, "index": index + 1, "length": length, "first": index == 0, "last": index == length - 1}
+        budget = MAX_SIZE + MAX_GROWTH * (len(role) + len(content))
         if loop["first"]:
-            head({}, out)
-        turn({name: {"role": role, "content": content}, "loop": loop}, out)
+            head({_BUDGET: MAX_SIZE}, out)
+        turn({name: {"role": role, "content": content}, "loop": loop, _BUDGET: budget}, out)
         if loop["last"]:
-            tail({}, out)
+            tail({_BUDGET: MAX_SIZE}, out)
 
     return render

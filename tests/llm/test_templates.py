@@ -39,6 +39,34 @@ def test_the_language(body, expected):
     assert rendered(each(body))[0] == expected
 
 
+def test_literals_have_the_usual_escapes():
+    assert rendered(r"{{ '\t\r\n\\n\'\x41\u00e9\U0001F600\0\dé' }}" + each(""))[0] == "\t\r\n\\n'Aé😀\0\\dé"
+
+
+@pytest.mark.parametrize("operator, other", [("or", "=="), ("and", "!=")])
+def test_a_long_chain_is_one_node_that_stops_at_its_answer(operator, other):
+    chain = f" {operator} ".join(f"loop.index {other} {n}" for n in range(1000))
+    source = each(f"{{{{ {chain} {operator} m.role[99] }}}}")
+    assert len(templates.fold(templates.parse(source), {})[0].body[0].value.arguments) == 1001
+    assert rendered(source)[0] == str(operator == "or") * 3
+
+
+@given(st.lists(st.tuples(st.sampled_from(["and", "or"]), st.sampled_from(["0", "2", "''", "i", "not i"])), min_size=1))
+def test_chains_have_the_values_that_python_gives_them(terms):
+    chain = " ".join(word for term in terms for word in term).partition(" ")[2]
+    expected = "".join(str(eval(chain, {"i": i})) for i in range(3))
+    assert rendered(each("{% set i = loop.index0 %}{{ " + chain + " }}"))[0] == expected
+
+
+@pytest.mark.parametrize("doubled", ["a ~ a", "a + a", "[a, a]", "a | replace('', a)", "a | escape"])
+def test_a_value_that_keeps_doubling_is_refused(doubled):
+    steps = f"{{% set a = {doubled} %}}" * 60
+    with pytest.raises(TemplateError, match="more than"):
+        templates.compile_template(each(r"{% set a = 'x\\' %}" + steps))
+    with pytest.raises(TemplateError, match="more than"):
+        rendered(each(r"{% set a = m.content ~ '\\' %}" + steps))
+
+
 def test_head_tail_and_generation_markers():
     turn = "{% if m.role != 'system' %}{% generation %}é{% generation %}{{ m.content }}{% endgeneration %}"
     source = "{{ bos }}" + each(turn + "{% endgeneration %}{% endif %};") + "{% if prompt %}>{% endif %}"
@@ -59,6 +87,8 @@ def test_constants_are_folded_and_dead_branches_removed():
         each("{{ m.content.upper() }}"),
         each("{{ m.content | eval }}"),
         each("{{ open }}"),
+        each(r"{{ '\ud800' }}"),
+        pytest.param(each("{{ " + "(" * 5000 + " }}"), id="deep nesting"),
         each("{{ 'a' * 99 }}"),
         each("{{ '%9999999s' % 1 }}"),
         each("{{ 'a'.upper }}"),
