@@ -5,6 +5,7 @@ product, capped at 1, is the cell's chance of being kept, so that the expected t
 document is then kept or not by a hash, which gives the same answer on any rerun.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,47 +14,33 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import arrays, raking
+from playlake.llm import arrays, raking, topics
 from playlake.llm.raking import OTHER
-from playlake.llm.words import split_words
+from playlake.llm.words import count_words
 from playlake.operators.joins import HotKeys, join_lookup
+from playlake.operators.stacking import stack
 from playlake.sources.scratch import materialize, release
 
-_TOPICAL_BYTES = 7
+_DIMENSIONS = ["source", "lang", "topic"]
+# A mixture that misses its targets by more than this, even after they were moved, comes with a warning.
+_WORRYING_ERROR = 0.01
 
 # For each dimension a weight per value: a mapping, or a table of `value`, `weight` and `scarce` with one row per value.
 Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
 
-def profile(text: Column, n_topics: int = 8) -> Column:
-    """A struct of a text's `n_tokens` (words between ASCII white space) and its `topic`.
+def profile(text: Column, with_bag: bool = True) -> Column:
+    """A struct of a whole text's `n_tokens` (words between ASCII white space) and the `bag` that tells its topic."""
 
-    The topic stands in where documents carry none: long words are hashed into `n_topics` groups, and a text belongs to
-    the group in which it has most distinct words, the first in a tie. So texts with a like vocabulary tend to share
-    one. A text without long words, null included, has the topic null.
-    """
-
-    @F.arrow_udf("struct<n_tokens: long, topic: string>")
+    @F.arrow_udf("struct<n_tokens: long, bag: binary>")
     def text_profile(texts: pa.Array) -> pa.Array:
-        parts = [_profile(texts[some], n_topics) for some in arrays.text_slices(texts)]
-        n_tokens, topic = np.concatenate([np.zeros((2, 0), np.int64), *parts], axis=1)
-        topics = pa.array(topic, mask=topic < 0).cast(pa.string())
-        return pa.StructArray.from_arrays([pa.array(n_tokens), topics], ["n_tokens", "topic"])
+        parts = [texts[some] for some in arrays.text_slices(texts)] or [texts]
+        bags = pa.concat_arrays(list(map(topics.bags, parts))) if with_bag else pa.nulls(len(texts), pa.binary())
+        return pa.StructArray.from_arrays([np.concatenate(list(map(count_words, parts))), bags], ["n_tokens", "bag"])
 
     return text_profile(text.cast("binary"))
 
 
-def _profile(texts: pa.Array, n_topics: int) -> np.ndarray:
-    words = split_words(texts)
-    topical = words.lengths() >= _TOPICAL_BYTES
-    hashes = (words.hashes()[topical] >> np.uint64(32)).view(np.int64)
-    keys = np.sort(arrays.owners(words.bounds)[topical] << 32 | hashes)
-    keys = keys[arrays.run_starts(keys)]
-    cells = (keys >> 32) * n_topics + (keys & 0xFFFFFFFF) % n_topics
-    votes = np.bincount(cells, minlength=len(texts) * n_topics).reshape(len(texts), n_topics)
-    return np.array([words.counts, np.where(votes.any(axis=1), votes.argmax(axis=1), -1)])
-
-
 def token_counts(docs: DataFrame, dimensions: Mapping[str, Column], n_tokens: Column) -> DataFrame:
     """One row per combination of the named dimensions, as strings, with the sum of its positive `n_tokens`."""
     cells = docs.groupBy(*(value.cast("string").alias(name) for name, value in dimensions.items()))
@@ -88,40 +75,63 @@ def _value(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Mixture:
-    """For each dimension, a table of each `value` with its `log_factor`; and the tokens expected to stay.
+    """For each dimension, the table of `raking.Fit`; the tokens expected to stay; and the lowest chance of any cell.
 
-    `error` is the largest gap between an expected share and its target, relative to the target, scarce values aside.
+    `error` is the largest relative gap between an expected share and its target, after any target was moved.
     """
 
-    log_factors: Mapping[str, DataFrame]
+    margins: Mapping[str, DataFrame]
     n_tokens: float
+    min_chance: float
     error: float
 
+    def report(self) -> DataFrame:
+        """Per `dimension` and `value` (null for `OTHER`), its share as `present`, as `asked` for and as `reached`."""
+        if not self.margins:
+            raise ValueError("the mixture is empty")
+        present = next(iter(self.margins.values())).agg(F.sum("supply")).first()[0]
+        return stack(dict(self.margins), "dimension").dropna(subset="supply").select(
+            "dimension",
+            F.nullif("value", F.lit(OTHER)).alias("value"),
+            (F.col("supply") / present).alias("present"),
+            (F.col("asked") / self.n_tokens).alias("asked"),
+            (F.col("kept") / self.n_tokens).alias("reached"),
+        )
+
     def chances(self, rows: DataFrame, dimensions: Mapping[str, Column]) -> DataFrame:
-        """Each of the `rows` as a struct `row`, with its `probability`: the product of its factors, capped at 1."""
+        """Each of the `rows` as a struct `row`, with its `probability`, which is 0 for a value that isn't wanted."""
         row = F.struct("*").alias("row")
         if not self.n_tokens:
             return rows.select(row, F.lit(0.0).alias("probability"))
-        keys = {f"value{i}": name for i, name in enumerate(self.log_factors)}
+        keys = {f"value{i}": name for i, name in enumerate(self.margins)}
         rows = rows.select(row, *(_value(dimensions[name]).alias(key) for key, name in keys.items()))
         hot, total = HotKeys(rows, *([key] for key in keys)), F.lit(0.0)
-        for key, factors in zip(keys, self.log_factors.values()):
+        for key, factors in zip(keys, self.margins.values()):
             lookup = factors.select(F.col("value").alias(key), F.col("log_factor").alias(f"log_{key}"))
             rows = join_lookup(rows, lookup, [key], "left", hot)
             other = factors.where(F.col("value") == OTHER).agg(F.max("log_factor")).first()[0]
             total += F.coalesce(f"log_{key}", F.lit(-np.inf if other is None else other))
-        return rows.select("row", F.exp(F.least(total, F.lit(0.0))).alias("probability"))
+        chance = F.greatest(F.exp(F.least(total, F.lit(0.0))), F.lit(self.min_chance))
+        return rows.select("row", F.when(total > -np.inf, chance).otherwise(0.0).alias("probability"))
 
 
 def calibrate(
-    counts: DataFrame, targets: Targets, n_tokens: float | None = None, cells_in_memory: int = raking.CELLS_IN_MEMORY
+    counts: DataFrame,
+    targets: Targets,
+    n_tokens: float | None = None,
+    cells_in_memory: int = raking.CELLS_IN_MEMORY,
+    adjust: bool = False,
 ) -> Mixture:
     """Rake `token_counts` to `targets`: for each dimension, a weight per value. There may be any number of values.
 
     A value without a target, null included, counts as `OTHER`, which is dropped unless it has a weight. So is a value
     without tokens, and the weights of the others are scaled to add up to 1. No document is repeated, so the mixture
-    holds `n_tokens`, or by default as many as the targets allow. Targets that contradict each other are met as nearly
-    as raking can, and `Mixture.error` tells how nearly. `cells_in_memory` decides only where the work is done.
+    holds `n_tokens`, or by default as many as the targets allow. `cells_in_memory` decides only where the work is done.
+
+    Targets that contradict each other raise `raking.InfeasibleTargets`, unless they may be `adjust`ed. Then the mixture
+    is as large as each dimension alone allows, and a dimension gives way, as little as it can, to those before it. No
+    cell is given up for that: each keeps `Mixture.min_chance`. `Mixture.report` sets the shares reached beside the
+    targets.
     """
     tables = [_target_table(counts.sparkSession, shares) for shares in targets.values()]
     if not tables or not all(table.where(F.col("weight") < 0).isEmpty() for table in tables):
@@ -131,14 +141,17 @@ def calibrate(
     cells = _cells(counts, list(targets), tables)
     if cells.isEmpty():
         release(cells)
-        return Mixture({}, 0.0, 0.0)
-    fit = raking.fit(cells, len(tables), n_tokens, cells_in_memory)
-    factors = {}
-    for name, table, logs in zip(targets, tables, fit.log_factors):
-        logs = table.join(logs, "value", "left").select("value", F.coalesce("log_factor", F.lit(-np.inf)))
-        factors[name] = materialize(logs.toDF("value", "log_factor").hint("rebalance"), "factors")
-    release(cells, *fit.log_factors)
-    return Mixture(factors, fit.n_tokens, fit.error)
+        return Mixture({}, 0.0, 0.0, 0.0)
+    fit = raking.fit(cells, len(tables), n_tokens, adjust, cells_in_memory)
+    if fit.error > _WORRYING_ERROR:
+        warnings.warn(f"raking stopped {fit.error:.1%} away from a target; see Mixture.report", stacklevel=2)
+    margins = {}
+    for name, table, raked in zip(targets, tables, fit.margins):
+        raked = table.select("value").join(raked, "value", "left").fillna({"log_factor": -np.inf})
+        figures = raked.select("value", "supply", "asked", "kept", "log_factor")
+        margins[name] = materialize(figures.hint("rebalance"), "factors")
+    release(cells, *fit.margins)
+    return Mixture(margins, fit.n_tokens, fit.min_chance, fit.error)
 
 
 def _target_table(spark: SparkSession, shares: Mapping[str, float] | DataFrame) -> DataFrame:
@@ -168,26 +181,44 @@ def draw(key: Sequence[Column], seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11) / float(1 << 53)
 
 
-def mix_rows(docs: DataFrame, row: Column, targets: Targets | None = None, seed: int = 0) -> DataFrame:
-    """Each document's `row`, `n_tokens`, `topic`, `probability` and `kept`, for mixing by `source`, `lang` and topic.
-
-    `targets` may name any of the three; the default is `tempered_targets` for all. A null source or language counts
-    as `OTHER`. A null or empty text has no tokens and the chance of its cell, and a long one is counted and kept whole.
-    Rows equal in `doc_id` and `text` share their draw, also where the id is null. The columns are computed from those
-    four alone, whatever else `docs` has. Of an empty table, or one without tokens, nothing is kept. The rows move only
-    if a dimension has too many values for its factors to be broadcast.
+def mix_rows(
+    docs: DataFrame,
+    row: Column,
+    targets: Targets | None = None,
+    seed: int = 0,
+    topic: Column | None = None,
+    n_topics: int = 8,
+    scarce_share: float = 0.01,
+) -> tuple[DataFrame, Mixture]:
+    """Each document's `row`, `n_tokens`, `topic`, `probability` and `kept`, and the mixture that they come from.
+
+    Without a `topic` column, `n_topics` are learned from the texts and numbered from 0. `targets` may name any of
+    `source`, `lang` and `topic`, and raise an error if they contradict each other. The default is `tempered_targets`
+    with `scarce_share` for all three, adjusted where they do: topics give way first and then languages, and no
+    document's chance falls below `raking.LEAST_SHARE` of the lowest rate that any source, language or topic is asked
+    for.
+
+    A null source, language or topic counts as `OTHER`. A null or empty text has no tokens and the chance of its cell,
+    and a long one is counted and kept whole. Rows equal in `doc_id` and `text` share their draw, also where the id is
+    null. No other column matters, whatever its name. Of an empty table, or one without tokens, nothing is kept. Each
+    text is split into words once, and the rows are shuffled only if a dimension has too many values to be broadcast.
     """
     drawn = draw([F.col("doc_id"), F.col("text")], seed).alias("draw")
-    rows = docs.select(row.alias("row"), "source", "lang", drawn, profile(F.col("text")).alias("profile"))
-    rows = rows.select("row", "source", "lang", "draw", "profile.*")
-    dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
+    given = (F.lit(None) if topic is None else topic).cast("string").alias("topic")
+    measured = profile(F.col("text"), with_bag=topic is None).alias("profile")
+    rows = docs.select(row.alias("row"), "source", "lang", given, drawn, measured)
+    rows = materialize(rows.select(*rows.columns[:-1], "profile.*"), "profiles")
+    if topic is None:
+        rows = rows.withColumn("topic", topics.fit(rows, n_topics, seed=seed).of(F.col("bag")).cast("string"))
+    dimensions = {name: F.col(name) for name in _DIMENSIONS}
     counts = token_counts(rows, dimensions, F.col("n_tokens"))
-    mixture = calibrate(counts, targets or tempered_targets(counts, list(dimensions)))
-    chances = mixture.chances(rows, dimensions)
+    tempered = None if targets else tempered_targets(counts, _DIMENSIONS, scarce_share=scarce_share)
+    mixture = calibrate(counts, targets or tempered, adjust=not targets)
+    chances = mixture.chances(rows.drop("bag"), dimensions)
     kept = (F.col("row.draw") < F.col("probability")).alias("kept")
-    return chances.select("row.row", "row.n_tokens", "row.topic", "probability", kept)
+    return chances.select("row.row", "row.n_tokens", "row.topic", "probability", kept), mixture
 
 
-def mix(docs: DataFrame, targets: Targets | None = None, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, targets: Targets | None = None, **settings) -> DataFrame:
     """The rows that `mix_rows` keeps, with all their columns."""
-    return mix_rows(docs, F.struct("*"), targets, seed).where("kept").select("row.*")
+    return mix_rows(docs, F.struct("*"), targets, **settings)[0].where("kept").select("row.*")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm import (
+    chat,
     decontamination,
     embedding_dedup,
     html_extraction,
@@ -76,6 +77,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def conversation_digests(spark: SparkSession, data_dir: str, extra_turns: DataFrame | None = None) -> DataFrame:
+    """What can be read back from each formatted conversation, those of `extra_turns` included."""
+    turns = tables.read(spark, data_dir, "conversations").select("conv_id", "turn", "role", "text")
+    return chat.digests(chat.format_conversations(turns if extra_turns is None else turns.unionByName(extra_turns)))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a 13-word window of the benchmark; at 5% it is contaminated."""
     docs, benchmark = (tables.read(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -111,10 +118,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance, and its draw, in the largest mixture whose shares are the roots of the present ones.
 
-    A scarce value that can't supply its share is kept whole.
+    Topics are learned from the texts. A scarce value that can't supply its share is kept whole, and where the shares
+    contradict each other, those of topics and then of languages give way.
     """
     docs = tables.read(spark, data_dir, "documents")
-    mixed = mixing.mix_rows(docs, F.struct("doc_id", "source", "lang"))
+    mixed, _ = mixing.mix_rows(docs, F.struct("doc_id", "source", "lang"))
     return mixed.select("row.*", "n_tokens", "topic", "probability", "kept")
 
 

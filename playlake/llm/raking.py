@@ -3,9 +3,17 @@
 A cell has its `tokens` and, for each dimension i, a struct `margin<i>` of its `value`, that value's `weight` and
 whether it is `scarce`. A scarce value is asked for no more than it holds, and the others make up for it, so it never
 sets the mixture's size. A small table is raked in memory and a large one by joins, with the same steps and outcome.
+
+Targets can contradict each other, as when small languages come from a single source. Raking towards those never ends
+and drives whole cells to nothing. So they are either refused, or moved to targets that can be met. The latter is done
+by relaxed raking (Chizat et al., 2018), in which every step also pulls a factor back towards what its value would need
+on its own. That converges whatever the targets are, to the marginals nearest to them under a penalty on extreme
+factors.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from types import SimpleNamespace
 from typing import NamedTuple
 
 import numpy as np
@@ -16,46 +24,140 @@ from pyspark.sql import functions as F
 from playlake.operators.joins import HotKeys, join_lookup
 from playlake.sources.scratch import materialize, release
 
-# Stands for null, and for every value that has no target of its own.
-OTHER = "(other)"
+# Stands for null, and for every value that has no target of its own. Real names don't start with NUL.
+OTHER = "\0other"
 # Up to this many cells are raked in memory, which spares a Spark job for each margin in each sweep.
 CELLS_IN_MEMORY = 1_000_000
+# Where targets are moved, no cell's chance falls below this share of the lowest rate that any value is asked for.
+LEAST_SHARE = 0.25
 
 _TOLERANCE, _SWEEPS, _HALVINGS = 1e-4, 500, 10
+# Raking is given up once this many sweeps have narrowed the gap by less than a hundredth.
+_PATIENCE = 25
+# A relaxed step takes back this share of how far a factor has strayed, and never lets it stray further than this ratio.
+_RELAXATION, _MOST_STRAYED = 0.1, 8
+# A step counts at most this share of a value's tokens as unable to move, which keeps it finite.
+_MOST_STUCK = 0.99
 # The logarithm of a factor that keeps a value whole, whatever the other factors of its cells are.
-_WHOLE = 1e9
+_WHOLE = 1e6
+
+# The steps below are written once, for arrays and for columns.
+_ARRAYS = SimpleNamespace(where=np.where, log=np.log, exp=np.exp, at_least=np.maximum, at_most=np.minimum)
+_COLUMNS = SimpleNamespace(
+    where=lambda test, a, b: F.when(test, a).otherwise(b),
+    log=F.log,
+    exp=F.exp,
+    at_least=lambda a, b: F.greatest(a, F.lit(b)),
+    at_most=lambda a, b: F.least(a, F.lit(b)),
+)
+
+
+class InfeasibleTargets(ValueError):
+    """Targets that no choice of chances meets."""
 
 
 class Fit(NamedTuple):
-    """`error` is the largest relative gap to a target among the values that aren't scarce."""
+    """For each margin, a table of every `value` with its `supply`, the tokens `asked` and `kept`, and its `log_factor`.
 
-    log_factors: list
+    A cell's chance is the product of its factors, but at least `min_chance` and at most 1. `error` is the largest
+    relative gap that raking left to a target, where moved targets count as moved.
+    """
+
+    margins: list
     n_tokens: float
+    min_chance: float
     error: float
 
 
-def fit(cells: DataFrame, n_margins: int, total: float | None, cells_in_memory: int = CELLS_IN_MEMORY) -> Fit:
-    """Rake to `total` tokens, or to as many as fit. Each margin gets a stored table of `value` and `log_factor`."""
+def fit(
+    cells: DataFrame, n_margins: int, total: float | None, adjust: bool, cells_in_memory: int = CELLS_IN_MEMORY
+) -> Fit:
+    """Rake to `total` tokens, or to as many as fit. Targets that can't be met are refused, or moved if `adjust`."""
     table = (_InMemory if cells.count() <= cells_in_memory else _Joined)(cells, n_margins)
-    best = _largest_fit(table) if total is None else table.rake(total)
-    return best._replace(log_factors=table.finish(best))
-
-
-def _largest_fit(table: "_InMemory | _Joined") -> Fit:
-    """Bisect on the total, below what the values that aren't scarce allow. If no total fits, that bound is used."""
-    low, high = 0.0, min(margin.largest_total() for margin in table.margins)
-    best = table.rake(high)
+    largest = min(margin.largest_total() for margin in table.margins)
+    if total and total > largest * (1 + _TOLERANCE):
+        raise InfeasibleTargets(f"the targets allow {largest:.0f} tokens at most")
+    if adjust:
+        best = _nearest_fit(table, total or largest)
+    else:
+        best = _rake(table, table.start(total), total) if total else _largest_fit(table, largest)
+        if best.error > _TOLERANCE:
+            raise InfeasibleTargets(f"the targets contradict each other: one is missed by {best.error:.2%}")
+    return best._replace(margins=table.finish(best.margins))
+
+
+def _largest_fit(table: "_Table", high: float) -> Fit:
+    """Bisect on the total, below what each margin alone allows."""
+    low, best = 0.0, _rake(table, table.start(high), high)
     for _ in range(_HALVINGS if best.error > _TOLERANCE else 0):
         total = (low + high) / 2
-        attempt = table.rake(total)
+        attempt = _rake(table, table.start(total), total)
         if attempt.error <= _TOLERANCE:
             low, best, attempt = total, attempt, best
         else:
             high = total
-        table.discard(attempt)
+        table.discard(*attempt.margins)
     return best
 
 
+def _nearest_fit(table: "_Table", total: float) -> Fit:
+    """Add one margin after the other. One that doesn't fit with those before it gets the targets that it can reach."""
+    starts = table.start(total)
+    floor, best = LEAST_SHARE * min(map(table.lowest_rate, starts)), Fit([], total, 0.0, 0.0)
+    for start in starts:
+        begun = [*best.margins, start]
+        best = _rake(table, list(map(table.copy, begun)), total, floor)
+        if best.error > _TOLERANCE:
+            table.discard(*best.margins)
+            best = _rake(table, list(map(table.copy, begun)), total, floor, relax_last=True)
+        table.discard(*begun)
+    return best
+
+
+def _rake(table: "_Table", states: list, total: float, floor: float = 0.0, relax_last: bool = False) -> Fit:
+    """Scale the cells to one margin after the other, until their tokens meet all margins at once or get no nearer."""
+    pulls, gaps = [0.0] * (len(states) - 1) + [_RELAXATION * relax_last], []
+    if relax_last:
+        states[-1] = table.changed(states[-1], "log_factor", lambda row: row["own_log"])
+    while len(gaps) < _SWEEPS:
+        for i, pull in enumerate(pulls):
+            measured = table.measured(states, i, floor)
+            states[i] = table.changed(measured, "log_factor", lambda row: _stepped(table.ops, row, pull), states[i])
+        gaps.append(table.largest(states, floor, lambda i, row: _log_gap(table.ops, row, pulls[i])))
+        if gaps[-1] <= _TOLERANCE or (len(gaps) > _PATIENCE and gaps[-1] > 0.99 * gaps[-_PATIENCE] and not relax_last):
+            break
+    for i, before in enumerate(states):
+        settled = "kept" if pulls[i] else "target"
+        states[i] = table.changed(table.measured(states, i, floor), "target", lambda row: row[settled], before)
+    return Fit(states, total, floor, gaps[-1])
+
+
+def _started(ops, row, margin: "_Margin", total: float, log_scale: float) -> dict:
+    """What each value is asked for, and the factor that would give it that if the dimensions were independent."""
+    asked = ops.where(row["named"], margin.level(total) * row["weight"], total * margin.other_share)
+    whole = row["supply"] <= asked * (1 + 1e-9)
+    asked = ops.where(whole, row["supply"], asked)
+    own_log = ops.log(asked / row["supply"]) - log_scale
+    return {"asked": asked, "target": asked, "own_log": own_log, "log_factor": ops.where(whole, _WHOLE, own_log)}
+
+
+def _log_gap(ops, row, pull: float):
+    """The logarithm of what a value's tokens should be multiplied by."""
+    gap = ops.log(row["target"] / ops.at_least(row["kept"], 1e-100))
+    if not pull:
+        return gap
+    limit = pull * math.log(_MOST_STRAYED)
+    return ops.at_most(ops.at_least((1 - pull) * gap, -limit), limit) - pull * (row["log_factor"] - row["own_log"])
+
+
+def _stepped(ops, row, pull: float):
+    """A value's next factor. Cells at a bound can't follow it, so the others make up for them."""
+    gap = _log_gap(ops, row, pull)
+    stuck = ops.where(gap > 0, row["at_top"], row["at_floor"]) / ops.at_least(row["kept"], 1e-100)
+    stuck = ops.at_most((1 - pull) * stuck, _MOST_STUCK * ops.exp(ops.at_most(gap, 0.0)))
+    return row["log_factor"] + ops.log((ops.exp(gap) - stuck) / (1 - stuck))
+
+
 class _Margin(NamedTuple):
     """One dimension, in which a named value is asked for its weight times a level, and `OTHER` for its plain share.
 
@@ -86,20 +188,21 @@ class _Margin(NamedTuple):
 
 
 class _InMemory:
+    """The state of a margin is a dictionary of arrays with one element per value."""
+
+    ops = _ARRAYS
+
     def __init__(self, cells: DataFrame, n_margins: int):
         self._spark = cells.sparkSession
         table = cells.toArrow().flatten().sort_by([(f"margin{i}.value", "ascending") for i in range(n_margins)])
-        self._tokens = table["tokens"].to_numpy()
-        self._codes, self._values, self.margins = [], [], []
+        self._tokens, self._codes, self._values = table["tokens"].to_numpy(), [], []
         for i in range(n_margins):
-            encoded = table[f"margin{i}.value"].combine_chunks().dictionary_encode()
-            codes, names = encoded.indices.to_numpy(), encoded.dictionary
-            first = np.unique(codes, return_index=True)[1]
-            weight, scarce = (table[f"margin{i}.{name}"].to_numpy()[first] for name in ("weight", "scarce"))
-            named, supply = names.to_numpy(zero_copy_only=False) != OTHER, np.bincount(codes, self._tokens)
+            names, first, codes = np.unique(table[f"margin{i}.value"].to_numpy(), True, True)
+            values = {name: table[f"margin{i}.{name}"].to_numpy()[first] for name in ("weight", "scarce")}
+            named = np.array([name != OTHER for name in names])
+            self._values.append(values | {"value": names, "named": named, "supply": np.bincount(codes, self._tokens)})
             self._codes.append(codes)
-            self._values.append((names, named, weight, scarce, supply))
-            self.margins.append(self._margin(named, weight, scarce, supply))
+        self.margins = [self._margin(*map(row.get, ("named", "weight", "scarce", "supply"))) for row in self._values]
 
     @staticmethod
     def _margin(named: np.ndarray, weight: np.ndarray, scarce: np.ndarray, supply: np.ndarray) -> _Margin:
@@ -111,53 +214,55 @@ class _InMemory:
         top_level = levels.min() if len(levels) else (supply / weight)[named].max() if named.any() else None
         return _Margin(weight[~named].sum() / weight.sum(), supply[~named].sum(), top_level, split)
 
-    def rake(self, total: float) -> Fit:
-        """Scale the cells to one margin after the other, until `total` of their tokens meet all margins at once."""
-        log_factors, targets = [], []
-        for margin, (_, named, weight, scarce, supply) in zip(self.margins, self._values):
-            asked = np.where(named, margin.level(total) * weight, total * margin.other_share)
-            whole = scarce & (supply <= asked)
-            log_factors.append(np.where(whole, _WHOLE, 0.0))
-            targets.append(np.where(whole, supply, asked))
-        firm = ~np.concatenate([scarce for *_, scarce, _ in self._values])
-
-        def kept() -> np.ndarray:
-            return self._tokens * np.exp(np.minimum(sum(logs[at] for logs, at in zip(log_factors, self._codes)), 0))
-
-        def excess(i: int, tokens: np.ndarray) -> np.ndarray:
-            return np.maximum(np.bincount(self._codes[i], tokens), 1e-300) / targets[i]
-
-        for _ in range(_SWEEPS):
-            for i, logs in enumerate(log_factors):
-                logs -= np.log(excess(i, kept()))
-            tokens = kept()
-            gaps = np.abs(np.concatenate([excess(i, tokens) for i in range(len(targets))]) - 1)
-            if gaps.max() <= _TOLERANCE:
-                break
-        return Fit(log_factors, float(tokens.sum()), float(gaps[firm].max(initial=0)))
+    def start(self, total: float) -> list[dict]:
+        log_scale = math.log(total / self._tokens.sum())
+        pairs = enumerate(zip(self._values, self.margins))
+        return [row | _started(self.ops, row, margin, total, log_scale * (i > 0)) for i, (row, margin) in pairs]
+
+    def measured(self, states: Sequence[dict], i: int, floor: float) -> dict:
+        """A margin's state with the tokens `kept` of each value, and those of them in cells at either bound."""
+        raw = np.exp(np.minimum(sum(state["log_factor"][at] for state, at in zip(states, self._codes)), 0))
+        kept = self._tokens * np.maximum(raw, floor)
+        sums = {"kept": kept, "at_top": kept * (raw >= 1), "at_floor": kept * (raw <= floor)}
+        return states[i] | {name: np.bincount(self._codes[i], tokens) for name, tokens in sums.items()}
+
+    def largest(self, states: Sequence[dict], floor: float, figure: Callable) -> float:
+        return float(max(np.abs(figure(i, self.measured(states, i, floor))).max() for i in range(len(states))))
+
+    def lowest_rate(self, state: dict) -> float:
+        return float((state["asked"] / state["supply"]).min())
 
-    def discard(self, attempt: Fit) -> None:
+    def changed(self, state: dict, name: str, value: Callable, instead_of: dict | None = None) -> dict:
+        return state | {name: value(state)}
+
+    def copy(self, state: dict) -> dict:
+        return state
+
+    def discard(self, *states: dict) -> None:
         pass
 
-    def finish(self, best: Fit) -> list[DataFrame]:
-        pairs = zip(self._values, best.log_factors)
-        tables = (pa.table({"value": names, "log_factor": logs}) for (names, *_), logs in pairs)
-        return [materialize(self._spark.createDataFrame(table), "factors") for table in tables]
+    def finish(self, states: Sequence[dict]) -> list[DataFrame]:
+        return [materialize(self._spark.createDataFrame(pa.table(state)), "factors") for state in states]
 
 
 class _Joined:
+    """The state of a margin is a stored table. Each step joins the factors to the cells and sums them per value."""
+
+    ops = _COLUMNS
+
     def __init__(self, cells: DataFrame, n_margins: int):
         self._keys = [f"value{i}" for i in range(n_margins)]
         self._cells = cells.select("tokens", *(F.col(f"margin{i}.value").alias(k) for i, k in enumerate(self._keys)))
         self._hot = HotKeys(self._cells, *([key] for key in self._keys))
         margins = (cells.select("tokens", f"margin{i}.*") for i in range(n_margins))
-        by_value = (rows.groupBy("value", "weight", "scarce") for rows in margins)
+        named = (F.col("value") != OTHER).alias("named")
+        by_value = (rows.groupBy("value", named, "weight", "scarce") for rows in margins)
         self._values = [materialize(rows.agg(F.sum("tokens").alias("supply")), "margin") for rows in by_value]
         self.margins = [self._margin(values) for values in self._values]
 
     @staticmethod
     def _margin(values: DataFrame) -> _Margin:
-        named, weight, scarce, supply = F.col("value") != OTHER, F.col("weight"), F.col("scarce"), F.col("supply")
+        named, weight, scarce, supply = map(F.col, ("named", "weight", "scarce", "supply"))
 
         def sum_where(condition, column):
             return F.sum(F.when(condition, column).otherwise(0.0))
@@ -170,42 +275,45 @@ class _Joined:
         figures = values.agg(sum_where(~named, weight) / F.sum(weight), sum_where(~named, supply), top_level).first()
         return _Margin(*figures, split)
 
-    def rake(self, total: float) -> Fit:
-        """The steps of `_InMemory.rake`, each a join of the factors to the cells and a sum per value."""
-        factors = []
-        for margin, values in zip(self.margins, self._values):
-            asked = F.when(F.col("value") != OTHER, margin.level(total) * F.col("weight"))
-            asked = asked.otherwise(total * margin.other_share)
-            whole = F.col("scarce") & (F.col("supply") <= asked)
-            target, start = F.when(whole, F.col("supply")).otherwise(asked), F.when(whole, _WHOLE).otherwise(0.0)
-            first = values.select("value", "scarce", target.alias("target"), start.alias("log_factor"))
-            factors.append(materialize(first, "factors"))
-        excess = F.greatest("kept", F.lit(1e-300)) / F.col("target")
-        gap = F.abs(excess - 1)
-        for _ in range(_SWEEPS):
-            for i, before in enumerate(factors):
-                scaled = self._kept(factors, [i]).withColumn("log_factor", F.col("log_factor") - F.log(excess))
-                factors[i] = materialize(scaled.select(*before.columns), "factors")
-                release(before)
-            sums = self._kept(factors, range(len(factors)))
-            worst, error, kept = sums.agg(F.max(gap), F.max(F.when(~F.col("scarce"), gap)), F.sum("kept")).first()
-            if worst <= _TOLERANCE:
-                break
-        return Fit(factors, kept / len(factors), error or 0.0)
+    def start(self, total: float) -> list[DataFrame]:
+        log_scale = math.log(total / self._values[0].agg(F.sum("supply")).first()[0])
+        pairs = enumerate(zip(self._values, self.margins))
+        states = (t.withColumns(_started(self.ops, t, margin, total, log_scale * (i > 0))) for i, (t, margin) in pairs)
+        return [materialize(state, "factors") for state in states]
 
-    def _kept(self, factors: Sequence[DataFrame], margins: Sequence[int]) -> DataFrame:
-        """The rows of some margins' `factors`, each with the tokens that are `kept` of its value."""
+    def measured(self, states: Sequence[DataFrame], i: int, floor: float) -> DataFrame:
         cells = self._cells
-        for i, (key, table) in enumerate(zip(self._keys, factors)):
-            lookup = table.select(F.col("value").alias(key), F.struct(F.lit(i).alias("margin"), "*").alias(f"own{i}"))
+        for key, state in zip(self._keys, states):
+            lookup = state.select(F.col("value").alias(key), F.col("log_factor").alias(f"log_{key}"))
             cells = join_lookup(cells, lookup, [key], keys_from=self._hot)
-        chance = F.exp(F.least(sum(F.col(f"own{i}.log_factor") for i in range(len(factors))), F.lit(0.0)))
-        rows = cells.select((F.col("tokens") * chance).alias("kept"), F.inline(F.array(*(f"own{i}" for i in margins))))
-        return rows.groupBy("margin", *factors[0].columns).agg(F.sum("kept").alias("kept"))
+        raw = F.exp(F.least(sum(F.col(f"log_{key}") for key in self._keys[: len(states)]), F.lit(0.0)))
+        kept = F.col("tokens") * F.greatest(raw, F.lit(floor))
+        parts = {"kept": F.lit(True), "at_top": raw >= 1, "at_floor": raw <= floor}
+        sums = (F.sum(F.when(test, kept).otherwise(0.0)).alias(name) for name, test in parts.items())
+        return states[i].drop(*parts).join(cells.groupBy(F.col(self._keys[i]).alias("value")).agg(*sums), "value")
+
+    def largest(self, states: Sequence[DataFrame], floor: float, figure: Callable) -> float:
+        tables = enumerate(self.measured(states, i, floor) for i in range(len(states)))
+        return max(table.agg(F.max(F.abs(figure(i, table)))).first()[0] for i, table in tables)
+
+    def lowest_rate(self, state: DataFrame) -> float:
+        return state.agg(F.min(F.col("asked") / F.col("supply"))).first()[0]
+
+    def changed(self, state: DataFrame, name: str, value: Callable, instead_of: DataFrame | None = None) -> DataFrame:
+        stored = materialize(state.withColumn(name, value(state)), "factors")
+        release(state if instead_of is None else instead_of)
+        return stored
 
-    def discard(self, attempt: Fit) -> None:
-        release(*attempt.log_factors)
+    def copy(self, state: DataFrame) -> DataFrame:
+        """The same table under another handle, which releasing leaves alone."""
+        return state.select("*")
 
-    def finish(self, best: Fit) -> list[DataFrame]:
+    def discard(self, *states: DataFrame) -> None:
+        release(*states)
+
+    def finish(self, states: list[DataFrame]) -> list[DataFrame]:
         release(*self._values)
-        return best.log_factors
+        return states
+
+
+_Table = _InMemory | _Joined

@@ -1,12 +1,14 @@
+import itertools
+import random
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from playlake.llm import mixing, queries
+from playlake.llm import mixing, queries, raking
 from playlake.llm.mixing import OTHER
-from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 TARGETS = {"source": {"a": 1, "b": 1}, "lang": {"en": 0.7, "de": 0.3}}
 
@@ -45,10 +47,76 @@ def test_by_default_as_many_tokens_stay_as_the_targets_allow(spark):
     assert max(chances(spark, mixture, tokens).values()) == 1
 
 
-def test_contradicting_targets_are_reported(spark):
-    mixture = mixing.calibrate(counts(spark, [("a", "en", 100), ("b", "de", 100)]), TARGETS)
-    assert mixture.error > 0.1 and mixture.n_tokens > 0
-    assert all(0 <= chance <= 1 for chance in chances(spark, mixture, [("a", "en"), ("a", "de"), ("b", "en")]).values())
+def test_chances_are_those_of_plain_proportional_fitting(spark):
+    rng, names = np.random.default_rng(0), ["source", "lang", "topic"]
+    tokens = rng.integers(100, 9000, (5, 4, 3)) * (rng.random((5, 4, 3)) < 0.8)
+    wanted, fitted = [rng.dirichlet(np.full(n, 5)) for n in tokens.shape], tokens.astype(float)
+    for _, axis in itertools.product(range(200), range(3)):
+        others = tuple({0, 1, 2} - {axis})
+        fitted *= np.expand_dims(5000 * wanted[axis] / fitted.sum(axis=others), others)
+    cells = [(*map(str, cell), int(n)) for cell, n in np.ndenumerate(tokens)]
+    rows = spark.createDataFrame(cells, [*names, "n_tokens"])
+    targets = {name: {str(value): float(w) for value, w in enumerate(weights)} for name, weights in zip(names, wanted)}
+    found = mixing.calibrate(rows, targets, n_tokens=5000).chances(rows, {name: F.col(name) for name in names})
+    kept = [row.n_tokens * chance for row, chance in found.orderBy("row").collect()]
+    assert kept == pytest.approx(fitted.ravel(), rel=1e-3)
+
+
+def test_given_targets_that_cannot_be_met_are_refused(spark):
+    rows = counts(spark, [("a", "en", 100), ("b", "de", 100)])
+    with pytest.raises(raking.InfeasibleTargets, match="contradict"):
+        mixing.calibrate(rows, TARGETS)
+    with pytest.raises(raking.InfeasibleTargets, match="200 tokens at most"):
+        mixing.calibrate(rows, {"source": TARGETS["source"]}, n_tokens=300)
+
+
+def test_languages_of_a_single_source_do_not_crowd_out_its_other_documents(spark):
+    tokens = {("web", "en"): 1600, ("books", "en"): 200} | {("wiki", lang): 100 for lang in ("en", "de", "fr", "es")}
+    rows = [(i, "word", *cell) for i, cell in enumerate(Counter(tokens).elements())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    mixed, mixture = mixing.mix_rows(docs, F.struct("source", "lang"))
+    found = mixed.collect()
+    chance = {tuple(row.row): row.probability for row in found}
+    assert mixture.error <= 1e-4 and chance["wiki", "en"] >= mixture.min_chance > 0.05
+    assert sum(row.kept for row in found if row.row == ("wiki", "en")) >= 3
+    roots = {"web": 40, "books": 200**0.5, "wiki": 20}
+    wanted = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert shares(chance, tokens, 0) == pytest.approx(wanted, 1e-3)
+    report = {row.value: row for row in mixture.report().where("dimension = 'lang'").collect()}
+    assert {lang: row.reached for lang, row in report.items()} == pytest.approx(shares(chance, tokens, 1), 1e-3)
+    assert report["de"].present < report["de"].reached < report["de"].asked == pytest.approx(10 / (30 + 1900**0.5))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_adjusted_targets_are_met_on_sparse_tables(spark, seed):
+    rng, names = random.Random(seed), ["source", "lang", "topic"]
+    cells = {(f"s{rng.randrange(12)}", f"l{n % 5}", f"t{n}") for n in rng.choices(range(9), k=25)}
+    rows = spark.createDataFrame([(*c, int(rng.lognormvariate(8, 2)) + 1) for c in sorted(cells)], [*names, "n_tokens"])
+    mixture = mixing.calibrate(rows, mixing.tempered_targets(rows, names), adjust=True)
+    found = mixture.chances(rows, {name: F.col(name) for name in names}).collect()
+    assert mixture.error < 1e-3 and min(chance for _, chance in found) >= mixture.min_chance > 0
+    assert sum(row.n_tokens * chance for row, chance in found) == pytest.approx(mixture.n_tokens, rel=1e-3)
+
+
+def test_planted_topics_are_recovered_and_mixed_to_their_targets(spark):
+    rng = random.Random(1)
+    planted = [topic for topic, n in enumerate([900, 400, 300, 200, 100, 100]) for _ in range(n)]
+    # Made-up texts: three quarters of the words are common to all topics.
+    docs = documents(spark, [f"{prose(rng, 90, 500)} {prose(rng, 30, 150).replace('w', f't{n}x')}" for n in planted])
+    docs = docs.withColumns({"source": F.col("doc_id") % 2, "lang": F.lit("en")})
+    found = mixing.mix_rows(docs, F.col("doc_id"), n_topics=6)[0].orderBy("row").toPandas()
+    pairs = Counter(zip(planted, found.topic)).most_common(6)
+    assert len({learned for (_, learned), _ in pairs}) == 6 and sum(n for _, n in pairs) >= 0.99 * len(planted)
+    expected, roots = found.probability.groupby(found.topic).sum(), found.groupby("topic").size() ** 0.5
+    assert np.allclose(expected / expected.sum(), roots / roots.sum(), atol=1e-3)
+
+
+def test_a_named_topic_column_is_used_as_it_is(spark):
+    subject = F.when(F.col("doc_id") < 10, "(other)").when(F.col("doc_id") < 30, "art")
+    docs = documents(spark, ["word"] * 70).withColumns({"source": F.lit("a"), "lang": F.lit("en"), "subject": subject})
+    targets = {"topic": {"(other)": 1, "art": 1, OTHER: 1}}
+    found = mixing.mix_rows(docs, F.col("doc_id"), targets, topic=F.col("subject"))[0]
+    assert dict(found.select("topic", "probability").collect()) == pytest.approx({"(other)": 1, "art": 0.5, None: 0.25})
 
 
 def test_values_without_a_target_are_pooled(spark):
@@ -72,7 +140,7 @@ def mixed_chances(spark, cells: list) -> dict:
     """The chances in the default mixture, for one made-up document per source, language and number of words."""
     rows = [(i, "lengthy " * n, source, lang) for i, (source, lang, n) in enumerate(cells)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
-    return {tuple(row.row): row.probability for row in mixing.mix_rows(docs, F.struct("source", "lang")).collect()}
+    return {tuple(row.row): row.probability for row in mixing.mix_rows(docs, F.struct("source", "lang"))[0].collect()}
 
 
 def test_each_of_many_sources_has_its_own_target(spark):
@@ -108,8 +176,11 @@ def test_the_sample_follows_the_targets(spark, delivered):
         present = found.groupby(name).n_tokens.sum() ** 0.5
         expected = (found.n_tokens * found.probability).groupby(found[name]).sum()
         drawn = found[found.kept].groupby(name).n_tokens.sum()
-        assert np.allclose(expected / expected.sum(), present / present.sum(), atol=1e-3)
-        assert np.allclose(drawn / drawn.sum(), present / present.sum(), atol=0.04)
+        # The topics of these texts lie within their languages, so their targets have to give way.
+        wanted = expected if name == "topic" else present
+        assert np.allclose(expected / expected.sum(), wanted / wanted.sum(), atol=1e-3)
+        assert np.allclose(drawn / drawn.sum(), wanted / wanted.sum(), atol=0.04)
+    assert found.groupby(["topic", "lang"]).n_tokens.sum().groupby("topic").max().sum() > 0.9 * found.n_tokens.sum()
 
 
 def test_odd_rows_and_columns(spark):
