@@ -14,7 +14,11 @@ from pyspark.sql.types import StructType
 
 from playlake.llm import arrays
 from playlake.llm.templates import Rendering, compile_template, unescape
+from playlake.operators.joins import join_lookup
+from playlake.operators.membership import join_sparse
+from playlake.operators.numbering import with_consecutive_ids
 from playlake.operators.sizing import shuffle_partitions
+from playlake.sources.scratch import materialize
 
 CHATML = r"""
 {%- set start = '<|im_start|>' %}
@@ -46,9 +50,9 @@ def format_conversations(
     """Rows (`conv_id`, `turn`, `role`, `text`) as (`conv_id`, `first_turn`, `text`, `loss_spans`, `whole`).
 
     `loss_spans` are the ranges of code points that the template marks as generation, end exclusive. A conversation is
-    one `whole` row unless its turn numbers span several multiples of `turns_per_part` or its text outgrows
+    one `whole` row unless its rows or turn numbers pass a multiple of `turns_per_part` or its text outgrows
     `chars_per_part`. Then it may come in parts, rendered by different tasks, whose texts in the order of `first_turn`
-    (a position from 0) make up the whole. A faulty template raises `TemplateError` before any job runs.
+    (a position from 0) make up the whole. A malformed template raises `TemplateError` before any job runs.
 
     Messages are ordered by `turn` with nulls last, then by role and text, and repeated rows all stay. A null role or
     text is empty, and a long text is never cut. Rows without a `conv_id` form one conversation. Bytes that aren't UTF-8
@@ -62,6 +66,19 @@ def format_conversations(
         F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(2**63 - 1)).alias("stretch"),
         *(F.coalesce(F.col(name).cast("binary"), F.lit(b"")).alias(name) for name in ("role", "text")),
     )
+    sizes = messages.groupBy("key", "stretch").count()
+    piled = materialize(sizes.where(F.col("count") > turns_per_part).select("key").distinct(), "piled")
+    if piled.isEmpty():
+        numbered = [_numbered_by_stretch(messages)]
+    else:
+        others, in_piles = (join_sparse(messages, piled, ["key"], how) for how in ("left_anti", "left_semi"))
+        numbered = [_numbered_by_stretch(others), _numbered_by_sorting(in_piles, turns_per_part)]
+    parts = functools.partial(_render_parts, render=render, chars_per_part=chars_per_part)
+    return functools.reduce(DataFrame.union, (_map_rows(rows, parts, f"{_PART}, whole boolean") for rows in numbered))
+
+
+def _numbered_by_stretch(messages: DataFrame) -> DataFrame:
+    """The messages in order, with their `index` and their conversation's `length`."""
     # Only one count per stretch of turns is brought together for a whole conversation.
     whole = Window.partitionBy("key")
     places = messages.groupBy("key", "stretch").count().select(
@@ -71,11 +88,18 @@ def format_conversations(
         F.sum("count").over(whole).alias("length"),
     )
     within = F.row_number().over(Window.partitionBy("key", "stretch").orderBy(F.asc_nulls_last("turn"), "role", "text"))
-    numbered = messages.join(places, ["key", "stretch"]).select(
+    return messages.join(places, ["key", "stretch"]).select(
         "conv_id", "role", "text", (F.col("before") + within - 1).alias("index"), "length"
     )
-    parts = functools.partial(_render_parts, render=render, chars_per_part=chars_per_part)
-    return _map_rows(numbered, parts, f"{_PART}, whole boolean")
+
+
+def _numbered_by_sorting(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """`_numbered_by_stretch` where null or repeated turn numbers pile too many rows into one stretch for a task."""
+    rows = with_consecutive_ids(messages, "number", ["key", F.asc_nulls_last("turn"), "role", "text"])
+    spans = materialize(rows.groupBy("key").agg(F.min("number").alias("first"), F.count("*").alias("length")), "spans")
+    rows = join_lookup(rows, spans, ["key"]).withColumn("index", F.col("number") - F.col("first"))
+    parts = rows.repartition(shuffle_partitions(rows), "key", F.floor(F.col("index") / turns_per_part))
+    return parts.sortWithinPartitions("number").select("conv_id", "role", "text", "index", "length")
 
 
 def _map_rows(rows: DataFrame, convert: Callable, other_fields: str) -> DataFrame:

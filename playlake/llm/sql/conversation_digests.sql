@@ -5,9 +5,13 @@ WITH turns AS (
     SELECT conv_id,
            count(*) AS n_turns,
            string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn NULLS LAST, role, text) AS said,
-           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learned
+           string_agg(if(role = 'assistant', text, ''), '' ORDER BY turn NULLS LAST, role, text) AS learned,
+           -- The markers and line feeds of a turn, and its role and text once escaped.
+           sum(24 + length(replace(replace(replace(role, '\', '\\'), '<|', '<\|'), chr(10), '\n'))
+                  + length(replace(replace(text, '\', '\\'), '<|', '<\|')))::BIGINT AS formatted_chars
     FROM turns
     GROUP BY conv_id
 )
-SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars, sha256(learned) AS loss_sha256
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learned) AS loss_chars, sha256(learned) AS loss_sha256,
+       formatted_chars
 FROM joined
