@@ -31,30 +31,32 @@ def size(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
 
 
-def assign_shards(docs: DataFrame, n_shards: int, ranges_per_shard: int = 128) -> DataFrame:
+def assign_shards(
+    docs: DataFrame, n_shards: int, ranges_per_shard: int = 128, bytes_per_range: int = 1 << 30
+) -> DataFrame:
     """`docs` with `shard`, from 0, and `slot`, the gapless position in the shard. Columns of those names are replaced.
 
     A shard's bytes differ from the mean by about two ranges' fair share at most, unless single documents come close to
-    filling one. Equal texts stay in one shard unless their group alone overfills a range. The result depends only on
-    the ids and texts and on the number of ranges, which is at least four per shuffle partition.
+    filling one. Equal texts stay in one shard unless no shard has room for their group. There are `ranges_per_shard`
+    ranges, or more if they would outgrow `bytes_per_range`. The result depends only on those two and the ids and texts.
 
     A null or empty text weighs 1, a long one is never cut, and a null id is an id like any other. Rows equal in id and
     text take consecutive slots, in several shards if they overfill a range. With fewer documents than shards some
     shards stay empty, and an empty table gives an empty result. All other columns are kept, whatever their names.
     """
-    if n_shards < 1 or ranges_per_shard < 1:
-        raise ValueError("there must be at least one shard and one range per shard")
+    if min(n_shards, ranges_per_shard, bytes_per_range) < 1:
+        raise ValueError("there must be at least one shard, one range per shard and one byte per range")
     group, member, number = (unused_name(docs, name) for name in ("group", "member", "range"))
     keyed = docs.withColumns({group: F.xxhash64("text"), member: F.xxhash64("doc_id")})
-    n_ranges = max(n_shards * ranges_per_shard, 4 * shuffle_partitions(docs))
-    splitters, ranges = _ranges_of(keyed, group, member, n_ranges)
-    fair = sum(n_bytes for n_bytes, _ in ranges) / n_ranges
+    n_ranges = n_shards * ranges_per_shard
+    splitters, ranges = _ranges_of(keyed, group, member, n_ranges, bytes_per_range)
+    fair = min(sum(n_bytes for n_bytes, _ in ranges) / n_ranges, bytes_per_range)
     # A range that is still overfull holds a single key, so its rows need keys of their own before they can be parted.
     piles = [n for n, (n_bytes, n_rows) in enumerate(ranges) if n_rows > 1 and n_bytes > _OVERFULL * math.ceil(fair)]
     if piles:
         keyed = _told_apart(keyed, _range_of(splitters, group, member).isin(piles), group, member)
-        splitters, ranges = _ranges_of(keyed, group, member, n_ranges)
-    shards, first_slots = _deal(ranges, n_shards, _OVERFULL * fair)
+        splitters, ranges = _ranges_of(keyed, group, member, n_ranges, bytes_per_range)
+    shards, first_slots = _deal(splitters, ranges, n_shards, _OVERFULL * fair)
 
     ranged = keyed.withColumn(number, _range_of(splitters, group, member))
     position = F.row_number().over(Window.partitionBy(number).orderBy(group, member, "doc_id")) - 1
@@ -71,11 +73,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     in_order.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _ranges_of(keyed: DataFrame, group: str, member: str, n_ranges: int) -> tuple[list[Key], list[tuple[int, int]]]:
+def _ranges_of(
+    keyed: DataFrame, group: str, member: str, n_ranges: int, most_bytes: int
+) -> tuple[list[Key], list[tuple[int, int]]]:
     """`_balanced_ranges` of the rows' keys and sizes, which are stored so that the texts are read only once."""
     keys = {"group": F.col(group), "member": F.col(member), "size": size(F.col("text"))}
     weighed = materialize(keyed.select(*(value.alias(name) for name, value in keys.items())), "keys")
-    found = _balanced_ranges(weighed, n_ranges)
+    found = _balanced_ranges(weighed, n_ranges, most_bytes)
     release(weighed)
     return found
 
@@ -88,9 +92,11 @@ def _told_apart(keyed: DataFrame, repeated: Column, group: str, member: str) ->
     return keyed.where(~repeated).union(renamed.select("row.*"))
 
 
-def _balanced_ranges(weighed: DataFrame, n_ranges: int) -> tuple[list[Key], list[tuple[int, int]]]:
+def _balanced_ranges(
+    weighed: DataFrame, n_ranges: int, most_bytes: float = math.inf
+) -> tuple[list[Key], list[tuple[int, int]]]:
     """Each range's first key, and its bytes and rows. What is collected is bounded by the number of ranges."""
-    fair = math.ceil((weighed.agg(F.sum("size")).first()[0] or 1) / n_ranges)
+    fair = min(math.ceil((weighed.agg(F.sum("size")).first()[0] or 1) / n_ranges), most_bytes)
     splitters, crowded, whole_groups = [(_LOWEST, _LOWEST)], weighed, True
     for attempt in itertools.count():
         drawn = _quantiles(crowded, fair, attempt)
@@ -154,18 +160,37 @@ def _longs(values: Sequence[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
-def _deal(ranges: Sequence[tuple[int, int]], n_shards: int, limit: float) -> tuple[list[int], list[int]]:
+def _level(loads: Sequence[int], total: int) -> float:
+    """How full the lighter shards get if they are filled evenly until all shards hold `total`."""
+    rest = total - sum(loads)
+    return min((rest + lightest) / n for n, lightest in enumerate(itertools.accumulate(sorted(loads)), 1))
+
+
+def _deal(
+    splitters: Sequence[Key], ranges: Sequence[tuple[int, int]], n_shards: int, limit: float
+) -> tuple[list[int], list[int]]:
     """For each range, given as bytes and rows, its shard and the rows before it in that shard.
 
-    A range over the `limit` is a single huge document, and goes first, to the lightest shard. The other ranges then
+    What weighs more than `limit` is a single huge document, or a group that was cut into a run of ranges. Those go
+    first, from the largest down, each to the lightest shard; but a group only if it fits there. The other ranges then
     fill the shards in their order, each to the same level.
     """
-    shards, loads = {}, [0] * n_shards
-    for number in sorted((n for n, (n_bytes, _) in enumerate(ranges) if n_bytes > limit), key=lambda n: -ranges[n][0]):
-        shards[number] = loads.index(min(loads))
-        loads[shards[number]] += ranges[number][0]
-    rest = sum(n_bytes for n_bytes, _ in ranges) - sum(loads)
-    level = min((rest + lightest) / n for n, lightest in enumerate(itertools.accumulate(sorted(loads)), 1))
+
+    def weight(run: Sequence[int]) -> int:
+        return sum(ranges[number][0] for number in run)
+
+    firsts = [number for number, (_, member) in enumerate(splitters) if member == _LOWEST]
+    runs = itertools.starmap(range, itertools.pairwise([*firsts, len(ranges)]))
+    waiting = sorted((run for run in runs if weight(run) > limit), key=weight)
+    shards, loads, total = {}, [0] * n_shards, weight(range(len(ranges)))
+    while waiting:
+        run, lightest = waiting.pop(), loads.index(min(loads))
+        if len(run) == 1 or loads[lightest] + weight(run) <= _level(loads, total) + limit:
+            shards |= dict.fromkeys(run, lightest)
+            loads[lightest] += weight(run)
+        else:
+            waiting = sorted([*waiting, *([number] for number in run if weight([number]) > limit)], key=weight)
+    level = _level(loads, total)
     ends = list(itertools.accumulate(max(level - load, 0) for load in loads))
 
     first_slots, filled, before = [], [0] * n_shards, 0

@@ -35,6 +35,26 @@ def test_bytes_are_even_and_only_a_huge_group_is_cut(uneven):
     assert list(n_shards[n_shards > 1].index) == ["the same text " * 7]
 
 
+def test_groups_of_several_ranges_stay_whole_and_shards_are_as_even_as_by_sorting_and_cutting(spark):
+    texts = [f"{i:099}" for i in range(19_000)] + [f"group {i:093}" for i in range(100)] * 100 + ["x" * 99] * 1500
+    found = placed(documents(spark, texts), 16)
+    assert (found.groupby("text").shard.nunique() == 1).all()
+    groups = found.groupby("text")["size"].sum().sample(frac=1, random_state=0).to_frame()
+    cut = groups.assign(shard=(groups["size"].cumsum() - groups["size"] / 2) * 16 // groups["size"].sum())
+    assert imbalance(found) <= min(imbalance(cut), 0.02)
+
+
+def test_groups_are_cut_only_where_no_shard_has_room(spark):
+    found = placed(documents(spark, [f"group {i}" for i in range(5)] * 2000))
+    assert imbalance(found) < 0.02 and sorted(found.groupby("text").shard.nunique()) == [1, 1, 1, 1, 4]
+
+
+def test_the_result_does_not_depend_on_the_number_of_shuffle_partitions(uneven, settings):
+    first = placed(uneven).sort_values("doc_id", ignore_index=True)
+    with settings({"spark.sql.shuffle.partitions": "2000"}):
+        assert first.equals(placed(uneven).sort_values("doc_id", ignore_index=True))
+
+
 def test_huge_documents_do_not_upset_the_balance(spark):
     texts = [f"{i:0100}" for i in range(3000)] + [str(i) * 40_000 for i in range(3)]
     assert imbalance(placed(documents(spark, texts))) < 0.02
