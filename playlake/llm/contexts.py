@@ -74,7 +74,8 @@ def context_keys(history: Sequence[np.ndarray], n_tokens: int) -> list[np.ndarra
 class Layout:
     """The shared contexts in the order of their `keys`.
 
-    Each has a `depth`, the keys of its shorter contexts in `paths`, about `n_tokens`, and a number of `ways` to part them.
+    Each has a `depth`, the keys of its shorter contexts in `paths`, about `n_tokens`, and a number of `ways` to part
+    them.
     """
 
     vocabulary: Vocabulary

@@ -2,8 +2,8 @@
 
 One pass over the corpus counts the documents that hold each query term. Then every task gets an inverted index from
 terms to query items, streams its documents' term counts through it and keeps a bounded heap per item. Only those heaps
-are shuffled and merged; no document moves, and the corpus is never indexed. Scores are integers, so they don't depend on
-the order in which terms are added up.
+are shuffled and merged; no document moves, and the corpus is never indexed. Scores are integers, so they don't depend
+on the order in which terms are added up.
 """
 
 import functools
@@ -58,7 +58,7 @@ class Bm25:
 
 
 def _term_counts(words: Words, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, term and count for each term of each text, by text. `numbers` names the vocabulary, with -1 to skip a word."""
+    """Text, term and count for each term of each text in turn. `numbers` names the vocabulary; -1 skips a word."""
     terms = numbers[words.codes]
     pairs = np.sort((arrays.owners(words.bounds) << 32 | terms)[terms >= 0])
     starts = arrays.run_starts(pairs)
@@ -175,8 +175,8 @@ def search(
 
     A null or empty text has no terms, and a long one counts whole. Every row of `docs` is a document, so a repeated one
     takes several ranks; one without an id counts in the statistics but isn't ranked. Rows of `items` that share an
-    `item_id`, null included, are one item, in which a repeated row counts once. Other columns are ignored, and if either
-    table is empty so is the result.
+    `item_id`, null included, are one item, in which a repeated row counts once. Other columns are ignored, and if
+    either table is empty so is the result.
     """
     if n_best < 1 or postings_per_block < 1:
         raise ValueError("there must be room for at least one result per item and one posting per block")

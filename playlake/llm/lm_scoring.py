@@ -244,9 +244,9 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
     flattered, so compare it only with its like. The same rows give the same result however they are partitioned.
 
     A null or empty text is just its end, and a long one counts whole. Rows that share an id, repeated ones too, are
-    texts of one document and all count; so are the rows without an id. A null in `learn_from` is false, and with nothing
-    to learn from all scores are 0. Other columns are ignored, and an empty table gives an empty result. `docs` is read
-    once per exchange and once more, and must hold the same rows each time.
+    texts of one document and all count; so are the rows without an id. A null in `learn_from` is false, and with
+    nothing to learn from all scores are 0. Other columns are ignored, and an empty table gives an empty result. `docs`
+    is read once per exchange and once more, and must hold the same rows each time.
     """
     flags = F.when(learn_from, _LEARNED).otherwise(0) + F.when(F.col("doc_id").isNull(), _NO_ID).otherwise(0)
     texts = docs.select(
@@ -263,9 +263,11 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
         return parcels.delivered(functools.reduce(DataFrame.union, replies, tokens))
 
     for _ in range(model.n_exchanges):
-        requests = materialize_large(buckets(with_ids=False).mapInArrow(sampler.seat_buckets, parcels.SCHEMA), "requests")
+        requests = buckets(with_ids=False).mapInArrow(sampler.seat_buckets, parcels.SCHEMA)
+        requests = materialize_large(requests, "requests")
         release(*answers)
-        answers = [materialize_large(parcels.delivered(requests).mapInArrow(sampler.seat_shards, parcels.SCHEMA), "seats")]
+        seated = parcels.delivered(requests).mapInArrow(sampler.seat_shards, parcels.SCHEMA)
+        answers = [materialize_large(seated, "answers")]
         release(requests)
         sampler = sampler.after_exchange(*answers)
 

@@ -1,13 +1,13 @@
 """The trie of the prefixes that conversations share, which tells what a cache of prefixes would save.
 
-A conversation may be *rebuilt* from the head of another, its base, and its own later turns, as when a dialogue is forked.
-No rebuilt text is ever formed. Each turn is stored once under a number, its `ref`, and a sequence of turns is known by a
-polynomial fingerprint. Those form a monoid: the fingerprint of a head followed by a suffix is computed from the two
-fingerprints and the head's length. Prefixes of one depth and fingerprint make a node.
-
-Fingerprints only propose the nodes. The stored turns that a node's members end with are compared, and if they are equal,
-so are the fingerprints of what precedes them; by induction the whole prefixes are. After a collision all is done again
-with longer fingerprints, so the trie is exact.
+A conversation may be *rebuilt* from the head of another, its base, and its own later turns, as when a dialogue is
+forked. No rebuilt text is ever formed. Each turn is stored once under a number, its `ref`, and a sequence of turns is
+known by a polynomial fingerprint. Those form a monoid: the fingerprint of a head followed by a suffix is computed from
+the two fingerprints and the head's length. Prefixes of one depth and fingerprint make a node.
+
+Fingerprints only propose the nodes. The stored turns that a node's members end with are compared, and if they are
+equal, so are the fingerprints of what precedes them; by induction the whole prefixes are. After a collision all is done
+again with longer fingerprints, so the trie is exact.
 """
 
 import functools
@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
@@ -97,9 +97,9 @@ def build(
     """The trie of rows (`conv_id`, `turn`, `role`, `text`), in which turns are equal if their role and text are.
 
     `base` and `n_head` are computed from `conv_id`. A conversation is rebuilt as the first `n_head` original turns of
-    its base (all if it has fewer, none if it is absent), followed by its own turns after the first `n_head`. By default,
-    and where `n_head` is null or negative, it stays as it is. `n_lanes` is the first length of the fingerprints, and
-    `turns_per_window` bounds what a task holds of one conversation; neither affects the result.
+    its base (all if it has fewer, none if it is absent), followed by its own turns after the first `n_head`. By
+    default, and where `n_head` is null or negative, it stays as it is. `n_lanes` is the first length of the
+    fingerprints, and `turns_per_window` bounds what a task holds of one conversation; neither affects the result.
 
     Turns are ordered by `turn` with nulls first, then by role and text, and repeated rows all stay. A null role or text
     is empty, and a long text counts whole. Rows without a `conv_id` belong to no conversation and are left out. Other
@@ -124,7 +124,7 @@ def build(
 
 
 def _stored_turns(conversations: DataFrame) -> DataFrame:
-    """The turns, numbered by one sort of them all: a conversation is a range of refs, and a huge one spans many tasks."""
+    """The turns, numbered by one global sort: a conversation is a range of refs, and a huge one spans many tasks."""
     said = [F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")]
     place = F.xxhash64("conv_id", "turn").alias("place")
     rows = conversations.select(F.col("conv_id").cast("long"), "turn", place, *said).dropna(subset="conv_id")
@@ -137,8 +137,9 @@ def _stored_turns(conversations: DataFrame) -> DataFrame:
 
 
 def _recipes(turns: DataFrame, base: Column, n_head: Column) -> DataFrame:
-    """Per conversation: its `first_ref` and that of its base, the turns `n_skipped` and `n_borrowed`, and its `length`."""
-    spans = materialize_large(turns.groupBy("conv_id").agg(F.min("ref").alias("first_ref"), F.count("*").alias("n")), "spans")
+    """Per conversation: its `first_ref` and its base's, the turns `n_skipped` and `n_borrowed`, and its `length`."""
+    spans = turns.groupBy("conv_id").agg(F.min("ref").alias("first_ref"), F.count("*").alias("n"))
+    spans = materialize_large(spans, "spans")
     wishes = spans.withColumns({"base": base.cast("long"), "n_skipped": F.greatest(n_head.cast("long"), F.lit(0))})
     n_borrowed = F.least("n_skipped", F.coalesce("n_lent", F.lit(0)))
     recipes = join_lookup(wishes, spans.toDF("base", "base_ref", "n_lent"), ["base"], "left").select(
@@ -155,14 +156,15 @@ def _recipes(turns: DataFrame, base: Column, n_head: Column) -> DataFrame:
 
 
 def _running_sums(rows: DataFrame, position: str, values: Sequence[Column], per_window: int) -> DataFrame:
-    """The rows, stored, with `sums`: each value's sum over the conversation up to their `position`, stretch by stretch."""
+    """The rows, stored, with `sums`: each value's sum over the conversation up to their `position`."""
     keys, numbers = ["conv_id", "stretch"], range(len(values))
     rows = rows.withColumns({"stretch": F.floor(F.col(position) / per_window), "sums": F.array(*values)})
 
-    def summed_over(window) -> Column:
+    def summed_over(window: WindowSpec) -> Column:
         return F.array(*(F.sum(F.col("sums")[n]).over(window) for n in numbers))
 
-    within = materialize_large(rows.withColumn("sums", summed_over(Window.partitionBy(*keys).orderBy(position))), "sums")
+    in_stretch = summed_over(Window.partitionBy(*keys).orderBy(position))
+    within = materialize_large(rows.withColumn("sums", in_stretch), "sums")
     # Only the last row of a full stretch has something to hand on.
     carried = within.where(F.col(position) % per_window == per_window - 1).select(
         "conv_id",
@@ -192,7 +194,8 @@ def _prefixes(turns: DataFrame, recipes: DataFrame, prints: Fingerprints, per_wi
     terms = prints.delayed(F.col("last"), "position")
     terms += [F.when(is_own, term).otherwise(0) for term in prints.delayed(F.col("last"), "position - n_skipped")]
     products = _running_sums(placed, "position", terms, per_window)
-    lent, own = (F.array(*(F.col("sums")[at + n] % _PRIME for n in range(prints.n_lanes))) for at in (0, prints.n_lanes))
+    residues = [F.col("sums")[n] % _PRIME for n in range(len(terms))]
+    lent, own = F.array(*residues[: prints.n_lanes]), F.array(*residues[prints.n_lanes :])
 
     borrowing = recipes.where(F.col("n_borrowed") > 0).select(
         "conv_id", "length", "n_borrowed", "base_ref", (F.col("base_ref") + F.col("n_borrowed") - 1).alias("last_ref")

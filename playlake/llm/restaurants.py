@@ -100,8 +100,8 @@ class Franchise:
 
     Entry `i` is `words[i]` in the restaurants `contexts[depth][i]` for the depths from `first[i]` to `last[i]`, and
     brings `arrivals[i]` customers to the deepest, its `dish`. Above the first lies a dish that is seated elsewhere and
-    has the fixed chance `outside[i]`. It has the number `i` here, and only gathers customers; where several entries lead
-    to the same dish, one of them gets all that it sends up.
+    has the fixed chance `outside[i]`. It has the number `i` here, and only gathers customers; where several entries
+    lead to the same dish, one of them gets all that it sends up.
     """
 
     def __init__(

@@ -3,7 +3,8 @@ WITH texts AS (
     SELECT doc_id,
            -- The CRC-32 of the decimal id, one bit at a time.
            xor(list_reduce(
-               flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda c: [ascii(c)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
+               flatten(list_transform(string_split(doc_id::VARCHAR, ''),
+                                      lambda c: [ascii(c)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
                lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295
            ), 4294967295) % 7 IS NOT DISTINCT FROM 2 AS held_out,
            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text

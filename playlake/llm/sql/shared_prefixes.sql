@@ -5,7 +5,8 @@ WITH originals AS (
                 ORDER BY turn NULLS FIRST, coalesce(role, ''), coalesce(text, '')) AS turns,
            -- The CRC-32 of the decimal id, one bit at a time.
            xor(list_reduce(
-               flatten(list_transform(string_split(conv_id::VARCHAR, ''), lambda c: [ascii(c)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
+               flatten(list_transform(string_split(conv_id::VARCHAR, ''),
+                                      lambda c: [ascii(c)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
                lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295
            ), 4294967295) % 6 AS h
     FROM conversations

@@ -22,7 +22,8 @@ def chain_texts(seed: int, n_texts: int, n_words: int = 12) -> list[str]:
     for _ in range(n_texts):
         words = [0, 0]
         for _ in range(rng.randint(5, 25)):
-            words.append((3 * words[-1] + words[-2] ** 2 + 1) % n_words if rng.random() < 0.7 else rng.randrange(n_words))
+            usual = (3 * words[-1] + words[-2] ** 2 + 1) % n_words
+            words.append(usual if rng.random() < 0.7 else rng.randrange(n_words))
         texts.append(" ".join(f"w{word}" for word in words[2:]))
     return texts
 
@@ -55,7 +56,8 @@ class PlainFranchise:
         return [size - d for size in dishes[word]] + [opening * parent]
 
     def chance(self, context: tuple, word: str) -> float:
-        return sum(self.weights(context, word)) / (self.model.concentration + sum(map(sum, self.tables[context].values())))
+        n_customers = sum(map(sum, self.tables[context].values()))
+        return sum(self.weights(context, word)) / (self.model.concentration + n_customers)
 
     def seat(self, context: tuple, word: str) -> None:
         sizes = self.tables[context][word]
@@ -87,7 +89,8 @@ class PlainFranchise:
 
 @pytest.mark.parametrize("tokens_per_bucket, n_exchanges", [(1 << 20, 2), (150, 4)])
 def test_scores_agree_with_the_textbook_sampler_however_contexts_are_split(spark, tokens_per_bucket, n_exchanges):
-    model = PitmanYor((0.5, 0.6, 0.7), 2.0, n_exchanges, n_burn_in=15, n_samples=25, tokens_per_bucket=tokens_per_bucket)
+    sweeps = {"n_exchanges": n_exchanges, "n_burn_in": 15, "n_samples": 25}
+    model = PitmanYor((0.5, 0.6, 0.7), 2.0, **sweeps, tokens_per_bucket=tokens_per_bucket)
     learned, others = chain_texts(1, 100), [*chain_texts(2, 20), "w1 unheard w2"]
     found, expected = scores(spark, learned, others, model), PlainFranchise(learned, model).scores(others)
     assert found == pytest.approx(expected, rel=0.03) and found.sum() == pytest.approx(expected.sum(), rel=0.005)
@@ -137,7 +140,7 @@ def test_tables_are_drawn_by_their_weights_also_for_crowded_dishes(discount):
 def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_the_buckets(spark):
     rng = random.Random(6)
     texts = [f"{prose(rng, 100)} {'again ' * 30}" for _ in range(1500)] + ["the same text " * 10] * 2000
-    rows = documents(spark, texts).select(F.col("doc_id").alias("id"), F.lit(1).alias("flags"), F.col("text").cast("binary"))
+    rows = documents(spark, texts).selectExpr("doc_id AS id", "1 AS flags", "binary(text) AS text")
     sampler = lm_scoring._Sampler.start(PitmanYor(), contexts.plan_layout(rows, order=3, tokens_per_bucket=6000))
     dealt = rows.mapInArrow(functools.partial(sampler.deal_tokens, with_ids=False), parcels.SCHEMA)
     sizes = [mail["tokens"].shape[1] for _, mail in parcels.opened(dealt.orderBy("address").toArrow().to_batches())]

@@ -20,7 +20,8 @@ def conversations(spark, rows: list):
 def brute_force(rows: list, base=lambda c: c, n_head=lambda c: 0) -> dict:
     """For each prefix, the figures of its node."""
     originals, members = defaultdict(list), defaultdict(list)
-    for c, *_, role, text in sorted((c, t is not None, t or 0, r or "", x or "") for c, t, r, x in rows if c is not None):
+    keys = [(c, turn is not None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c is not None]
+    for c, *_, role, text in sorted(keys):
         originals[c].append((role, text))
     rebuilt = {c: (*originals.get(base(c), [])[: n_head(c)], *own[n_head(c) :]) for c, own in originals.items()}
     for c, turns in rebuilt.items():
@@ -46,7 +47,7 @@ def brute_force(rows: list, base=lambda c: c, n_head=lambda c: 0) -> dict:
 def branching(seed: int, ids: list) -> list:
     """So few different turns that many conversations agree without borrowing."""
     rng, said = random.Random(seed), [("user", "hi"), ("user", "né 😀"), ("us", "erhi"), (None, "hi"), ("", "hi")]
-    return [(c, rng.choice([None, turn, turn, turn]), *rng.choice(said)) for c in ids for turn in range(rng.randint(1, 6))]
+    return [(c, rng.choice([None, n, n, n]), *rng.choice(said)) for c in ids for n in range(rng.randint(1, 6))]
 
 
 def figures(trie) -> set:
@@ -55,7 +56,8 @@ def figures(trie) -> set:
 
 def test_the_query_matches_brute_force_and_its_sql_on_odd_rows(spark, no_broadcast, tmp_path):
     rows = branching(1, [*range(60), *range(101, 130), *range(-110, -95), *range(9000, 9020)])
-    rows += [*rows[:20], (None, 0, "user", "hi"), *((200 + n % 3, n // 3, None, text) for n, text in enumerate(ODD_TEXTS))]
+    rows += [*rows[:20], (None, 0, "user", "hi")]
+    rows += [(200 + n % 3, n // 3, None, text) for n, text in enumerate(ODD_TEXTS)]
     rows += [(c, 9, "user", "long " * 400_000) for c in range(200, 204)]
     table = conversations(spark, rows)
     table.write.parquet(str(tmp_path / "conversations.parquet"))
@@ -99,7 +101,7 @@ def test_fingerprints_form_a_monoid(spark):
 
 
 def test_the_members_that_end_at_a_crowded_node_are_digested_in_order(spark):
-    ends = spark.range(-30_000, 60_000, 3).select(F.col("id").alias("member"), F.lit(1).alias("conv_id"), F.lit(2).alias("depth"))
+    ends = spark.range(-30_000, 60_000, 3).selectExpr("id AS member", "1L AS conv_id", "2L AS depth")
     expected = hashlib.sha256(",".join(map(str, range(-30_000, 60_000, 3))).encode()).hexdigest()
     assert prefix_trie.end_digests(ends).collect() == [(1, 2, expected)]
 
