@@ -39,8 +39,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample the largest mixture whose shares of source, language and topic are the roots of the present ones.
 
-    A scarce value that can't supply its share is kept whole. Null sources and languages keep their present share. Rows
-    equal in id and text share their draw, and an empty text has the chance of others like it.
+    Topics are learned from the texts. Where the shares contradict each other, those of topics and then of languages
+    give way, and every row keeps a minimum chance. A scarce value that can't supply its share is kept whole. Null
+    sources and languages keep their present share. Rows equal in id and text share their draw, and an empty text has
+    the chance of others like it.
     """
     return mixing.mix(docs)
 

@@ -1,8 +1,8 @@
 """Joins in which few rows have a match, and the others, often with long texts, should not be shuffled to find out.
 
 A Bloom filter of the lookup's keys tells most rows at once that they have no match. It is blocked (Putze et al., 2007):
-all bits of a key lie in one 64-bit word, so building it is one aggregation and asking it one array access. It takes
-two bytes a key, whatever the key and the lookup's other columns weigh, and never more than the session's `FILTER_BYTES`.
+all bits of a key lie in one 64-bit word, so building it is one aggregation and asking it one array access. It takes two
+bytes a key, whatever the key and the lookup's other columns weigh, and never more than the session's `FILTER_BYTES`.
 Keys beyond that make it let more rows through to the exact join; they never change a result.
 """
 
@@ -37,7 +37,7 @@ def join_sparse(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def likely_matches(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Without a shuffle, every row whose `keys` are in `lookup`, and under 1% of the others while the filter has room."""
+    """Without a shuffle, the rows whose `keys` are in `lookup`, and under 1% of the rest while the filter has room."""
     if fits_broadcast(lookup):
         return join_lookup(rows, lookup.select(*keys), keys, "left_semi")
     return _sift(rows, lookup, keys)[0]

@@ -11,9 +11,9 @@ from playlake.definitions import definition
 TABLES = ["activity_log", "song_catalog", "catalog_updates", "log_lines", "song_files"]
 
 
-def run_in_duckdb(statement: str, data_dir: str) -> pa.Table:
+def run_in_duckdb(statement: str, data_dir: str, tables: list[str] = TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         return pa.table(connection.sql(statement))
 
