@@ -21,7 +21,6 @@ from playlake.operators.joins import HotKeys, join_lookup
 from playlake.operators.stacking import stack
 from playlake.sources.scratch import materialize, release
 
-_DIMENSIONS = ["source", "lang", "topic"]
 # A mixture that misses its targets by more than this, even after they were moved, comes with a warning.
 _WORRYING_ERROR = 0.01
 
@@ -210,10 +209,15 @@ def mix_rows(
     rows = materialize(rows.select(*rows.columns[:-1], "profile.*"), "profiles")
     if topic is None:
         rows = rows.withColumn("topic", topics.fit(rows, n_topics, seed=seed).of(F.col("bag")).cast("string"))
-    dimensions = {name: F.col(name) for name in _DIMENSIONS}
+    dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
     counts = token_counts(rows, dimensions, F.col("n_tokens"))
-    tempered = None if targets else tempered_targets(counts, _DIMENSIONS, scarce_share=scarce_share)
-    mixture = calibrate(counts, targets or tempered, adjust=not targets)
+    if targets:
+        mixture = calibrate(counts, targets)
+    else:
+        # How small a learned topic turns out is partly chance, so none of them sets the mixture's size.
+        by_topic = tempered_targets(counts, ["topic"], scarce_share=1.0 if topic is None else scarce_share)
+        by_origin = tempered_targets(counts, ["source", "lang"], scarce_share=scarce_share)
+        mixture = calibrate(counts, {**by_origin, **by_topic}, adjust=True)
     chances = mixture.chances(rows.drop("bag"), dimensions)
     kept = (F.col("row.draw") < F.col("probability")).alias("kept")
     return chances.select("row.row", "row.n_tokens", "row.topic", "probability", kept), mixture

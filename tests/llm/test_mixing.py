@@ -103,11 +103,12 @@ def test_planted_topics_are_recovered_and_mixed_to_their_targets(spark):
     planted = [topic for topic, n in enumerate([900, 400, 300, 200, 100, 100]) for _ in range(n)]
     # Made-up texts: three quarters of the words are common to all topics.
     docs = documents(spark, [f"{prose(rng, 90, 500)} {prose(rng, 30, 150).replace('w', f't{n}x')}" for n in planted])
-    docs = docs.withColumns({"source": F.col("doc_id") % 2, "lang": F.lit("en")})
+    docs = docs.withColumns({"source": F.col("doc_id") % 20 == 0, "lang": F.lit("en")})
     found = mixing.mix_rows(docs, F.col("doc_id"), n_topics=6)[0].orderBy("row").toPandas()
     pairs = Counter(zip(planted, found.topic)).most_common(6)
     assert len({learned for (_, learned), _ in pairs}) == 6 and sum(n for _, n in pairs) >= 0.99 * len(planted)
     expected, roots = found.probability.groupby(found.topic).sum(), found.groupby("topic").size() ** 0.5
+    assert expected.sum() == pytest.approx(100 + (100 * 1900) ** 0.5, rel=1e-3)
     assert np.allclose(expected / expected.sum(), roots / roots.sum(), atol=1e-3)
 
 
@@ -171,6 +172,7 @@ def test_raking_by_joins_gives_the_same_chances(spark, no_broadcast, names, n_to
 
 def test_the_sample_follows_the_targets(spark, delivered):
     found = queries.source_mixture(spark, delivered("sf0.1")).toPandas()
+    assert found.kept.mean() > 0.5
     assert len(found) == 10_000 and found.kept.mean() == pytest.approx(found.probability.mean(), abs=0.02)
     for name in ("source", "lang", "topic"):
         present = found.groupby(name).n_tokens.sum() ** 0.5
