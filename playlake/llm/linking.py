@@ -31,34 +31,49 @@ def into_tiles(members: DataFrame, n_partners: Column) -> DataFrame:
     return copied.withColumns(corners).drop("partner")
 
 
-def by_tile(rows: DataFrame) -> DataFrame:
-    """The rows of each tile together and in the order of their ids."""
-    return rows.repartition(shuffle_partitions(rows), *TILE).sortWithinPartitions(*TILE, "id")
-
-
-def spanning_links(members: DataFrame, contents: DataFrame, connect: Connect, capacity: int) -> DataFrame:
+def by_tile(rows: DataFrame, *order: str) -> DataFrame:
+    """The rows of each tile together, in the given order and then in that of their ids."""
+    return rows.repartition(shuffle_partitions(rows), *TILE).sortWithinPartitions(*TILE, *order, "id")
+
+
+def spanning_links(
+    members: DataFrame,
+    contents: DataFrame,
+    connect: Connect,
+    capacity: int,
+    for_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    pivot_by: str = "id",
+) -> DataFrame:
     """Links (`a`, `b`) that connect whatever a comparison of all pairs within each group would connect.
 
     `members` holds (`group`, `id`, `weight`), and `contents` what `connect` needs to know about each `id`.
 
-    A group is cut into blocks that weigh about `capacity`, and its lowest id joins every block. Members that their
-    block connects with that id need not be compared with each other, so a huge group of near copies costs linear
-    work. Only the members left over meet all other blocks of their group, tile by tile.
+    A group is cut into blocks that weigh about `capacity`, and its pivot, the first member by `pivot_by`, joins every
+    block. Members that their block connects with the pivot need not be compared with each other, so a huge group of
+    near copies costs linear work. Only the `open` members, those left over, meet all other blocks, tile by tile.
+
+    That is linear too while they fill one block. A group with more of them is a crowd, and `for_crowds` may take it
+    over: it gets the members (`group`, `id`, `weight`, `pivot`, `open`) of all crowds and returns stored links.
     """
+    pivot = F.min("id") if pivot_by == "id" else F.min_by("id", F.struct(pivot_by, "id"))
     sizes = members.groupBy("group").agg(
-        F.count("*").alias("n"), _n_blocks(F.col("weight"), capacity).alias("n_blocks"), F.min("id").alias("lowest")
+        F.count("*").alias("n"), _n_blocks(F.col("weight"), capacity).alias("n_blocks"), pivot.alias("pivot")
     )
     sizes = materialize_large(sizes.where(F.col("n") > 1).drop("n"), "groups")
     placed = materialize_large(join_lookup(members, sizes, ["group"]), "members")
-    blocks = F.when(F.col("id") == F.col("lowest"), F.sequence(F.lit(0), F.col("n_blocks") - 1)).otherwise(
-        F.array(block_of(F.col("n_blocks")))
-    )
-    diagonal = placed.select("group", "id", F.explode(blocks).alias("low")).withColumn("high", F.col("low"))
-    links = _compare(diagonal, contents, connect)
+    follows, n_blocks = F.col("id") != F.col("pivot"), F.col("n_blocks")
+    blocks = F.when(follows, F.array(block_of(n_blocks))).otherwise(F.sequence(F.lit(0), n_blocks - 1))
+    diagonal = placed.select("group", "id", follows.alias("follows"), F.explode(blocks).alias("low"))
+    found = _compare(diagonal.withColumn("high", F.col("low")), contents, connect)
+    links = [_as_links(found)]
     if not sizes.where(F.col("n_blocks") > 1).isEmpty():
-        links = links.unionByName(_compare_leftovers(placed, links, contents, connect, capacity))
+        links += _leftover_links(placed, found, contents, connect, capacity, for_crowds)
     release(sizes, placed)
-    return links.select(F.col("id").alias("a"), F.col("root").alias("b"))
+    return functools.reduce(DataFrame.unionByName, links)
+
+
+def _as_links(found: DataFrame) -> DataFrame:
+    return found.select(F.col("id").alias("a"), F.col("root").alias("b"))
 
 
 def _n_blocks(weight: Column, capacity: int) -> Column:
@@ -66,29 +81,40 @@ def _n_blocks(weight: Column, capacity: int) -> Column:
     return F.ceil(F.sum(F.when(weight > capacity, capacity).otherwise(weight)) / capacity)
 
 
-def _compare_leftovers(
-    placed: DataFrame, links: DataFrame, contents: DataFrame, connect: Connect, capacity: int
-) -> DataFrame:
-    reached = links.select("group", "id", F.col("root").alias("lowest"), F.lit(True).alias("reached")).distinct()
-    marked = placed.where(F.col("n_blocks") > 1).join(reached, ["group", "id", "lowest"], "left")
-    is_open = F.col("reached").isNull() & (F.col("id") != F.col("lowest"))
-    marked = materialize_large(marked.select("group", "id", "weight", is_open.alias("open")), "members")
+def _leftover_links(
+    placed: DataFrame,
+    found: DataFrame,
+    contents: DataFrame,
+    connect: Connect,
+    capacity: int,
+    for_crowds: Callable[[DataFrame], DataFrame] | None,
+) -> Iterator[DataFrame]:
+    reached = found.select("group", "id", F.col("root").alias("pivot"), F.lit(True).alias("reached")).distinct()
+    marked = placed.where(F.col("n_blocks") > 1).join(reached, ["group", "id", "pivot"], "left")
+    is_open = F.col("reached").isNull() & (F.col("id") != F.col("pivot"))
+    marked = materialize_large(marked.select("group", "id", "weight", "pivot", is_open.alias("open")), "members")
     sizes = marked.groupBy("group").agg(
         _n_blocks(F.when(F.col("open"), F.col("weight")), capacity).alias("n_open"),
         _n_blocks(F.when(~F.col("open"), F.col("weight")), capacity).alias("n_settled"),
     )
     sizes = materialize_large(sizes.where(F.col("n_open") > 0), "groups")
-    block = F.when(F.col("open"), block_of(F.col("n_open"))).otherwise(F.col("n_open") + block_of(F.col("n_settled")))
-    n_partners = F.col("n_open") + F.when(F.col("open"), F.col("n_settled")).otherwise(0)
-    tiles = into_tiles(join_lookup(marked, sizes, ["group"]).withColumn("block", block), n_partners)
-    more = _compare(tiles.where(F.col("low") < F.col("high")).select(*TILE, "id"), contents, connect)
+    is_crowd = (F.col("n_open") > 1) & F.lit(for_crowds is not None)
+    n_crowds, n_others = sizes.agg(F.count_if(is_crowd), F.count_if(~is_crowd)).first()
+    if n_crowds:
+        yield for_crowds(join_lookup(marked, sizes.where(is_crowd), ["group"], "left_semi"))
+    if n_others:
+        n_open, n_settled = F.col("n_open"), F.col("n_settled")
+        block = F.when(F.col("open"), block_of(n_open)).otherwise(n_open + block_of(n_settled))
+        in_blocks = join_lookup(marked, sizes.where(~is_crowd), ["group"]).withColumn("block", block)
+        tiles = into_tiles(in_blocks, n_open + F.when(F.col("open"), n_settled).otherwise(0))
+        tiles = tiles.where(F.col("low") < F.col("high")).select(*TILE, "id", F.lit(True).alias("follows"))
+        yield _as_links(_compare(tiles, contents, connect))
     release(marked, sizes)
-    return more
 
 
 def _compare(tiles: DataFrame, contents: DataFrame, connect: Connect) -> DataFrame:
-    """(`group`, `id`, `root`) for each member that its tile connects with a lower id, the lowest as root."""
-    found = by_tile(tiles.join(contents, "id")).mapInArrow(
+    """(`group`, `id`, `root`) for the members that a tile connects: the pivot is their root, or else the lowest id."""
+    found = by_tile(tiles.join(contents, "id"), "follows").mapInArrow(
         functools.partial(_roots, connect=connect), "group long, id long, root long"
     )
     return materialize_large(found, "links")

@@ -6,8 +6,11 @@
 3. Within a bucket, the similarity of two documents is estimated by counting equal bits, corrected for the matches
    that so few bits make by chance. Documents connected by promising estimates form a cluster.
 4. Only the texts of clustered documents are fetched. Links within a cluster are confirmed on the full sets.
+5. A large cluster of texts that are alike but not linked, such as pages with one boilerplate, is first broken up by an
+   exact bound on its rarest shingles (`rare_shingles`), so that its pairs need not all be compared.
 """
 
+import functools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -15,14 +18,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
 from playlake.llm.linking import spanning_links
+from playlake.llm.rare_shingles import candidate_groups
 from playlake.llm.words import split_words
 from playlake.operators.graphs import connected_components
 from playlake.operators.joins import join_lookup
+from playlake.operators.membership import join_sparse, likely_matches
+from playlake.operators.ranking import first_per_key
 from playlake.sources.scratch import materialize_large, release
 
 # A block of texts is weighed in shingles, and each text counts as at least this many.
@@ -36,7 +42,8 @@ class MinHash:
 
     Two texts are linked if the Jaccard similarity of their sets of `shingle_words` words is `percent` or more.
     The bands, and again the estimate, each overlook a pair right at that threshold with a chance of at most `miss`.
-    `block_size` bounds the documents that a task compares at once and has no effect on the result.
+    `block_size` bounds the documents that a task compares at once, and `bands_per_pass` the bands that are shuffled at
+    once. Neither loses a link.
     """
 
     shingle_words: int = 5
@@ -46,6 +53,7 @@ class MinHash:
     miss: float = 1e-5
     block_size: int = 512
     seed: int = 0
+    bands_per_pass: int = 16
 
     def __post_init__(self):
         if self.bits not in (1, 2, 4, 8) or self.n_hashes * self.bits % 64:
@@ -127,6 +135,11 @@ class MinHash:
                 }
             )
 
+    def with_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in arrays.pieces(batches, "text"):
+            sets = [values.view(np.int64) for values in self.shingle_sets(piece["text"])]
+            yield piece.drop_columns("text").append_column("shingles", pa.array(sets, pa.list_(pa.int64())))
+
     def connect_by_estimate(self, rows: pa.RecordBatch, bounds: np.ndarray) -> np.ndarray:
         """All tiles at once: each row meets the next one of its tile, then the one after, unless already connected."""
         signatures = rows["signature"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
@@ -203,22 +216,55 @@ def near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     )
 
 
-def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) -> DataFrame:
-    in_buckets = distinct.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight"))
+def _shared_buckets(distinct: DataFrame, scheme: MinHash) -> Iterator[DataFrame]:
+    """For a few bands at a time, the members (`group`, `id`) of shared buckets, and hardly any others."""
+    for first in range(1, scheme.n_hashes // scheme.band_rows + 1, scheme.bands_per_pass):
+        members = distinct.select(F.explode(F.slice("bands", first, scheme.bands_per_pass)).alias("group"), "id")
+        shared = members.groupBy("group").count().where(F.col("count") > 1).select("group")
+        shared = materialize_large(shared, "buckets")
+        yield materialize_large(likely_matches(members, shared, ["group"]), "members")
+        release(shared)
+
+
+def _clusters(distinct: DataFrame, scheme: MinHash) -> DataFrame:
+    """(`group`, `id`) for the documents that promising estimates connect, or that crowd one bucket."""
+
+    def keep_together(crowds: DataFrame) -> DataFrame:
+        return materialize_large(crowds.select(F.col("id").alias("a"), F.col("pivot").alias("b")), "links")
+
+    passes = list(_shared_buckets(distinct, scheme))
+    in_buckets = functools.reduce(DataFrame.unionByName, passes).withColumn("weight", F.lit(1))
     signatures = distinct.select("id", "signature").distinct()
-    promising = spanning_links(in_buckets, signatures, scheme.connect_by_estimate, scheme.block_size)
+    promising = spanning_links(in_buckets, signatures, scheme.connect_by_estimate, scheme.block_size, keep_together)
+    release(*passes)
     clustered = connected_components(promising).select(
         F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("id")
     )
-    clustered = materialize_large(clustered.distinct(), "clusters")
-    fetched = join_lookup(texts.dropna(subset="id"), clustered.hint("shuffle_hash"), ["id"])
-    fetched = materialize_large(fetched.distinct(), "texts")
+    return materialize_large(clustered.distinct(), "clusters")
+
+
+def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) -> DataFrame:
+    clustered = _clusters(distinct, scheme)
+    fetched = materialize_large(join_sparse(texts.dropna(subset="id"), clustered, ["id"]).distinct(), "texts")
     release(clustered)
+    contents, capacity = fetched.drop("group"), scheme.block_size * _SHINGLES_PER_MEMBER
+
+    def by_rare_shingles(crowds: DataFrame) -> DataFrame:
+        members = crowds.select("group", "id", "open").distinct().join(contents, "id")
+        sets = members.select("group", "id", "open", F.xxhash64("id", "text").alias("holder"), "text").mapInArrow(
+            scheme.with_shingles, "group long, id long, open boolean, holder long, shingles array<long>"
+        )
+        groups = candidate_groups(sets, scheme.percent)
+        weighed = groups.withColumn("weight", F.greatest("size", F.lit(_SHINGLES_PER_MEMBER)))
+        # Where texts share one passage, the shortest is the most like all others.
+        links = spanning_links(weighed, contents, scheme.connect_exactly, capacity, pivot_by="size")
+        release(groups)
+        return links
+
     # A word takes two bytes at least and usually six.
     weight = F.greatest(F.length("text") / 6, F.lit(_SHINGLES_PER_MEMBER)).alias("weight")
-    capacity = scheme.block_size * _SHINGLES_PER_MEMBER
     members = fetched.select("group", "id", weight)
-    links = spanning_links(members, fetched.drop("group"), scheme.connect_exactly, capacity)
+    links = spanning_links(members, contents, scheme.connect_exactly, capacity, by_rare_shingles)
     release(fetched)
     return links
 
@@ -226,15 +272,16 @@ def _confirmed_links(texts: DataFrame, distinct: DataFrame, scheme: MinHash) ->
 def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """The rows that `near_duplicates` keeps, with all their columns, whatever their names.
 
-    Of rows that share an id, repeated or not, one stays, and always the same one.
+    Of rows that share an id, repeated or not, one stays, and always the same one. Rows that a filter of the other ids
+    clears, which are nearly all that stay, are never shuffled.
     """
     ids = near_duplicates(docs, scheme).dropna(subset="doc_id").groupBy(F.col("doc_id").alias("id"))
-    ids = ids.agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("shared"))
-    kept = materialize_large(ids.where("kept").drop("kept"), "kept")
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row")).dropna(subset="id")
-    chosen = join_lookup(rows, kept.select("id").hint("shuffle_hash"), ["id"], "left_semi")
-    if not kept.where("shared").isEmpty():
+    ids = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n_rows"))
+    losing = materialize_large(ids.where(~F.col("kept") | (F.col("n_rows") > 1)).drop("n_rows"), "losing")
+    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.struct("*").alias("row"))
+    chosen = join_sparse(rows, losing.select("id"), ["id"], "left_anti")
+    if not losing.where("kept").isEmpty():
+        sharing = join_sparse(rows, losing.where("kept").select("id"), ["id"], "left_semi")
         # Any fixed order will do among the rows of one id, and JSON gives one to columns of every type.
-        choice = Window.partitionBy("id").orderBy(F.xxhash64(F.to_json("row")))
-        chosen = chosen.withColumn("rank", F.row_number().over(choice)).where(F.col("rank") == 1)
-    return chosen.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+        chosen = chosen.union(first_per_key(sharing, ["id"], [F.xxhash64(F.to_json("row"))]))
+    return chosen.select("row.*")

@@ -4,9 +4,12 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.llm import linking, minhash, queries
 from playlake.llm.minhash import MinHash
+from playlake.llm.rare_shingles import candidate_groups
+from playlake.operators import membership
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lowest_reachable, prose, with_clashing_columns
 
 
@@ -72,6 +75,50 @@ def test_a_huge_group_of_near_copies_is_not_compared_block_by_block(spark, monke
     assert sum(n_compared) < 1.2 * 2000 * (scheme.n_hashes // scheme.band_rows + 1)
 
 
+def with_boilerplate(rng: random.Random, n_texts: int, own_words: int) -> list[str]:
+    passage = prose(rng, 200, vocabulary=10**6)
+    return [f"{passage} {prose(rng, own_words, vocabulary=10**6)}" for _ in range(n_texts)]
+
+
+def test_texts_that_share_boilerplate_cost_linear_work(spark, monkeypatch):
+    compare, n_sent, scheme = linking._compare, [], MinHash(3, 85, block_size=20, bands_per_pass=64)
+    monkeypatch.setattr(linking, "_compare", lambda *given: n_sent[-1].append(given[0].count()) or compare(*given))
+    for n_texts in (150, 450):
+        rng = random.Random(5)
+        # Two crowds, with similarities of 0.78 and 0.64, and a few true near copies in each.
+        texts = with_boilerplate(rng, n_texts, 28) + with_boilerplate(rng, n_texts, 55)
+        texts += [edited(rng, text, 2) for text in texts[::50]]
+        n_sent.append([])
+        assert rows(minhash.near_duplicates(documents(spark, texts), scheme)) == brute_force(texts, scheme)
+    assert sum(n_sent[1]) <= 4 * sum(n_sent[0])
+    # After one meeting with the pivot, only the texts that have a near copy are sent out again.
+    assert n_sent[1][-1] <= 4 * 900 // 50
+
+
+def test_the_bound_on_rare_shingles_loses_no_link(spark, no_broadcast):
+    rng, common = random.Random(6), list(range(40))
+    sets = [rng.sample(common, rng.randint(35, 40)) + rng.sample(range(40, 900), rng.randint(0, 9)) for _ in range(300)]
+    table = [(7, i, True, values) for i, values in enumerate(sets)]
+    table = spark.createDataFrame(table, "group long, id long, open boolean, shingles array<long>")
+    groups = candidate_groups(table.withColumn("holder", F.xxhash64("id")), 85)
+    members = groups.groupBy("group").agg(F.collect_set("id")).collect()
+    together = {pair for _, ids in members for pair in itertools.combinations(sorted(ids), 2)}
+    pairs = itertools.combinations(enumerate(map(set, sets)), 2)
+    linked = {(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= 85 * len(a | b)}
+    assert 100 < len(linked) and linked <= together and len(together) < 0.7 * 300 * 299 / 2
+
+
+def test_most_texts_are_never_shuffled(spark, no_broadcast, monkeypatch):
+    joined, join = [], membership.join_lookup
+    monkeypatch.setattr(membership, "join_lookup", lambda rows, *rest: joined.append(rows.count()) or join(rows, *rest))
+    rng = random.Random(7)
+    texts = [prose(rng, 100) for _ in range(2000)]
+    docs = documents(spark, [*texts, *texts[:50], *(edited(rng, text, 1) for text in texts[50:100])])
+    assert sorted(row.doc_id for row in minhash.drop_near_duplicates(docs).collect()) == list(range(2000))
+    # The 100 texts to be compared, and the 100 to be dropped.
+    assert len(joined) == 2 and all(100 <= n < 125 for n in joined)
+
+
 def test_a_row_repeated_with_its_id_is_compared_once(spark, no_broadcast, monkeypatch):
     rng, compare, n_compared = random.Random(3), linking._compare, []
     monkeypatch.setattr(linking, "_compare", lambda *given: n_compared.append(given[0].count()) or compare(*given))
