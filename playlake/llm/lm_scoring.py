@@ -9,6 +9,7 @@ blocks that take turns, each with the other held fixed:
    the mean seating of the dishes that it asked for. Only the totals of the shared restaurants reach the driver.
 
 After the last exchange the buckets sample once more, and average each token's predictive probability over the seatings.
+What they find for a document, one small record per bucket and so at most one per token, is added up by its id.
 """
 
 import functools
@@ -31,6 +32,9 @@ _BUCKETS_PER_SHARD = 3
 # A bucket is sampled in parts of about this many tokens, which keeps their arrays in the CPU's cache.
 _TOKENS_AT_ONCE = 1 << 16
 _LEARNED, _NO_ID = 1, 2
+# Log probabilities travel as whole multiples of this.
+_LOG_UNIT = -(2.0**-36)
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,8 @@ class PitmanYor:
 
     There is one of the `discounts` for each length of context, from none up, so three make a trigram model. Whenever a
     block is sampled, it is swept `n_burn_in` times, and then `n_samples` times more where its seatings are averaged.
-    `tokens_per_bucket` bounds what a task holds at once. It changes the order of the draws, not the model.
+    `tokens_per_bucket` bounds what a task holds at once. It changes the order of the draws, not the model. The buckets
+    are worked through in `n_passes`; more need less disk and more scans, and give the same result.
     """
 
     discounts: tuple[float, ...] = (0.7, 0.8, 0.9)
@@ -48,13 +53,14 @@ class PitmanYor:
     n_burn_in: int = 2
     n_samples: int = 4
     tokens_per_bucket: int = 1 << 20
+    n_passes: int = 2
     seed: int = 0
 
     def __post_init__(self):
         if not self.discounts or not all(0 < d < 1 for d in self.discounts) or self.concentration <= 0:
             raise ValueError("discounts must lie between 0 and 1, and the concentration be positive")
-        if min(self.n_exchanges, self.n_burn_in, self.n_samples, self.tokens_per_bucket) < 1:
-            raise ValueError("exchanges, sweeps and tokens per bucket must each be at least one")
+        if min(self.n_exchanges, self.n_burn_in, self.n_samples, self.tokens_per_bucket, self.n_passes) < 1:
+            raise ValueError("exchanges, sweeps, passes and tokens per bucket must each be at least one")
 
     @property
     def order(self) -> int:
@@ -89,14 +95,27 @@ class _Sampler:
     def n_shards(self) -> int:
         return math.ceil(self.layout.n_buckets / _BUCKETS_PER_SHARD)
 
-    def deal_tokens(self, batches: Iterable[pa.RecordBatch], with_ids: bool) -> Iterator[pa.RecordBatch]:
+    @property
+    def bucket_span(self) -> int:
+        return parcels.first_span(self.layout.n_buckets)
+
+    @property
+    def shard_span(self) -> int:
+        return parcels.first_span(self.n_shards)
+
+    def to_shards(self, label: str, keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+        return parcels.pack(label, arrays.scramble(keys) % np.uint64(self.n_shards), columns, self.shard_span)
+
+    def deal_tokens(self, batches: Iterable[pa.RecordBatch], wanted: range, with_ids: bool) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
             (words, *history), owner = self.layout.vocabulary.n_grams(piece["text"], self.model.order)
             ids, flags = (piece[name].to_numpy().astype(np.uint64)[owner] for name in ("id", "flags"))
             positions = np.arange(len(owner)) - arrays.run_starts(owner)[owner]
             places = arrays.chain_hashes(ids, positions.view(np.uint64))
             buckets = self.layout.buckets(context_keys(history, len(words)), places)
-            yield parcels.pack("tokens", buckets, [flags, words, *history, *[ids] * with_ids])
+            sent = np.flatnonzero((wanted.start <= buckets) & (buckets < wanted.stop))
+            columns = [flags, words, *history, *[ids] * with_ids]
+            yield parcels.pack("tokens", buckets[sent], [column[sent] for column in columns], self.bucket_span)
 
     def _bucket(self, number: int, mail: dict[str, np.ndarray]) -> "_Bucket":
         return _Bucket(self, mail, np.random.default_rng([self.model.seed, self.exchanges, 0, number]))
@@ -138,7 +157,8 @@ class _Sampler:
         while len(upwards) <= layout.depths.max():
             upwards.append(franchise.parent[upwards[-1]])
         bits = seated.astype(np.float32).view(np.uint32)
-        yield parcels.pack("replies", bucket, [slot, counts[word], *(bits[dishes] for dishes in upwards)])
+        replies = [slot, counts[word], *(bits[dishes] for dishes in upwards)]
+        yield parcels.pack("replies", bucket, replies, self.bucket_span)
 
         numbers = np.concatenate(restaurants)
         sums = [np.concatenate([level.totals(values) for level in franchise.levels]) for values in (customers, tables)]
@@ -206,7 +226,7 @@ class _Bucket:
         for some, franchise in self._burnt_in():
             np.add.at(customers, self._slot[some], franchise.customers[: len(some)])
         columns = [words, np.full_like(slots, number), slots, self._shared[self._examples], self._n_learned, customers]
-        return parcels.pack("requests", arrays.scramble(words) % np.uint64(self._sampler.n_shards), columns)
+        return self._sampler.to_shards("requests", words, columns)
 
     def scores(self) -> pa.RecordBatch:
         """What the bucket's tokens add to the figures of their documents."""
@@ -218,20 +238,48 @@ class _Bucket:
                 total += franchise.predictive()
             chances[some] = total / sampler.model.n_samples
         add_one = np.log10((self._word_counts + 1) / (sampler.n_tokens + sampler.n_words + 1))
-        examples, document = arrays.factorise(arrays.scramble(ids))
-        document[self._flags & _NO_ID > 0] = len(examples)
+        logs = (values / _LOG_UNIT for values in (add_one[self._slot], np.log10(chances)))
+        figures = [np.ones(len(ids)), (self._word_counts > 0)[self._slot], *logs]
+        ids, unnamed, *sums = _by_document(ids, self._flags & _NO_ID, figures)
+        columns = [ids, unnamed, *(np.round(np.maximum(values, 0)) for values in sums)]
+        return sampler.to_shards("scores", ids, columns)
+
+
+def _by_document(ids: np.ndarray, unnamed: np.ndarray, figures: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """Each document's id, whether it has none, and its sum of each figure."""
+    examples, document = arrays.factorise(arrays.scramble(ids) ^ unnamed)
+    return [ids[examples], unnamed[examples], *(np.bincount(document, values) for values in figures)]
+
 
-        def summed(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(document, values, len(examples) + 1)
+def _add_up_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, mail in parcels.opened(batches):
+        ids, unnamed, n_tokens, n_known, base_score, score = _by_document(*mail["scores"][:2], mail["scores"][2:])
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(ids.view(np.int64), mask=unnamed > 0),
+                "n_tokens": n_tokens.astype(np.int64),
+                "n_known": n_known.astype(np.int64),
+                "base_score": base_score * _LOG_UNIT,
+                "score": score * _LOG_UNIT,
+            }
+        )
 
-        figures = {
-            "doc_id": pa.concat_arrays([pa.array(ids[examples].view(np.int64)), pa.nulls(1, pa.int64())]),
-            "n_tokens": summed(None),
-            "n_known": summed((self._word_counts > 0)[self._slot]).astype(np.int64),
-            "base_score": summed(add_one[self._slot]),
-            "score": summed(np.log10(chances)),
-        }
-        return pa.record_batch(figures).filter(pa.array(figures["n_tokens"] > 0))
+
+def _visit_buckets(texts: DataFrame, sampler: _Sampler, answers: list[DataFrame], to_score: bool) -> list[DataFrame]:
+    """The stored parcels that the buckets send in each pass, once they have their tokens and any `answers`.
+
+    Dealing the tokens anew costs less than storing them and shuffling them again to meet their replies.
+    """
+    numbers, span, sent = range(sampler.layout.n_buckets), sampler.bucket_span, []
+    per_pass = span * math.ceil(len(numbers) / span / sampler.model.n_passes)
+    for wanted in (numbers[first : first + per_pass] for first in numbers[::per_pass]):
+        deal = functools.partial(sampler.deal_tokens, wanted=wanted, with_ids=to_score)
+        is_reply = (F.col("label") == "replies") & (F.col("address") * span).between(wanted[0], wanted[-1])
+        replies = [table.where(is_reply) for table in answers]
+        mail = parcels.delivered([texts.mapInArrow(deal, parcels.SCHEMA), *replies], span)
+        work = sampler.score_buckets if to_score else sampler.seat_buckets
+        sent.append(materialize_large(mail.mapInArrow(work, parcels.SCHEMA), "parcels"))
+    return sent
 
 
 def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -246,7 +294,7 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
     A null or empty text is just its end, and a long one counts whole. Rows that share an id, repeated ones too, are
     texts of one document and all count; so are the rows without an id. A null in `learn_from` is false, and with
     nothing to learn from all scores are 0. Other columns are ignored, and an empty table gives an empty result. `docs`
-    is read once per exchange and once more, and must hold the same rows each time.
+    is read several times, and must hold the same rows each time.
     """
     flags = F.when(learn_from, _LEARNED).otherwise(0) + F.when(F.col("doc_id").isNull(), _NO_ID).otherwise(0)
     texts = docs.select(
@@ -255,28 +303,19 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
         F.col("text").cast("binary").alias("text"),
     )
     sampler, answers = _Sampler.start(model, plan_layout(texts, model.order, model.tokens_per_bucket)), []
-
-    def buckets(with_ids: bool) -> DataFrame:
-        # Dealing the tokens anew costs less than storing them and shuffling them again to meet their replies.
-        tokens = texts.mapInArrow(functools.partial(sampler.deal_tokens, with_ids=with_ids), parcels.SCHEMA)
-        replies = [table.where(F.col("label") == "replies") for table in answers]
-        return parcels.delivered(functools.reduce(DataFrame.union, replies, tokens))
-
     for _ in range(model.n_exchanges):
-        requests = buckets(with_ids=False).mapInArrow(sampler.seat_buckets, parcels.SCHEMA)
-        requests = materialize_large(requests, "requests")
+        requests = _visit_buckets(texts, sampler, answers, to_score=False)
         release(*answers)
-        seated = parcels.delivered(requests).mapInArrow(sampler.seat_shards, parcels.SCHEMA)
+        seated = parcels.delivered(requests, sampler.shard_span).mapInArrow(sampler.seat_shards, parcels.SCHEMA)
         answers = [materialize_large(seated, "answers")]
-        release(requests)
+        release(*requests)
         sampler = sampler.after_exchange(*answers)
 
-    parts = buckets(with_ids=True).mapInArrow(
-        sampler.score_buckets, "doc_id long, n_tokens long, n_known long, base_score double, score double"
-    )
-    scores = parts.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
-    scores = materialize_large(scores, "scores")
+    parts = _visit_buckets(texts, sampler, answers, to_score=True)
     release(*answers)
+    scores = parcels.delivered(parts, sampler.shard_span).mapInArrow(_add_up_scores, _SCORES)
+    scores = materialize_large(scores, "scores")
+    release(*parts)
     return scores.select(
         "doc_id",
         "n_tokens",

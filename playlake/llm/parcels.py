@@ -2,8 +2,12 @@
 
 A row for each token of a corpus would weigh several times the corpus. In a parcel a number below `SHORT` takes two
 bytes and any other ten, before compression.
+
+Parcels would shrink to single records if a task wrote to very many addresses. So it writes to at most `_FAN_OUT`, each
+standing for a span of addresses, and relays repack what they get for narrower spans. Two relays reach a billion.
 """
 
+import functools
 import itertools
 import struct
 from collections.abc import Iterable, Iterator, Sequence
@@ -20,10 +24,18 @@ SCHEMA = "label string, address long, records binary"
 SHORT = 0xFFFF
 # The numbers of columns, of records and of long values.
 _HEADER = "<3q"
+_FAN_OUT = 1024
+
+
+def first_span(n_addresses: int) -> int:
+    """How many of `n_addresses` share a parcel when it is sent off."""
+    return next(span for n in itertools.count() if (span := _FAN_OUT**n) * _FAN_OUT >= n_addresses)
 
 
-def pack(label: str, addresses: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """One parcel per address, which may not be negative. Record `i` is element `i` of each integer column."""
+def pack(label: str, addresses: np.ndarray, columns: Sequence[np.ndarray], span: int = 1) -> pa.RecordBatch:
+    """One parcel per `span` of addresses, which count from 0. Record `i` is element `i` of each integer column."""
+    if span > 1:
+        addresses, columns = addresses // span, [*columns, addresses % span]
     groups, codec = arrays.positions_by_number(addresses), pa.Codec("zstd", 1)
     records = np.array([column.astype(np.uint64, copy=False) for column in columns])
     return pa.record_batch(
@@ -50,12 +62,24 @@ def _unpacked(parcel: bytes, codec: pa.Codec) -> np.ndarray:
     return values.reshape(n_columns, n_records)
 
 
-def delivered(parcels: DataFrame) -> DataFrame:
-    """The parcels of each address together, with the addresses dealt to the partitions in turn."""
-    n = shuffle_partitions(parcels)
+def delivered(tables: Sequence[DataFrame], span: int) -> DataFrame:
+    """The records of each address together, from parcels that were packed with the given `span`."""
+    parcels, n = functools.reduce(DataFrame.union, tables), shuffle_partitions(tables[0])
+    while span > 1:
+        # Any task can relay any parcel, so a span is cut into as many shares as it has addresses.
+        relay = F.pmod(F.xxhash64("records"), F.lit(span))
+        parcels = parcels.repartition(n, "address", relay).sortWithinPartitions("address")
+        parcels, span = parcels.mapInArrow(functools.partial(_relay, span=span), SCHEMA), span // _FAN_OUT
     return parcels.repartitionById(n, (F.col("address") % n).cast("int")).sortWithinPartitions("address")
 
 
+def _relay(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBatch]:
+    for piece in arrays.pieces(batches, "records"):
+        for address, mail in opened([piece]):
+            for label, (*columns, offsets) in mail.items():
+                yield pack(label, address * span + offsets, columns, span // _FAN_OUT)
+
+
 def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
     """Each address of `delivered` parcels, with one unsigned matrix per label that has a row for each column."""
     codec = pa.Codec("zstd")

@@ -142,7 +142,8 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_the_buckets(sp
     texts = [f"{prose(rng, 100)} {'again ' * 30}" for _ in range(1500)] + ["the same text " * 10] * 2000
     rows = documents(spark, texts).selectExpr("doc_id AS id", "1 AS flags", "binary(text) AS text")
     sampler = lm_scoring._Sampler.start(PitmanYor(), contexts.plan_layout(rows, order=3, tokens_per_bucket=6000))
-    dealt = rows.mapInArrow(functools.partial(sampler.deal_tokens, with_ids=False), parcels.SCHEMA)
+    deal = functools.partial(sampler.deal_tokens, wanted=range(sampler.layout.n_buckets), with_ids=False)
+    dealt = rows.mapInArrow(deal, parcels.SCHEMA)
     sizes = [mail["tokens"].shape[1] for _, mail in parcels.opened(dealt.orderBy("address").toArrow().to_batches())]
     assert sum(sizes) == 1500 * 131 + 2000 * 31 and max(sizes) < 3 * 6000
 
@@ -156,6 +157,13 @@ def test_parcels_deliver_every_record(records):
     assert sorted(found) == sorted(records)
 
 
+def test_neither_relays_nor_passes_change_a_score(spark, monkeypatch):
+    learned, others = chain_texts(8, 100), chain_texts(9, 10)
+    direct = scores(spark, learned, others, PitmanYor(n_exchanges=1, tokens_per_bucket=150, n_passes=1))
+    monkeypatch.setattr(parcels, "_FAN_OUT", 3)
+    assert (scores(spark, learned, others, PitmanYor(n_exchanges=1, tokens_per_bucket=150)) == direct).all()
+
+
 def test_odd_rows_match_the_sql_and_do_not_depend_on_the_partitioning(spark, no_broadcast, tmp_path):
     texts = [*ODD_TEXTS * 2, "ONE\vtwo\x1cwords ", prose(random.Random(7), 500_000)]
     docs = with_clashing_columns(documents(spark, texts, [None, None, *range(-3, 4), *range(9), 2**63 - 1, 20]))
