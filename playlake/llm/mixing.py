@@ -28,14 +28,16 @@ _WORRYING_ERROR = 0.01
 Targets = Mapping[str, Mapping[str, float] | DataFrame]
 
 
-def profile(text: Column, with_bag: bool = True) -> Column:
-    """A struct of a whole text's `n_tokens` (words between ASCII white space) and the `bag` that tells its topic."""
+def profile(text: Column, learned: topics.Topics | None = None) -> Column:
+    """A struct of a whole text's `n_tokens` (words between ASCII white space) and its `topic` among those `learned`."""
 
-    @F.arrow_udf("struct<n_tokens: long, bag: binary>")
+    def measure(texts: pa.Array) -> pa.Array:
+        topic = learned.of(topics.bags(texts)) if learned else pa.nulls(len(texts), pa.int64())
+        return pa.StructArray.from_arrays([count_words(texts), topic], ["n_tokens", "topic"])
+
+    @F.arrow_udf("struct<n_tokens: long, topic: long>")
     def text_profile(texts: pa.Array) -> pa.Array:
-        parts = [texts[some] for some in arrays.text_slices(texts)] or [texts]
-        bags = pa.concat_arrays(list(map(topics.bags, parts))) if with_bag else pa.nulls(len(texts), pa.binary())
-        return pa.StructArray.from_arrays([np.concatenate(list(map(count_words, parts))), bags], ["n_tokens", "bag"])
+        return pa.concat_arrays([measure(texts[some]) for some in arrays.text_slices(texts)] or [measure(texts)])
 
     return text_profile(text.cast("binary"))
 
@@ -199,16 +201,13 @@ def mix_rows(
 
     A null source, language or topic counts as `OTHER`. A null or empty text has no tokens and the chance of its cell,
     and a long one is counted and kept whole. Rows equal in `doc_id` and `text` share their draw, also where the id is
-    null. No other column matters, whatever its name. Of an empty table, or one without tokens, nothing is kept. Each
-    text is split into words once, and the rows are shuffled only if a dimension has too many values to be broadcast.
+    null. No other column matters, whatever its name. Of an empty table, or one without tokens, nothing is kept. The
+    rows are never stored, and are shuffled only if a dimension has too many values to be broadcast.
     """
     drawn = draw([F.col("doc_id"), F.col("text")], seed).alias("draw")
-    given = (F.lit(None) if topic is None else topic).cast("string").alias("topic")
-    measured = profile(F.col("text"), with_bag=topic is None).alias("profile")
-    rows = docs.select(row.alias("row"), "source", "lang", given, drawn, measured)
-    rows = materialize(rows.select(*rows.columns[:-1], "profile.*"), "profiles")
-    if topic is None:
-        rows = rows.withColumn("topic", topics.fit(rows, n_topics, seed=seed).of(F.col("bag")).cast("string"))
+    measured = profile(F.col("text"), topics.fit(docs, n_topics, seed=seed) if topic is None else None)
+    named = (measured["topic"] if topic is None else topic).cast("string").alias("topic")
+    rows = docs.select(row.alias("row"), "source", "lang", named, measured["n_tokens"].alias("n_tokens"), drawn)
     dimensions = {name: F.col(name) for name in ("source", "lang", "topic")}
     counts = token_counts(rows, dimensions, F.col("n_tokens"))
     if targets:
@@ -218,7 +217,7 @@ def mix_rows(
         by_topic = tempered_targets(counts, ["topic"], scarce_share=1.0 if topic is None else scarce_share)
         by_origin = tempered_targets(counts, ["source", "lang"], scarce_share=scarce_share)
         mixture = calibrate(counts, {**by_origin, **by_topic}, adjust=True)
-    chances = mixture.chances(rows.drop("bag"), dimensions)
+    chances = mixture.chances(rows, dimensions)
     kept = (F.col("row.draw") < F.col("probability")).alias("kept")
     return chances.select("row.row", "row.n_tokens", "row.topic", "probability", kept), mixture
 

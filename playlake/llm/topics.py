@@ -12,11 +12,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
 from playlake.llm.words import BY_PUNCTUATION, hash_words
+from playlake.sources.scratch import materialize, release
 
 _FEATURE_BITS = 13
 N_FEATURES = 1 << _FEATURE_BITS
@@ -74,16 +75,10 @@ class Topics:
     rarity: np.ndarray
     centres: np.ndarray
 
-    def of(self, bag: Column) -> Column:
-        """The number of a bag's topic. A text without words has none."""
-
-        @F.arrow_udf("long")
-        def nearest_topic(bags: pa.Array) -> pa.Array:
-            parts = [_Vectors.of(bags[some], self.rarity).nearest(self.centres) for some in arrays.text_slices(bags)]
-            found = np.concatenate([np.zeros(0, np.int64), *parts])
-            return pa.array(found, mask=found < 0)
-
-        return nearest_topic(bag)
+    def of(self, bags: pa.Array) -> pa.Array:
+        """The number of each bag's topic. A text without words has none."""
+        found = _Vectors.of(bags, self.rarity).nearest(self.centres)
+        return pa.array(found, mask=found < 0)
 
     def _sums(self, bags: pa.Array) -> np.ndarray:
         vectors = _Vectors.of(bags, self.rarity)
@@ -92,15 +87,26 @@ class Topics:
         return np.bincount(cells, np.round(vectors.values * 2**16), self.centres.size)
 
 
-def fit(table: DataFrame, n_topics: int = 8, n_steps: int = 2, n_sampled: int = 1500, seed: int = 0) -> Topics:
-    """Learn at most `n_topics` from a stored table with the column `bag`, in `n_steps` passes over all its rows.
+def fit(docs: DataFrame, n_topics: int = 8, n_steps: int = 2, n_sampled: int = 1500, seed: int = 0) -> Topics:
+    """Learn at most `n_topics` from the `text` of all `docs`, in `n_steps` passes over their bags.
 
     The steps start from the best of several clusterings of at most `n_sampled` distinct bags. There are fewer topics if
     the bags have fewer directions, and none for a table without words. The result doesn't depend on the rows' order.
     """
     if n_topics < 1:
         raise ValueError("there must be at least one topic")
-    filled = table.select("bag").where(F.length("bag") > 0)
+    bagged = docs.select(F.col("text").cast("binary")).mapInArrow(_bag_texts, "bag binary")
+    filled = materialize(bagged.where(F.length("bag") > 0), "bags")
+    topics = _fit_bags(filled, n_topics, n_steps, n_sampled, seed)
+    release(filled)
+    return topics
+
+
+def _bag_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (pa.record_batch({"bag": bags(piece["text"])}) for piece in arrays.pieces(batches, "text"))
+
+
+def _fit_bags(filled: DataFrame, n_topics: int, n_steps: int, n_sampled: int, seed: int) -> Topics:
     *holders, n_bags = _summed(filled, _count_holders, N_FEATURES + 1)
     rarity = np.log((n_bags + 1) / (np.array(holders) + 0.5))
     if not n_bags:
