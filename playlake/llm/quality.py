@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm import arrays
 from playlake.llm.words import split_words
+from playlake.operators.membership import likely_matches
 from playlake.sources.scratch import materialize, release
 
 # Kinds of bytes whose share of a text is measured. What is left is lower-case letters and non-ASCII characters.
@@ -131,8 +132,9 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float =
     """Learn from every document whose `doc_id` has a `quality` of 0 or 1 in `labels`. Only the text is an input.
 
     `pooling` and `ridge`, between 0 and 1, are the weights of the pooled covariance and of the identity. Tasks reduce
-    their rows to two small matrices, so nothing is sampled. Null ids and other labels are ignored, a repeated label
-    counts once, and an id with both labels counts for both.
+    their rows to two small matrices, so nothing is sampled. No text is shuffled, and hardly any without a label is
+    measured. Null ids and other labels are ignored, a repeated label counts once, and an id with both labels counts for
+    both.
     """
     if not (0 <= pooling <= 1 and 0 < ridge <= 1):
         raise ValueError("pooling must lie in [0, 1] and ridge in (0, 1]")
@@ -152,15 +154,17 @@ def fit(docs: DataFrame, labels: DataFrame, pooling: float = 0.5, ridge: float =
                 sums[label] += own.T @ own
         yield pa.record_batch({"cell": np.arange(sums.size), "value": sums.ravel()})
 
-    known = labels.select("doc_id", F.col("quality").cast("int")).where(F.col("quality").isin(0, 1)).distinct()
-    examples = docs.select("doc_id", measure(F.col("text").cast("binary")).alias("statistics")).join(known, "doc_id")
+    known = labels.select(F.col("doc_id").try_cast(docs.schema["doc_id"].dataType), F.col("quality").cast("int"))
+    known = materialize(known.where(F.col("quality").isin(0, 1)).dropna().distinct(), "labels")
+    labelled = likely_matches(docs.select("doc_id", "text"), known, ["doc_id"])
+    examples = labelled.select("doc_id", measure(F.col("text").cast("binary")).alias("statistics"))
     # Storing the examples keeps each task to one Python worker.
-    examples = materialize(examples.select("quality", "statistics"), "examples")
+    examples = materialize(examples.join(known, "doc_id").select("quality", "statistics"), "examples")
     sums = examples.mapInArrow(add_up, "cell long, value double")
     moments = np.zeros(2 * size * size)
     for cell, value in sums.groupBy("cell").agg(F.sum("value")).collect():
         moments[cell] = value
-    release(examples)
+    release(known, examples)
     return Discriminant.from_moments(moments.reshape(2, size, size), pooling, ridge)
 
 

@@ -58,6 +58,47 @@ def test_scores_are_the_posterior_of_two_gaussians():
     assert np.allclose(model.probabilities(points), good / (good + bad))
 
 
+def plain_statistics(text: str | None) -> list[float]:
+    data = (text or "").encode()
+    words = data.lower().split()
+    n, phrases = len(words) + 30, list(zip(words, words[1:], words[2:], words[3:]))
+    kinds = [sum(byte in members for byte in data) / (len(data) + 180) for members in quality._BYTE_KINDS.values()]
+    counts = [
+        sum(len(word) <= 3 for word in words) + 9,
+        sum(len(word) >= 20 for word in words),
+        sum(a == b for a, b in zip(words, words[1:])),
+        len(words) - len(set(words)),
+        len(phrases) - len(set(phrases)),
+    ]
+    return [*np.sqrt(kinds), np.log(n), np.log((sum(map(len, words)) + 150) / n), *np.sqrt(np.array(counts) / n)]
+
+
+def test_statistics_match_a_plain_version(spark, delivered):
+    texts = [row.text for row in tables.read(spark, delivered("sf0.001"), "documents").collect()] + ODD_TEXTS
+    assert np.allclose(quality.statistics(pa.array(texts)), [plain_statistics(text) for text in texts])
+
+
+def test_covariances_are_shrunk_to_the_pooled_one_and_to_the_variances():
+    rng = np.random.default_rng(1)
+    classes = [rng.normal(0, 1, (n, 3)) @ rng.normal(0, 1, (3, 3)) + shift for n, shift in ((100, 0), (300, 1))]
+    padded = [np.c_[np.ones(len(rows)), rows] for rows in classes]
+    model = quality.Discriminant.from_moments(np.array([rows.T @ rows for rows in padded]), pooling=0.4, ridge=0.2)
+    own = [np.cov(rows.T, bias=True) for rows in classes]
+    pooled, variances = 0.25 * own[0] + 0.75 * own[1], np.diag(np.concatenate(classes).var(axis=0))
+    for covariance, whitener in zip(own, model.whiteners):
+        expected = 0.8 * (0.6 * covariance + 0.4 * pooled) + 0.2 * variances
+        assert np.allclose(np.linalg.inv(whitener.T @ whitener), expected)
+
+
+def test_only_labelled_texts_are_measured(spark, examples, no_broadcast, monkeypatch):
+    (docs, known), measured, sift = examples, [], quality.likely_matches
+    monkeypatch.setattr(quality, "likely_matches", lambda *given: measured.append(sift(*given)) or measured[-1])
+    narrow = docs.withColumn("doc_id", F.col("doc_id").cast("int"))
+    model = quality.fit(narrow, labels(spark, [*known[:20], (2**40, 1)]))
+    assert measured[0].count() == 20
+    assert np.allclose(model.means, quality.fit(docs.where("doc_id < 20"), labels(spark, known)).means)
+
+
 def test_statistics_cover_the_whole_text_and_nothing_of_its_neighbours():
     clean = prose(random.Random(1), 400_000)
     texts = [*ODD_TEXTS, "one", clean, clean + " $" * 50]
