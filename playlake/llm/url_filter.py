@@ -12,13 +12,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm.columns import lower_ascii
+from playlake.operators.graphs import EDGES_PER_SHARE
 from playlake.operators.joins import join_lookup
-from playlake.sources.scratch import materialize, release
+from playlake.operators.sizing import shuffle_partitions
+from playlake.sources.scratch import materialize, materialize_large, release
 
 RULE_SCHEMA = "verdict string, host string, path string"
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
+# Trust and distrust walk at once, each on its own copy of the hosts.
+_NODE = ["host", "trusted"]
+# Steps of the walk that run as one query before the result is stored and tested.
+_STEPS_PER_ROUND = 6
 
 
 def host_of(url: Column) -> Column:
@@ -66,38 +72,106 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     return ruled.select(*urls.columns, "best.rule", "best.verdict")
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def propagate(
+    links: DataFrame,
+    seeds: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    edges_per_share: int = EDGES_PER_SHARE,
+) -> DataFrame:
     """(`host`, `trust`, `distrust`) for the `seeds` (`host`, `trusted`) and every host that a walk from them reaches.
 
     Every seed sends out one unit. A host keeps `1 - damping` of what arrives and passes the rest on in equal parts,
-    along its links for trust and against them for distrust. Scores therefore don't shrink as the graph grows. Each step
-    is stored, and the walk ends once all hosts together have no more than `tolerance` left to pass on, so that no score
-    falls short by more than that.
+    along its links for trust and against them for distrust. Scores therefore don't shrink as the graph grows.
+
+    The edges are partitioned once and stay in place, those of a hub in shares of `edges_per_share`. A host has the mass
+    that has `arrived` and the mass that is `left` to push, and only the latest round of those is kept. The walk ends
+    once no more than `tolerance` is left on all hosts together, so that no score is off by more than that.
     """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must be at least 0 and below 1, and the tolerance positive")
     directions = F.array(
         F.struct(F.col("source").alias("host"), F.lit(True).alias("trusted"), F.col("target").alias("next")),
         F.struct(F.col("target").alias("host"), F.lit(False).alias("trusted"), F.col("source").alias("next")),
     )
-    edges = materialize(links.select(F.inline(directions)), "edges")
-    degrees = edges.groupBy("host", "trusted").agg((damping / F.count("*")).alias("share"))
-    moves = materialize(join_lookup(edges, materialize(degrees, "degrees"), ["host", "trusted"]), "moves")
-    release(edges)
-    steps = [materialize(seeds.select("host", "trusted").distinct().withColumn("mass", F.lit(1.0)), "walk")]
-    while (steps[-1].agg(F.sum("mass")).first()[0] or 0) > tolerance:
-        # Both sides are stored tables, so adaptive execution splits the links of a hub among tasks.
-        passed = moves.join(steps[-1], ["host", "trusted"]).groupBy(F.col("next").alias("host"), "trusted")
-        steps.append(materialize(passed.agg(F.sum(F.col("mass") * F.col("share")).alias("mass")), "walk"))
+    edges = materialize_large(links.select(F.inline(directions)), "edges")
+    n_shares = F.ceil(F.count("*") / edges_per_share).cast("int").alias("n_shares")
+    degrees = edges.groupBy(*_NODE).agg((damping / F.count("*")).alias("chance"), n_shares)
+    degrees = materialize_large(degrees, "degrees")
+    share = F.pmod(F.hash("next"), F.col("n_shares")).alias("share")
+    moves = join_lookup(edges, degrees, _NODE).select(*_NODE, share, "next", "chance")
+    moves = moves.repartition(shuffle_partitions(links), *_NODE, "share").sortWithinPartitions(*_NODE, "share")
+    moves.persist()
+    hubs = degrees.where(F.col("n_shares") > 1).select(*_NODE, "n_shares")
+    try:
+        start = seeds.select(*_NODE).distinct().withColumns({"arrived": F.lit(0.0), "left": F.lit(1.0)})
+        state = stored = materialize(start, "walk")
+        mass_left = state.count()
+        while mass_left > tolerance:
+            earlier, stored = stored, materialize_large(_pushed(state, moves, hubs), "walk")
+            release(earlier)
+            state, mass_left = _extrapolated(stored)
+    finally:
+        moves.unpersist()
 
     def kept(which: Column) -> Column:
-        return (1 - damping) * F.sum(F.when(which, F.col("mass")).otherwise(0.0))
+        return (1 - damping) * F.greatest(F.sum(F.when(which, F.col("arrived") + F.col("left"))), F.lit(0.0))
 
-    arrivals = functools.reduce(DataFrame.unionByName, steps).groupBy("host")
-    scores = arrivals.agg(kept(F.col("trusted")).alias("trust"), kept(~F.col("trusted")).alias("distrust"))
+    scores = state.groupBy("host").agg(kept(F.col("trusted")).alias("trust"), kept(~F.col("trusted")).alias("distrust"))
     scores = materialize(scores, "scores")
-    release(moves, *steps)
+    release(edges, degrees, stored)
     return scores
 
 
+def _pushed(state: DataFrame, moves: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The state after all steps of a round but the last, with what that one would take from `left`, as `spent`."""
+
+    def gathered(*parts: DataFrame) -> DataFrame:
+        rows = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        return rows.groupBy(*_NODE).agg(*(F.sum(name).alias(name) for name in rows.columns[len(_NODE) :]))
+
+    def passed_on(masses: DataFrame) -> DataFrame:
+        share = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("n_shares").cast("int"), F.lit(1)) - 1)).alias("share")
+        names = [name for name in ("total", "left", "onward") if name in masses.columns]
+        along = moves.join(masses.dropna("all", subset=names).select(*_NODE, *names, share), [*_NODE, "share"])
+        parts = ((F.col(name) * F.col("chance")).alias(name) for name in names)
+        return along.select(F.col("next").alias("host"), "trusted", *parts)
+
+    def start(*names: str) -> DataFrame:
+        return state.select(*_NODE, *(F.col("left").alias(name) for name in names))
+
+    # Spark would run a step twice if two others used it. So `onward` sets out one step ahead of `left`, and the `total`
+    # over the steps so far is found as the start plus the earlier total passed on.
+    masses = gathered(start("total", "left"), hubs, passed_on(gathered(start("onward"), hubs)))
+    for _ in range(_STEPS_PER_ROUND - 2):
+        masses = gathered(start("total"), hubs, passed_on(masses))
+    sums = gathered(state.withColumnRenamed("left", "total"), passed_on(masses)).fillna(0.0)
+    arrived = F.col("arrived") + F.col("total") - F.col("left")
+    return sums.withColumns({"arrived": arrived, "spent": F.col("left") - F.col("onward")})
+
+
+def _extrapolated(pushed: DataFrame) -> tuple[DataFrame, float]:
+    """The state after a round's last step, and the absolute mass that is left in it.
+
+    The walk is linear, so a step may be taken any number of times: the true scores are still what has arrived plus
+    what the mass left, now of either sign, will bring. Once that mass only fades without moving, one stretched step
+    does the work of all later ones. The stretch is found by least squares, and used where it leaves less than no
+    stretch.
+    """
+    left, spent = F.col("left"), F.col("spent")
+    fits = pushed.groupBy("trusted").agg(F.try_divide(F.sum(left * spent), F.sum(spent * spent)).alias("times"))
+
+    def per_direction(values: dict) -> Column:
+        return F.when(F.col("trusted"), values.get(True, 1.0)).otherwise(values.get(False, 1.0))
+
+    stretches = dict(fits.fillna(1.0).collect())
+    masses = (F.sum(F.abs(left - times * spent)) for times in (per_direction(stretches), 1.0))
+    outcomes = pushed.groupBy("trusted").agg(*masses).collect()
+    times = per_direction({trusted: stretches[trusted] for trusted, stretched, plain in outcomes if stretched < plain})
+    state = pushed.select(*_NODE, F.col("arrived") + times * left, left - times * spent)
+    return state.toDF(*_NODE, "arrived", "left"), sum(min(options) for _, *options in outcomes)
+
+
 def judge_pages(
     pages: DataFrame, rules: DataFrame, threshold: float = 0.02, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:

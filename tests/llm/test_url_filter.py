@@ -89,6 +89,49 @@ def test_scores_solve_the_page_rank_equations(spark, no_broadcast):
         assert [found[n][name] if n in found else 0 for n in range(30)] == pytest.approx(expected, abs=3e-4)
 
 
+def test_the_query_solves_the_equations_of_a_linked_crawl_in_few_rounds(spark, tmp_path, monkeypatch):
+    rng, hosts = random.Random(5), [f"h{n}.{['com', 'net', 'org', 'org'][n % 4]}" for n in range(2000)]
+    adjacent = np.zeros((2000, 2000))
+    for n in range(2000):
+        adjacent[n, rng.sample(range(2000), 8)] = 1
+    table = [
+        (n, f"https://{host}/es/", "".join(f'<a href="https://{hosts[to]}/">' for to in np.flatnonzero(adjacent[n])))
+        for n, host in enumerate(hosts)
+    ]
+    pages(spark, table).write.parquet(str(tmp_path / "pages.parquet"))
+    rounds, push = [], url_filter._pushed
+    monkeypatch.setattr(url_filter, "_pushed", lambda *given: rounds.append(given) or push(*given))
+    found = queries.url_verdicts(spark, str(tmp_path)).orderBy("page_id").toPandas()
+
+    np.fill_diagonal(adjacent, 0)
+    for name, matrix, ending in [("trust", adjacent, 0), ("distrust", adjacent.T, 1)]:
+        moves = matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        expected = np.linalg.solve(np.eye(2000) - 0.85 * moves.T, 0.15 * (np.arange(2000) % 4 == ending))
+        assert np.abs(found[name] - expected).sum() <= 1e-3
+    open_pages = found[found.rule.isna()]
+    assert ((open_pages.verdict == "block") == (open_pages.distrust > open_pages.trust.clip(0.02))).all()
+    # A plain walk needs 85 steps to get from 1,000 seeds down to the tolerance.
+    assert open_pages.verdict.nunique() == 2 and len(rounds) <= 5
+
+
+def test_edges_stay_in_place_and_those_of_a_hub_are_shared_out(spark, no_broadcast, monkeypatch):
+    plans, sizes, push = [], [], url_filter._pushed
+
+    def watched(state, moves, hubs):
+        sizes.append(moves.groupBy("host", "trusted", "share").count().agg({"count": "max"}).first()[0])
+        plans.append(push(state, moves, hubs)._jdf.queryExecution().executedPlan().toString())
+        return push(state, moves, hubs)
+
+    monkeypatch.setattr(url_filter, "_pushed", watched)
+    links = spark.createDataFrame([("seed", "hub"), *(("hub", str(n)) for n in range(400))], ["source", "target"])
+    seeds = spark.createDataFrame([("seed", True)], "host string, trusted boolean")
+    found = url_filter.propagate(links, seeds, edges_per_share=50).where("host NOT IN ('seed', 'hub')").collect()
+    assert [row.trust for row in found] == pytest.approx([0.15 * 0.85**2 / 400] * 400) and sizes[0] < 100
+    lines = plans[0].splitlines()
+    above_edges = [" ".join(lines[n - 2 : n]) for n, line in enumerate(lines) if "InMemoryTableScan" in line]
+    assert above_edges and not any("Exchange" in text for text in above_edges)
+
+
 def test_ties_and_empty_tables(spark):
     tied = rules(spark, [("allow", "a.org", "/"), ("block", "a.org", "/")])
     page = pages(spark, [(1, "http://a.org/", "")])
