@@ -9,30 +9,34 @@ many links its vectors have and which of them hang together. Equal vectors trave
 No tree can split a huge group of near copies. Its members lie in a *core*, a ball so small that any two vectors in it
 are linked. They are counted instead of compared with each other, and in the leaves they only meet the other vectors.
 
-A vector reaches many leaves, and more of them the larger the table is. So the leaves are worked through in passes, each
-of which shuffles only a few copies of the table, stores what it found and frees its shuffle files.
+A vector reaches many leaves, and more of them the larger the table is. So at first only a code of one byte per
+component goes there, with the angle by which it is off. Just the vectors whose codes leave room for a link then make
+the same trip in full. Both trips are made in passes, each of which shuffles only a few times the table's bytes and then
+frees them.
 """
 
 import functools
 import itertools
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from playlake.llm import arrays
 from playlake.llm.linking import TILE, block_of, by_tile, into_tiles
 from playlake.operators.graphs import connected_components
 from playlake.operators.joins import join_lookup
+from playlake.operators.membership import likely_matches
 from playlake.sources.scratch import materialize_large, release
 
 _N_DIRECTIONS = 256
+# A matrix of the sample or of the directions holds at most this many numbers, so very long vectors get fewer of them.
+_MOST_NUMBERS = 1 << 23
 # Trees are numbered from here, and the children of node n are 2n and 2n + 1, so no two nodes share a number.
 _FIRST_ROOT = 1 << 12
 _N_PILOT_TREES = 4
@@ -40,9 +44,11 @@ _FEWEST_TO_FIT = 16
 _NO_CORE = -1
 # Sending a vector to a leaf costs about as much as this many comparisons there.
 _COST_OF_A_COPY = 200
+# What a copy weighs in a shuffle beside its components.
+_BYTES_PER_COPY = 24
 _ROWS_AT_ONCE = 2048
-# A leaf's number is so much smaller than a vector that the leaves of this many passes can be counted at once.
-_PASSES_PER_COUNT = 8
+# A leaf's number is so much smaller than a code that the leaves of this many passes can be counted at once.
+_PASSES_PER_COUNT = 6
 _PRINT = ["print", "check"]
 
 
@@ -60,13 +66,15 @@ class Forest:
 
     @classmethod
     def grow(cls, sample: np.ndarray, n_trees: int, depth: int, spill: float, seed: int) -> "Forest":
-        directions = np.random.default_rng(seed).normal(size=(sample.shape[1], _N_DIRECTIONS))
+        n_directions = _as_many_as_fit(_N_DIRECTIONS, sample.shape[1])
+        directions = np.random.default_rng(seed).normal(size=(sample.shape[1], n_directions))
         projected = sample @ directions
         margins, splits = spill * projected.std(axis=0), {0: 0.0}
         waiting = [(_FIRST_ROOT + tree, np.arange(len(sample))) for tree in range(n_trees)]
         for _ in range(depth):
             level, waiting = [(node, rows) for node, rows in waiting if len(rows) >= _FEWEST_TO_FIT], []
-            for (node, rows), direction in zip(level, _direction_of(np.array([node for node, _ in level], np.int64))):
+            chosen = _direction_of(np.array([node for node, _ in level], np.int64), n_directions)
+            for (node, rows), direction in zip(level, chosen):
                 values = projected[rows, direction]
                 splits[node] = _split(values, margins[direction])
                 waiting += [(2 * node, rows[values <= splits[node]]), (2 * node + 1, rows[values > splits[node]])]
@@ -77,18 +85,28 @@ class Forest:
     def all_leaves(self) -> range:
         return range(_FIRST_ROOT << self.depth, (_FIRST_ROOT + self.n_trees) << self.depth)
 
+    def _rules(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's direction, and where it splits."""
+        direction = _direction_of(nodes, len(self.medians))
+        split, fitted = self.medians[direction], np.flatnonzero(nodes <= self.nodes[-1])
+        known = np.searchsorted(self.nodes, nodes[fitted])
+        split[fitted] = np.where(self.nodes[known] == nodes[fitted], self.splits[known], split[fitted])
+        return direction, split
+
     def descend(self, unit: np.ndarray, wanted: range | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Level by level, which rows are in which nodes. Only the branches above the `wanted` leaves are followed."""
         wanted, projected = wanted or self.all_leaves, unit @ self.directions
         roots = np.arange(wanted[0] >> self.depth, (wanted[-1] >> self.depth) + 1)
         rows, nodes = np.repeat(np.arange(len(unit)), len(roots)), np.tile(roots, len(unit))
         for below in reversed(range(self.depth)):
-            direction = _direction_of(nodes)
-            known = np.minimum(np.searchsorted(self.nodes, nodes), len(self.nodes) - 1)
-            split = np.where(self.nodes[known] == nodes, self.splits[known], self.medians[direction])
-            beyond, margin = projected[rows, direction] - split, self.margins[direction]
-            left = (beyond <= margin) & (2 * nodes >= wanted[0] >> below)
-            right = (beyond > -margin) & (2 * nodes + 1 <= wanted[-1] >> below)
+            first, last = wanted[0] >> below + 1, wanted[-1] >> below + 1
+            if last - first < len(nodes):
+                direction, split = (values[nodes - first] for values in self._rules(np.arange(first, last + 1)))
+            else:
+                direction, split = self._rules(nodes)
+            beyond, margin = projected.take(rows * len(self.medians) + direction) - split, self.margins[direction]
+            left = np.flatnonzero((beyond <= margin) & (2 * nodes >= wanted[0] >> below))
+            right = np.flatnonzero((beyond > -margin) & (2 * nodes + 1 <= wanted[-1] >> below))
             rows, nodes = np.r_[rows[left], rows[right]], np.r_[2 * nodes[left], 2 * nodes[right] + 1]
             yield rows, nodes
 
@@ -106,8 +124,12 @@ class Forest:
         return list(itertools.starmap(range, itertools.pairwise(ends)))
 
 
-def _direction_of(nodes: np.ndarray) -> np.ndarray:
-    return (arrays.scramble(nodes.view(np.uint64)) % np.uint64(_N_DIRECTIONS)).view(np.int64)
+def _direction_of(nodes: np.ndarray, n_directions: int) -> np.ndarray:
+    return (arrays.scramble(nodes.view(np.uint64)) % np.uint64(n_directions)).view(np.int64)
+
+
+def _as_many_as_fit(n_wanted: int, width: int) -> int:
+    return min(n_wanted, max(_MOST_NUMBERS // width, _FEWEST_TO_FIT))
 
 
 def _split(values: np.ndarray, margin: float) -> float:
@@ -124,6 +146,10 @@ def plan_forest(sample: np.ndarray, n_vectors: int, threshold: float, recall: fl
     Each sampled vector gets a partner at that cosine. A few pilot trees show, for every depth, how many such pairs are
     still together, and how many copies and comparisons a tree costs.
     """
+    if n_vectors <= _COST_OF_A_COPY:
+        # So few are cheapest to compare in one leaf, and their own median might part the only pair at every node.
+        stump = Forest.grow(sample[:1], 1, 1, spill, seed)
+        return replace(stump, medians=np.full_like(stump.medians, np.inf))
     sideways = np.random.default_rng(seed + 1).normal(size=sample.shape)
     sideways -= sample * np.sum(sideways * sample, axis=1, keepdims=True)
     sideways /= np.maximum(np.linalg.norm(sideways, axis=1, keepdims=True), 1e-300)
@@ -180,15 +206,29 @@ def _few_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[first : first + _ROWS_AT_ONCE] for batch in batches for first in range(0, len(batch), _ROWS_AT_ONCE))
 
 
-def _unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Usable vectors scaled to length 1 in double precision and padded with zeros, and their numbers of components."""
+def _padded_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Usable vectors in double precision and padded with zeros, and their numbers of components.
+
+    Each is scaled by a power of two, which keeps its square from overflowing and rounds nothing.
+    """
     lengths = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1]), lengths
+
+
+def _unit_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    matrix, lengths = _padded_rows(vectors, width)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), lengths
 
 
+def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors as rows of signed bytes, and the angle between each and its code, rounded up."""
+    codes = np.round(unit * (127 / np.abs(unit).max(axis=1, keepdims=True)))
+    chords = np.linalg.norm(unit - codes / np.linalg.norm(codes, axis=1, keepdims=True), axis=1)
+    return codes.astype(np.int8), (2 * np.arcsin(chords / 2) + 1e-6).astype(np.float32)
+
+
 def _route(
     batches: Iterable[pa.RecordBatch], forest: Forest, cores: Cores, wanted: range, carried: list[str]
 ) -> Iterator[pa.RecordBatch]:
@@ -196,17 +236,42 @@ def _route(
         unit, lengths = _unit_rows(some["vector"], len(forest.directions))
         rows, leaves = forest.leaves(unit, wanted)
         places = {"group": leaves, "core": cores.of(unit, lengths)[rows]}
+        if "code" in carried:
+            codes, slack = quantised(unit)
+            packed = pa.Array.from_buffers(pa.binary(unit.shape[1]), len(unit), [None, pa.py_buffer(codes)])
+            some = some.append_column("code", packed.cast(pa.binary())).append_column("slack", pa.array(slack))
         yield pa.record_batch(places | {name: some[name].take(rows) for name in carried})
 
 
+def _sift(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """The ids whose code is near enough to another in its tile that, by the triangle inequality, they may be linked."""
+    for batch, bounds in arrays.whole_groups(batches, TILE):
+        unit = arrays.as_bytes(batch["code"])[0].view(np.int8).reshape(len(batch), -1).astype(np.float32)
+        unit /= np.sqrt(np.einsum("ij,ij->i", unit, unit))[:, None]
+        slack, core, nearest = batch["slack"].to_numpy(), batch["core"].to_numpy(), np.empty(len(batch))
+        for first, end, has_core in zip(bounds[:-1], bounds[1:], np.maximum.reduceat(core, bounds[:-1]) != _NO_CORE):
+            tile = slice(first, end)
+            cosines = unit[tile] @ unit[tile].T.copy()
+            np.fill_diagonal(cosines, -2)
+            if has_core:
+                cosines[(core[tile, None] == core[tile]) & (core[tile] != _NO_CORE)] = -2
+            nearest[tile] = cosines.max(axis=0)
+        reach = math.acos(threshold) + slack + np.repeat(np.maximum.reduceat(slack, bounds[:-1]), np.diff(bounds))
+        rounding = (unit.shape[1] + 8) * 2 * np.finfo(np.float32).eps
+        yield batch.select(["id"]).filter(pa.array(nearest >= np.cos(np.minimum(reach, math.pi)) - rounding))
+
+
 def _close_pairs(
-    batch: pa.RecordBatch, bounds: np.ndarray, unit: np.ndarray, lengths: np.ndarray, threshold: float
+    batch: pa.RecordBatch, bounds: np.ndarray, width: int, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each tile with close pairs of its own: the rows that are in one, and a triangular matrix of those pairs."""
     low, high, block, core = (batch[name].to_numpy() for name in ("low", "high", "block", "core"))
+    matrix, lengths = _padded_rows(batch["vector"], width)
+    squares = np.square(matrix).sum(axis=1)
     for first, end in itertools.pairwise(bounds.tolist()):
         tile = slice(first, end)
-        close = np.triu(unit[tile] @ unit[tile].T >= threshold, 1) & (lengths[tile, None] == lengths[tile])
+        cosines = matrix[tile] @ matrix[tile].T / np.sqrt(np.outer(squares[tile], squares[tile]))
+        close = np.triu(cosines >= threshold, 1) & (lengths[tile, None] == lengths[tile])
         close &= (core[tile, None] != core[tile]) | (core[tile] == _NO_CORE)
         if low[first] != high[first]:
             close &= block[tile, None] != block[tile]
@@ -241,10 +306,10 @@ def _share_a_leaf(n_rows: int, rows: np.ndarray, leaves: np.ndarray) -> np.ndarr
 def _compare(batches: Iterable[pa.RecordBatch], forest: Forest, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector with links that belong to its tile: their number, and the lowest id it is connected with."""
     for batch, bounds in arrays.whole_groups(batches, TILE):
-        unit, lengths = _unit_rows(batch["vector"], len(forest.directions))
+        unit, _ = _unit_rows(batch["vector"], len(forest.directions))
         leaf, copies = batch["group"].to_numpy(), batch["copies"].to_numpy()
         n_links, roots = np.zeros(len(batch), np.int64), np.arange(len(batch))
-        tiles = list(_close_pairs(batch, bounds, unit, lengths, threshold))
+        tiles = list(_close_pairs(batch, bounds, unit.shape[1], threshold))
         for (rows, close), met in zip(tiles, _met_before(unit, leaf, [rows for rows, _ in tiles], forest)):
             if (linked := close & ~met).any():
                 n_links[rows] = (linked | linked.T) @ copies[rows]
@@ -269,11 +334,12 @@ def near_duplicates(
     on at most `n_sampled` vectors so that a pair right at the threshold is found with the chance `recall`, and closer
     ones more surely. `spill` is the margin in standard deviations. A leaf of more than `block_size` vectors is compared
     in full, tile by tile. `component_id` is the lowest id that links lead to, and `kept` tells whether it is the row's.
-    `copies_per_pass` is how many copies of the table are on their way to leaves at once. More need more disk and fewer
-    passes, and give the same result.
+    `copies_per_pass` is how many times the table's bytes are on their way to leaves at once. More need more disk and
+    fewer passes, and give the same result.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing, and neither does a
-    row without an id. Vectors of different lengths never link. A repeated row links with its repeats. Other columns are
+    row without an id. Vectors of different lengths never link, and a very long one adds nothing to the cost of the
+    others. A pair exactly at the threshold is linked, and a repeated row links with its repeats. Other columns are
     ignored, and an empty table gives an empty result.
     """
     if not (-1 <= threshold <= 1 and 0 < recall < 1):
@@ -294,16 +360,21 @@ def near_duplicates(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
     )
     distinct = materialize_large(distinct, "vectors")
-    n_vectors, width = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
-    if n_vectors:
-        sample = _sample(distinct, n_vectors, width, n_sampled)
+    parts = [distinct.select("id", "print", F.col("id").alias("root"), F.col("copies").alias("n_links")).limit(0)]
+    for shortest, width, n_vectors in _length_classes(distinct):
+        vectors = distinct.where(F.size("vector").between(shortest, width))
+        sample = _sample(vectors, n_vectors, width, _as_many_as_fit(n_sampled, width))
         forest = plan_forest(sample, n_vectors, threshold, recall, spill, seed)
-        cores, passes = Cores.find(sample, threshold), forest.passes(sample, copies_per_pass)
-        parts = list(_links(distinct, forest, cores, passes, threshold, block_size))
+        cores = Cores.find(sample, threshold)
+        code_share = (_BYTES_PER_COPY + width) / (_BYTES_PER_COPY + 4 * width)
+        passes = forest.passes(sample, copies_per_pass / code_share)
+        suspects = _suspects(vectors, forest, cores, passes, threshold, block_size)
+        if n_suspects := suspects.count():
+            passes = forest.passes(sample, copies_per_pass * n_vectors / n_suspects)
+            parts += _links(suspects, forest, cores, passes, threshold, block_size)
+        release(suspects)
         if len(cores.centres):
-            parts.append(_links_in_cores(distinct, cores))
-    else:
-        parts = [distinct.select("id", "print", F.col("id").alias("root"), F.col("copies").alias("n_links"))]
+            parts.append(_links_in_cores(vectors, cores))
     found = functools.reduce(DataFrame.unionByName, parts)
     roots = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id", "print").agg(F.sum("n_links").alias("n_links"))
@@ -321,6 +392,16 @@ def near_duplicates(
     )
 
 
+def _length_classes(distinct: DataFrame) -> list[tuple[int, int, int]]:
+    """The shortest and longest length, and the vectors, of each class within which lengths differ by under a half.
+
+    Each class gets a forest of its own. A length that only one vector has needs none.
+    """
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().where(F.col("count") > 1)
+    classes = lengths.groupBy(F.length(F.bin("length"))).agg(F.min("length"), F.max("length"), F.sum("count"))
+    return sorted(tuple(row[1:]) for row in classes.collect())
+
+
 def _sample(distinct: DataFrame, n_vectors: int, width: int, n_sampled: int) -> np.ndarray:
     drawn = distinct.where(F.pmod("check", F.lit(n_vectors)) < 2 * n_sampled).orderBy(*_PRINT).limit(n_sampled)
     return _unit_rows(drawn.select("vector").toArrow()["vector"].combine_chunks(), width)[0]
@@ -365,23 +446,44 @@ def _tiles(members: DataFrame) -> DataFrame:
     return into_tiles(placed, n_other + F.when(is_main, 0).otherwise(n_main)).drop("main", "n_main", "n_other")
 
 
-def _links(
-    distinct: DataFrame, forest: Forest, cores: Cores, passes: list[range], threshold: float, block_size: int
+def _filled_tiles(
+    vectors: DataFrame, forest: Forest, cores: Cores, passes: list[range], block_size: int, carried: list[str]
 ) -> Iterator[DataFrame]:
-    """What `_compare` finds in each pass. Routing twice, first only to count, spares the vectors a second shuffle."""
+    """Each pass's rows by tile. Routing twice, first only to count, spares the `carried` columns a second shuffle."""
+    types = dict(vectors.dtypes) | {"group": "long", "core": "long", "code": "binary", "slack": "float"}
 
-    def routed(leaves: range, *carried: str) -> DataFrame:
-        fields = [StructField(name, LongType()) for name in ("group", "core")] + [distinct.schema[c] for c in carried]
-        route = functools.partial(_route, forest=forest, cores=cores, wanted=leaves, carried=list(carried))
-        return distinct.select(*dict.fromkeys([*carried, "vector"])).mapInArrow(route, StructType(fields))
+    def routed(leaves: range, names: list[str]) -> DataFrame:
+        route = functools.partial(_route, forest=forest, cores=cores, wanted=leaves, carried=names)
+        needed = vectors.select(*(name for name in vectors.columns if name in [*names, "vector"]))
+        return needed.mapInArrow(route, ", ".join(f"{name} {types[name]}" for name in ["group", "core", *names]))
 
-    compare = functools.partial(_compare, forest=forest, threshold=threshold)
     for first in range(0, len(passes), _PASSES_PER_COUNT):
         some = passes[first : first + _PASSES_PER_COUNT]
-        crowded = materialize_large(_crowded(routed(range(some[0].start, some[-1].stop)), block_size), "sizes")
+        crowded = materialize_large(_crowded(routed(range(some[0].start, some[-1].stop), []), block_size), "sizes")
         for leaves in some:
-            members = routed(leaves, "id", "print", "copies", "vector")
-            tiles = _tiles(join_lookup(members, crowded, ["group"], "left", keys_from=routed(leaves)))
-            found = by_tile(tiles).mapInArrow(compare, "id long, print long, root long, n_links long")
-            yield materialize_large(found, "links")
+            members = join_lookup(routed(leaves, carried), crowded, ["group"], "left", keys_from=routed(leaves, []))
+            yield by_tile(_tiles(members))
         release(crowded)
+
+
+def _suspects(
+    vectors: DataFrame, forest: Forest, cores: Cores, passes: list[range], threshold: float, block_size: int
+) -> DataFrame:
+    """A stored table with every vector that has a link in one of its leaves, and few others."""
+    sift = functools.partial(_sift, threshold=threshold)
+    trips = _filled_tiles(vectors, forest, cores, passes, block_size, ["id", "code", "slack"])
+    parts = [materialize_large(tiles.mapInArrow(sift, "id long"), "suspects") for tiles in trips]
+    ids = materialize_large(functools.reduce(DataFrame.union, parts).distinct(), "suspects")
+    suspects = materialize_large(likely_matches(vectors, ids, ["id"]), "vectors")
+    release(ids, *parts)
+    return suspects
+
+
+def _links(
+    vectors: DataFrame, forest: Forest, cores: Cores, passes: list[range], threshold: float, block_size: int
+) -> list[DataFrame]:
+    """What `_compare` finds in each pass."""
+    compare = functools.partial(_compare, forest=forest, threshold=threshold)
+    trips = _filled_tiles(vectors, forest, cores, passes, block_size, ["id", "print", "copies", "vector"])
+    schema = "id long, print long, root long, n_links long"
+    return [materialize_large(tiles.mapInArrow(compare, schema), "links") for tiles in trips]

@@ -110,6 +110,33 @@ def test_exactly_the_close_pairs_that_share_a_leaf_or_a_core_count_once(spark, m
     assert [row[1:3] for row in found[450:]] == [(19, 450)] * 20
 
 
+@pytest.mark.parametrize("width", [2, 64, 3000])
+def test_a_code_is_off_by_no_more_than_its_slack(width):
+    vectors = unit(np.random.default_rng(7).standard_cauchy((500, width)))
+    codes, slack = embedding_dedup.quantised(vectors)
+    assert (np.sum(vectors * unit(codes.astype(float)), axis=1) >= np.cos(slack.astype(float))).all()
+
+
+def test_codes_lose_no_pair_at_the_threshold_and_few_vectors_travel_in_full(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    plain = rng.normal(size=(3000, 64))
+    above, below = at_cosine(rng, plain[:50], 0.95 + 1e-9), at_cosine(rng, plain[50:100], 0.95 - 1e-9)
+    vectors = np.concatenate([plain, above, below])
+    in_full, links = [], embedding_dedup._links
+    monkeypatch.setattr(embedding_dedup, "_links", lambda *given: in_full.append(given[0].count()) or links(*given))
+    found = embedding_dedup.near_duplicates(frame(spark, vectors.tolist()), recall=0.99999, copies_per_pass=math.inf)
+    assert rows(found) == brute_force(vectors) and in_full == [200]
+
+
+def test_a_tie_is_linked_and_very_long_vectors_leave_the_others_narrow(spark, monkeypatch):
+    widths, plan = [], embedding_dedup.plan_forest
+    monkeypatch.setattr(embedding_dedup, "plan_forest", lambda *given: widths.append(given[0].shape[1]) or plan(*given))
+    # The first two have a cosine of 19 / 20.
+    vectors = [[1.0, 0.0, 0.0, 0.0, 0.0], [19.0, 6.0, 1.0, 1.0, 1.0], [1.0] * 100_000, [1.0] * 5000, [2.0] * 5000]
+    found = rows(embedding_dedup.near_duplicates(frame(spark, vectors), copies_per_pass=math.inf))
+    assert [row[1:3] for row in found] == [(1, 0), (1, 0), (0, 2), (1, 3), (1, 3)] and widths == [5, 5000]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     usable = [[1.0, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0, 0.0], [-1.0, -1.0]]
