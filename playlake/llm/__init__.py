@@ -5,4 +5,5 @@ import sys
 from pyspark import cloudpickle
 
 # Code that runs inside tasks travels with them, so executors need only NumPy, PyArrow and xxhash installed.
+# A module that such code names travels whole, so import by name from those that use the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm import arrays, parcels
+from playlake.llm import arrays
+from playlake.llm.parcels import SHORT
 from playlake.llm.words import hash_words
 from playlake.operators.membership import join_sparse
 from playlake.sources.scratch import materialize_large, release
@@ -54,7 +55,7 @@ class Vocabulary:
     def n_grams(self, texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarray]:
         """All tokens of the texts, then the word before each, and so on backwards; and each token's text."""
         hashes, bounds = hash_words(texts)
-        columns = [np.insert(self.shortened(np.maximum(hashes, parcels.SHORT)), bounds[1:], _END)]
+        columns = [np.insert(self.shortened(np.maximum(hashes, SHORT)), bounds[1:], _END)]
         bounds += np.arange(len(bounds))
         for _ in range(order - 1):
             columns.append(np.roll(columns[-1], 1))
@@ -125,7 +126,7 @@ def plan_layout(texts: DataFrame, order: int, tokens_per_bucket: int) -> Layout:
     # A context is at least as frequent as its extensions, so it comes before them.
     by_frequency = [F.desc("n"), "depth", *history]
     words = counts.where((F.col("depth") == 1) & (F.col("word1") != _START)).orderBy(*by_frequency)
-    words = words.limit(parcels.SHORT - _FIRST_WORD).select("word1").toArrow()
+    words = words.limit(SHORT - _FIRST_WORD).select("word1").toArrow()
     most_own = tokens_per_bucket / _CONTEXTS_PER_BUCKET
     shared = counts.where((F.col("depth") < order) & (F.col("n") > most_own)).orderBy(*by_frequency)
     shared = shared.limit(_MOST_SHARED).toArrow()

@@ -22,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm import arrays, parcels
+from playlake.llm import arrays
 from playlake.llm.contexts import Layout, context_keys, plan_layout
+from playlake.llm.parcels import PARCEL, as_rows, delivered, first_span, opened, pack
 from playlake.llm.restaurants import Franchise, Prior
 from playlake.sources.scratch import materialize_large, release
 
@@ -97,14 +98,14 @@ class _Sampler:
 
     @property
     def bucket_span(self) -> int:
-        return parcels.first_span(self.layout.n_buckets)
+        return first_span(self.layout.n_buckets)
 
     @property
     def shard_span(self) -> int:
-        return parcels.first_span(self.n_shards)
+        return first_span(self.n_shards)
 
     def to_shards(self, label: str, keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
-        return parcels.pack(label, arrays.scramble(keys) % np.uint64(self.n_shards), columns, self.shard_span)
+        return pack(label, arrays.scramble(keys) % np.uint64(self.n_shards), columns, self.shard_span)
 
     def deal_tokens(self, batches: Iterable[pa.RecordBatch], wanted: range, with_ids: bool) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
@@ -115,21 +116,21 @@ class _Sampler:
             buckets = self.layout.buckets(context_keys(history, len(words)), places)
             sent = np.flatnonzero((wanted.start <= buckets) & (buckets < wanted.stop))
             columns = [flags, words, *history, *[ids] * with_ids]
-            yield parcels.pack("tokens", buckets[sent], [column[sent] for column in columns], self.bucket_span)
+            yield pack("tokens", buckets[sent], [column[sent] for column in columns], self.bucket_span)
 
     def _bucket(self, number: int, mail: dict[str, np.ndarray]) -> "_Bucket":
         return _Bucket(self, mail, np.random.default_rng([self.model.seed, self.exchanges, 0, number]))
 
     def seat_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, mail in parcels.opened(batches):
+        for number, mail in opened(batches):
             yield self._bucket(number, mail).requests(number)
 
     def score_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, mail in parcels.opened(batches):
+        for number, mail in opened(batches):
             yield self._bucket(number, mail).scores()
 
     def seat_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, mail in parcels.opened(batches):
+        for number, mail in opened(batches):
             rng = np.random.default_rng([self.model.seed, self.exchanges, 1, number])
             yield from self._seat_shard(mail.pop("requests"), rng)
 
@@ -158,17 +159,17 @@ class _Sampler:
             upwards.append(franchise.parent[upwards[-1]])
         bits = seated.astype(np.float32).view(np.uint32)
         replies = [slot, counts[word], *(bits[dishes] for dishes in upwards)]
-        yield parcels.pack("replies", bucket, replies, self.bucket_span)
+        yield pack("replies", bucket, replies, self.bucket_span)
 
         numbers = np.concatenate(restaurants)
         sums = [np.concatenate([level.totals(values) for level in franchise.levels]) for values in (customers, tables)]
         at_root = np.outer([counts.sum(), np.count_nonzero(counts)], layout.depths[numbers] == 0)
-        yield parcels.pack("totals", np.zeros_like(numbers), [numbers, *sums, *at_root])
+        yield pack("totals", np.zeros_like(numbers), [numbers, *sums, *at_root])
 
     def after_exchange(self, answers: DataFrame) -> "_Sampler":
         """With the totals that the shards have reported."""
         names = ["restaurant", "customers", "tables", "n_tokens", "n_words"]
-        rows = parcels.as_rows(answers.where(F.col("label") == "totals"), names)
+        rows = as_rows(answers.where(F.col("label") == "totals"), names)
         totals = rows.groupBy("restaurant").agg(*(F.sum(name).alias(name) for name in names[1:])).toArrow()
         sums = np.zeros((4, len(self.layout.keys)), np.int64)
         sums[:, totals["restaurant"].to_numpy()] = [totals[name].to_numpy() for name in names[1:]]
@@ -252,7 +253,7 @@ def _by_document(ids: np.ndarray, unnamed: np.ndarray, figures: Iterable[np.ndar
 
 
 def _add_up_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, mail in parcels.opened(batches):
+    for _, mail in opened(batches):
         ids, unnamed, n_tokens, n_known, base_score, score = _by_document(*mail["scores"][:2], mail["scores"][2:])
         yield pa.record_batch(
             {
@@ -276,9 +277,9 @@ def _visit_buckets(texts: DataFrame, sampler: _Sampler, answers: list[DataFrame]
         deal = functools.partial(sampler.deal_tokens, wanted=wanted, with_ids=to_score)
         is_reply = (F.col("label") == "replies") & (F.col("address") * span).between(wanted[0], wanted[-1])
         replies = [table.where(is_reply) for table in answers]
-        mail = parcels.delivered([texts.mapInArrow(deal, parcels.SCHEMA), *replies], span)
+        mail = delivered([texts.mapInArrow(deal, PARCEL), *replies], span)
         work = sampler.score_buckets if to_score else sampler.seat_buckets
-        sent.append(materialize_large(mail.mapInArrow(work, parcels.SCHEMA), "parcels"))
+        sent.append(materialize_large(mail.mapInArrow(work, PARCEL), "parcels"))
     return sent
 
 
@@ -306,14 +307,14 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
     for _ in range(model.n_exchanges):
         requests = _visit_buckets(texts, sampler, answers, to_score=False)
         release(*answers)
-        seated = parcels.delivered(requests, sampler.shard_span).mapInArrow(sampler.seat_shards, parcels.SCHEMA)
+        seated = delivered(requests, sampler.shard_span).mapInArrow(sampler.seat_shards, PARCEL)
         answers = [materialize_large(seated, "answers")]
         release(*requests)
         sampler = sampler.after_exchange(*answers)
 
     parts = _visit_buckets(texts, sampler, answers, to_score=True)
     release(*answers)
-    scores = parcels.delivered(parts, sampler.shard_span).mapInArrow(_add_up_scores, _SCORES)
+    scores = delivered(parts, sampler.shard_span).mapInArrow(_add_up_scores, _SCORES)
     scores = materialize_large(scores, "scores")
     release(*parts)
     return scores.select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playlake.llm import arrays, raking, topics
 from playlake.llm.raking import OTHER
+from playlake.llm.topics import bags
 from playlake.llm.words import count_words
 from playlake.operators.joins import HotKeys, join_lookup
 from playlake.operators.stacking import stack
@@ -32,7 +33,7 @@ def profile(text: Column, learned: topics.Topics | None = None) -> Column:
     """A struct of a whole text's `n_tokens` (words between ASCII white space) and its `topic` among those `learned`."""
 
     def measure(texts: pa.Array) -> pa.Array:
-        topic = learned.of(topics.bags(texts)) if learned else pa.nulls(len(texts), pa.int64())
+        topic = learned.of(bags(texts)) if learned else pa.nulls(len(texts), pa.int64())
         return pa.StructArray.from_arrays([count_words(texts), topic], ["n_tokens", "topic"])
 
     @F.arrow_udf("struct<n_tokens: long, topic: long>")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playlake.llm import arrays
 from playlake.operators.sizing import shuffle_partitions
 
-SCHEMA = "label string, address long, records binary"
+PARCEL = "label string, address long, records binary"
 SHORT = 0xFFFF
 # The numbers of columns, of records and of long values.
 _HEADER = "<3q"
@@ -69,7 +69,7 @@ def delivered(tables: Sequence[DataFrame], span: int) -> DataFrame:
         # Any task can relay any parcel, so a span is cut into as many shares as it has addresses.
         relay = F.pmod(F.xxhash64("records"), F.lit(span))
         parcels = parcels.repartition(n, "address", relay).sortWithinPartitions("address")
-        parcels, span = parcels.mapInArrow(functools.partial(_relay, span=span), SCHEMA), span // _FAN_OUT
+        parcels, span = parcels.mapInArrow(functools.partial(_relay, span=span), PARCEL), span // _FAN_OUT
     return parcels.repartitionById(n, (F.col("address") % n).cast("int")).sortWithinPartitions("address")
 
 

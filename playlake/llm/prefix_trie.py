@@ -10,7 +10,6 @@ equal, so are the fingerprints of what precedes them; by induction the whole pre
 again with longer fingerprints, so the trie is exact.
 """
 
-import functools
 import hashlib
 import itertools
 import random

@@ -143,7 +143,7 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_the_buckets(sp
     rows = documents(spark, texts).selectExpr("doc_id AS id", "1 AS flags", "binary(text) AS text")
     sampler = lm_scoring._Sampler.start(PitmanYor(), contexts.plan_layout(rows, order=3, tokens_per_bucket=6000))
     deal = functools.partial(sampler.deal_tokens, wanted=range(sampler.layout.n_buckets), with_ids=False)
-    dealt = rows.mapInArrow(deal, parcels.SCHEMA)
+    dealt = rows.mapInArrow(deal, parcels.PARCEL)
     sizes = [mail["tokens"].shape[1] for _, mail in parcels.opened(dealt.orderBy("address").toArrow().to_batches())]
     assert sum(sizes) == 1500 * 131 + 2000 * 31 and max(sizes) < 3 * 6000
 

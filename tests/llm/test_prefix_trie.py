@@ -5,7 +5,6 @@ import random
 import zlib
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from playlake.llm import prefix_trie, queries, tables
