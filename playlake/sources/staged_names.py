@@ -5,6 +5,7 @@ file is restored in pieces. Such a part of a path is stored as `@@<piece>@@<the
 part keeps its name, so a restored tree looks like the delivered one.
 """
 
+import functools
 import re
 
 from pyspark.sql import Column
@@ -25,7 +26,11 @@ def staged_path(path: Column, piece: Column | int = 0) -> Column:
     """Where to store a file, or a later piece of it. The result never leads out of the folder that it is put in."""
     parts = F.split(path, "/")
     folders = F.transform(F.slice(parts, 1, F.size(parts) - 1), lambda part: _staged(part, F.lit(0)))
-    return F.array_join(F.array_append(folders, _staged(F.element_at(parts, -1), F.lit(piece))), "/")
+    staged = F.array_join(F.array_append(folders, _staged(F.element_at(parts, -1), F.lit(piece))), "/")
+    # This runs for every line of a log, so plain searches first clear the usual path.
+    signs = (F.concat(F.lit("/"), path).contains(sign) for sign in ("/_", "/.", "//", _MARK, ":", "\0"))
+    is_usual = path.endswith(".json") & (F.instr(path, ".") == F.length(path) - len("json")) & (F.lit(piece) == 0)
+    return F.when(functools.reduce(lambda usual, sign: usual & ~sign, signs, is_usual), path).otherwise(staged)
 
 
 def real_path(file: Column) -> Column:
