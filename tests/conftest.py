@@ -1,5 +1,6 @@
 import contextlib
 import os
+import sys
 
 import pytest
 from pyspark.sql import SparkSession
@@ -8,6 +9,9 @@ from tests.awkward_tables import write_awkward_tables
 
 # Thousands of tiny jobs spend their time compiling rather than computing.
 JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    # Without its native library, Hadoop starts a process for every file that it writes.
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=vfork"
 
 
 @pytest.fixture(scope="session")
