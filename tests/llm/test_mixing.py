@@ -198,3 +198,13 @@ def test_odd_rows_and_columns(spark):
     drawn = Counter(row.doc_id for row in mixing.mix(docs).where("doc_id < 9").collect())
     assert set(drawn.values()) == {2}
     assert mixing.mix(docs.limit(0)).count() == mixing.mix(docs.where("text = ''")).count() == 0
+
+
+def test_relaxed_steps_by_joins_equal_those_in_memory(spark, monkeypatch):
+    monkeypatch.setattr(raking, "_SWEEPS", 2)
+    cells = [("a", "en"), ("b", "en"), ("b", "de")]
+    rows = counts(spark, [(*cell, n) for cell, n in zip(cells, [900, 100, 300])])
+    targets = {"source": {"a": 4, "b": 1}, "lang": {"en": 1, "de": 1}}
+    with pytest.warns(UserWarning, match="raking stopped"):
+        mixtures = [mixing.calibrate(rows, targets, cells_in_memory=n, adjust=True) for n in (3, 0)]
+    assert chances(spark, mixtures[1], cells) == pytest.approx(chances(spark, mixtures[0], cells))
