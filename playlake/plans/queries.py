@@ -178,6 +178,7 @@ def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = incremental.user_table(spark, new_path(spark, "users"))
     for batch, events in incremental.by_delivery(landing.events(spark, data_dir), N_BATCHES):
         incremental.merge_users(table, batch, events)
+    table.compact()
     return table.read().select(*dimensions.USER_NAMES, "last_play_time", "first_file_day")
 
 
@@ -187,6 +188,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     incremental.start_songs(table, landing.catalog(spark, data_dir))
     for batch, updates in incremental.by_delivery(landing.catalog_updates(spark, data_dir), N_BATCHES):
         incremental.merge_songs(table, batch, updates)
+    table.compact()
     return table.read().select(*dimensions.SONG_COLUMNS, "change", "updated_on")
 
 

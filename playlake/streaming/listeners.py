@@ -61,7 +61,7 @@ class ListeningStretches(StreamJob):
     """Each listener's plays grouped into stretches that end after more than `idle_minutes` without one.
 
     A late play can extend a stored stretch or join two. So a micro-batch stores its own stretches and reads nothing,
-    and those that touch are joined up when the table is read or its folders are merged.
+    and those that touch are joined up when the table is read or its files are merged.
     """
 
     def __init__(self, spark: SparkSession, root: str, idle_minutes: int = 30):
@@ -135,12 +135,13 @@ class UpgradeConversions(StreamJob):
 
         # Stored views have met the stored plays before, so each side is fetched only near the other's new rows.
         paid, views = new_paid, new_views
-        if self.views.is_started:
+        if self.paid_plays.is_started:
             stored_paid = self.paid_plays.read_partitions({(str(week),) for week in weeks}).drop("week")
             paid = paid.unionByName(near(stored_paid, new_views, 1))
             views = views.unionByName(near(self.views.changes_in(weeks), new_paid, -1))
-        self.paid_plays.append(batch, new_paid.withColumn("week", clock.week_number("ts")))
+        # The views come first, since they read stored plays whose files the append may merge.
         self.views.merge(batch, new_views.unionByName(self._with_first_paid(views, paid)))
+        self.paid_plays.append(batch, new_paid.withColumn("week", clock.week_number("ts")))
 
     @staticmethod
     def _earliest(views: DataFrame) -> DataFrame:
