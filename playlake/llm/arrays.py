@@ -126,6 +126,20 @@ def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order[starts], numbers
 
 
+def find_sorted(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the `hashes` that are among the sorted, distinct `known` ones, and their positions there."""
+    # The highest bits name a cell. Most cells hold at most one known hash, which spares a binary search.
+    bits = min(len(known).bit_length() + 5, len(hashes).bit_length() + 1)
+    known_cells, cells = ((values >> np.uint64(64 - bits)).view(np.int64) for values in (known, hashes))
+    sizes = np.bincount(known_cells, minlength=1 << bits)
+    candidates = np.flatnonzero((sizes > 0)[cells])
+    hashes, cells = hashes[candidates], cells[candidates]
+    at, crowded = (np.cumsum(sizes) - 1)[cells], np.flatnonzero((sizes > 1)[cells])
+    at[crowded] = np.searchsorted(known, hashes[crowded], "right") - 1
+    found = known[at] == hashes
+    return candidates[found], at[found]
+
+
 def positions_by_number(numbers: np.ndarray) -> list[np.ndarray]:
     """For each of some small numbers that occurs, in ascending order, its positions. None may be negative."""
     # NumPy sorts narrow integers by radix.

@@ -96,10 +96,9 @@ class Layout:
         """For the `context_keys` of tokens, the number of each token's longest shared context."""
         found, tokens = np.full(len(keys[0]), self.depths.argmin()), np.arange(len(keys[0]))
         for longer in keys[1 : self.depths.max() + 1]:
-            at = np.searchsorted(self.keys, longer[tokens], "right") - 1
-            is_shared = self.keys[at] == longer[tokens]
-            tokens = tokens[is_shared]
-            found[tokens] = at[is_shared]
+            shared, numbers = arrays.find_sorted(self.keys, longer[tokens])
+            tokens = tokens[shared]
+            found[tokens] = numbers
         return found
 
     def shortest_own(self, keys: Sequence[np.ndarray], shared: np.ndarray, otherwise: np.ndarray) -> np.ndarray:

@@ -208,14 +208,16 @@ class _Bucket:
         else:
             self._chances = self._n_learned / (np.bincount(restaurant, self._n_learned)[restaurant] + 1)
 
-    def _burnt_in(self) -> Iterator[tuple[np.ndarray, Franchise]]:
-        """Some tokens at a time, with the restaurants that hold them and no others."""
+    def _burnt_in(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, Franchise]]:
+        """Some of the `tokens` at a time, with the restaurants that hold them and no others."""
         model, layout = self._sampler.model, self._sampler.layout
         priors, n_parts = model.priors(), np.uint64(math.ceil(len(self._words) / _TOKENS_AT_ONCE))
-        for some in arrays.positions_by_number(layout.shortest_own(self._keys, self._shared, self._words) % n_parts):
-            keys, first = [keys[some] for keys in self._keys], layout.depths[self._shared[some]] + 1
+        parts = layout.shortest_own(self._keys, self._shared, self._words)[tokens] % n_parts
+        first = (layout.depths + 1).astype(np.min_scalar_type(model.order))[self._shared]
+        for some in (tokens[positions] for positions in arrays.positions_by_number(parts)):
+            keys = [keys[some] for keys in self._keys]
             arrivals, outside = self._learned[some], self._chances[self._slot[some]]
-            franchise = Franchise(priors, keys, self._words[some], first, model.order - 1, arrivals, outside)
+            franchise = Franchise(priors, keys, self._words[some], first[some], model.order - 1, arrivals, outside)
             for _ in range(model.n_burn_in):
                 franchise.sweep(self._rng)
             yield some, franchise
@@ -224,7 +226,8 @@ class _Bucket:
         """For the shard of each slot's word: the training tokens below the slot, and the customers that it gets."""
         words, slots = self._words[self._examples], np.arange(len(self._examples))
         customers = np.zeros(len(slots))
-        for some, franchise in self._burnt_in():
+        # Tokens that are only scored bring no customer, and so have no part in the seating.
+        for some, franchise in self._burnt_in(np.flatnonzero(self._learned)):
             np.add.at(customers, self._slot[some], franchise.customers[: len(some)])
         columns = [words, np.full_like(slots, number), slots, self._shared[self._examples], self._n_learned, customers]
         return self._sampler.to_shards("requests", words, columns)
@@ -232,7 +235,7 @@ class _Bucket:
     def scores(self) -> pa.RecordBatch:
         """What the bucket's tokens add to the figures of their documents."""
         sampler, ids, chances = self._sampler, self._tokens[-1], np.zeros(len(self._words))
-        for some, franchise in self._burnt_in():
+        for some, franchise in self._burnt_in(np.arange(len(ids))):
             total = 0.0
             for _ in range(sampler.model.n_samples):
                 franchise.sweep(self._rng)

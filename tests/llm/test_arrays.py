@@ -27,3 +27,12 @@ def test_hashes_are_numbered_in_their_order_even_if_only_low_bits_differ(values)
     examples, numbers = arrays.factorise(np.array(values, np.uint64))
     assert [values[at] for at in examples] == sorted(set(values))
     assert [values[examples[number]] for number in numbers] == values
+
+
+@settings(deadline=None)
+@given(*[st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1))] * 2)
+def test_known_hashes_are_found_also_where_they_crowd_together(values, others):
+    known, hashes = sorted(set(values)), others + values[::2]
+    positions, places = arrays.find_sorted(np.array(known, np.uint64), np.array(hashes, np.uint64))
+    expected = [(position, known.index(value)) for position, value in enumerate(hashes) if value in known]
+    assert list(zip(positions.tolist(), places.tolist())) == expected
