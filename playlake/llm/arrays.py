@@ -111,16 +111,25 @@ def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A position of each distinct hash, in the order of the hashes, and for every position the number of its hash."""
+def sorted_runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions in the order of their hashes, ties ascending, and where in that order each distinct hash starts."""
     # Sorting values is several times faster than sorting positions, so the positions ride in the low bits.
     low = np.uint64((1 << len(hashes).bit_length()) - 1)
-    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    packed = hashes & ~low
+    packed |= np.arange(len(hashes), dtype=np.uint64)
+    packed.sort()
+    packed &= low
+    order = packed.view(np.int64)
     ordered = hashes[order]
     if (ordered[1:] < ordered[:-1]).any():
         order = order[np.argsort(ordered, kind="stable")]
         ordered = hashes[order]
-    starts, numbers = run_starts(ordered), np.zeros(len(hashes), np.int64)
+    return order, run_starts(ordered)
+
+
+def factorise(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct hash, in the order of the hashes, and for every position the number of its hash."""
+    (order, starts), numbers = sorted_runs(hashes), np.zeros(len(hashes), np.int64)
     numbers[starts[1:]] = 1
     numbers[order] = np.cumsum(numbers)
     return order[starts], numbers

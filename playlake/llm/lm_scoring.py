@@ -8,6 +8,7 @@ blocks that take turns, each with the other held fixed:
 2. A *shard* holds the dishes of some words in all shared restaurants. It reseats those, and replies to each bucket with
    the mean seating of the dishes that it asked for. Only the totals of the shared restaurants reach the driver.
 
+The tokens are dealt to their buckets only once. Later visits start from what the first has stored (`buckets`).
 After the last exchange the buckets sample once more, and average each token's predictive probability over the seatings.
 What they find for a document, one small record per bucket and so at most one per token, is added up by its id.
 """
@@ -23,16 +24,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlake.llm import arrays
+from playlake.llm.buckets import LEARNED, NO_ID, SLOTS, Bucket
 from playlake.llm.contexts import Layout, context_keys, plan_layout
 from playlake.llm.parcels import PARCEL, as_rows, delivered, first_span, opened, pack
-from playlake.llm.restaurants import Franchise, Prior
+from playlake.llm.restaurants import Franchise, Prior, find_dishes
 from playlake.sources.scratch import materialize_large, release
 
 # A bucket asks once for each distinct dish, which makes several times fewer requests than it has tokens.
 _BUCKETS_PER_SHARD = 3
-# A bucket is sampled in parts of about this many tokens, which keeps their arrays in the CPU's cache.
-_TOKENS_AT_ONCE = 1 << 16
-_LEARNED, _NO_ID = 1, 2
 # Log probabilities travel as whole multiples of this.
 _LOG_UNIT = -(2.0**-36)
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
@@ -44,8 +43,8 @@ class PitmanYor:
 
     There is one of the `discounts` for each length of context, from none up, so three make a trigram model. Whenever a
     block is sampled, it is swept `n_burn_in` times, and then `n_samples` times more where its seatings are averaged.
-    `tokens_per_bucket` bounds what a task holds at once. It changes the order of the draws, not the model. The buckets
-    are worked through in `n_passes`; more need less disk and more scans, and give the same result.
+    `tokens_per_bucket` bounds what a task holds at once. It changes the order of the draws, not the model. The tokens
+    are dealt in `n_passes`; more need less disk and more scans, and give the same result.
     """
 
     discounts: tuple[float, ...] = (0.7, 0.8, 0.9)
@@ -107,7 +106,7 @@ class _Sampler:
     def to_shards(self, label: str, keys: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
         return pack(label, arrays.scramble(keys) % np.uint64(self.n_shards), columns, self.shard_span)
 
-    def deal_tokens(self, batches: Iterable[pa.RecordBatch], wanted: range, with_ids: bool) -> Iterator[pa.RecordBatch]:
+    def deal_tokens(self, batches: Iterable[pa.RecordBatch], wanted: range) -> Iterator[pa.RecordBatch]:
         for piece in arrays.pieces(batches, "text"):
             (words, *history), owner = self.layout.vocabulary.n_grams(piece["text"], self.model.order)
             ids, flags = (piece[name].to_numpy().astype(np.uint64)[owner] for name in ("id", "flags"))
@@ -115,19 +114,32 @@ class _Sampler:
             places = arrays.chain_hashes(ids, positions.view(np.uint64))
             buckets = self.layout.buckets(context_keys(history, len(words)), places)
             sent = np.flatnonzero((wanted.start <= buckets) & (buckets < wanted.stop))
-            columns = [flags, words, *history, *[ids] * with_ids]
-            yield pack("tokens", buckets[sent], [column[sent] for column in columns], self.bucket_span)
+            columns = [column[sent] for column in (ids, flags, words, *history)]
+            yield pack("tokens", buckets[sent], columns, self.bucket_span)
 
-    def _bucket(self, number: int, mail: dict[str, np.ndarray]) -> "_Bucket":
-        return _Bucket(self, mail, np.random.default_rng([self.model.seed, self.exchanges, 0, number]))
+    def passes(self, n_passes: int) -> list[range]:
+        """The buckets of each of at most `n_passes`, which never part a span."""
+        numbers, span = range(self.layout.n_buckets), self.bucket_span
+        per_pass = span * math.ceil(len(numbers) / span / n_passes)
+        return [numbers[first : first + per_pass] for first in numbers[::per_pass]]
 
-    def seat_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fill_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, mail in opened(batches):
-            yield self._bucket(number, mail).requests(number)
+            bucket = Bucket.of(mail.pop("tokens"), self.layout)
+            yield bucket.packed_tokens(number)
+            yield _Visit(self, number, bucket, None).slots()
 
-    def score_buckets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def revisit_buckets(self, batches: Iterable[pa.RecordBatch], to_score: bool) -> Iterator[pa.RecordBatch]:
         for number, mail in opened(batches):
-            yield self._bucket(number, mail).scores()
+            visit = _Visit(self, number, Bucket.unpacked(mail, self.model.order), mail["replies"])
+            yield visit.scores() if to_score else visit.slots()
+
+    def send_requests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The slots of buckets, each for the shard of its word."""
+        for number, mail in opened(batches):
+            words, *figures = mail[SLOTS]
+            columns = [words, np.full_like(words, number), np.arange(len(words)), *figures]
+            yield self.to_shards("requests", words, columns)
 
     def seat_shards(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, mail in opened(batches):
@@ -137,12 +149,17 @@ class _Sampler:
     def _seat_shard(self, requests: np.ndarray, rng: np.random.Generator) -> Iterator[pa.RecordBatch]:
         model, layout = self.model, self.layout
         words, (bucket, slot, shared, n_learned, arrivals) = requests[0], requests[1:].view(np.int64)
-        word = arrays.factorise(arrays.scramble(words))[1]
-        counts = np.bincount(word, n_learned).astype(np.int64)
-        uniform = np.full(len(words), 1 / (self.n_shards * np.count_nonzero(counts) + 1))
         paths, depths = layout.paths[:, shared], layout.depths[shared]
-        franchise = Franchise(model.priors(), paths, words, 0, depths, arrivals, uniform)
-        restaurants = [np.searchsorted(layout.keys, level.contexts) for level in franchise.levels]
+        menu, contexts = find_dishes(paths, arrays.scramble(words), 0, depths, np.zeros_like(shared))
+        parent, upwards = np.concatenate([[0], *menu.parents]), [menu.dish]
+        while len(upwards) <= layout.depths.max():
+            upwards.append(parent[upwards[-1]])
+        # A word is known by its dish at the root. Above all those lies the even chance of any word.
+        word = np.array(upwards)[depths, np.arange(len(words))]
+        counts = np.bincount(word, n_learned).astype(np.int64)
+        uniform = np.array([1 / (self.n_shards * np.count_nonzero(counts) + 1)])
+        franchise = Franchise(model.priors(), menu, arrivals, uniform)
+        restaurants = [np.searchsorted(layout.keys, keys) for keys in contexts if len(keys)]
         for level, numbers in zip(franchise.levels, restaurants):
             level.other_customers = (1 - 1 / self.n_shards) * self.customers[numbers]
             level.other_tables = (1 - 1 / self.n_shards) * self.tables[numbers]
@@ -154,9 +171,6 @@ class _Sampler:
                 customers, tables = customers + franchise.customers, tables + franchise.tables
         for level in franchise.levels:
             seated[level.dishes] = (customers - level.prior.discount * tables)[level.dishes] / model.n_samples
-        upwards = [franchise.dish]
-        while len(upwards) <= layout.depths.max():
-            upwards.append(franchise.parent[upwards[-1]])
         bits = seated.astype(np.float32).view(np.uint32)
         replies = [slot, counts[word], *(bits[dishes] for dishes in upwards)]
         yield pack("replies", bucket, replies, self.bucket_span)
@@ -190,63 +204,54 @@ class _Sampler:
         return chances + left / (self.n_words + 1)
 
 
-class _Bucket:
-    """The tokens of one bucket. A *slot* is a dish of a shared restaurant that some of them lead up to."""
-
-    def __init__(self, sampler: _Sampler, mail: dict[str, np.ndarray], rng: np.random.Generator):
-        self._sampler, self._rng, self._tokens = sampler, rng, mail.pop("tokens")
-        self._flags, self._words, *history = self._tokens[: sampler.model.order + 1]
-        self._keys, self._learned = context_keys(history, len(self._words)), self._flags & _LEARNED > 0
-        self._shared = sampler.layout.longest_shared(self._keys)
-        self._examples, self._slot = arrays.factorise(sampler.layout.keys[self._shared] ^ arrays.scramble(self._words))
-        restaurant, self._n_learned = self._shared[self._examples], np.bincount(self._slot, self._learned)
-        if sampler.exchanges:
-            replies = np.empty_like(mail["replies"])
-            replies[:, mail["replies"][0]] = mail["replies"]
-            self._word_counts = replies[1]
-            self._chances = sampler.shared_chances(restaurant, replies[2:].astype(np.uint32).view(np.float32))
+class _Visit:
+    """The sampling of one bucket, given the shards' `replies` for its slots. The first visit has none."""
+
+    def __init__(self, sampler: _Sampler, number: int, bucket: Bucket, replies: np.ndarray | None):
+        self._sampler, self._number, self._bucket = sampler, number, bucket
+        self._rng = np.random.default_rng([sampler.model.seed, sampler.exchanges, 0, number])
+        if replies is None:
+            self._chances = bucket.n_learned / (np.bincount(bucket.shared, bucket.n_learned)[bucket.shared] + 1)
         else:
-            self._chances = self._n_learned / (np.bincount(restaurant, self._n_learned)[restaurant] + 1)
-
-    def _burnt_in(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, Franchise]]:
-        """Some of the `tokens` at a time, with the restaurants that hold them and no others."""
-        model, layout = self._sampler.model, self._sampler.layout
-        priors, n_parts = model.priors(), np.uint64(math.ceil(len(self._words) / _TOKENS_AT_ONCE))
-        parts = layout.shortest_own(self._keys, self._shared, self._words)[tokens] % n_parts
-        first = (layout.depths + 1).astype(np.min_scalar_type(model.order))[self._shared]
-        for some in (tokens[positions] for positions in arrays.positions_by_number(parts)):
-            keys = [keys[some] for keys in self._keys]
-            arrivals, outside = self._learned[some], self._chances[self._slot[some]]
-            franchise = Franchise(priors, keys, self._words[some], first[some], model.order - 1, arrivals, outside)
-            for _ in range(model.n_burn_in):
+            by_slot = np.empty_like(replies)
+            by_slot[:, replies[0]] = replies
+            self._word_counts = by_slot[1]
+            self._chances = sampler.shared_chances(bucket.shared, by_slot[2:].astype(np.uint32).view(np.float32))
+
+    def _swept(self, n_sweeps: int) -> Iterator[tuple[np.ndarray, np.ndarray, Franchise]]:
+        """Some tokens at a time, with their slots and the restaurants that hold them and no others."""
+        priors = self._sampler.model.priors()
+        for some, learned, slots, menu in self._bucket.parts():
+            franchise = Franchise(priors, menu, learned, self._chances[slots])
+            for _ in range(n_sweeps):
+                franchise.sweep(self._rng)
+            yield some, slots, franchise
+
+    def slots(self) -> pa.RecordBatch:
+        """The bucket's slots, with the customers that each gets on average in the later half of the burn-in."""
+        n_sweeps, customers = self._sampler.model.n_burn_in, np.zeros(len(self._chances))
+        n_averaged = math.ceil(n_sweeps / 2)
+        for _, slots, franchise in self._swept(n_sweeps - n_averaged):
+            for _ in range(n_averaged):
                 franchise.sweep(self._rng)
-            yield some, franchise
-
-    def requests(self, number: int) -> pa.RecordBatch:
-        """For the shard of each slot's word: the training tokens below the slot, and the customers that it gets."""
-        words, slots = self._words[self._examples], np.arange(len(self._examples))
-        customers = np.zeros(len(slots))
-        # Tokens that are only scored bring no customer, and so have no part in the seating.
-        for some, franchise in self._burnt_in(np.flatnonzero(self._learned)):
-            np.add.at(customers, self._slot[some], franchise.customers[: len(some)])
-        columns = [words, np.full_like(slots, number), slots, self._shared[self._examples], self._n_learned, customers]
-        return self._sampler.to_shards("requests", words, columns)
+                customers[slots] += franchise.customers[: len(slots)]
+        return self._bucket.packed_slots(self._number, np.round(customers / n_averaged))
 
     def scores(self) -> pa.RecordBatch:
         """What the bucket's tokens add to the figures of their documents."""
-        sampler, ids, chances = self._sampler, self._tokens[-1], np.zeros(len(self._words))
-        for some, franchise in self._burnt_in(np.arange(len(ids))):
+        sampler, bucket = self._sampler, self._bucket
+        chances, slot = np.empty(len(bucket.part)), np.empty(len(bucket.part), np.int64)
+        for some, slots, franchise in self._swept(sampler.model.n_burn_in):
             total = 0.0
             for _ in range(sampler.model.n_samples):
                 franchise.sweep(self._rng)
                 total += franchise.predictive()
-            chances[some] = total / sampler.model.n_samples
-        add_one = np.log10((self._word_counts + 1) / (sampler.n_tokens + sampler.n_words + 1))
-        logs = (values / _LOG_UNIT for values in (add_one[self._slot], np.log10(chances)))
-        figures = [np.ones(len(ids)), (self._word_counts > 0)[self._slot], *logs]
-        ids, unnamed, *sums = _by_document(ids, self._flags & _NO_ID, figures)
-        columns = [ids, unnamed, *(np.round(np.maximum(values, 0)) for values in sums)]
-        return sampler.to_shards("scores", ids, columns)
+            chances[some], slot[some] = total / sampler.model.n_samples, slots[franchise.above()]
+        add_one = (self._word_counts + 1) / (sampler.n_tokens + sampler.n_words + 1)
+        base_score, score = (np.round(np.maximum(np.log10(values) / _LOG_UNIT, 0)) for values in (add_one, chances))
+        runs = np.cumsum(bucket.n_tokens) - bucket.n_tokens
+        sums = [np.add.reduceat(values, runs) for values in ((self._word_counts > 0)[slot], base_score[slot], score)]
+        return sampler.to_shards("scores", bucket.ids, [bucket.ids, bucket.flags & NO_ID, bucket.n_tokens, *sums])
 
 
 def _by_document(ids: np.ndarray, unnamed: np.ndarray, figures: Iterable[np.ndarray]) -> list[np.ndarray]:
@@ -269,23 +274,39 @@ def _add_up_scores(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         )
 
 
-def _visit_buckets(texts: DataFrame, sampler: _Sampler, answers: list[DataFrame], to_score: bool) -> list[DataFrame]:
-    """The stored parcels that the buckets send in each pass, once they have their tokens and any `answers`.
+def _fill_buckets(texts: DataFrame, sampler: _Sampler) -> list[DataFrame]:
+    """The stored buckets of each pass, whose slots have the customers of a first seating."""
+    stored = []
+    for wanted in sampler.passes(sampler.model.n_passes):
+        tokens = texts.mapInArrow(functools.partial(sampler.deal_tokens, wanted=wanted), PARCEL)
+        mail = delivered([tokens], sampler.bucket_span, len(wanted))
+        stored.append(materialize_large(mail.mapInArrow(sampler.fill_buckets, PARCEL), "buckets"))
+    return stored
+
 
-    Dealing the tokens anew costs less than storing them and shuffling them again to meet their replies.
+def _revisit(buckets: list[DataFrame], sampler: _Sampler, answers: DataFrame, to_score: bool) -> list[DataFrame]:
+    """The stored slots or scores that the buckets give once they have their `answers`, which are then released.
+
+    The buckets themselves now take up disk, and a pass scans no text, so there are twice as many passes.
     """
-    numbers, span, sent = range(sampler.layout.n_buckets), sampler.bucket_span, []
-    per_pass = span * math.ceil(len(numbers) / span / sampler.model.n_passes)
-    for wanted in (numbers[first : first + per_pass] for first in numbers[::per_pass]):
-        deal = functools.partial(sampler.deal_tokens, wanted=wanted, with_ids=to_score)
+    span, work, sent = sampler.bucket_span, functools.partial(sampler.revisit_buckets, to_score=to_score), []
+    for wanted in sampler.passes(2 * sampler.model.n_passes):
         is_reply = (F.col("label") == "replies") & (F.col("address") * span).between(wanted[0], wanted[-1])
-        replies = [table.where(is_reply) for table in answers]
-        mail = delivered([texts.mapInArrow(deal, PARCEL), *replies], span)
-        work = sampler.score_buckets if to_score else sampler.seat_buckets
+        own = [table.where(F.col("address").between(wanted[0], wanted[-1])) for table in buckets]
+        mail = delivered([answers.where(is_reply)], span, len(wanted), direct=own)
         sent.append(materialize_large(mail.mapInArrow(work, PARCEL), "parcels"))
+    release(answers)
     return sent
 
 
+def _exchange(slots: list[DataFrame], sampler: _Sampler) -> tuple[_Sampler, DataFrame]:
+    """The sampler after the shards have reseated the customers of the `slots`, and the shards' stored answers."""
+    requests = functools.reduce(DataFrame.union, slots).where(F.col("label") == SLOTS)
+    mail = delivered([requests.mapInArrow(sampler.send_requests, PARCEL)], sampler.shard_span, sampler.n_shards)
+    answers = materialize_large(mail.mapInArrow(sampler.seat_shards, PARCEL), "answers")
+    return sampler.after_exchange(answers), answers
+
+
 def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
     """Fit the model to all rows for which `learn_from` is true, and score every document with it.
 
@@ -300,24 +321,23 @@ def score_documents(docs: DataFrame, learn_from: Column, model: PitmanYor = Pitm
     nothing to learn from all scores are 0. Other columns are ignored, and an empty table gives an empty result. `docs`
     is read several times, and must hold the same rows each time.
     """
-    flags = F.when(learn_from, _LEARNED).otherwise(0) + F.when(F.col("doc_id").isNull(), _NO_ID).otherwise(0)
+    flags = F.when(learn_from, LEARNED).otherwise(0) + F.when(F.col("doc_id").isNull(), NO_ID).otherwise(0)
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
         flags.alias("flags"),
         F.col("text").cast("binary").alias("text"),
     )
-    sampler, answers = _Sampler.start(model, plan_layout(texts, model.order, model.tokens_per_bucket)), []
-    for _ in range(model.n_exchanges):
-        requests = _visit_buckets(texts, sampler, answers, to_score=False)
-        release(*answers)
-        seated = delivered(requests, sampler.shard_span).mapInArrow(sampler.seat_shards, PARCEL)
-        answers = [materialize_large(seated, "answers")]
-        release(*requests)
-        sampler = sampler.after_exchange(*answers)
-
-    parts = _visit_buckets(texts, sampler, answers, to_score=True)
-    release(*answers)
-    scores = delivered(parts, sampler.shard_span).mapInArrow(_add_up_scores, _SCORES)
+    sampler = _Sampler.start(model, plan_layout(texts, model.order, model.tokens_per_bucket))
+    buckets = _fill_buckets(texts, sampler)
+    sampler, answers = _exchange(buckets, sampler)
+    for _ in range(1, model.n_exchanges):
+        slots = _revisit(buckets, sampler, answers, to_score=False)
+        sampler, answers = _exchange(slots, sampler)
+        release(*slots)
+
+    parts = _revisit(buckets, sampler, answers, to_score=True)
+    release(*buckets)
+    scores = delivered(parts, sampler.shard_span, sampler.n_shards).mapInArrow(_add_up_scores, _SCORES)
     scores = materialize_large(scores, "scores")
     release(*parts)
     return scores.select(

@@ -22,7 +22,9 @@ from playlake.operators.sizing import shuffle_partitions
 
 PARCEL = "label string, address long, records binary"
 SHORT = 0xFFFF
-# The numbers of columns, of records and of long values.
+# The label of `pack_arrays`.
+ARRAYS = "arrays"
+# The numbers of columns, of records and of long values; or an array's place, its length and the bytes of an element.
 _HEADER = "<3q"
 _FAN_OUT = 1024
 
@@ -62,14 +64,36 @@ def _unpacked(parcel: bytes, codec: pa.Codec) -> np.ndarray:
     return values.reshape(n_columns, n_records)
 
 
-def delivered(tables: Sequence[DataFrame], span: int) -> DataFrame:
-    """The records of each address together, from parcels that were packed with the given `span`."""
+def pack_arrays(address: int, values: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """A parcel for each of some integer arrays of any lengths, in which nothing is negative."""
+    codec, records = pa.Codec("zstd", 1), []
+    for place, array in enumerate(values):
+        width = np.min_scalar_type(array.max(initial=0)).itemsize
+        # High bytes compress far better apart from the low ones.
+        planes = array.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+        frames = (codec.compress(np.ascontiguousarray(plane), True) for plane in planes)
+        records.append(b"".join([struct.pack(_HEADER, place, len(array), width), *frames]))
+    return pa.record_batch({"label": [ARRAYS] * len(records), "address": [address] * len(records), "records": records})
+
+
+def _unpacked_array(parcel: bytes, codec: pa.Codec) -> tuple[int, np.ndarray]:
+    place, length, width = struct.unpack_from(_HEADER, parcel)
+    planes = np.frombuffer(codec.decompress(parcel[struct.calcsize(_HEADER) :], length * width, True), np.uint8)
+    return place, np.stack(planes.reshape(width, length), axis=1).ravel().view(f"<u{width}").astype(np.int64)
+
+
+def delivered(tables: Sequence[DataFrame], span: int, n_addresses: int, direct: Sequence[DataFrame] = ()) -> DataFrame:
+    """The records of each of `n_addresses` consecutive addresses together.
+
+    The parcels of `tables` were packed with the given `span`. The `direct` ones name their own address.
+    """
     parcels, n = functools.reduce(DataFrame.union, tables), shuffle_partitions(tables[0])
     while span > 1:
         # Any task can relay any parcel, so a span is cut into as many shares as it has addresses.
         relay = F.pmod(F.xxhash64("records"), F.lit(span))
         parcels = parcels.repartition(n, "address", relay).sortWithinPartitions("address")
         parcels, span = parcels.mapInArrow(functools.partial(_relay, span=span), PARCEL), span // _FAN_OUT
+    parcels, n = functools.reduce(DataFrame.union, direct, parcels), min(n, n_addresses)
     return parcels.repartitionById(n, (F.col("address") % n).cast("int")).sortWithinPartitions("address")
 
 
@@ -80,15 +104,25 @@ def _relay(batches: Iterable[pa.RecordBatch], span: int) -> Iterator[pa.RecordBa
                 yield pack(label, address * span + offsets, columns, span // _FAN_OUT)
 
 
-def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-    """Each address of `delivered` parcels, with one unsigned matrix per label that has a row for each column."""
+def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, dict]]:
+    """Each address of `delivered` parcels, with one unsigned matrix per label that has a row for each column.
+
+    `ARRAYS` come as the list that was packed, with signed elements.
+    """
     codec = pa.Codec("zstd")
     rows = (row for piece in arrays.pieces(batches, "records") for row in piece.to_pylist())
     for address, own in itertools.groupby(rows, lambda row: row["address"]):
         parts = {}
         for row in own:
-            parts.setdefault(row["label"], []).append(_unpacked(row["records"], codec))
-        yield address, {label: np.concatenate(parts.pop(label), axis=1) for label in list(parts)}
+            unpack = _unpacked_array if row["label"] == ARRAYS else _unpacked
+            parts.setdefault(row["label"], []).append(unpack(row["records"], codec))
+        yield address, {label: _joined(label, parts.pop(label)) for label in list(parts)}
+
+
+def _joined(label: str, parts: list) -> np.ndarray | list[np.ndarray]:
+    if label == ARRAYS:
+        return [array for _, array in sorted(parts, key=lambda part: part[0])]
+    return np.concatenate(parts, axis=1)
 
 
 def as_rows(parcels: DataFrame, names: Sequence[str]) -> DataFrame:

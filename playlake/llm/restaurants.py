@@ -9,6 +9,7 @@ Given one auxiliary draw per restaurant and a draw of its parent's word probabil
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -16,6 +17,8 @@ from playlake.llm import arrays
 
 # Up to 2 ** this many customers, tables are drawn from their exact distribution.
 _EXACT_BITS = 8
+# Up to 2 ** this many, the weights can't overflow, and need no logarithms.
+_PLAIN_BITS = 4
 _TINY = 1e-300
 # The log of a chance that no draw can hit, yet far from underflow, which is slow.
 _NEVER = -100
@@ -36,22 +39,36 @@ class Prior:
 
     def __init__(self, discount: float, concentration: float):
         self.discount, self.concentration = discount, concentration
-        self._logs = log_stirling(discount, 1 << _EXACT_BITS).T.copy()
+        self._logs = log_stirling(discount, 1 << _EXACT_BITS)
+        self._weights = np.exp(log_stirling(discount, 1 << _PLAIN_BITS)).T.copy()
 
     def draw_tables(self, customers: np.ndarray, rates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """For each dish `t` tables, with a chance in proportion to the Stirling number times `rate ** t`."""
         tables, free = np.minimum(customers, 1), np.flatnonzero(customers > 1)
-        counts, log_rates = customers[free].astype(np.int64), np.log(rates[free] + _TINY)
-        widths = np.frexp(counts - 1)[1]
-        for bits in range(1, _EXACT_BITS + 1):
-            some, options = np.flatnonzero(widths == bits), np.arange(1, (1 << bits) + 1)
-            logs = self._logs[1 : len(options) + 1].take(counts[some], axis=1) + np.outer(options, log_rates[some])
-            up_to = np.tri(len(options)) @ np.exp(np.maximum(logs - logs.max(axis=0), _NEVER))
-            tables[free[some]] = 1 + (up_to < rng.random(len(some)) * up_to[-1]).sum(axis=0)
-        crowded = widths > _EXACT_BITS
-        tables[free[crowded]] = self._draw_crowded(counts[crowded], log_rates[crowded], rng)
+        widths = np.minimum(np.frexp(customers[free] - 1)[1], _EXACT_BITS + 1)
+        for some in arrays.positions_by_number(widths):
+            bits, dishes = int(widths[some[0]]), free[some]
+            counts = customers[dishes].astype(np.int64)
+            if bits > _EXACT_BITS:
+                tables[dishes] = self._draw_crowded(counts, np.log(rates[dishes] + _TINY), rng)
+            else:
+                up_to = self._summed_weights(counts, rates[dishes], bits)
+                tables[dishes] = 1 + (up_to < rng.random(len(some)) * up_to[-1]).sum(axis=0, dtype=np.uint16)
         return tables
 
+    def _summed_weights(self, counts: np.ndarray, rates: np.ndarray, bits: int) -> np.ndarray:
+        """A column per dish, of the weights of at most one table, at most two, and so on up to 2 ** `bits`."""
+        options = slice(1, (1 << bits) + 1)
+        if bits > _PLAIN_BITS:
+            logs = self._logs[counts, options] + np.outer(np.log(rates + _TINY), np.arange(1 << bits))
+            return np.exp(np.maximum(logs - logs.max(axis=1, keepdims=True), _NEVER)).cumsum(axis=1).T
+        sums, power = self._weights[options].take(counts, axis=1), 1.0
+        for before, row in zip(sums, sums[1:]):
+            power = power * rates
+            row *= power
+            row += before
+        return sums
+
     def _draw_crowded(self, counts: np.ndarray, log_rates: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """One table and a binomial number more, with the mean and variance found at the saddle point.
 
@@ -69,19 +86,60 @@ class Prior:
         return np.minimum(1 + rng.binomial(trials, np.minimum(mean * (1 - 1 / counts) / trials, 1)), counts)
 
 
+@dataclass(frozen=True)
+class Menu:
+    """The dishes of a franchise, numbered depth by depth and restaurant by restaurant after the *outside* ones.
+
+    An outside dish is seated elsewhere, and only gathers customers here. For each depth there are the `parents` of its
+    dishes and the `sizes` of its restaurants in dishes. `dish` is the deepest one of each entry.
+    """
+
+    dish: np.ndarray
+    parents: list[np.ndarray]
+    sizes: list[np.ndarray]
+
+
+def find_dishes(
+    contexts: Sequence[np.ndarray],
+    words: np.ndarray,
+    first: np.ndarray | int,
+    last: np.ndarray | int,
+    above: np.ndarray,
+) -> tuple[Menu, list[np.ndarray]]:
+    """The menu that some entries lead to, whatever their order, and for each depth the contexts of its restaurants.
+
+    Entry `i` is the scrambled `words[i]` in the restaurants `contexts[depth][i]` for the depths from `first[i]` to
+    `last[i]`. Over the first lies the outside dish `above[i]`.
+    """
+    menu, names, n_dishes = Menu(above.copy(), [], []), [], above.max() + 1
+    for depth, keys in enumerate(contexts):
+        entries = np.flatnonzero((first <= depth) & (depth <= last))
+        examples, dish = arrays.factorise(keys[entries] ^ words[entries])
+        examples = entries[examples]
+        order, starts = arrays.sorted_runs(keys[examples])
+        examples, numbers = examples[order], np.empty_like(order)
+        numbers[order] = np.arange(n_dishes, n_dishes := n_dishes + len(order))
+        menu.parents.append(menu.dish[examples])
+        menu.sizes.append(np.diff(starts, append=len(order)))
+        menu.dish[entries] = numbers[dish]
+        names.append(keys[examples[starts]])
+    return menu, names
+
+
 class Level:
-    """The restaurants of one depth, named by their `contexts`, with the `restaurant` of each of a stretch of `dishes`.
+    """The restaurants of one depth, with the `restaurant` of each of a stretch of `dishes`.
 
     Where other tasks hold further dishes of the restaurants, `other_customers` and `other_tables` stand for those.
     """
 
-    def __init__(self, prior: Prior, contexts: np.ndarray, dishes: slice, restaurant: np.ndarray):
-        self.prior, self.contexts, self.dishes, self.restaurant = prior, contexts, dishes, restaurant
-        self.other_customers = self.other_tables = np.zeros(len(contexts))
+    def __init__(self, prior: Prior, sizes: np.ndarray, first_dish: int):
+        self.prior, self.n_restaurants, self.restaurant = prior, len(sizes), np.repeat(np.arange(len(sizes)), sizes)
+        self.dishes = slice(first_dish, first_dish + len(self.restaurant))
+        self.other_customers = self.other_tables = np.zeros(len(sizes))
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per restaurant, the sum of a value that is given for all dishes of the franchise."""
-        return np.bincount(self.restaurant, values[self.dishes], len(self.contexts))
+        return np.bincount(self.restaurant, values[self.dishes], self.n_restaurants)
 
 
 class _Choices:
@@ -89,49 +147,36 @@ class _Choices:
 
     def __init__(self, level: Level, most_customers: np.ndarray, parent: np.ndarray):
         own = np.flatnonzero(most_customers[level.dishes] > 1)
-        has_choice = np.bincount(level.restaurant[own], minlength=len(level.contexts)) > 0
+        has_choice = np.bincount(level.restaurant[own], minlength=level.n_restaurants) > 0
         self.dishes, self.restaurants = level.dishes.start + own, np.flatnonzero(has_choice)
         self.parents, self.owners = parent[self.dishes], np.cumsum(has_choice)[level.restaurant[own]] - 1
         self.n_alone = level.totals(most_customers == 1)[self.restaurants]
 
 
 class Franchise:
-    """The dishes that some entries lead to, at first with one table each.
+    """The seating of a `menu`, at first with one table for each dish that has customers.
 
-    Entry `i` is `words[i]` in the restaurants `contexts[depth][i]` for the depths from `first[i]` to `last[i]`, and
-    brings `arrivals[i]` customers to the deepest, its `dish`. Above the first lies a dish that is seated elsewhere and
-    has the fixed chance `outside[i]`. It has the number `i` here, and only gathers customers; where several entries
-    lead to the same dish, one of them gets all that it sends up.
+    Entry `i` brings `arrivals[i]` customers to its dish. The outside dishes have the fixed chances `outside`.
     """
 
-    def __init__(
-        self,
-        priors: Sequence[Prior],
-        contexts: Sequence[np.ndarray],
-        words: np.ndarray,
-        first: np.ndarray | int,
-        last: np.ndarray | int,
-        arrivals: np.ndarray,
-        outside: np.ndarray,
-    ):
-        self.levels, self.dish, self.parent = [], np.arange(len(words)), np.arange(len(words))
-        mixed = arrays.scramble(words)
-        for depth, (keys, prior) in enumerate(zip(contexts, priors)):
-            entries = np.flatnonzero((first <= depth) & (depth <= last))
-            if len(entries):
-                examples, dish = arrays.factorise((keys ^ mixed)[entries])
-                examples, n_before = entries[examples], len(self.parent)
-                named, restaurant = arrays.factorise(keys[examples])
-                self.parent = np.r_[self.parent, self.dish[examples]]
-                self.dish[entries] = n_before + dish
-                self.levels.append(Level(prior, keys[examples[named]], slice(n_before, len(self.parent)), restaurant))
+    def __init__(self, priors: Sequence[Prior], menu: Menu, arrivals: np.ndarray, outside: np.ndarray):
+        self.dish, self.parent = menu.dish, np.concatenate([np.arange(len(outside)), *menu.parents])
+        firsts = np.cumsum([len(outside), *map(len, menu.parents)])
+        self.levels = [Level(prior, sizes, at) for prior, sizes, at in zip(priors, menu.sizes, firsts) if len(sizes)]
         self.customers, self.tables = np.bincount(self.dish, arrivals, len(self.parent)), np.zeros(len(self.parent))
-        self._chances, most = np.r_[outside, self.tables[len(words) :]], self.customers.copy()
+        self._chances, most = np.r_[outside, self.tables[len(outside) :]], self.customers.copy()
         for dishes in (level.dishes for level in reversed(self.levels)):
             self._seat(dishes, np.minimum(self.customers[dishes], 1))
             np.add.at(most, self.parent[dishes], most[dishes].copy())
         self._choices = [_Choices(level, most, self.parent) for level in self.levels]
 
+    def above(self) -> np.ndarray:
+        """The outside dish that each entry leads up to."""
+        dishes = self.dish
+        for _ in self.levels:
+            dishes = self.parent[dishes]
+        return dishes
+
     def _seat(self, dishes: slice | np.ndarray, tables: np.ndarray) -> None:
         np.add.at(self.customers, self.parent[dishes], tables - self.tables[dishes])
         self.tables[dishes] = tables

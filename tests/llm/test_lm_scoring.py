@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from playlake.llm import contexts, lm_scoring, parcels, queries, restaurants, tables
+from playlake.llm import buckets, contexts, lm_scoring, parcels, queries, restaurants, tables
 from playlake.llm.lm_scoring import PitmanYor
 from tests.comparing import assert_same_table
 from tests.llm.corpora import ODD_TEXTS, by_sql, documents, prose, with_clashing_columns
@@ -79,7 +79,7 @@ class PlainFranchise:
 
     def scores(self, texts: list[str]) -> np.ndarray:
         samples = []
-        for _ in range(40):
+        for _ in range(215):
             for token in self.tokens:
                 self.unseat(*token)
                 self.seat(*token)
@@ -87,12 +87,21 @@ class PlainFranchise:
         return np.array([np.log10(np.mean(chances, axis=0)).sum() for chances in zip(*samples[15:])])
 
 
+@pytest.fixture(scope="module")
+def textbook():
+    """Texts to learn from, other texts, and the latter's scores from a long chain of the plain sampler."""
+    learned, others = chain_texts(1, 100), [*chain_texts(2, 20), "w1 unheard w2"]
+    return learned, others, PlainFranchise(learned, PitmanYor((0.5, 0.6, 0.7), 2.0)).scores(others)
+
+
 @pytest.mark.parametrize("tokens_per_bucket, n_exchanges", [(1 << 20, 2), (150, 4)])
-def test_scores_agree_with_the_textbook_sampler_however_contexts_are_split(spark, tokens_per_bucket, n_exchanges):
+def test_scores_agree_with_the_textbook_sampler_however_contexts_are_split(
+    spark, textbook, tokens_per_bucket, n_exchanges
+):
     sweeps = {"n_exchanges": n_exchanges, "n_burn_in": 15, "n_samples": 25}
     model = PitmanYor((0.5, 0.6, 0.7), 2.0, **sweeps, tokens_per_bucket=tokens_per_bucket)
-    learned, others = chain_texts(1, 100), [*chain_texts(2, 20), "w1 unheard w2"]
-    found, expected = scores(spark, learned, others, model), PlainFranchise(learned, model).scores(others)
+    learned, others, expected = textbook
+    found = scores(spark, learned, others, model)
     assert found == pytest.approx(expected, rel=0.03) and found.sum() == pytest.approx(expected.sum(), rel=0.005)
 
 
@@ -142,7 +151,7 @@ def test_a_phrase_that_fills_a_third_of_the_corpus_is_spread_over_the_buckets(sp
     texts = [f"{prose(rng, 100)} {'again ' * 30}" for _ in range(1500)] + ["the same text " * 10] * 2000
     rows = documents(spark, texts).selectExpr("doc_id AS id", "1 AS flags", "binary(text) AS text")
     sampler = lm_scoring._Sampler.start(PitmanYor(), contexts.plan_layout(rows, order=3, tokens_per_bucket=6000))
-    deal = functools.partial(sampler.deal_tokens, wanted=range(sampler.layout.n_buckets), with_ids=False)
+    deal = functools.partial(sampler.deal_tokens, wanted=range(sampler.layout.n_buckets))
     dealt = rows.mapInArrow(deal, parcels.PARCEL)
     sizes = [mail["tokens"].shape[1] for _, mail in parcels.opened(dealt.orderBy("address").toArrow().to_batches())]
     assert sum(sizes) == 1500 * 131 + 2000 * 31 and max(sizes) < 3 * 6000
@@ -157,6 +166,36 @@ def test_parcels_deliver_every_record(records):
     assert sorted(found) == sorted(records)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 70_000) | st.integers(0, 2**64 - 1)), min_size=1))
+def test_arrays_come_back_as_they_were_packed_in_whatever_order_they_arrive(values):
+    packed = parcels.pack_arrays(7, [np.array(numbers, np.uint64) for numbers in values])
+    [(address, mail)] = parcels.opened([packed.take(np.arange(len(values))[::-1])])
+    assert (address, [array.view(np.uint64).tolist() for array in mail[parcels.ARRAYS]]) == (7, values)
+
+
+def test_a_stored_bucket_tells_which_tokens_share_a_dish_a_restaurant_and_a_text(monkeypatch):
+    monkeypatch.setattr(buckets, "_TOKENS_AT_ONCE", 200)
+    rng, root = np.random.default_rng(0), np.ones(1, np.uint64)
+    layout = contexts.Layout(None, 1, root, np.zeros(1, np.int64), None, None, root)
+    ids, flags = np.repeat([[5, -3, 2**62, 0, 0], [1, 0, 1, 2, 1]], 200, axis=1).view(np.uint64)
+    grams = rng.integers(0, 12, (3, 1000), np.uint64)
+    filled = buckets.Bucket.of(np.array([ids, flags, *grams]), layout)
+    [(_, mail)] = parcels.opened([filled.packed_tokens(0), filled.packed_slots(0, filled.n_learned)])
+    bucket = buckets.Bucket.unpacked(mail, 3)
+    assert (np.repeat(bucket.ids, bucket.n_tokens) == ids).all() and len(bucket.menus) > 1
+
+    found = np.zeros((3, 1000), np.int64)
+    for number, (some, learned, slots, menu) in enumerate(bucket.parts()):
+        franchise = restaurants.Franchise(PitmanYor().priors(), menu, learned, np.zeros(len(slots)))
+        deepest = franchise.levels[-1]
+        restaurant = deepest.restaurant[menu.dish - deepest.dishes.start]
+        found[:, some] = 10_000 * number + np.array([menu.dish, franchise.parent[menu.dish], restaurant])
+        assert (bucket.words[slots[franchise.above()]] == grams[0, some]).all() and (learned == flags[some] % 2).all()
+    for numbers, words in zip(found, [grams, grams[:2], grams[1:]]):
+        assert len(set(zip(numbers, *words))) == len(set(numbers)) == len(set(zip(*words)))
+
+
 def test_neither_relays_nor_passes_change_a_score(spark, monkeypatch):
     learned, others = chain_texts(8, 100), chain_texts(9, 10)
     direct = scores(spark, learned, others, PitmanYor(n_exchanges=1, tokens_per_bucket=150, n_passes=1))
