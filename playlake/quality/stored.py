@@ -39,8 +39,8 @@ def key_integrity(lake: Lake) -> DataFrame:
 
 def file_report(lake: Lake) -> DataFrame:
     """Each table's folders, files, rows and bytes, to tell which is due for compaction. Empty files don't count."""
-    file = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")]
-    files = stack({name: lake.read(name).groupBy(*file).count() for name in lake.names()}, "table_name")
+    file = [F.col("file_path").alias("path"), F.col("file_size").alias("size")]
+    files = stack({name: lake.read_with_files(name).groupBy(*file).count() for name in lake.names()}, "table_name")
     return files.groupBy("table_name").agg(
         F.count_distinct(F.regexp_replace("path", "[^/]*$", "")).alias("n_folders"),
         F.count("*").alias("n_files"),
