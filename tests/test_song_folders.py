@@ -7,6 +7,7 @@ from playlake.registry import all_queries
 
 JOBS = [
     "stored_songs",
+    "star_catalog_job",
 ]
 
 
