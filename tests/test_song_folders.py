@@ -8,6 +8,7 @@ from playlake.registry import all_queries
 JOBS = [
     "stored_songs",
     "star_catalog_job",
+    "star_lake_counts",
 ]
 
 
