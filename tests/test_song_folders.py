@@ -9,6 +9,7 @@ JOBS = [
     "stored_songs",
     "star_catalog_job",
     "star_lake_counts",
+    "cloud_lake_job",
 ]
 
 
