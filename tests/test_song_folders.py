@@ -10,6 +10,7 @@ JOBS = [
     "star_catalog_job",
     "star_lake_counts",
     "cloud_lake_job",
+    "compact_songs_table",
 ]
 
 
