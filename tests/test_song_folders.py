@@ -11,6 +11,7 @@ JOBS = [
     "star_lake_counts",
     "cloud_lake_job",
     "compact_songs_table",
+    "local_lake_job",
 ]
 
 
