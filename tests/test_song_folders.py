@@ -12,6 +12,7 @@ JOBS = [
     "cloud_lake_job",
     "compact_songs_table",
     "local_lake_job",
+    "local_catalog_job",
 ]
 
 
