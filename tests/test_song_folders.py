@@ -13,6 +13,7 @@ JOBS = [
     "compact_songs_table",
     "local_lake_job",
     "local_catalog_job",
+    "cloud_catalog_job",
 ]
 
 
