@@ -14,6 +14,7 @@ JOBS = [
     "local_lake_job",
     "local_catalog_job",
     "cloud_catalog_job",
+    "star_lake_job",
 ]
 
 
