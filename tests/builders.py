@@ -83,3 +83,18 @@ def write_files(root: Path, files: dict[str, str]) -> str:
 
 def folders_with_data(table: Path) -> set[str]:
     return {str(file.parent.relative_to(table)) for file in table.rglob("part-*.parquet")}
+
+
+def n_shuffled(rows) -> int:
+    """Compute the rows, and count those that pass through the shuffles of their plan."""
+
+    def below(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
