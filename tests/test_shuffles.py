@@ -27,3 +27,12 @@ def test_a_count_travels_once_to_all_its_chart_windows(spark, tmp_path, monkeypa
     job.store(job.prepare(events(spark, [play(song=f"T{n}") for n in [7, *range(N)]])), 0)
     assert moved == [N]
     assert bag(job.result().where("place = 1"), "song", "n_plays") == Counter({("T7", 2): 4})
+
+
+def test_more_plays_are_swept_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharing, "PLAYS_PER_TASK", 4)
+    accounts = sharing.shared_accounts(events(spark, [play(sessionId=n, length=10.0) for n in range(100)]))
+    assert bag(accounts, "peak_sessions", "listening_ms", "shared_ms") == Counter([(100, 10_000, 10_000)])
+    exchanges = accounts._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
+    by_hour = [keys for text in exchanges if "hour" in (keys := text.partition("\n")[0])]
+    assert by_hour and all(", 25), REPARTITION_BY_NUM" in keys for keys in by_hour)
