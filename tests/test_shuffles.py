@@ -36,3 +36,17 @@ def test_more_plays_are_swept_by_more_tasks(spark, monkeypatch):
     exchanges = accounts._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning")[1:]
     by_hour = [keys for text in exchanges if "hour" in (keys := text.partition("\n")[0])]
     assert by_hour and all(", 25), REPARTITION_BY_NUM" in keys for keys in by_hour)
+
+
+def test_a_walk_moves_numbers_and_not_names(spark, monkeypatch, no_broadcast):
+    walk, types = graphs._walk, set()
+
+    def noted_walk(scores, moves):
+        types.update(kind for _, kind in scores.dtypes + moves.dtypes)
+        return walk(scores, moves)
+
+    monkeypatch.setattr(graphs, "_walk", noted_walk)
+    edges = frame(spark, [("a", "b", 1), ("b", "a", 1)], "source string, target string, weight long")
+    scores = graphs.page_rank(frame(spark, [("a",), ("b",)], "node string"), edges)
+    assert bag(scores.select("node", F.round("score", 6))) == Counter([("a", 0.5), ("b", 0.5)])
+    assert types and "string" not in types
