@@ -50,3 +50,12 @@ def test_a_walk_moves_numbers_and_not_names(spark, monkeypatch, no_broadcast):
     scores = graphs.page_rank(frame(spark, [("a",), ("b",)], "node string"), edges)
     assert bag(scores.select("node", F.round("score", 6))) == Counter([("a", 0.5), ("b", 0.5)])
     assert types and "string" not in types
+
+
+def test_events_that_come_once_are_not_shuffled_to_find_copies(spark, tmp_path, no_broadcast):
+    job = feeds.DistinctEvents(spark, str(tmp_path))
+    job.store(job.prepare(events(spark, [play(ts=MONDAY + 5), play(ts=None)])), 0)
+    later = [play(ts=MONDAY + n) for n in [7, *range(N)]] + [play(ts=None)]
+    new = incremental.first_arrivals(job.prepare(events(spark, later)), job.events)
+    assert n_shuffled(new) < N / 10
+    assert bag(new, "ts") == Counter((MONDAY + n,) for n in range(N) if n != 5)
