@@ -59,3 +59,18 @@ def test_events_that_come_once_are_not_shuffled_to_find_copies(spark, tmp_path,
     new = incremental.first_arrivals(job.prepare(events(spark, later)), job.events)
     assert n_shuffled(new) < N / 10
     assert bag(new, "ts") == Counter((MONDAY + n,) for n in range(N) if n != 5)
+
+
+def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeypatch, no_broadcast):
+    logged = events(spark, [play(userId=str(n), ts=MONDAY + 1000 * n) for n in range(N)])
+    tables = star_lake.activity_tables(logged, catalog(spark, [record()]))
+    lake, arranged, moved = Lake(spark, str(tmp_path)).write(erasure.events_table(logged), *tables), Table.arranged, []
+
+    def noted_arranged(table):
+        moved.append(n_shuffled(arranged(table)))
+        return arranged(table)
+
+    monkeypatch.setattr(Table, "arranged", noted_arranged)
+    erasure.erase_listeners(lake, frame(spark, [("7",)], "user_id string"))
+    assert moved and max(moved) < N / 10
+    assert [lake.read(name).count() for name in ("events", "songplays", "time", "users")] == [N - 1] * 4
