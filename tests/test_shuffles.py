@@ -74,3 +74,10 @@ def test_an_erasure_does_not_shuffle_the_rows_that_stay(spark, tmp_path, monkeyp
     erasure.erase_listeners(lake, frame(spark, [("7",)], "user_id string"))
     assert moved and max(moved) < N / 10
     assert [lake.read(name).count() for name in ("events", "songplays", "time", "users")] == [N - 1] * 4
+
+
+def test_only_the_plays_of_a_recovered_song_are_shuffled(spark, no_broadcast):
+    plays = events(spark, [play(song="rain"), *(play(ts=MONDAY + n) for n in range(N))])
+    recovered = unmatched.recovered_songplays(plays, catalog(spark, [record()]))
+    assert n_shuffled(recovered) < N / 10
+    assert bag(recovered, "song", "repair") == Counter([("rain", "plain_form")])
