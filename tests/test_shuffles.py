@@ -81,3 +81,12 @@ def test_only_the_plays_of_a_recovered_song_are_shuffled(spark, no_broadcast):
     recovered = unmatched.recovered_songplays(plays, catalog(spark, [record()]))
     assert n_shuffled(recovered) < N / 10
     assert bag(recovered, "song", "repair") == Counter([("rain", "plain_form")])
+
+
+def test_a_fact_load_shuffles_a_play_only_to_match_it(spark, tmp_path, monkeypatch, no_broadcast):
+    table, loaded = incremental.fact_table(spark, str(tmp_path)), []
+    monkeypatch.setattr(table, "append", lambda _, rows: loaded.append((n_shuffled(rows), rows.count())))
+    plays = events(spark, [play(ts=MONDAY + n) for n in [7, *range(N)]])
+    incremental.load_facts(table, "first", plays, catalog(spark, [record()]))
+    [(n_moved, n_rows)] = loaded
+    assert n_moved < 1.2 * N and n_rows == N
