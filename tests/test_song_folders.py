@@ -3,7 +3,11 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from playlake.plans.common import songs_table
 from playlake.registry import all_queries
+from playlake.sources.lake import Lake
+from playlake.star import dimensions
+from tests.builders import catalog, record
 
 JOBS = [
     "stored_songs",
@@ -16,6 +20,18 @@ JOBS = [
     "cloud_catalog_job",
     "star_lake_job",
 ]
+N_SONGS = 210
+
+
+@pytest.fixture
+def songs(spark):
+    return dimensions.songs(catalog(spark, [record(song_id=f"S{n}", artist_id=f"A{n}") for n in range(N_SONGS)]))
+
+
+@pytest.fixture
+def lake(spark, tmp_path, songs):
+    """A lake with so many song folders that tasks read them."""
+    return Lake(spark, str(tmp_path)).write(songs_table(songs))
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -30,3 +46,10 @@ def test_no_song_is_filed_by_sparks_writer(spark, delivered, monkeypatch, name):
     monkeypatch.setattr(DataFrameWriter, "partitionBy", noted_partition_by)
     assert not all_queries()[name](spark, delivered("sf0.001")).isEmpty()
     assert n_filed == [0]
+
+
+def test_every_core_gets_as_many_shares_of_the_folders(spark, lake, settings):
+    n_cores = spark.sparkContext.defaultParallelism
+    for n_partitions, n_waves in [(1, 1), (n_cores + 1, 2)]:
+        with settings({"spark.sql.shuffle.partitions": n_partitions}):
+            assert lake.read("songs").rdd.getNumPartitions() == n_waves * n_cores
