@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from playlake.plans.common import songs_table
 from playlake.registry import all_queries
@@ -53,3 +54,15 @@ def test_every_core_gets_as_many_shares_of_the_folders(spark, lake, settings):
     for n_partitions, n_waves in [(1, 1), (n_cores + 1, 2)]:
         with settings({"spark.sql.shuffle.partitions": n_partitions}):
             assert lake.read("songs").rdd.getNumPartitions() == n_waves * n_cores
+
+
+def test_songs_are_computed_once_to_be_filed(spark, tmp_path, songs):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        n_computed.add(1)
+        return value
+
+    Lake(spark, str(tmp_path)).write(songs_table(songs.withColumn("artist_id", counted("artist_id"))))
+    assert n_computed.value == N_SONGS
