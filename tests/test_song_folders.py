@@ -1,14 +1,17 @@
 """Each job that files songs by artist leaves those folders to tasks, as Spark's writer is slow on so many."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from playlake.plans import star_lake
 from playlake.plans.common import songs_table
 from playlake.registry import all_queries
 from playlake.sources.lake import Lake
 from playlake.star import dimensions
-from tests.builders import catalog, record
+from tests.builders import bag, catalog, record
 
 JOBS = [
     "stored_songs",
@@ -35,6 +38,21 @@ def lake(spark, tmp_path, songs):
     return Lake(spark, str(tmp_path)).write(songs_table(songs))
 
 
+@pytest.fixture
+def decoded(songs, monkeypatch):
+    """The columns that the tasks return, for each scan of small folders."""
+    map_in_arrow, scans = type(songs).mapInArrow, []
+
+    def noted_map(rows, function, schema):
+        mapped = map_in_arrow(rows, function, schema)
+        if "_values" in mapped.columns:
+            scans.append(set(mapped.columns))
+        return mapped
+
+    monkeypatch.setattr(type(songs), "mapInArrow", noted_map)
+    return scans
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_song_is_filed_by_sparks_writer(spark, delivered, monkeypatch, name):
     partition_by, n_filed = DataFrameWriter.partitionBy, []
@@ -66,3 +84,8 @@ def test_songs_are_computed_once_to_be_filed(spark, tmp_path, songs):
 
     Lake(spark, str(tmp_path)).write(songs_table(songs.withColumn("artist_id", counted("artist_id"))))
     assert n_computed.value == N_SONGS
+
+
+def test_counting_keys_decodes_no_other_column(lake, songs, decoded):
+    assert bag(star_lake.key_counts(lake)) == Counter([("songs", N_SONGS, N_SONGS)])
+    assert [scan & set(songs.columns) for scan in decoded] == [{"song_id"}]
