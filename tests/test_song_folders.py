@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from playlake.plans import star_lake
-from playlake.plans.common import songs_table
+from playlake.plans.common import row_counts, songs_table
 from playlake.registry import all_queries
 from playlake.sources.lake import Lake
 from playlake.star import dimensions
@@ -89,3 +89,9 @@ def test_songs_are_computed_once_to_be_filed(spark, tmp_path, songs):
 def test_counting_keys_decodes_no_other_column(lake, songs, decoded):
     assert bag(star_lake.key_counts(lake)) == Counter([("songs", N_SONGS, N_SONGS)])
     assert [scan & set(songs.columns) for scan in decoded] == [{"song_id"}]
+
+
+@pytest.mark.parametrize(("periods", "year"), [([], None), (["year"], record()["year"])])
+def test_counting_rows_decodes_no_column(lake, songs, decoded, periods, year):
+    assert bag(row_counts(lake, {"songs": periods})) == Counter([("songs", year, None, N_SONGS)])
+    assert [scan & set(songs.columns) for scan in decoded] == [set()]
