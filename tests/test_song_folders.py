@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from playlake.plans import star_lake
+from playlake.plans import maintenance, star_lake
 from playlake.plans.common import row_counts, songs_table
 from playlake.registry import all_queries
 from playlake.sources.lake import Lake
@@ -95,3 +95,8 @@ def test_counting_keys_decodes_no_other_column(lake, songs, decoded):
 def test_counting_rows_decodes_no_column(lake, songs, decoded, periods, year):
     assert bag(row_counts(lake, {"songs": periods})) == Counter([("songs", year, None, N_SONGS)])
     assert [scan & set(songs.columns) for scan in decoded] == [set()]
+
+
+def test_a_compaction_confirms_its_count_without_decoding_the_songs_again(lake, songs, decoded):
+    assert bag(maintenance.compact(lake, "songs", ["year"])) == bag(songs)
+    assert [scan & set(songs.columns) for scan in decoded] == [{"song_id", "title", "duration"}, set()]
