@@ -10,6 +10,7 @@ from playlake.plans import maintenance, star_lake
 from playlake.plans.common import row_counts, songs_table
 from playlake.registry import all_queries
 from playlake.sources.lake import Lake
+from playlake.sources.storage import Storage
 from playlake.star import dimensions
 from tests.builders import bag, catalog, record
 
@@ -100,3 +101,29 @@ def test_counting_rows_decodes_no_column(lake, songs, decoded, periods, year):
 def test_a_compaction_confirms_its_count_without_decoding_the_songs_again(lake, songs, decoded):
     assert bag(maintenance.compact(lake, "songs", ["year"])) == bag(songs)
     assert [scan & set(songs.columns) for scan in decoded] == [{"song_id", "title", "duration"}, set()]
+
+
+def refuse(monkeypatch, operation: str) -> None:
+    """Make tasks fail if they ask their store for the operation."""
+    opener = Storage.opener
+
+    class Refusing:
+        def __init__(self, store):
+            self.store = store
+
+        def __getattr__(self, name):
+            if name == operation:
+                raise PermissionError(name)
+            return getattr(self.store, name)
+
+    def refusing_opener(storage, path):
+        store, base = opener(storage, path)()
+        return lambda: (Refusing(store), base)
+
+    monkeypatch.setattr(Storage, "opener", refusing_opener)
+
+
+def test_a_table_is_replaced_without_listing_its_new_folders(lake, songs, monkeypatch):
+    refuse(monkeypatch, "get_file_info")
+    fewer = songs.where("song_id < 'S2'")
+    assert bag(lake.write(songs_table(fewer)).read("songs")) == bag(fewer)
