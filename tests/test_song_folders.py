@@ -127,3 +127,12 @@ def test_a_table_is_replaced_without_listing_its_new_folders(lake, songs, monkey
     refuse(monkeypatch, "get_file_info")
     fewer = songs.where("song_id < 'S2'")
     assert bag(lake.write(songs_table(fewer)).read("songs")) == bag(fewer)
+
+
+def test_only_a_large_file_is_read_in_pieces(lake, songs, monkeypatch):
+    with monkeypatch.context() as patched:
+        refuse(patched, "open_input_file")
+        assert bag(lake.read("songs")) == bag(songs)
+    long_title = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5000)), lambda n: F.md5(n.cast("string"))), "")
+    changed = songs.withColumn("title", F.when(F.col("song_id") == "S0", long_title).otherwise(F.col("title")))
+    assert bag(lake.write(songs_table(changed)).read("songs")) == bag(changed)
