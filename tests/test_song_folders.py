@@ -136,3 +136,9 @@ def test_only_a_large_file_is_read_in_pieces(lake, songs, monkeypatch):
     long_title = F.array_join(F.transform(F.sequence(F.lit(0), F.lit(5000)), lambda n: F.md5(n.cast("string"))), "")
     changed = songs.withColumn("title", F.when(F.col("song_id") == "S0", long_title).otherwise(F.col("title")))
     assert bag(lake.write(songs_table(changed)).read("songs")) == bag(changed)
+
+
+def test_rows_carry_the_path_of_their_file_only_on_request(lake, songs, decoded):
+    assert bag(lake.read("songs")) == bag(songs)
+    assert len(bag(lake.read_with_files("songs"), "file_path")) == N_SONGS
+    assert ["_path" in scan for scan in decoded] == [False, True]
