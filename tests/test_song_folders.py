@@ -1,7 +1,9 @@
 """Each job that files songs by artist leaves those folders to tasks, as Spark's writer is slow on so many."""
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -142,3 +144,11 @@ def test_rows_carry_the_path_of_their_file_only_on_request(lake, songs, decoded)
     assert bag(lake.read("songs")) == bag(songs)
     assert len(bag(lake.read_with_files("songs"), "file_path")) == N_SONGS
     assert ["_path" in scan for scan in decoded] == [False, True]
+
+
+def test_only_a_file_with_many_rows_gets_statistics(spark, tmp_path, songs):
+    two_artists = songs.withColumn("artist_id", (F.col("song_id") == "S0").cast("string"))
+    lake = Lake(spark, str(tmp_path)).write(songs_table(two_artists))
+    footers = map(pq.read_metadata, Path(lake.path("songs")).rglob("part-*.parquet"))
+    found = {footer.num_rows: footer.row_group(0).column(0).is_stats_set for footer in footers}
+    assert found == {1: False, N_SONGS - 1: True}
