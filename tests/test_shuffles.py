@@ -90,3 +90,19 @@ def test_a_fact_load_shuffles_a_play_only_to_match_it(spark, tmp_path, monkeypat
     incremental.load_facts(table, "first", plays, catalog(spark, [record()]))
     [(n_moved, n_rows)] = loaded
     assert n_moved < 1.2 * N and n_rows == N
+
+
+def test_matched_plays_are_filed_without_another_shuffle(spark, tmp_path, monkeypatch, no_broadcast):
+    table, moved = incremental.fact_table(spark, str(tmp_path)), []
+    stage = table._stage
+
+    def noted_stage(rows):
+        moved.append(n_shuffled(rows))
+        return stage(rows)
+
+    monkeypatch.setattr(table, "_stage", noted_stage)
+    plays = events(spark, [play(ts=None), play(ts=0), *(play(ts=MONDAY + n) for n in range(N))])
+    incremental.load_facts(table, "first", plays, catalog(spark, [record()]))
+    assert len(moved) == 1 and moved[0] < 1.2 * N
+    assert sorted(bag(table.read(), "year", "month").values()) == [1, 1, N]
+    assert len(bag(table.read(), "songplay_id")) == N + 2
