@@ -106,3 +106,10 @@ def test_matched_plays_are_filed_without_another_shuffle(spark, tmp_path, monkey
     assert len(moved) == 1 and moved[0] < 1.2 * N
     assert sorted(bag(table.read(), "year", "month").values()) == [1, 1, N]
     assert len(bag(table.read(), "songplay_id")) == N + 2
+
+
+def test_plays_that_meet_broadcast_songs_make_one_file_per_month(spark, tmp_path):
+    table = incremental.fact_table(spark, str(tmp_path))
+    plays = events(spark, [play(ts=0), *(play(ts=MONDAY + n) for n in range(20))]).repartition(4)
+    incremental.load_facts(table, "first", plays, catalog(spark, [record()]))
+    assert len(table.read().inputFiles()) == 2
